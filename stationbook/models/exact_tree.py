@@ -75,15 +75,20 @@ def _best_thresholds(growing: DataFrame, slices: Slices) -> dict[int, float]:
 
 
 def _describe_nodes(counts: DataFrame, thresholds: dict[int, float], max_depth: int) -> DataFrame:
+    # Whole numbers add up exactly, so large values that cancel do not swallow small ones.
+    rows, whole = F.col("rows"), F.rint("value")
     leaves = counts.groupBy(_leaf(thresholds).alias("leaf")).agg(
-        F.sum("rows").alias("rows"), F.sum(F.col("rows") * F.col("value")).alias("total")
+        F.sum(rows).alias("rows"),
+        F.sum(rows * whole).alias("wholes"),
+        F.sum(rows * F.nanvl(F.col("value") - whole, F.lit(0.0))).alias("fractions"),
     )
+    mean = (F.sum("wholes") + F.sum("fractions")) / F.sum(rows)
     ancestors = F.array(*(F.shiftright("leaf", up) for up in range(max_depth + 1)))
     return (
         leaves.withColumn("node", F.explode(ancestors))
         .where(F.col("node") > 0)
         .groupBy("node", (F.length(F.bin("node")) - 1).alias("depth"))
-        .agg(F.sum("rows").alias("row_count"), (F.sum("total") / F.sum("rows")).alias("prediction"))
+        .agg(F.sum(rows).alias("row_count"), mean.alias("prediction"))
         .withColumn("threshold", _of_node(thresholds))
     )
 
