@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stationbook.operators.slices import SLICE, Slices
+from stationbook.operators.slices import Slices
 from stationbook.session import MAX_BROADCAST_BYTES, checkpointed, tuning
 
 # What a row of a broadcast hash table takes besides the text of its key, rounded up.
 _ROW_OVERHEAD_BYTES = 64
 _FIELD_BYTES = 8
-_WHOLE_GROUP = -1
+
+SALT = "_salt"
+_SALTS_PER_SLICE = 8
 
 
 @dataclass(frozen=True)
@@ -36,17 +38,20 @@ class KeyedTable:
         kept = checkpointed(rows.observe(measured, F.zeroifnull(size).alias("bytes")))
         return cls(kept, key, measured.get["bytes"])
 
-    def join(self, rows: DataFrame, how: str, spread_by: str) -> DataFrame:
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
         """Join ``rows``, on the left, to this table by the key column that both have.
 
         A small table is broadcast, and ``rows`` stay where they are. Otherwise frequent keys are
-        cut along the numeric column ``spread_by``, and their one row here goes to every slice.
+        salted: their rows are spread over many tasks, to each of which their one row here goes.
         """
         if self.size_bytes <= tuning(rows.sparkSession, MAX_BROADCAST_BYTES):
             return rows.join(F.broadcast(self.rows), self.key, how)
 
-        slices = Slices.plan(rows, [self.key], [spread_by])
-        left = rows.withColumn(SLICE, slices.number())
-        right = self.rows.withColumn(SLICE, F.explode_outer(slices.numbers_of_group()))
-        left, right = (side.fillna({SLICE: _WHOLE_GROUP}) for side in (left, right))
-        return left.join(right, [self.key, SLICE], how).drop(SLICE)
+        slices = Slices.plan(rows, [self.key])
+        if not slices.cut_groups:
+            return rows.join(self.rows, self.key, how)
+        most_salts = _SALTS_PER_SLICE * max(slices.cut_groups.values())
+        salts = F.when(slices.is_cut(), most_salts).otherwise(1)
+        left = rows.withColumn(SALT, F.spark_partition_id() % salts)
+        right = self.rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return left.join(right, [self.key, SALT], how).drop(SALT)

@@ -45,7 +45,7 @@ def answer_requests(requests: DataFrame, maxima: KeyedTable) -> DataFrame:
         .when(is_station_id(F.col("station_id")), "unknown")
         .otherwise("refused")
     )
-    answered = maxima.join(requests, "left", spread_by="request_id")
+    answered = maxima.join(requests, "left")
     return answered.select("request_id", "station_id", status.alias("status"), "max_temp")
 
 

@@ -87,7 +87,7 @@ def scan(
 
     Rows equal in keys and order must be copies. They stay unless they would swamp a slice.
     """
-    return _scan(slices.assign(rows), slices, [*slices.keys, *subgroups], steps)
+    return _scan(slices.gather(rows), slices, [*slices.keys, *subgroups], steps)
 
 
 def scan_distinct(rows: DataFrame, slices: Slices, /, **steps: Step) -> DataFrame:
@@ -98,7 +98,7 @@ def scan_distinct(rows: DataFrame, slices: Slices, /, **steps: Step) -> DataFram
 def _scan(sliced: DataFrame, slices: Slices, keys: list[str], steps: dict[str, Step]) -> DataFrame:
     ordered = Window.partitionBy(*keys, SLICE).orderBy(*slices.order)
     own = sliced.withColumns({name: s.window(s.value, ordered) for name, s in steps.items()})
-    if slices.cuts is None:
+    if not slices.cut_groups:
         return own.drop(SLICE)
 
     # There is one carry per slice and subgroup, and the number of slices is capped.

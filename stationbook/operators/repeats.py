@@ -16,4 +16,4 @@ def not_seen_before(rows: DataFrame, seen: DataFrame) -> DataFrame:
     low, high = rows.agg(F.min("seq"), F.max("seq")).first()
     candidates = seen.select("seq").where(F.col("seq").between(F.lit(low), F.lit(high)))
     repeats = KeyedTable.compute(rows.select("seq").distinct().join(candidates, "seq"), "seq")
-    return repeats.join(rows, "anti", spread_by="seq") if repeats.size_bytes else rows
+    return repeats.join(rows, "anti") if repeats.size_bytes else rows

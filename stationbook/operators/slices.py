@@ -2,18 +2,24 @@
 
 One station, one station-day or even one repeated reading can make up a third of a feed. An
 aggregate shrugs that off, because it is reduced before the shuffle, but a window, a sort or a
-join would send the whole group to one task. ``Slices`` cuts such a group into runs of similar size
-along an order and leaves every other group whole.
+join would send the whole group to one task.
+
+``Slices`` lines the groups up, each in its own order, and cuts that line into slices of similar
+size. Only large groups are cut through. Unlike with ``repartitionByRange``, the cuts are known, so
+a row's slice is an ordinary column that is the same in every pass and after every retry.
 
 A sample decides where the cuts fall. It affects only how work is spread, never a result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+import math
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -21,10 +27,12 @@ from stationbook.session import MIN_SLICE_ROWS, tuning
 
 SLICE = "_slice"
 
-_SLICES_PER_PARTITION = 8
-_SAMPLES_PER_SLICE = 32
 # Bounds the sample, the list of cuts and every table that has one row per slice.
-MAX_SLICES = 20_000
+MAX_SLICES = 50_000
+_MAX_SAMPLE_ROWS = 2_000_000
+_SAMPLES_PER_SLICE = 400
+# Beyond this size, slices outnumber the session's shuffle partitions.
+_LARGE_SLICE_ROWS = 5_000_000
 
 
 def drop_copies(rows: DataFrame) -> DataFrame:
@@ -33,96 +41,84 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     Grouping by all of those keeps this a hash aggregate, and leaving doubles out keeps the sign
     of a negative zero.
     """
-    identity = [field.name for field in rows.schema if field.dataType != DoubleType()]
+    identity = [column.name for column in rows.schema if column.dataType != DoubleType()]
     return rows.dropDuplicates(identity)
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Where the large groups of ``keys`` are cut along the numeric columns in ``order``."""
+    """Where the groups of ``keys`` are cut along the numeric columns in ``order``."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cut_count: int = 0
-    # A sorted array of (hash of the keys, order...), or None if no group is large.
-    cuts: Column | None = None
-    # Whether rows equal in keys and order fill a slice by themselves. No cut can part those.
+    # The places, ascending, at which slices begin: a ``group`` and, inside one, the order columns.
+    cuts: tuple[dict[str, float], ...] = ()
+    # The groups that are cut through, and how often.
+    cut_groups: Mapping[int, int] = field(default_factory=dict)
+    # Whether some rows equal in keys and order are a large group by themselves.
     has_heavy_copies: bool = False
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Slices:
         """Find the cuts. ``rows`` is read twice, so it should be a scan or be cached.
 
         Without keys, all rows form one group.
         """
-        spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        keys, order = tuple(keys), tuple(order)
         total = rows.count()
-        slice_rows = max(
-            tuning(spark, MIN_SLICE_ROWS),
-            total // min(partitions * _SLICES_PER_PARTITION, MAX_SLICES),
-        )
-        if total <= slice_rows:
+        count = _slice_count(rows, total)
+        if count <= 1:
             return cls(keys, order)
 
-        stride = min(slice_rows, _SAMPLES_PER_SLICE)
-        places = rows.sample(stride / slice_rows, seed=0).select(_place(keys, order).alias("place"))
-        rank = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
-        cuts = F.sort_array(F.collect_list("place"))
-        text, count, distinct = (
-            places.withColumn("rank", rank)
-            .where(F.col("rank") % stride == 0)
-            .agg(F.to_json(cuts), F.size(cuts), F.size(F.collect_set("place")))
-            .first()
-        )
-        if count == 0:
-            return cls(keys, order)
-        literal = F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType))
-        return cls(keys, order, count, literal, has_heavy_copies=distinct < count)
+        fraction = min(count * _SAMPLES_PER_SLICE, _MAX_SAMPLE_ROWS, total) / total
+        places = rows.sample(fraction, seed=0).select(_group(keys).alias("group"), *order)
+        sample = places.toArrow().to_pandas().sort_values(places.columns)
+        large = max(len(sample) / count / 4, 1)
+        group_sizes = sample["group"].value_counts()
+        starts = sample.iloc[[len(sample) * number // count for number in range(1, count)]]
+        cuts, cut_groups = [], Counter()
+        for place in starts.to_dict("records"):
+            if group_sizes[place["group"]] > large:
+                cuts.append(place)
+                cut_groups[place["group"]] += 1
+            else:
+                cuts.append({"group": place["group"]})
+        return cls(keys, order, tuple(cuts), cut_groups, bool(sample.value_counts().max() > large))
 
     def is_cut(self) -> Column:
-        """Whether a row belongs to a large group."""
-        if self.cuts is None:
-            return F.lit(False)
-        return F.array_contains(F.array_distinct(self.cuts["group"]), _group(self.keys))
-
-    def number(self) -> Column:
-        """A row's slice. It never falls along the order, and is null in groups left whole."""
-        if self.cuts is None:
-            return F.lit(None).cast("int")
-        return F.when(self.is_cut(), self._cuts_up_to(self.cuts, _place(self.keys, self.order)))
-
-    def numbers_of_group(self) -> Column:
-        """Every slice of a row's group, as an array; null for groups left whole."""
-        if self.cuts is None:
-            return F.lit(None).cast("array<int>")
-        groups, group = self.cuts["group"], _group(self.keys)
-        first = (F.array_position(groups, group) - 1).cast("int")
-        return F.when(self.is_cut(), F.sequence(first, self._cuts_up_to(groups, group)))
+        """Whether a row's group lies in more than one slice."""
+        return _group(self.keys).isin(list(self.cut_groups))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the ``SLICE`` column. Copies numerous enough to swamp a slice are dropped first."""
-        thinned = drop_copies(rows) if self.has_heavy_copies else rows
-        return thinned.withColumn(SLICE, self.number())
+        """Add the ``SLICE`` column. Heavy copies, which no cut can part, are dropped first."""
+        rows = drop_copies(rows) if self.has_heavy_copies else rows
+        place = F.struct(_group(self.keys).alias("group"), *self.order)
+        rows = rows.withColumns({"_place": place, SLICE: F.lit(0)})
+        places = ArrayType(rows.schema["_place"].dataType)
+        # A binary search with one projection per step, so that it runs as generated code. Each
+        # step appends a bit to the slice number and needs only the cuts at which it can stand.
+        for power in reversed(range(max(len(self.cuts).bit_length(), 1))):
+            pivots = F.from_json(F.lit(json.dumps(self.cuts[2**power - 1 :: 2 << power])), places)
+            passed = F.when(F.get(pivots, SLICE) <= F.col("_place"), 1).otherwise(0)
+            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + passed)
+        return rows.drop("_place")
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Give each slice a partition. Grouping by ``SLICE`` then takes no further shuffle."""
+        return self.assign(rows).repartitionById(len(self.cuts) + 1, SLICE)
 
     def gather_distinct(self, rows: DataFrame) -> DataFrame:
-        """Bring each slice to one partition and drop copies there, normally in one shuffle."""
-        return drop_copies(self.assign(rows).repartition(*self.keys, SLICE))
-
-    def _cuts_up_to(self, cuts: Column, value: Column) -> Column:
-        """How many of the sorted ``cuts`` are at most ``value``, by binary search."""
-        strides = [1 << power for power in reversed(range(self.cut_count.bit_length()))]
+        """Gather the slices and keep one of the rows, all copies, that agree in keys and order."""
+        return self.gather(rows).dropDuplicates([*self.keys, *self.order, SLICE])
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return passed + F.when(F.get(cuts, passed + stride - 1) <= value, stride).otherwise(0)
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _slice_count(rows: DataFrame, total: int) -> int:
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(partitions, math.ceil(total / _LARGE_SLICE_ROWS))
+    return min(wanted, total // tuning(spark, MIN_SLICE_ROWS), MAX_SLICES)
 
 
 def _group(keys: Sequence[str]) -> Column:
     """Stands in for the keys. A collision at worst cuts a group that did not need it."""
     return F.xxhash64(*keys) if keys else F.lit(0)
-
-
-def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(_group(keys).alias("group"), *order)

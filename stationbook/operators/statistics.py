@@ -106,7 +106,7 @@ def outliers(stations: DataFrame, limit: float = 3.0) -> DataFrame:
     score = (F.col("tmax") - F.col("mean")) / F.col("deviation")
     return (
         KeyedTable.compute(spread, "id")
-        .join(finite.withColumn("day", F.unix_date("date")), "inner", spread_by="day")
+        .join(finite, "inner")
         .select(*STATION_KEY, "tmax", score.alias("score"))
         .where(F.abs("score") > limit)
     )

@@ -95,7 +95,7 @@ def table_audit(decoded: DataFrame, stations: DataFrame) -> DataFrame:
     # Most of a station's history lies outside both spans and is dropped before the outer join.
     stored = (
         KeyedTable.compute(spans, "id")
-        .join(stations.withColumn("day", F.unix_date(date)), "inner", spread_by="day")
+        .join(stations, "inner")
         .withColumn("expected", date.between(F.col("logged_from"), F.col("logged_to")))
         .where(F.col("expected") | date.between(F.col("dated_from"), F.col("dated_to")))
         .select(*STATION_KEY, F.col("tmax").alias("table_tmax"), "expected")

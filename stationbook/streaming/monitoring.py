@@ -55,7 +55,7 @@ def record_alerts(readings: DataFrame, stations: DataFrame, root: str) -> Stream
     def apply(store: Store, batch: DataFrame) -> None:
         degrees = F.col("degrees")
         alerts = (
-            records.join(observations(batch), "inner", spread_by="seq")
+            records.join(observations(batch), "inner")
             .withColumnRenamed("tmax", "degrees")
             .where(is_measured(degrees) & (degrees > F.col("stored_max")))
         )
