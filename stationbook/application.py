@@ -3,96 +3,124 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stationbook.backends import open_backend
 from stationbook.config import Config
-from stationbook.jobs.ingest import IngestOptions, IngestRun
-from stationbook.jobs.ingest import ingest as ingest_into_store
-from stationbook.jobs.live import ingest_live
-from stationbook.jobs.process import ProcessRun
-from stationbook.jobs.process import process as process_table
+from stationbook.jobs.ingest import IngestRun
+from stationbook.jobs.process import ProcessRun, process
 from stationbook.operators.feed import check_max_records
 from stationbook.operators.lookups import check_station_id, highest_temperature
-from stationbook.operators.statistics import REPORT_STATIONS, fullest_first
+from stationbook.operators.statistics import REPORT_STATIONS, fullest_first, preview
 from stationbook.session import checkpointed
-from stationbook.sources.report_files import read_reports, stream_reports
-from stationbook.sources.services import CassandraTable, KafkaTopic
-from stationbook.sources.station_table import read_stations
+from stationbook.sources.report_files import ReportFiles
 from stationbook.sources.store import Store
 from stationbook.streaming.runner import StreamJob
 
 
-def run(
-    spark: SparkSession,
-    config: Config,
-    *,
-    ingest: bool = False,
-    process: bool = False,
-    max_records: int | None = None,
-    resume: bool = False,
-    lookups: Sequence[str] = (),
-) -> ProcessRun | None:
-    """Do the chosen steps in the order ingest, process, look up, and print their results.
-
-    Returns what processing showed: the fullest stations and the trials.
-    """
-    check_max_records(max_records)
-    for station_id in lookups:
-        check_station_id(station_id)
+class Answer(NamedTuple):
+    """A station's highest temperature, None if it has none, and whether it was remembered."""
 
-    if ingest:
-        readings = read_reports(spark, config["source"]["path"], config["source"]["format"])
-        done = _ingester(spark, config)(
-            _store(spark, config), readings, max_records=max_records, resume=resume
-        )
-        print(f"Stored {done.stored} readings and rejected {done.rejected}.")
-    shown = _process_and_show(spark, config) if process else None
-    for station_id in lookups:
-        answer = highest_temperature(_stations(spark, config, "ALL"), station_id).first()
-        print(f"{station_id}: {answer.max_temp}")
-    return shown
-
-
-def follow(spark: SparkSession, config: Config) -> StreamingQuery:
-    """Start ingesting the files that are in the source folder or come to it, until stopped."""
-    source = config["source"]
-    readings = stream_reports(spark, source["path"], source["format"], source["files_per_batch"])
-    job = StreamJob(readings, config["store"]["path"], _ingester(spark, config))
-    return job.start(source["poll"])
-
-
-def _process_and_show(spark: SparkSession, config: Config) -> ProcessRun:
-    stations = _stations(spark, config, "LOCAL_QUORUM")
-    if config["backend"] == "services":
-        # A live table changes between reads, which a state of a store does not.
-        stations = checkpointed(stations)
-    model = config["model"]
-    whole = process_table(stations, model["path"], model["depths"], model["saved_depth"])
-    fullest = checkpointed(fullest_first(whole.statistics).limit(REPORT_STATIONS))
-    fullest.show(REPORT_STATIONS, truncate=False)
-    for trial in whole.trials:
-        print(f"depth={trial.depth}: {'failed' if trial.error else trial.rmse}")
-    return dataclasses.replace(whole, statistics=fullest)
+    max_temp: float | None
+    cached: bool
+
+
+@dataclasses.dataclass(frozen=True)
+class Steps:
+    """What one run is to do, in this order. Senseless values are refused before any work starts."""
+
+    ingest: bool = False
+    max_records: int | None = None
+    resume: bool = False
+    compact: bool = False
+    preview: bool = False
+    process: bool = False
+    lookups: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        check_max_records(self.max_records)
+        for station_id in self.lookups:
+            check_station_id(station_id)
 
 
-def _ingester(spark: SparkSession, config: Config) -> Callable[..., IngestRun]:
-    options = IngestOptions(**config["ingest"])
-    if config["backend"] == "files":
-        return partial(ingest_into_store, options=options)
-    table = CassandraTable(**config["cassandra"])
-    table.create_if_absent(spark)
-    return partial(ingest_live, topic=KafkaTopic(**config["kafka"]), table=table, options=options)
+class Application:
+    """The source, topic, table and model that a configuration names, and the jobs on them."""
 
+    def __init__(self, spark: SparkSession, config: Config) -> None:
+        self._spark = spark
+        self._config = config
+        self._source = ReportFiles(config["source"]["path"], config["source"]["format"])
+        self._backend = open_backend(spark, config)
+        self._remembered_maximum = lru_cache(config["cache"]["capacity"])(self._maximum)
 
-def _stations(spark: SparkSession, config: Config, consistency: str) -> DataFrame:
-    if config["backend"] == "files":
-        return read_stations(_store(spark, config))
-    return CassandraTable(**config["cassandra"]).read(spark, consistency)
+    def ingest(self, max_records: int | None = None, resume: bool = False) -> IngestRun:
+        """Ingest the source's readings, stopping once ``max_records`` of them are stored."""
+        return self._ingest(self._store(), self._source.read(self._spark), max_records, resume)
 
+    def follow(self) -> StreamingQuery:
+        """Start ingesting the files that are in the source folder or come to it, until stopped."""
+        readings = self._source.stream(self._spark, self._config["source"]["files_per_batch"])
+        job = StreamJob(readings, self._config["store"]["path"], self._ingest)
+        return job.start(self._config["source"]["poll"])
 
-def _store(spark: SparkSession, config: Config) -> Store:
-    return Store.open(spark, config["store"]["path"])
+    def compact(self) -> None:
+        """Fold all ingested changes into the table, which makes later reads cheaper."""
+        self._backend.compact(self._store())
+
+    def stations(self) -> DataFrame:
+        """The station table: ``id, date, tmax, tmin``."""
+        return self._backend.newest(self._store())
+
+    def process(self) -> ProcessRun:
+        """Summarise the stations, compare trees of several depths and save one of them."""
+        model = self._config["model"]
+        stations = self._backend.snapshot(self._store())
+        return process(stations, model["path"], model["depths"], model["saved_depth"])
+
+    def highest_temperature(self, station_id: str) -> Answer:
+        """Look up one station. Recent answers are remembered until ingest next commits."""
+        check_station_id(station_id)
+        hits = self._remembered_maximum.cache_info().hits
+        max_temp = self._remembered_maximum(station_id, self._store().version)
+        return Answer(max_temp, cached=self._remembered_maximum.cache_info().hits > hits)
+
+    def run(self, steps: Steps) -> ProcessRun | None:
+        """Do the chosen steps and print their results. Returns what processing showed."""
+        if steps.ingest:
+            done = self.ingest(steps.max_records, steps.resume)
+            print(f"Stored {done.stored} readings and rejected {done.rejected}.")
+        if steps.compact:
+            self.compact()
+        if steps.preview:
+            preview(self.stations()).show(truncate=False)
+        shown = _show(self.process()) if steps.process else None
+        for station_id in steps.lookups:
+            print(f"{station_id}: {self.highest_temperature(station_id).max_temp}")
+        return shown
+
+    def _ingest(
+        self, store: Store, records: DataFrame, max_records: int | None = None, resume: bool = False
+    ) -> IngestRun:
+        with self._source.parsed_once(records) as readings:
+            return self._backend.ingest(store, readings, max_records, resume)
+
+    def _maximum(self, station_id: str, version: int) -> float | None:
+        stations = self._backend.newest(self._store(version))
+        return highest_temperature(stations, station_id).first().max_temp
+
+    def _store(self, version: int | None = None) -> Store:
+        return Store.open(self._spark, self._config["store"]["path"], version)
+
+
+def _show(whole: ProcessRun) -> ProcessRun:
+    """Print the fullest stations and one line per depth, and return just those."""
+    fullest = checkpointed(fullest_first(whole.statistics).limit(REPORT_STATIONS))
+    fullest.show(REPORT_STATIONS, truncate=False)
+    for trial in whole.trials:
+        print(f"{trial.name}: {'failed' if trial.error else trial.rmse}")
+    return dataclasses.replace(whole, statistics=fullest)

@@ -10,48 +10,47 @@ from collections.abc import Sequence
 
 from pyspark.sql.streaming import StreamingQuery
 
-from stationbook import application
+from stationbook.application import Application, Steps
 from stationbook.config import Config, load_config
-from stationbook.operators.feed import check_max_records
-from stationbook.operators.lookups import check_station_id
 from stationbook.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Check arguments and configuration, and only then start Spark and do the work."""
     parser = _parser()
-    steps = vars(parser.parse_args(argv))
-    config_path, follow = steps.pop("config"), steps.pop("follow")
-    if follow == any(steps[name] for name in ("ingest", "process", "lookups")):
-        parser.error("give either --follow or any of --ingest, --process and --lookup")
-    if not steps["ingest"] and (steps["resume"] or steps["max_records"]):
+    arguments = vars(parser.parse_args(argv))
+    config_path, follow = arguments.pop("config"), arguments.pop("follow")
+    if not follow and not any(arguments.values()):
+        parser.error("nothing to do")
+    if not arguments["ingest"] and (arguments["resume"] or arguments["max_records"]):
         parser.error("--max-records and --resume go with --ingest")
     try:
-        config = load_config(config_path)
-        check_max_records(steps["max_records"])
-        for station_id in steps["lookups"]:
-            check_station_id(station_id)
+        config, steps = load_config(config_path), Steps(**arguments)
     except ValueError as error:
         parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(config["spark"]["app_name"], _spark_settings(config))
+    application = Application(spark, config)
+    application.run(steps)
     if follow:
-        _await_signal(application.follow(spark, config))
-    else:
-        application.run(spark, config, **steps)
+        _await_signal(application.follow())
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
-        prog="stationbook", description="Ingest, process and look up daily station temperatures."
+        prog="stationbook",
+        description="Ingest, process and look up daily station temperatures.",
+        epilog="The chosen steps run in the order in which they are listed here.",
     )
     add = parser.add_argument
     add("--config", metavar="FILE", help="JSON file that overrides the default settings")
     add("--ingest", action="store_true", help="ingest the source's new readings")
     add("--max-records", type=int, metavar="N", help="stop ingest after storing N readings")
     add("--resume", action="store_true", help="take only readings after the last one ingested")
+    add("--compact", action="store_true", help="fold all ingested changes into the table")
+    add("--preview", action="store_true", help="show the table's first ten rows")
     add("--process", action="store_true", help="show statistics, compare trees and save one")
     add(
         "--lookup",

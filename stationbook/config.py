@@ -4,31 +4,35 @@ from __future__ import annotations
 
 import copy
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from pathlib import Path
 from typing import Any
 
 from stationbook.models.sweep import DEPTHS
 from stationbook.models.trees import SAVED_DEPTH
-from stationbook.operators.messages import LOG_PARTITIONS
+from stationbook.operators.messages import CODECS, LOG_PARTITIONS
 from stationbook.operators.readings import TMIN_OFFSET
+from stationbook.sources.report_files import FORMATS
 
 Config = dict[str, Any]
 
+# Where topic and table live: "files" for a store, "services" for Kafka and Cassandra.
+BACKENDS = ("files", "services")
+
 DEFAULTS: Config = {
-    # Where topic and table live: "files" for a store, "services" for Kafka and Cassandra.
     "backend": "files",
     "source": {"path": "reports", "format": "json", "files_per_batch": None, "poll": "10 seconds"},
     "ingest": {"codec": "json", "log_partitions": LOG_PARTITIONS, "tmin_offset": TMIN_OFFSET},
     "store": {"path": "store"},
     "model": {"path": "models/tree", "depths": list(DEPTHS), "saved_depth": SAVED_DEPTH},
     "spark": {"app_name": "stationbook", "executor_memory": None, "settings": {}},
-    # The addresses, names and delivery settings of the services.
+    # The addresses, names and delivery settings of the services, and the lookups to remember.
     "kafka": {
         "bootstrap_servers": ["localhost:9092"],
         "topic": "temperatures",
         "retries": 10,
         "retry_backoff_ms": 500,
+        "connector": "kafka",
     },
     "cassandra": {
         "contact_points": ["localhost"],
@@ -37,7 +41,9 @@ DEFAULTS: Config = {
         "username": None,
         "password": None,
         "replication_factor": 3,
+        "connector": "org.apache.spark.sql.cassandra",
     },
+    "cache": {"capacity": 10},
 }
 
 
@@ -45,18 +51,19 @@ class ConfigError(ValueError):
     """A configuration cannot be read or makes no sense."""
 
 
-def configure(overrides: Mapping[str, Any] | None = None) -> Config:
-    """The defaults with some values replaced. A section keeps the keys that are not mentioned."""
-    config = _overlay(copy.deepcopy(DEFAULTS), {} if overrides is None else overrides, "the top level")
-    if config["backend"] not in ("files", "services"):
-        raise ConfigError(f"unknown backend {config['backend']!r}")
+def configure(overrides: Mapping[str, Any], base: Config = DEFAULTS) -> Config:
+    """``base`` with some values replaced. A section keeps the keys that are not mentioned."""
+    config = _overlay(copy.deepcopy(base), overrides, path=())
+    _check_choice("backend", config["backend"], BACKENDS)
+    _check_choice("source.format", config["source"]["format"], FORMATS)
+    _check_choice("ingest.codec", config["ingest"]["codec"], tuple(CODECS))
     return config
 
 
 def load_config(path: str | None) -> Config:
     """The defaults, overridden by the JSON file at ``path`` if one is given."""
     if path is None:
-        return configure()
+        return configure({})
     try:
         overrides = json.loads(Path(path).read_text(encoding="utf-8"))
     except (OSError, ValueError) as error:
@@ -64,9 +71,20 @@ def load_config(path: str | None) -> Config:
     return configure(overrides)
 
 
-def _overlay(default: Any, override: Any, name: str) -> Any:
-    if not isinstance(default, dict):
+def _overlay(current: Any, override: Any, path: tuple[str, ...]) -> Any:
+    if not isinstance(current, dict):
         return override
+    section = ".".join(path) or "the configuration"
     if not isinstance(override, Mapping):
-        raise ConfigError(f"{name} of the configuration must be an object")
-    return default | {k: _overlay(default.get(k), v, repr(k)) for k, v in override.items()}
+        raise ConfigError(f"{section} must be an object")
+    unknown = sorted(override.keys() - current.keys())
+    if unknown and path != ("spark", "settings"):
+        raise ConfigError(f"{section} has unknown keys: {', '.join(unknown)}")
+    return current | {
+        key: _overlay(current.get(key), value, (*path, key)) for key, value in override.items()
+    }
+
+
+def _check_choice(name: str, value: Any, choices: Collection[str]) -> None:
+    if value not in choices:
+        raise ConfigError(f"{name} must be one of {', '.join(choices)}, not {value!r}")

@@ -1 +1,8 @@
 """Column expressions: validity rules, calendar arithmetic and the two message formats."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The codecs' helpers travel with the tasks, so executors need not have this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_LAYOUT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _HOUR_MICROS = 3_600_000_000
 _DAY_MICROS = 24 * _HOUR_MICROS
 
@@ -11,9 +10,17 @@ _DAY_MICROS = 24 * _HOUR_MICROS
 def parse_day(text: Column) -> Column:
     """The day written exactly ``yyyy-MM-dd`` in the years 1 to 9999, otherwise null.
 
-    A plain cast would also accept white space, a time of day and one-digit months.
+    A plain cast would also accept white space, a sign, a time of day and one-digit months. None of
+    those leaves room for both dashes and a last digit in their places, which is much cheaper to
+    check than a regular expression.
     """
-    return F.when(text.rlike(_DAY_LAYOUT), text.try_cast("date"))
+    laid_out = (
+        (F.octet_length(text) == len("yyyy-MM-dd"))
+        & (text.substr(5, 1) == "-")
+        & (text.substr(8, 1) == "-")
+        & text.substr(10, 1).between("0", "9")
+    )
+    return F.when(laid_out & (text >= "0001"), text.try_cast("date"))
 
 
 def utc_day(instant: Column) -> Column:

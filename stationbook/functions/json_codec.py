@@ -1,26 +1,29 @@
 """The JSON report format: one UTF-8 object in which NaN and Infinity are bare numbers.
 
 ``from_json`` is too forgiving to decide what may be stored: it ignores whatever follows the
-object, turns numbers into strings and reads a quoted ``"NaN"`` as a number. Decoding therefore
-hands Arrow batches to the standard library's parser, which is strict and about as fast.
+object, turns numbers into strings and reads a quoted ``"NaN"`` as a number. Decoding works on Arrow
+batches instead. One pattern takes apart the messages that are laid out as producers write them,
+and the standard library's strict parser judges the few others.
 """
 
 import json
 import math
-import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The helpers travel with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from stationbook.functions.batches import decode_rest
 
 # The members of a report and their Spark types, in the order in which they are written.
 REPORT_MEMBERS = {"date": "string", "degrees": "double", "station_id": "string"}
 
+_BIGINTS = range(-(2**63), 2**63)
+
 
 def encode_json(members: Column) -> Column:
     """A struct with a ``degrees`` field as JSON text that keeps nulls and leaves NaN unquoted."""
@@ -35,30 +38,51 @@ def decode_json(data: Column, members: Mapping[str, str] = REPORT_MEMBERS) -> Co
     ``members`` maps names to ``string``, ``double`` or ``bigint``. A member that is missing or
     of another type is null. Other members are ignored, and of repeated ones the last counts.
     """
-    wanted = list(members.items())
-
-    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in wanted))
-    def json_members(batch: pa.Array) -> pa.Array:
-        parsed = [_parse_object(value) for value in batch.to_numpy(zero_copy_only=False)]
-        columns = []
-        for name, kind in wanted:
-            convert, arrow_type = _MEMBER_TYPES[kind]
-            values = [convert(item.get(name)) if item else None for item in parsed]
-            columns.append(pa.array(values, arrow_type))
-        malformed = pa.array([item is None for item in parsed], pa.bool_())
-        return pa.StructArray.from_arrays(columns, [name for name, _ in wanted], mask=malformed)
+    types = {name: _MEMBER_TYPES[spark_type] for name, spark_type in members.items()}
+
+    @F.arrow_udf(", ".join(f"{name} {spark_type}" for name, spark_type in members.items()))
+    def json_members(messages: pa.Array) -> pa.Array:
+        return decode_rest(_decode_usual(messages, types), messages, partial(_decode_one, types))
 
     return json_members(data)
 
 
-def _parse_object(data: bytes | None) -> dict | None:
-    if not data:
-        return None
+class _MemberType(NamedTuple):
+    arrow_type: pa.DataType
+    # Matches the plain spellings, capturing as ``name`` text that Arrow casts without loss.
+    usual_pattern: str
+    # Turns any parsed JSON value into one of this type, or into None.
+    convert: Callable[[object], object]
+
+
+def _decode_usual(messages: pa.Array, types: Mapping[str, _MemberType]) -> pa.StructArray:
+    """The messages with just the wanted members, in order and plainly spelt; null for others."""
+    members = (
+        f'"{name}": ?' + member.usual_pattern.replace("<name>", f"<{name}>")
+        for name, member in types.items()
+    )
+    found = pc.extract_regex(messages, r"^\{" + ", ?".join(members) + r"\}$")
+    columns = [
+        captured.cast(pa.string()).cast(member.arrow_type)
+        for captured, member in zip(found.flatten(), types.values(), strict=True)
+    ]
+    return pa.StructArray.from_arrays(columns, list(types), mask=found.is_null())
+
+
+def _decode_one(types: Mapping[str, _MemberType], data: bytes | None) -> tuple | None:
     try:
-        parsed = json.loads(data.decode("utf-8"))
+        parsed = json.loads((data or b"").decode("utf-8"), parse_int=_whole_number)
     except (ValueError, RecursionError):
         return None
-    return parsed if type(parsed) is dict else None
+    if not isinstance(parsed, dict):
+        return None
+    return tuple(member.convert(parsed.get(name)) for name, member in types.items())
+
+
+def _whole_number(digits: str) -> int | float:
+    """An int if it fits a bigint, otherwise the nearest float, however many digits there are."""
+    fits = len(digits) <= len(str(_BIGINTS.start)) and int(digits) in _BIGINTS
+    return int(digits) if fits else float(digits)
 
 
 def _as_string(value: object) -> bytes | None:
@@ -70,18 +94,16 @@ def _as_string(value: object) -> bytes | None:
 
 
 def _as_double(value: object) -> float | None:
-    """Any number. Going through text lets a huge whole number become infinite, as 1e999 does."""
-    if type(value) is float:
-        return value
-    return float(str(value)) if type(value) is int else None
+    return float(value) if type(value) in (int, float) else None
 
 
 def _as_bigint(value: object) -> int | None:
-    return value if type(value) is int and -(2**63) <= value < 2**63 else None
+    return value if type(value) is int else None
 
 
+_INTEGER = "-?(?:0|[1-9][0-9]{0,17})"
 _MEMBER_TYPES = {
-    "string": (_as_string, pa.string()),
-    "double": (_as_double, pa.float64()),
-    "bigint": (_as_bigint, pa.int64()),
+    "string": _MemberType(pa.string(), r'"(?P<name>[^"\\[:^print:]]*)"', _as_string),
+    "double": _MemberType(pa.float64(), rf"(?P<name>{_INTEGER}(?:\.[0-9]{{1,24}})?)", _as_double),
+    "bigint": _MemberType(pa.int64(), f"(?P<name>{_INTEGER})", _as_bigint),
 }

@@ -7,17 +7,14 @@ neither, so both directions are small functions over Arrow batches.
 """
 
 import struct
-import sys
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The helpers travel with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from stationbook.functions.batches import decode_rest
 
 # The wire types, and the tags of the three fields (field number times 8 plus wire type).
 _VARINT, _FIXED_64, _LENGTH_PREFIXED, _FIXED_32 = 0, 1, 2, 5
@@ -25,7 +22,12 @@ _DATE_TAG, _DEGREES_TAG, _STATION_TAG = 0x0A, 0x11, 0x1A
 _FIXED_SIZES = {_FIXED_64: 8, _FIXED_32: 4}
 _VARINT_MAX_BYTES = 10
 
-_REPORT = pa.struct([("date", pa.string()), ("degrees", pa.float64()), ("station_id", pa.string())])
+# A message as producers write it: each field once and in order, with short ASCII strings.
+_USUAL_LAYOUT = (
+    r"(?s)^\x0a\x0a(?P<date>[[:print:]]{10})"
+    r"\x11(?P<degrees>.{8})"
+    r"\x1a(?P<id_size>[\x00-\x7f])(?P<station_id>[[:print:]]*)$"
+)
 
 
 def encode_proto(report: Column) -> Column:
@@ -55,8 +57,8 @@ def decode_proto(data: Column) -> Column:
     """
 
     @F.arrow_udf("date string, degrees double, station_id string")
-    def proto_fields(batch: pa.Array) -> pa.Array:
-        return pa.array([_report(data) for data in batch.to_numpy(zero_copy_only=False)], _REPORT)
+    def proto_fields(messages: pa.Array) -> pa.Array:
+        return decode_rest(_decode_usual(messages), messages, _decode_one)
 
     return proto_fields(data)
 
@@ -85,7 +87,26 @@ def _varint(number: int) -> bytes:
     return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)
 
 
-def _report(data: bytes | None) -> tuple[str, float, str] | None:
+def _decode_usual(messages: pa.Array) -> pa.StructArray:
+    """The messages in the usual layout; null for all others."""
+    date, degrees, id_size, station_id = pc.extract_regex(messages, _USUAL_LAYOUT).flatten()
+    complete = pc.equal(_as_numbers(id_size, pa.uint8()), pc.binary_length(station_id))
+    fields = {
+        "date": date.cast(pa.string()),
+        "degrees": _as_numbers(degrees, pa.float64()),
+        "station_id": station_id.cast(pa.string()),
+    }
+    unusual = pc.invert(complete.fill_null(False))
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=unusual)
+
+
+def _as_numbers(payloads: pa.Array, number_type: pa.DataType) -> pa.Array:
+    """Each payload's bytes read as one number, and 0 for a null."""
+    width = number_type.byte_width
+    return payloads.fill_null(bytes(width)).cast(pa.binary(width)).view(number_type)
+
+
+def _decode_one(data: bytes | None) -> tuple[str, float, str] | None:
     if data is None:
         return None
     date, degrees, station_id = "", 0.0, ""

@@ -7,8 +7,6 @@ fails leaves no trace, the three outputs never disagree, and a repeated run adds
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
@@ -20,7 +18,6 @@ from stationbook.operators.messages import LOG_PARTITIONS, to_messages
 from stationbook.operators.readings import TMIN_OFFSET, latest_observations, rejected_readings
 from stationbook.operators.repeats import not_seen_before
 from stationbook.schemas import MESSAGES, REPORT_COLUMNS, REPORTS
-from stationbook.session import cached
 from stationbook.sources.report_files import UNREADABLE
 from stationbook.sources.station_table import read_stations
 from stationbook.sources.store import Dataset, Store
@@ -74,38 +71,40 @@ def ingest(
     ``resume`` it starts after the greatest seq ingested so far instead of looking for repeats,
     which suits a source that only grows at its end.
     """
-    with readable(store, readings) as (store, reports):
-        pending = after_position(store, reports) if resume else _unpublished(store, reports)
-        taken = until_stored(pending, max_records)
-        span = Observation()
-        messages = to_messages(taken, options.codec, options.log_partitions).observe(
-            span, F.min("log_offset").alias("first_seq"), F.max("log_offset").alias("last_seq")
-        )
-        changed = upsert(
-            store,
-            latest_observations(taken, options.tmin_offset),
-            alongside={TOPIC_LOG: messages, QUARANTINE: rejected_readings(taken)},
-        )
+    reports = readable(readings)
+    pending = after_position(store, reports) if resume else _unpublished(store, reports)
+    taken = until_stored(pending, max_records)
+    span = Observation()
+    messages = to_messages(taken, options.codec, options.log_partitions).observe(
+        span, F.min("log_offset").alias("first_seq"), F.max("log_offset").alias("last_seq")
+    )
+    changed = upsert(
+        store,
+        latest_observations(taken, options.tmin_offset),
+        alongside={TOPIC_LOG: messages, **set_aside(store, readings, taken)},
+    )
     published = changed.row_count(TOPIC_LOG) - store.row_count(TOPIC_LOG)
     rejected = changed.row_count(QUARANTINE) - store.row_count(QUARANTINE)
     return IngestRun(changed, published - rejected, rejected, **span.get).commit()
 
 
-@contextmanager
-def readable(store: Store, readings: DataFrame) -> Iterator[tuple[Store, DataFrame]]:
-    """The store with a source's unreadable records set aside, and the source's other rows.
+def readable(records: DataFrame) -> DataFrame:
+    """The readings among a source's records."""
+    if UNREADABLE in records.columns:
+        records = records.where(F.isnotnull("seq"))
+    return records.select(*REPORT_COLUMNS)
+
+
+def set_aside(store: Store, records: DataFrame, taken: DataFrame) -> dict[Dataset, DataFrame]:
+    """What a run cannot store: the invalid readings that it took, and new unreadable records.
 
-    Such a record has no seq, so it is known by its bytes and kept once. The source is parsed once
-    for all uses within the block.
+    An unreadable record has no seq, so it is known by its bytes.
     """
-    if UNREADABLE not in readings.columns:
-        yield store, readings.select(*REPORT_COLUMNS)
-        return
-    with cached(readings) as parsed:
-        records = parsed.select(UNREADABLE).dropna().distinct()
-        new = records.join(store.read(UNREADABLE_RECORDS), UNREADABLE, "anti")
-        reports = parsed.where(F.isnotnull("seq")).select(*REPORT_COLUMNS)
-        yield store.append({UNREADABLE_RECORDS: new}), reports
+    outputs = {QUARANTINE: rejected_readings(taken)}
+    if UNREADABLE in records.columns:
+        found = records.where(F.isnull("seq")).select(UNREADABLE).distinct()
+        outputs[UNREADABLE_RECORDS] = found.join(store.read(UNREADABLE_RECORDS), UNREADABLE, "anti")
+    return outputs
 
 
 def after_position(store: Store, readings: DataFrame) -> DataFrame:

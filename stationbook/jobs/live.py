@@ -13,7 +13,14 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationbook.jobs.ingest import QUARANTINE, IngestOptions, IngestRun, after_position, readable
+from stationbook.jobs.ingest import (
+    QUARANTINE,
+    IngestOptions,
+    IngestRun,
+    after_position,
+    readable,
+    set_aside,
+)
 from stationbook.operators.feed import until_stored
 from stationbook.operators.messages import to_messages
 from stationbook.operators.readings import latest_observations, rejected_readings
@@ -41,19 +48,19 @@ def ingest_live(
     between runs the later run. A send that fails for good does not hold up the table: the range of
     seq that it covered is added to the store's ``unsent`` mark.
     """
-    with readable(store, readings) as (store, reports):
-        taken = until_stored(after_position(store, reports) if resume else reports, max_records)
-        with cached(to_messages(taken, options.codec, options.log_partitions)) as messages:
-            offset = F.col("log_offset")
-            count, first, last = messages.agg(F.count("*"), F.min(offset), F.max(offset)).first()
-            try:
-                for portion in in_sending_order(messages, count):
-                    topic.send(portion)
-            except JOB_ERRORS as error:
-                log.error("readings %s to %s were not all published: %s", first, last, error)
-                store = store.mark(unsent=[*store.marks.get("unsent", []), [first, last]])
-        table.upsert(latest_observations(taken, options.tmin_offset))
-        changed = store.append({QUARANTINE: rejected_readings(taken)})
+    reports = readable(readings)
+    taken = until_stored(after_position(store, reports) if resume else reports, max_records)
+    with cached(to_messages(taken, options.codec, options.log_partitions)) as messages:
+        offset = F.col("log_offset")
+        count, first, last = messages.agg(F.count("*"), F.min(offset), F.max(offset)).first()
+        try:
+            for portion in in_sending_order(messages, count):
+                topic.send(portion)
+        except JOB_ERRORS as error:
+            log.error("readings %s to %s were not all published: %s", first, last, error)
+            store = store.mark(unsent=[*store.marks.get("unsent", []), [first, last]])
+    table.upsert(latest_observations(taken, options.tmin_offset))
+    changed = store.append(set_aside(store, readings, taken))
     rejected = changed.row_count(QUARANTINE) - store.row_count(QUARANTINE)
     return IngestRun(changed, count - rejected, rejected, first, last).commit()
 

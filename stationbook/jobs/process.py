@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationbook.models.binning import BinnedExamples
-from stationbook.models.examples import random_split, usable
+from stationbook.jobs.training import random_examples
 from stationbook.models.sweep import DEPTHS, Trial, sweep_depths, tree_of_depth
 from stationbook.models.trees import SAVED_DEPTH, save_tree
 from stationbook.operators.statistics import summarise
@@ -35,7 +34,7 @@ class ProcessRun:
             "avg_temp",
             "max_temp",
         )
-        scores = [("model", f"depth={trial.depth}", trial.rmse) for trial in self.trials]
+        scores = [("model", trial.name, trial.rmse) for trial in self.trials]
         models = small_table(stations.sparkSession, scores, "kind string, name string, rmse double")
         return stations.unionByName(models, allowMissingColumns=True)
 
@@ -52,6 +51,6 @@ def process(
     from a store. An empty table gives no statistics and no trials, and leaves the saved tree alone.
     """
     stations.createOrReplaceTempView(STATIONS_VIEW)
-    trials = sweep_depths(BinnedExamples.of(random_split(usable(stations))), depths)
+    trials = sweep_depths(random_examples(stations), depths)
     save_tree(stations.sparkSession, tree_of_depth(trials, saved_depth), model_path)
     return ProcessRun(summarise(stations), trials)

@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from stationbook.operators.readings import latest_observations
 from stationbook.operators.statistics import summarise
 from stationbook.schemas import STATION_COLUMNS
-from stationbook.sources.station_table import STATION_TABLE, clustered, read_stations
+from stationbook.sources.station_table import STATION_TABLE, read_stations
 from stationbook.sources.store import Dataset, Store
 
-STATISTICS = Dataset("statistics", "id string, record_count bigint, avg_temp double, max_temp double")
+STATISTICS = Dataset(
+    "statistics", "id string, record_count bigint, avg_temp double, max_temp double"
+)
 
 
 def load_history(store: Store, stations: DataFrame) -> Store:
-    """Make ``stations``, which has one row per id and date, the whole table, clustered by id."""
-    loaded = store.replace({STATION_TABLE: clustered(stations.select(*STATION_COLUMNS))})
+    """Make ``stations``, which has one row per id and date, the whole table, without a shuffle."""
+    loaded = store.replace({STATION_TABLE: stations.select(*STATION_COLUMNS)})
     return keep_statistics(loaded) if store.has(STATISTICS) else loaded
 
 

@@ -58,8 +58,8 @@ def rebuild_table(store: Store, topics: Mapping[str, DataFrame]) -> Store:
     precedence = F.array_position(F.lit(list(topics)), F.col("topic"))
     order = ["logged_at", "precedence", "log_offset", "log_partition"]
     with cached(decode_mixed_messages(label_topics(topics))) as decoded:
-        last = last_messages(decoded.withColumn("precedence", precedence), order, "degrees", "codec")
-        table = last.select(
+        ranked = decoded.withColumn("precedence", precedence)
+        table = last_messages(ranked, order, "degrees", "codec").select(
             F.col("station_id").alias("id"), "date", *temperatures(F.col("degrees")), "codec"
         )
         outputs = {REPLAYED_TABLE: table, REPLAY_DEAD_LETTERS: dead_letters(decoded, "topic")}

@@ -1,6 +1,6 @@
 """Jobs that train trees on the station table and report on them.
 
-They use the stable split, so errors can be compared from run to run as the table grows.
+The reports use the stable split, so errors can be compared from run to run as the table grows.
 """
 
 from __future__ import annotations
@@ -11,14 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationbook.models.binning import BinnedExamples
-from stationbook.models.examples import NEXT_DAY, SAME_DAY, Task, stable_split, usable
+from stationbook.models.examples import NEXT_DAY, SAME_DAY, Task, random_split, stable_split, usable
 from stationbook.models.metrics import rmse
 from stationbook.models.sweep import DEPTHS, best_trial, sweep_depths, tree_of_depth
 from stationbook.models.trees import SAVED_DEPTH, Tree, load_tree, predict, save_tree, train_tree
 from stationbook.operators.series import with_previous_day
 from stationbook.session import cached, small_table
 
-_NEXT_DAY_COLUMNS = (*NEXT_DAY.features, NEXT_DAY.label)
+
+def random_examples(stations: DataFrame) -> BinnedExamples:
+    """The table's usable rows under the seeded random split, ready for training."""
+    return BinnedExamples.of(random_split(usable(stations)))
+
+
+def stable_examples(stations: DataFrame, task: Task = SAME_DAY) -> BinnedExamples:
+    """The same under the stable split, whose costly digests are kept for both passes."""
+    with cached(stable_split(usable(stations, task)).select("is_train", *task.columns)) as split:
+        return BinnedExamples.of(split, task)
 
 
 def save_and_reload(spark: SparkSession, tree: Tree | None, model_path: str) -> Tree | None:
@@ -32,7 +41,7 @@ def compare_depths(
 ) -> DataFrame:
     """One row per depth, with its ``rmse`` or else an ``error``. The depth-10 tree is saved."""
     spark = stations.sparkSession
-    examples = BinnedExamples.of(stable_split(usable(stations, task)), task)
+    examples = stable_examples(stations, task)
     trials = sweep_depths(examples, depths)
     save_tree(spark, tree_of_depth(trials, SAVED_DEPTH), model_path)
     shared = (examples.train_rows, examples.test_rows, examples.baseline_rmse())
@@ -49,7 +58,7 @@ def keep_best_depth(
 ) -> DataFrame:
     """One row per depth. The best tree is saved, and ``saved_rmse`` is its error once reloaded."""
     spark = stations.sparkSession
-    examples = BinnedExamples.of(stable_split(usable(stations, task)), task)
+    examples = stable_examples(stations, task)
     trials = sweep_depths(examples, depths)
     best = best_trial(trials)
     saved_rmse = save_and_reload(spark, best.tree, model_path).test_rmse(examples) if best else None
@@ -69,8 +78,8 @@ def retrain(before: DataFrame, after: DataFrame, model_path: str) -> DataFrame:
     The split is stable, so no test row of the later state was a training row of the earlier.
     """
     spark = before.sparkSession
-    with cached(stable_split(usable(after)).select("tmax", "tmin", "is_train")) as updated:
-        old, new = BinnedExamples.of(stable_split(usable(before))), BinnedExamples.of(updated)
+    with cached(stable_split(usable(after)).select("is_train", *SAME_DAY.columns)) as updated:
+        old, new = stable_examples(before), BinnedExamples.of(updated)
         old_tree, new_tree = save_and_reload(spark, train_tree(old), model_path), train_tree(new)
         # The earlier tree has other bins, so it is scored on the rows instead of on their cells.
         predicted = predict(old_tree, updated.where(~F.col("is_train")))
@@ -80,13 +89,14 @@ def retrain(before: DataFrame, after: DataFrame, model_path: str) -> DataFrame:
         ("before", old.train_rows, new.test_rows, old_rmse),
         ("after", new.train_rows, new.test_rows, new_tree.test_rmse(new) if new_tree else None),
     ]
-    return small_table(spark, rows, "model string, train_rows bigint, test_rows bigint, rmse double")
+    schema = "model string, train_rows bigint, test_rows bigint, rmse double"
+    return small_table(spark, rows, schema)
 
 
 def compare_next_day_depths(stations: DataFrame, depths: Sequence[int] = DEPTHS) -> DataFrame:
     """One row per depth for learning a high from the day before, beside just repeating that day."""
     split = stable_split(with_previous_day(usable(stations)))
-    with cached(split.select(*_NEXT_DAY_COLUMNS, "is_train")) as pairs:
+    with cached(split.select(*NEXT_DAY.columns, "is_train")) as pairs:
         examples = BinnedExamples.of(pairs, NEXT_DAY)
         tests = pairs.where(~F.col("is_train"))
         persistence_rmse = tests.agg(rmse(F.col("last_tmax"), F.col("tmax"))).first()[0]
@@ -101,7 +111,7 @@ def compare_next_day_depths(stations: DataFrame, depths: Sequence[int] = DEPTHS)
 def forecast_next_day(stations: DataFrame) -> DataFrame:
     """Each station's high for the day after its newest usable row, by a tree of all day pairs."""
     days = usable(stations)
-    with cached(with_previous_day(days).select(*_NEXT_DAY_COLUMNS)) as pairs:
+    with cached(with_previous_day(days).select(*NEXT_DAY.columns)) as pairs:
         tree = train_tree(BinnedExamples.of(pairs.withColumn("is_train", F.lit(True)), NEXT_DAY))
     newest = days.groupBy("id").agg(
         F.date_add(F.max("date"), 1).alias("forecast_date"),

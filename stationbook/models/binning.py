@@ -96,8 +96,9 @@ def feature_levels(rows: DataFrame, features: Sequence[str], bins: int) -> list[
     """
     value = F.col("value")
     bucket = F.floor(F.log(F.abs(value)) * _BUCKETS_PER_E_FOLD)
+    values = F.array(*features).cast("array<double>")
     histogram = (
-        rows.select(F.posexplode(F.array(*features).cast("array<double>")).alias("feature", "value"))
+        rows.select(F.posexplode(values).alias("feature", "value"))
         .where(is_finite(value))
         .groupBy("feature", value > 0, bucket)
         .agg(F.min(value).alias("level"), F.count("*").alias("rows"))

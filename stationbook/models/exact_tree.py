@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stationbook.operators.ordered import group_sum, scan, sum_before
-from stationbook.operators.slices import Slices
+from stationbook.operators.skew import HotGroups
 from stationbook.session import checkpointed
 
 # Thresholds are part of the query plan, and each level doubles their number.
@@ -29,14 +29,14 @@ def grow_exact_tree(rows: DataFrame, column: str = "tmax", max_depth: int = 5) -
     overall = Observation()
     counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
     counts = checkpointed(counts.observe(overall, F.max("value").alias("greatest")))
-    slices = Slices.plan(counts, [], ["value"])
+    hot = HotGroups.find(counts, [], ["value"])
 
     thresholds: dict[int, float] = {}
     greatest = {1: overall.get["greatest"]}
     for _ in range(max_depth):
         located = counts.withColumn("node", _leaf(thresholds))
         growing = located.withColumn("greatest", _of_node(greatest)).where(F.isnotnull("greatest"))
-        found = _best_thresholds(growing, slices)
+        found = _best_thresholds(growing, hot)
         if not found:
             break
         thresholds |= found
@@ -44,7 +44,7 @@ def grow_exact_tree(rows: DataFrame, column: str = "tmax", max_depth: int = 5) -
     return _describe_nodes(counts, thresholds, max_depth)
 
 
-def _best_thresholds(growing: DataFrame, slices: Slices) -> dict[int, float]:
+def _best_thresholds(growing: DataFrame, hot: HotGroups) -> dict[int, float]:
     """The threshold that removes most squared error, for each node that has two values or more.
 
     Values are measured from the greatest of their node, so that the sums keep their precision in a
@@ -54,7 +54,7 @@ def _best_thresholds(growing: DataFrame, slices: Slices) -> dict[int, float]:
     mass = rows * (F.col("value") - F.col("greatest"))
     scanned = scan(
         growing,
-        slices,
+        hot,
         ["node"],
         rows_before=sum_before(rows),
         mass_before=sum_before(mass),

@@ -23,6 +23,11 @@ class Task:
     features: tuple[str, ...]
     label: str
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The features and the label, each once."""
+        return tuple(dict.fromkeys([*self.features, self.label]))
+
     def feature_array(self) -> Column:
         """The features of a row, in order."""
         return F.array(*self.features).cast("array<double>")
@@ -36,8 +41,7 @@ NEXT_DAY = Task(features=("last_tmax", "last_tmin"), label="tmax")
 
 def usable(rows: DataFrame, task: Task = SAME_DAY) -> DataFrame:
     """The rows whose features and label are all neither null nor NaN."""
-    columns = dict.fromkeys([*task.features, task.label])
-    return rows.where(reduce(and_, (is_measured(F.col(name)) for name in columns)))
+    return rows.where(reduce(and_, (is_measured(F.col(name)) for name in task.columns)))
 
 
 def with_features(rows: DataFrame, task: Task = SAME_DAY) -> DataFrame:

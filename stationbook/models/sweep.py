@@ -28,6 +28,11 @@ class Trial:
     rmse: float | None = None
     error: str | None = None
 
+    @property
+    def name(self) -> str:
+        """What reports call this trial."""
+        return f"depth={self.depth}"
+
 
 def sweep_depths(examples: BinnedExamples, depths: Sequence[int] = DEPTHS) -> list[Trial]:
     """One trial per depth, none if a side is empty. A depth that fails does not stop the others."""

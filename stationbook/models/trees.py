@@ -38,7 +38,9 @@ def train_tree(examples: BinnedExamples, depth: int = SAVED_DEPTH) -> Tree | Non
     """A tree of at most ``depth`` that minimises squared error; None without training rows."""
     if examples.train_rows == 0:
         return None
-    learner = DecisionTreeRegressor(maxDepth=depth, maxBins=examples.bins, weightCol="rows", seed=SEED)
+    learner = DecisionTreeRegressor(
+        maxDepth=depth, maxBins=examples.bins, weightCol="rows", seed=SEED
+    )
     return Tree(learner.fit(examples.training_cells()), examples.task)
 
 
@@ -86,7 +88,8 @@ def tree_nodes(spark: SparkSession, loaded: Tree | None) -> DataFrame:
         if node.leftChild >= 0:
             feature = loaded.task.features[node.split.featureIndex]
             (threshold,) = node.split.leftCategoriesOrThreshold
-            pending += [(2 * number, saved[node.leftChild]), (2 * number + 1, saved[node.rightChild])]
+            pending.append((2 * number, saved[node.leftChild]))
+            pending.append((2 * number + 1, saved[node.rightChild]))
         total_weight = node.impurityStats[0]
         listed.append((number, feature, threshold, round(total_weight), node.prediction))
     return small_table(spark, sorted(listed), NODES)

@@ -1,12 +1,14 @@
 """Accounting for the raw feed: counts, progress, versions and per-station health."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationbook.functions.dates import utc_day
 from stationbook.operators.ordered import following, previous, scan_distinct, sum_before
 from stationbook.operators.readings import is_valid_reading, observations
-from stationbook.operators.slices import Slices
+from stationbook.operators.skew import HotGroups
 from stationbook.schemas import STATION_KEY
 
 # Ingest notes its progress after this many stored readings.
@@ -40,9 +42,10 @@ def number_stored_readings(readings: DataFrame, *carried: str) -> DataFrame:
     counts the invalid ones that came earlier.
     """
     valid = F.col("valid")
+    # With the carried columns in the order, the slices' summaries share the rows' shuffle.
     counted = scan_distinct(
         readings.select("seq", *carried, is_valid_reading().alias("valid")),
-        Slices.plan(readings, [], ["seq"]),
+        HotGroups.find(readings, [], ["seq", *carried]),
         stored_so_far=sum_before(valid.cast("int")),
         rejected_so_far=sum_before((~valid).cast("int")),
     )
@@ -66,6 +69,15 @@ def until_stored(readings: DataFrame, max_records: int | None) -> DataFrame:
     return readings if last_seq is None else readings.where(F.col("seq") <= last_seq)
 
 
+def in_arrival_order(readings: DataFrame, portions: int) -> list[DataFrame]:
+    """The readings cut into successive, equally wide ranges of seq."""
+    low, high = readings.agg(F.zeroifnull(F.min("seq")), F.zeroifnull(F.max("seq"))).first()
+    starts = [low + (high - low) * number // portions for number in range(portions)]
+    seq = F.col("seq")
+    earlier = [readings.where((seq >= start) & (seq < end)) for start, end in pairwise(starts)]
+    return [*earlier, readings.where(seq >= starts[-1])]
+
+
 def check_max_records(max_records: int | None) -> None:
     """Refuse a limit that no run can meet."""
     if max_records is not None and max_records < 0:
@@ -76,14 +88,13 @@ def _seq_of_stored_reading(readings: DataFrame, number: int) -> int | None:
     """The seq of the ``number``-th valid reading, or None if there are fewer."""
     if number <= _TOP_K_LIMIT:
         # Twice the rows leave room for repeats. If that is not enough, numbering settles it.
-        head = observations(readings).select("seq").orderBy("seq").limit(2 * number).collect()
-        distinct = sorted({row.seq for row in head})
-        if len(distinct) >= number:
-            return distinct[number - 1]
-        if len(head) < 2 * number:
-            return None
-    found = number_stored_readings(readings).where(F.col("record_count") == number).collect()
-    return found[0].seq if found else None
+        head = observations(readings).select("seq").orderBy("seq").limit(2 * number)
+        firsts = head.distinct().orderBy("seq").limit(number)
+        found, last_seq = firsts.agg(F.count("*"), F.max("seq")).first()
+        if found == number:
+            return last_seq
+    numbered = number_stored_readings(readings)
+    return numbered.where(F.col("record_count") == number).agg(F.max("seq")).first()[0]
 
 
 def day_versions(readings: DataFrame) -> DataFrame:
@@ -92,7 +103,7 @@ def day_versions(readings: DataFrame) -> DataFrame:
     # A valid day has one spelling, so the raw text identifies it.
     versions = scan_distinct(
         valid,
-        Slices.plan(readings, ["station_id", "date"], ["seq"]),
+        HotGroups.find(readings, ["station_id", "date"], ["seq"]),
         earlier=sum_before(F.lit(1)),
         previous_tmax=previous(F.col("degrees")),
         replaced_by=following(F.col("seq")),
@@ -117,8 +128,8 @@ def feed_health(readings: DataFrame) -> DataFrame:
     delay = F.when(valid, F.datediff(utc_day(F.col("received_at")), F.col("date").try_cast("date")))
     checked = readings.withColumn("valid", is_valid_reading()).drop("degrees")
     per_day = (
-        Slices.plan(readings, ["station_id", "date"], ["seq"])
-        .gather_distinct(checked)
+        HotGroups.find(readings, ["station_id", "date"], ["seq"])
+        .distinct(checked)
         .groupBy("station_id", "date")
         .agg(
             F.count("*").alias("received"),

@@ -7,15 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from stationbook.operators.slices import Slices
-from stationbook.session import MAX_BROADCAST_BYTES, checkpointed, tuning
+from stationbook.operators.skew import HotGroups
+from stationbook.session import broadcast_limit, checkpointed
 
-# What a row of a broadcast hash table takes besides the text of its key, rounded up.
-_ROW_OVERHEAD_BYTES = 64
-_FIELD_BYTES = 8
-
-SALT = "_salt"
-_SALTS_PER_SLICE = 8
+# A row takes one word per field, one for its null bits and one of padding, besides its key's text.
+_WORD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -32,8 +28,8 @@ class KeyedTable:
     @classmethod
     def compute(cls, rows: DataFrame, key: str) -> KeyedTable:
         """Checkpoint and measure ``rows``, so that any number of joins can reuse them."""
-        fixed = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)
-        size = F.sum(2 * F.octet_length(F.col(key).cast("string")) + fixed)
+        fixed_bytes = _WORD_BYTES * (len(rows.columns) + 2)
+        size = F.sum(F.octet_length(F.col(key).cast("string")) + fixed_bytes)
         measured = Observation()
         kept = checkpointed(rows.observe(measured, F.zeroifnull(size).alias("bytes")))
         return cls(kept, key, measured.get["bytes"])
@@ -41,17 +37,11 @@ class KeyedTable:
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """Join ``rows``, on the left, to this table by the key column that both have.
 
-        A small table is broadcast, and ``rows`` stay where they are. Otherwise frequent keys are
-        salted: their rows are spread over many tasks, to each of which their one row here goes.
+        A small table is broadcast, and ``rows`` stay where they are. Of a large one only the rows
+        of hot keys are, of which there are a few thousand at most, and other keys are shuffled.
         """
-        if self.size_bytes <= tuning(rows.sparkSession, MAX_BROADCAST_BYTES):
+        if self.size_bytes <= broadcast_limit(rows.sparkSession):
             return rows.join(F.broadcast(self.rows), self.key, how)
-
-        slices = Slices.plan(rows, [self.key])
-        if not slices.cut_groups:
-            return rows.join(self.rows, self.key, how)
-        most_salts = _SALTS_PER_SLICE * max(slices.cut_groups.values())
-        salts = F.when(slices.is_cut(), most_salts).otherwise(1)
-        left = rows.withColumn(SALT, F.spark_partition_id() % salts)
-        right = self.rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return left.join(right, [self.key, SALT], how).drop(SALT)
+        is_hot = HotGroups.find(rows, [self.key]).is_member()
+        in_place = rows.where(is_hot).join(F.broadcast(self.rows.where(is_hot)), self.key, how)
+        return rows.where(~is_hot).join(self.rows, self.key, how).union(in_place)

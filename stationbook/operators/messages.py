@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationbook.functions.batches import evaluated_once
 from stationbook.functions.dates import parse_day
 from stationbook.functions.json_codec import REPORT_MEMBERS, decode_json, encode_json
 from stationbook.functions.proto_codec import decode_proto, encode_proto
 from stationbook.functions.validity import rejection_reason
-from stationbook.operators.slices import Slices
+from stationbook.operators.skew import HotGroups
 from stationbook.schemas import MESSAGE_COLUMNS
 
 CODECS = {"json": encode_json, "proto": encode_proto}
@@ -25,11 +26,12 @@ def to_messages(
     """
     if codec not in CODECS:
         raise ValueError(f"unknown codec {codec!r}, expected one of {sorted(CODECS)}")
-    log_partition = F.pmod(F.xxhash64("station_id"), log_partitions).alias("log_partition")
-    placed = readings.select("seq", *REPORT_MEMBERS, log_partition)
     return (
-        Slices.plan(placed, ["log_partition"], ["seq"])
-        .gather_distinct(placed)
+        HotGroups.find(readings, [], ["seq"])
+        .thinned(readings)
+        .withColumn("log_partition", F.pmod(F.xxhash64("station_id"), log_partitions))
+        .repartitionByRange("log_partition", "seq")
+        .dropDuplicates(["log_partition", "seq"])
         .select(
             F.col("seq").alias("log_offset"),
             "log_partition",
@@ -95,9 +97,8 @@ def _checked(messages: DataFrame, decoded_report: Column) -> DataFrame:
         .when(report.isNull(), "malformed")
         .otherwise(rejection_reason(station_id, day, degrees))
     )
-    # Filters cannot move below a generator. Below a projection they would, and decode again.
     return (
-        messages.withColumn("_report", F.explode(F.array(decoded_report)))
+        messages.withColumn("_report", evaluated_once(decoded_report))
         .withColumns({"station_id": station_id, "date": day, "degrees": degrees, "reason": reason})
         .drop("_report")
     )

@@ -1,7 +1,7 @@
 """Window functions over groups of any size.
 
 ``scan`` gives the result of a window partitioned by the keys, but runs it per slice. Each slice of
-a large group is summarised, the few summaries are combined into what each slice inherits from the
+a hot group is summarised, the few summaries are combined into what each slice inherits from the
 others, and that carry is folded into the slice's own result.
 """
 
@@ -13,7 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stationbook.operators.slices import SLICE, Slices
+from stationbook.operators.skew import SLICE, HotGroups
+
+# There is one carry per slice. More than these are shuffled to their slices instead of broadcast.
+MAX_BROADCAST_SLICES = 200_000
 
 
 @dataclass(frozen=True)
@@ -81,39 +84,43 @@ def following(value: Column) -> Step:
 
 
 def scan(
-    rows: DataFrame, slices: Slices, subgroups: Sequence[str] = (), /, **steps: Step
+    rows: DataFrame, hot: HotGroups, subgroups: Sequence[str] = (), /, **steps: Step
 ) -> DataFrame:
     """Add one column per step, within groups that may be divided into a few ``subgroups``.
 
-    Rows equal in keys and order must be copies. They stay unless they would swamp a slice.
+    Rows equal in keys and order must be copies. They stay unless they are hot by themselves.
     """
-    return _scan(slices.gather(rows), slices, [*slices.keys, *subgroups], steps)
+    return _scan(hot.salted(rows), hot, subgroups, steps)
 
 
-def scan_distinct(rows: DataFrame, slices: Slices, /, **steps: Step) -> DataFrame:
+def scan_distinct(rows: DataFrame, hot: HotGroups, /, **steps: Step) -> DataFrame:
     """Like ``scan``, but of each set of copies only one is kept and counted."""
-    return _scan(slices.gather_distinct(rows), slices, list(slices.keys), steps)
+    return _scan(hot.distinct(rows), hot, (), steps)
 
 
-def _scan(sliced: DataFrame, slices: Slices, keys: list[str], steps: dict[str, Step]) -> DataFrame:
-    ordered = Window.partitionBy(*keys, SLICE).orderBy(*slices.order)
-    own = sliced.withColumns({name: s.window(s.value, ordered) for name, s in steps.items()})
-    if not slices.cut_groups:
+def _scan(
+    salted: DataFrame, hot: HotGroups, subgroups: Sequence[str], steps: dict[str, Step]
+) -> DataFrame:
+    in_slice = hot.window(*subgroups)
+    own = salted.withColumns({name: s.window(s.value, in_slice) for name, s in steps.items()})
+    if not hot.cuts:
         return own.drop(SLICE)
 
-    # There is one carry per slice and subgroup, and the number of slices is capped.
-    carries = F.broadcast(_carries(sliced, slices, keys, steps))
+    keys = [*hot.keys, *subgroups]
+    carries = _carries(salted, hot, keys, steps)
+    if hot.max_slices <= MAX_BROADCAST_SLICES:
+        carries = F.broadcast(carries)
     same_slice = [F.col(c).eqNullSafe(F.col(f"_carry.{c}")) for c in (*keys, SLICE)]
     merged = {name: s.merge(F.col(name), F.col(f"_carry.{name}")) for name, s in steps.items()}
     return own.join(carries, same_slice, "left").withColumns(merged).drop(SLICE, "_carry")
 
 
 def _carries(
-    sliced: DataFrame, slices: Slices, keys: list[str], steps: dict[str, Step]
+    salted: DataFrame, hot: HotGroups, keys: list[str], steps: dict[str, Step]
 ) -> DataFrame:
-    position = F.col(slices.order[0]) if len(slices.order) == 1 else F.struct(*slices.order)
+    position = F.col(hot.order[0]) if len(hot.order) == 1 else F.struct(*hot.order)
     summaries = (
-        sliced.where(slices.is_cut())
+        salted.where(hot.is_member())
         .groupBy(*keys, SLICE)
         .agg(*(step.summary(step.value, position).alias(name) for name, step in steps.items()))
     )

@@ -14,12 +14,15 @@ The work is the size of the input times the logarithm of the number of requests.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationbook.functions.bits import highest_bit, shift_right
 from stationbook.functions.validity import is_station_id
 from stationbook.operators.ordered import greatest_before, scan, sum_before
 from stationbook.operators.readings import is_valid_reading
-from stationbook.operators.slices import Slices
+from stationbook.operators.skew import HotGroups
 
 _BLOCK_KEY = ["station_id", "level", "block"]
+_TICK_FRACTIONS = 1024
+_LAST_RANK = 2**63 - 1
 
 
 def maxima_when_requested(
@@ -29,19 +32,20 @@ def maxima_when_requested(
 
     No block is joined to more than ``2 ** levels_per_join`` rows.
     """
-    levels = max(requests.count().bit_length(), 1)
-    asked = _on_timeline(requests, "requested_at", "request_id", is_reading=0)
-    received = _on_timeline(readings, "received_at", "seq", is_reading=1)
+    count, origin = requests.agg(F.count("*"), F.avg(F.unix_micros("requested_at"))).first()
+    levels, origin = max(count.bit_length(), 1), round(origin or 0)
+    asked = _on_timeline(requests, "requested_at", "request_id", origin, is_reading=0)
+    received = _on_timeline(readings, "received_at", "seq", origin, is_reading=1)
     timeline = asked.unionByName(received, allowMissingColumns=True)
-    slices = Slices.plan(timeline, ["station_id"], ["age", "is_reading", "number"])
+    hot = HotGroups.find(timeline, ["station_id"], ["place", "tick", "number"])
 
-    slots = scan(asked, slices, newer=sum_before(F.lit(1))).select(
-        "request_id", "station_id", (F.col("newer") + 1).alias("slot")
+    slots = scan(asked, hot, newer=sum_before(F.lit(1))).select(
+        F.col("number").alias("request_id"), "station_id", (F.col("newer") + 1).alias("slot")
     )
-    is_request = F.col("is_reading") == 0
+    is_request = F.col("tick") % 2 == 0
     reported = scan(
-        timeline.where(is_request | is_valid_reading()).drop("request_id", "seq"),
-        slices,
+        timeline.where(is_request | is_valid_reading()),
+        hot,
         last_slot=sum_before(is_request.cast("int")),
     ).where(~is_request & (F.col("last_slot") > 0))
 
@@ -49,17 +53,22 @@ def maxima_when_requested(
     return _highest_per_slot(slots, _blocks(ranges), levels, levels_per_join)
 
 
-def _on_timeline(rows: DataFrame, time: str, number: str, is_reading: int) -> DataFrame:
-    """Add an order that runs back in time. A request precedes the readings of its own instant."""
-    age = -F.unix_micros(time)
-    order = {"age": age, "is_reading": F.lit(is_reading), "number": F.col(number)}
-    return rows.withColumns(order).drop(time)
+def _on_timeline(rows: DataFrame, time: str, key: str, origin: int, is_reading: int) -> DataFrame:
+    """Add ``tick``, which runs back in time and puts a request before the readings of its instant.
+
+    Any number of rows may share a tick. ``place`` spreads them over fractions of it, so that they
+    can be sliced too. Counting from a nearby ``origin`` leaves a double the precision for that.
+    """
+    tick = (origin - F.unix_micros(time)) * 2 + is_reading
+    fraction = F.pmod(F.xxhash64(key), _TICK_FRACTIONS) / _TICK_FRACTIONS
+    placed = rows.withColumns({"tick": tick, "place": tick + fraction})
+    return placed.withColumnRenamed(key, "number").drop(time)
 
 
 def _visible_ranges(
     stations: DataFrame, readings: DataFrame, reported: DataFrame, every_slot: int
 ) -> DataFrame:
-    """Each version's ``degrees`` and the slots, from ``start`` to before ``end``, that see it.
+    """The highest ``degrees`` of the versions that the slots from ``start`` to before ``end`` see.
 
     A version has arrived for the slots up to its ``last_slot``, and is hidden for those at which
     a version with a greater seq has arrived too.
@@ -74,16 +83,20 @@ def _visible_ranges(
         F.col("tmax").alias("degrees"),
         F.lit(every_slot).cast("bigint").alias("last_slot"),
         F.lit(1).alias("is_stored"),
-        F.lit(0).cast("bigint").alias("rank"),
+        F.lit(_LAST_RANK).alias("rank"),
     )
+    day, precedence = ["station_id", "date"], ["rank", "is_stored"]
     versions = scan(
         by_precedence(reported, "number").select(*stored.columns).union(stored),
-        Slices.plan(by_precedence(readings, "seq"), ["station_id", "date"], ["is_stored", "rank"]),
+        HotGroups.find(by_precedence(readings, "seq"), day, precedence),
         hidden_through=greatest_before(F.col("last_slot")),
     )
     start, end = F.zeroifnull("hidden_through") + 1, F.col("last_slot") + 1
-    visible = versions.where(start < end)
-    return visible.select("station_id", start.alias("start"), end.alias("end"), "degrees")
+    return (
+        versions.where(start < end)
+        .groupBy("station_id", start.alias("start"), end.alias("end"))
+        .agg(F.max("degrees").alias("degrees"))
+    )
 
 
 def _blocks(ranges: DataFrame) -> DataFrame:
@@ -96,7 +109,7 @@ def _blocks(ranges: DataFrame) -> DataFrame:
     first, last = _block_of(start - 1) + 1, _block_of(end) - 1
     unpaired = F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last))
     return (
-        ranges.withColumn("level", F.explode(F.sequence(F.lit(0), _floor_log2(end - start))))
+        ranges.withColumn("level", F.explode(F.sequence(F.lit(0), highest_bit(end - start))))
         .where(first <= last)
         .withColumn("block", F.explode(unpaired))
         .where(F.isnotnull("block"))
@@ -113,7 +126,7 @@ def _highest_per_slot(slots: DataFrame, blocks: DataFrame, levels: int, step: in
     """
 
     def highest(askers: DataFrame, known: DataFrame, lowest_level: int) -> DataFrame:
-        top_level = F.least(_floor_log2(F.col("slot")), F.lit(lowest_level + step))
+        top_level = F.least(highest_bit(F.col("slot")), F.lit(lowest_level + step))
         return (
             askers.withColumn("level", F.explode(F.sequence(F.lit(lowest_level), top_level)))
             .withColumn("block", _block_of(F.col("slot")))
@@ -134,8 +147,4 @@ def _highest_per_slot(slots: DataFrame, blocks: DataFrame, levels: int, step: in
 
 
 def _block_of(slot: Column) -> Column:
-    return F.call_function("shiftright", slot, F.col("level"))
-
-
-def _floor_log2(positive: Column) -> Column:
-    return F.length(F.bin(positive)) - 1
+    return shift_right(slot, F.col("level"))

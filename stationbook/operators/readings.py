@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationbook.functions.dates import parse_day
 from stationbook.functions.validity import is_storable, rejection_reason
-from stationbook.operators.slices import drop_copies
+from stationbook.operators.repeats import drop_repeats
 from stationbook.schemas import REPORT_COLUMNS, STATION_KEY
 
 # Stations report only a day's high. Its low is taken to lie this many degrees below.
@@ -36,7 +36,7 @@ def rejected_readings(readings: DataFrame) -> DataFrame:
     """Each invalid reading once, with its raw values and a ``reason``."""
     reason = rejection_reason(F.col("station_id"), parse_day(F.col("date")), F.col("degrees"))
     invalid = readings.where(~is_valid_reading()).select(*REPORT_COLUMNS)
-    return drop_copies(invalid).withColumn("reason", reason)
+    return drop_repeats(invalid).withColumn("reason", reason)
 
 
 def latest_observations(readings: DataFrame, tmin_offset: float = TMIN_OFFSET) -> DataFrame:

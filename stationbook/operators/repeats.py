@@ -1,4 +1,9 @@
-"""Recognising readings that an earlier run or batch has already handled."""
+"""Recognising readings that an earlier run or batch has already handled.
+
+A job's own output, which holds each ``seq`` once, serves as ``seen``. A repeat is thus recognised
+however late it comes, and no state grows in memory. Of ``seen``, only the range of ``seq`` that the
+new rows span is read, which Parquet statistics turn into skipping old files.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,14 +11,26 @@ from pyspark.sql import functions as F
 from stationbook.operators.keyed_join import KeyedTable
 
 
+def drop_repeats(rows: DataFrame) -> DataFrame:
+    """One row per ``seq``. Each task drops its own repeats first, however many they are."""
+    return rows.dropDuplicates(["seq"])
+
+
+def first_deliveries(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """One row per ``seq`` that was not seen. Dropping repeats and the join share one shuffle."""
+    return drop_repeats(rows).join(_overlap(rows, seen), "seq", "anti")
+
+
 def not_seen_before(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """The rows whose ``seq`` is not in ``seen``, which holds each ``seq`` once.
+    """All rows whose ``seq`` was not seen.
 
-    A job's own output serves as ``seen``, so a repeat is recognised however late it comes and no
-    state grows in memory. Only the range of ``seq`` that the rows span is read, which Parquet
-    statistics turn into skipping old files, and only that one column is shuffled.
+    Only that column is shuffled, and only once, which suits rows that several outputs will read.
     """
-    low, high = rows.agg(F.min("seq"), F.max("seq")).first()
-    candidates = seen.select("seq").where(F.col("seq").between(F.lit(low), F.lit(high)))
-    repeats = KeyedTable.compute(rows.select("seq").distinct().join(candidates, "seq"), "seq")
+    repeated = rows.select("seq").distinct().join(_overlap(rows, seen), "seq")
+    repeats = KeyedTable.compute(repeated, "seq")
     return repeats.join(rows, "anti") if repeats.size_bytes else rows
+
+
+def _overlap(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+    return seen.select("seq").where(F.col("seq").between(F.lit(low), F.lit(high)))

@@ -8,6 +8,7 @@ compared across a station's blocks.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stationbook.functions.bits import highest_bit, shift_left
 from stationbook.functions.validity import is_measured
 from stationbook.schemas import STATION_KEY
 
@@ -21,7 +22,7 @@ def gaps(stations: DataFrame) -> DataFrame:
     Presence is folded into one bit per day before the shuffle, which shrinks it up to 64 times.
     """
     day = F.unix_date("date")
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, _MASK_DAYS))
+    day_bit = shift_left(F.lit(1), F.pmod(day, _MASK_DAYS))
     masks = stations.groupBy("id", F.floor(day / _MASK_DAYS).cast("int").alias("block")).agg(
         F.bit_or(day_bit).alias("mask"), F.max(day).alias("last_day")
     )
@@ -30,12 +31,12 @@ def gaps(stations: DataFrame) -> DataFrame:
     mask, bit = F.col("mask"), F.col("bit")
     block_start = F.col("block") * _MASK_DAYS
     run_starts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
-    bit_before = F.array_max(F.filter(F.sequence(F.lit(0), bit), lambda b: (b < bit) & _has(mask, b)))
-    stored_before = F.coalesce(block_start + bit_before, "day_before_block")
+    earlier_bits = F.nullifzero(mask.bitwiseAND(F.bitwise_not(shift_left(F.lit(-1), bit))))
+    stored_before = F.coalesce(block_start + highest_bit(earlier_bits), "day_before_block")
     return (
         masks.withColumn("day_before_block", day_before_block)
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_DAYS - 1))))
-        .where(_has(run_starts, bit))
+        .where(F.getbit(run_starts, bit) == 1)
         .select("id", (stored_before + 1).alias("first"), (block_start + bit - 1).alias("last"))
         .where(F.col("first") <= F.col("last"))
         .select(
@@ -109,7 +110,3 @@ def _records(rows: DataFrame, *group: Column) -> DataFrame:
     earlier = Window.partitionBy(*group).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     marked = rows.withColumn("best", F.max("tmax").over(earlier))
     return marked.where(F.isnull("best") | (F.col("tmax") > F.col("best"))).drop("best")
-
-
-def _has(mask: Column, bit: Column) -> Column:
-    return F.getbit(mask, bit) == 1

@@ -101,7 +101,7 @@ def outliers(stations: DataFrame, limit: float = 3.0) -> DataFrame:
     spread = (
         finite.groupBy("id")
         .agg(F.avg("tmax").alias("mean"), F.stddev_pop("tmax").alias("deviation"))
-        .where(F.col("deviation") > 0)
+        .where(is_finite(F.col("deviation")) & (F.col("deviation") > 0))
     )
     score = (F.col("tmax") - F.col("mean")) / F.col("deviation")
     return (

@@ -10,7 +10,7 @@ from stationbook.functions.dates import utc_day
 from stationbook.operators.keyed_join import KeyedTable
 from stationbook.operators.messages import good
 from stationbook.operators.ordered import least_before, previous, scan, sum_before
-from stationbook.operators.slices import Slices
+from stationbook.operators.skew import HotGroups
 from stationbook.schemas import STATION_KEY
 from stationbook.session import checkpointed
 
@@ -28,9 +28,9 @@ def key_audit(decoded: DataFrame) -> DataFrame:
     messages = checkpointed(
         good(decoded).select(*keys, "log_offset", "logged_at", wrong_key.alias("wrong_key"))
     )
-    slices = Slices.plan(messages, keys, ["log_offset"])
+    hot = HotGroups.find(messages, keys, ["log_offset"])
     return (
-        scan(messages, slices, logged_before=previous(F.col("logged_at")))
+        scan(messages, hot, logged_before=previous(F.col("logged_at")))
         .groupBy("station_id")
         .agg(
             F.count("*").alias("messages"),
@@ -54,11 +54,11 @@ def retry_duplicates(topics: Mapping[str, DataFrame]) -> DataFrame:
         *same_key, "log_offset", "logged_at", F.unhex(F.sha2("msg_value", 256)).alias("digest")
     )
     numbered = scan(
-        messages, Slices.plan(messages, same_key, ["log_offset"]), place=sum_before(F.lit(1))
+        messages, HotGroups.find(messages, same_key, ["log_offset"]), place=sum_before(F.lit(1))
     )
     compared = scan(
         numbered,
-        Slices.plan(messages, same_message, ["log_offset"]),
+        HotGroups.find(messages, same_message, ["log_offset"]),
         earlier_copies=sum_before(F.lit(1)),
         original_offset=least_before(F.col("log_offset")),
         original_place=least_before(F.col("place")),

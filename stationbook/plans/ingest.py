@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from stationbook.jobs.ingest import ingest
 from stationbook.jobs.table import STATISTICS, keep_statistics, upsert_readings
 from stationbook.operators import upsert
+from stationbook.operators.feed import in_arrival_order
 from stationbook.operators.readings import observations
 from stationbook.operators.statistics import summarise
 from stationbook.plans import shared_sql
 from stationbook.plans.stores import new_store, store_with_history
 from stationbook.schemas import STATION_KEY
 from stationbook.session import checkpointed, small_table
+from stationbook.sources.report_files import ReportFiles
 from stationbook.sources.station_table import read_stations
 from stationbook.sources.store import Dataset, Store
 from stationbook.sources.tables import read_table
@@ -38,6 +40,13 @@ def ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 INGESTED_TABLE_SQL = f"WITH {shared_sql.INGESTED} SELECT * FROM ingested"
 
 
+def ingest_report_folder(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
+    """The table that a folder of report files gives, with the ``seq`` that each row came from."""
+    source = ReportFiles(path, file_format)
+    with source.parsed_once(source.read(spark)) as records:
+        return read_stations(ingest(new_store(spark), records).store, "seq")
+
+
 def ingest_max_records(
     spark: SparkSession, data_dir: str, max_records: int | None = 1000
 ) -> DataFrame:
@@ -76,7 +85,8 @@ def ingest_resume(
 RESUMED_RUNS_SQL = f"""
 WITH {shared_sql.READINGS},
 taken AS (
-    SELECT *, CASE WHEN stored_before < 100 THEN 1 WHEN stored_before < 1100 THEN 2 ELSE 3 END AS run
+    SELECT *, CASE WHEN stored_before < 100 THEN 1 WHEN stored_before < 1100 THEN 2 ELSE 3 END
+        AS run
     FROM (SELECT *, count(*) FILTER (reason IS NULL) OVER (
               ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stored_before
           FROM checked))
@@ -94,7 +104,8 @@ def process_during_ingest(
     """Statistics of the table as it was opened at ``cut``, computed after ingest has moved on."""
     readings = read_table(spark, data_dir, "readings")
     before_cut = F.col("received_at") < F.lit(cut)
-    store = upsert_readings(store_with_history(spark, data_dir), readings.where(before_cut)).commit()
+    store = store_with_history(spark, data_dir)
+    store = upsert_readings(store, readings.where(before_cut)).commit()
     opened = read_stations(Store.open(spark, store.root))
     upsert_readings(store, readings.where(~before_cut)).commit()
     return summarise(opened)
@@ -113,12 +124,11 @@ GROUP BY id
 
 
 def station_stats_refresh(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
-    """The stored statistics after the readings, dealt out to ``runs`` runs, have updated them."""
+    """The stored statistics after ``runs`` runs, each with the next range of seq, updated them."""
     readings = read_table(spark, data_dir, "readings")
     store = keep_statistics(store_with_history(spark, data_dir)).commit()
-    run_of_reading = F.pmod(F.xxhash64("seq"), runs)
-    for run in range(runs):
-        store = upsert_readings(store, readings.where(run_of_reading == run)).commit()
+    for portion in in_arrival_order(readings, runs):
+        store = upsert_readings(store, portion).commit()
     return store.read(STATISTICS)
 
 

@@ -5,14 +5,13 @@ A query that saves a tree takes a ``model_path``. By default that is new and in
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationbook.jobs import training
 from stationbook.models import metrics
-from stationbook.models.binning import BinnedExamples
 from stationbook.models.exact_tree import grow_exact_tree
 from stationbook.models.examples import (
     SAME_DAY,
@@ -27,14 +26,14 @@ from stationbook.models.trees import Tree, predict, train_tree, tree_nodes
 from stationbook.operators.readings import latest_observations
 from stationbook.operators.upsert import upserted
 from stationbook.plans import shared_sql
-from stationbook.plans.stores import new_store
-from stationbook.session import run_folder
+from stationbook.plans.stores import model_folder, new_store
 from stationbook.sources.store import Dataset
 from stationbook.sources.tables import read_table
 
 PREDICTIONS = Dataset("predictions", "id string, date date, tmax double, prediction double")
 FORECASTS = Dataset(
-    "forecasts", "id string, forecast_date date, last_tmax double, last_tmin double, forecast double"
+    "forecasts",
+    "id string, forecast_date date, last_tmax double, last_tmin double, forecast double",
 )
 
 
@@ -87,51 +86,51 @@ def depth_sweep(
 ) -> DataFrame:
     """The test error of a tree per depth on the stable split. The depth-10 tree is saved."""
     stations = read_table(spark, data_dir, "stations")
-    return training.compare_depths(stations, _model_path(spark, model_path), task, depths)
+    return training.compare_depths(stations, model_folder(spark, model_path), task, depths)
 
 
-def best_depth_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def best_depth_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """The test error per depth, saving the tree with the least error instead of a fixed depth."""
     stations = read_table(spark, data_dir, "stations")
-    return training.keep_best_depth(stations, _model_path(spark, model_path))
+    return training.keep_best_depth(stations, model_folder(spark, model_path))
 
 
 def tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depth-10 tree's prediction for every usable station-day, training and test."""
-    examples = stable_split(_usable(spark, data_dir))
-    predicted = predict(train_tree(BinnedExamples.of(examples)), examples)
+    days = _usable(spark, data_dir)
+    predicted = predict(train_tree(training.stable_examples(days)), stable_split(days))
     return predicted.select("id", "date", "tmax", "is_train", "prediction")
 
 
 def station_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depth-10 tree's test error per station, to see where it fits badly."""
-    examples = stable_split(_usable(spark, data_dir))
-    binned = BinnedExamples.of(examples)
-    predicted = predict(train_tree(binned), examples.where(~F.col("is_train")))
-    return metrics.errors_by_station(predicted, binned.train_mean)
+    days = _usable(spark, data_dir)
+    examples = training.stable_examples(days)
+    predicted = predict(train_tree(examples), stable_split(days).where(~F.col("is_train")))
+    return metrics.errors_by_station(predicted, examples.train_mean)
 
 
-def reloaded_tree(
-    spark: SparkSession,
-    data_dir: str,
-    split: Callable[[DataFrame], DataFrame] = random_split,
-    model_path: str | None = None,
-) -> Tree | None:
-    """Train the depth-10 tree on the stored table, save it, and load it as a later run would."""
-    tree = train_tree(BinnedExamples.of(split(_usable(spark, data_dir))))
-    return training.save_and_reload(spark, tree, _model_path(spark, model_path))
+def saved_tree_nodes(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """The rules of the depth-10 tree after saving and loading it, for inspection."""
+    tree = train_tree(training.stable_examples(read_table(spark, data_dir, "stations")))
+    return tree_nodes(spark, training.save_and_reload(spark, tree, model_folder(spark, model_path)))
 
 
-def saved_tree_nodes(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """The rules of the saved depth-10 tree, for inspection."""
-    return tree_nodes(spark, reloaded_tree(spark, data_dir, stable_split, model_path))
+def scoring_tree(spark: SparkSession, data_dir: str, model_path: str | None = None) -> Tree | None:
+    """Train and save the depth-10 tree as a processing run does, and load it as later runs do."""
+    tree = train_tree(training.random_examples(read_table(spark, data_dir, "stations")))
+    return training.save_and_reload(spark, tree, model_folder(spark, model_path))
 
 
 def saved_model_scoring(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:
     """The saved tree's predictions for the newly ingested station-days, written as a table."""
-    tree = reloaded_tree(spark, data_dir, random_split, model_path)
+    tree = scoring_tree(spark, data_dir, model_path)
     new_days = usable(latest_observations(read_table(spark, data_dir, "readings")))
     return new_store(spark).publish(PREDICTIONS, predict(tree, new_days))
 
@@ -139,7 +138,7 @@ def saved_model_scoring(
 def model_retrain(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The trees from before and after an ingest run, compared on the same test rows."""
     stations, readings = (read_table(spark, data_dir, name) for name in ("stations", "readings"))
-    return training.retrain(stations, upserted(stations, readings), _model_path(spark, model_path))
+    return training.retrain(stations, upserted(stations, readings), model_folder(spark, model_path))
 
 
 def next_day_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +159,3 @@ def unbinned_tree_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(read_table(spark, data_dir, "stations"))
-
-
-def _model_path(spark: SparkSession, given: str | None) -> str:
-    return given or run_folder(spark, "model")

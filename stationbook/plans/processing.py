@@ -2,24 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationbook.application import run
-from stationbook.config import configure
+from stationbook.application import Application, Steps
+from stationbook.config import configure, load_config
 from stationbook.jobs.process import process
-from stationbook.plans.stores import store_with_history
-from stationbook.session import run_folder
-from stationbook.sources.tables import read_table
+from stationbook.plans.stores import model_folder, store_with_history
+from stationbook.sources.tables import read_table, table_path
 
 
-def process_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def process_stations(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Every station's statistics and every depth's error. The depth-10 tree is saved."""
-    return process(read_table(spark, data_dir, "stations"), run_folder(spark, "model")).report()
+    stations = read_table(spark, data_dir, "stations")
+    return process(stations, model_folder(spark, model_path)).report()
 
 
-def ingest_and_process(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What ``--ingest --process`` shows: the twenty fullest stations and the error per depth."""
-    overrides = {
-        "source": {"path": f"{data_dir}/readings.parquet", "format": "parquet"},
+def ingest_and_process(
+    spark: SparkSession,
+    data_dir: str,
+    max_records: int | None = None,
+    config_path: str | None = None,
+) -> DataFrame:
+    """What ``--ingest --process`` shows: the twenty fullest stations and the error per depth.
+
+    A configuration file can set everything but where readings, table and model lie.
+    """
+    config = load_config(config_path)
+    steps = Steps(ingest=True, max_records=max_records, process=True)
+    places = {
+        "backend": "files",
+        "source": {"path": table_path(data_dir, "readings"), "format": "parquet"},
         "store": {"path": store_with_history(spark, data_dir).root},
-        "model": {"path": run_folder(spark, "model")},
+        "model": {"path": model_folder(spark)},
     }
-    return run(spark, configure(overrides), ingest=True, process=True).report()
+    return Application(spark, configure(places, base=config)).run(steps).report()

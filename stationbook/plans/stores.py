@@ -1,4 +1,4 @@
-"""The stores that queries write to. Each is new, so no query changes its input or another's."""
+"""The places that queries write to. Each is new, so no query changes its input or another's."""
 
 from pyspark.sql import SparkSession
 
@@ -16,3 +16,8 @@ def new_store(spark: SparkSession) -> Store:
 def store_with_history(spark: SparkSession, data_dir: str) -> Store:
     """A store in the shared folder whose station table is a copy of the ``stations`` input."""
     return load_history(new_store(spark), read_table(spark, data_dir, "stations")).commit()
+
+
+def model_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """The path that the caller chose for a model, or else a new one in the shared folder."""
+    return chosen or run_folder(spark, "model")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationbook.jobs.ingest import account_by_station
 from stationbook.jobs.table import STATISTICS
 from stationbook.plans import shared_sql
-from stationbook.plans.models import reloaded_tree
+from stationbook.plans.models import scoring_tree
 from stationbook.plans.stores import new_store, store_with_history
 from stationbook.sources.station_table import read_stations
 from stationbook.sources.store import Store
@@ -144,7 +144,7 @@ WHERE NOT isnan(tmax) AND tmax > stored_max
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions that the saved tree made for readings as they arrived."""
-    tree = reloaded_tree(spark, data_dir)
+    tree = scoring_tree(spark, data_dir)
     readings = stream_table(spark, data_dir, "readings")
     job = serving.score_readings(readings, tree, new_store(spark).root)
     return job.drain().read(serving.SCORED_READINGS)

@@ -107,8 +107,8 @@ def topic_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RETRY_DUPLICATES_SQL = """
 WITH messages AS (
-    SELECT *, min(log_offset) OVER (PARTITION BY topic, log_partition, msg_key, msg_value, logged_at)
-        AS original_offset
+    SELECT *, min(log_offset) OVER (
+        PARTITION BY topic, log_partition, msg_key, msg_value, logged_at) AS original_offset
     FROM (SELECT 'json' AS topic, * FROM topic_json UNION ALL SELECT 'proto', * FROM topic_proto))
 SELECT topic, log_partition, log_offset, original_offset, EXISTS (
     SELECT 1 FROM messages AS other

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -21,16 +22,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 # What a failed Spark job raises.
 JOB_ERRORS = (PySparkException, Py4JJavaError)
 
-# Tuning settings, read from the session: the fewest rows worth a slice of their own, and the
-# most bytes that may be sent to every executor.
-MIN_SLICE_ROWS = "spark.stationbook.minSliceRows"
-MAX_BROADCAST_BYTES = "spark.stationbook.maxBroadcastBytes"
-_TUNING_DEFAULTS = {MIN_SLICE_ROWS: 20_000, MAX_BROADCAST_BYTES: 64 * 1024 * 1024}
-
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and cluster size are left to ``spark-submit``."""
@@ -42,9 +38,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def tuning(spark: SparkSession, setting: str) -> int:
-    """The value of one of this library's tuning settings."""
-    return int(spark.conf.get(setting, str(_TUNING_DEFAULTS[setting])))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join send to every executor; negative for none."""
+    setting = spark.conf.get(BROADCAST_THRESHOLD).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 @contextmanager

@@ -1,11 +1,18 @@
 """Folders of report files as the source of readings, in batch or as a stream."""
 
+from __future__ import annotations
+
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from stationbook.functions.batches import evaluated_once
 from stationbook.functions.json_codec import REPORT_MEMBERS, decode_json, encode_json
 from stationbook.schemas import REPORT_COLUMNS, REPORTS
+from stationbook.session import cached
 
 # The column that holds the bytes of a record that is no reading. Its ``seq`` is null.
 UNREADABLE = "unreadable"
@@ -14,40 +21,48 @@ FORMATS = ("json", "parquet", "orc")
 _LINE_MEMBERS = {"seq": "bigint", **REPORT_MEMBERS}
 
 
-def read_reports(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
-    """The readings in a folder: ``seq, date, degrees, station_id, unreadable``.
+@dataclass(frozen=True)
+class ReportFiles:
+    """A folder whose records are read as ``seq, date, degrees, station_id, unreadable``.
 
-    A JSON line is unreadable unless it is one object with a whole number ``seq``. Without a place
-    in the arrival order it cannot be ingested. Blank lines are skipped.
+    A record without a whole number ``seq`` has no place in the arrival order and is unreadable.
+    So is a JSON line that is not one object. Blank lines are skipped.
     """
-    return _load(spark.read, path, file_format)
 
+    path: str
+    format: str = "json"
+
+    def __post_init__(self) -> None:
+        if self.format not in FORMATS:
+            raise ValueError(f"unknown report format {self.format!r}, expected one of {FORMATS}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records that are in the folder now."""
+        return self._load(spark.read)
 
-def stream_reports(
-    spark: SparkSession, path: str, file_format: str = "json", files_per_batch: int | None = None
-) -> DataFrame:
-    """Like ``read_reports``, as a stream of the files that are in the folder or come to it."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _load(reader, path, file_format)
+    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
+        """The records of the files that are in the folder or come to it."""
+        reader = spark.readStream
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return self._load(reader)
+
+    def parsed_once(self, records: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Records for a block that reads them often. Columnar files are cheaper to scan again."""
+        return cached(records) if self.format == "json" else nullcontext(records)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        if self.format == "json":
+            record = F.col("value").cast("binary")
+            lines = reader.text(self.path).where(F.trim("value") != "")
+            report = evaluated_once(decode_json(record, _LINE_MEMBERS))
+            rows = lines.withColumn("report", report).select("value", "report.*")
+        else:
+            record = encode_json(F.struct(*REPORT_COLUMNS)).cast("binary")
+            rows = reader.format(self.format).schema(REPORTS).load(self.path)
+        return rows.select(*REPORT_COLUMNS, F.when(F.isnull("seq"), record).alias(UNREADABLE))
 
 
 def write_json_reports(readings: DataFrame, path: str) -> None:
     """Write readings to a new folder as JSON lines, from which they read back unchanged."""
     readings.select(encode_json(F.struct(*REPORT_COLUMNS))).write.text(path)
-
-
-def _load(reader: DataFrameReader | DataStreamReader, path: str, file_format: str) -> DataFrame:
-    if file_format not in FORMATS:
-        raise ValueError(f"unknown report format {file_format!r}, expected one of {FORMATS}")
-    if file_format == "json":
-        record = F.col("value").cast("binary")
-        # Filters cannot move below a generator. Below a projection they would, and decode again.
-        report = F.explode(F.array(decode_json(record, _LINE_MEMBERS)))
-        lines = reader.text(path).where(F.trim("value") != "")
-        rows = lines.withColumn("report", report).select("value", "report.*")
-    else:
-        record = encode_json(F.struct(*REPORT_COLUMNS)).cast("binary")
-        rows = reader.format(file_format).schema(REPORTS).load(path)
-    return rows.select(*REPORT_COLUMNS, F.when(F.isnull("seq"), record).alias(UNREADABLE))

@@ -25,7 +25,7 @@ class KafkaTopic:
     topic: str
     retries: int
     retry_backoff_ms: int
-    connector: str = "kafka"
+    connector: str
 
     def send(self, messages: DataFrame) -> None:
         """Send ``msg_key`` and ``msg_value``, each task's rows in their order, retries included."""
@@ -67,9 +67,9 @@ class CassandraTable:
     port: int
     keyspace: str
     replication_factor: int
+    connector: str
     username: str | None = None
     password: str | None = field(default=None, repr=False)
-    connector: str = "org.apache.spark.sql.cassandra"
 
     def create_if_absent(self, spark: SparkSession, catalog: str = "stationbook_services") -> None:
         """Create keyspace and table through the connector's catalog. Existing rows stay."""
@@ -83,9 +83,9 @@ class CassandraTable:
     def definition(self, catalog: str) -> list[str]:
         """The Spark SQL statements that define keyspace and table."""
         keyspace = f"{catalog}.`{self.keyspace.replace('`', '``')}`"
-        replication = f"class = 'SimpleStrategy', replication_factor = '{self.replication_factor:d}'"
         return [
-            f"CREATE DATABASE IF NOT EXISTS {keyspace} WITH DBPROPERTIES ({replication})",
+            f"CREATE DATABASE IF NOT EXISTS {keyspace} WITH DBPROPERTIES "
+            f"(class = 'SimpleStrategy', replication_factor = '{self.replication_factor:d}')",
             f"CREATE TABLE IF NOT EXISTS {keyspace}.{_TABLE} ({STATIONS}) USING {self.connector} "
             "PARTITIONED BY (id) TBLPROPERTIES (clustering_key = 'date.asc')",
         ]

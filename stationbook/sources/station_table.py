@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationbook.schemas import STATION_COLUMNS, STATION_KEY, STATIONS
-from stationbook.session import MAX_BROADCAST_BYTES, tuning
+from stationbook.session import broadcast_limit
 from stationbook.sources.store import Dataset, Store
 
-_BROADCAST_BYTES_PER_KEY = 64
+_BROADCAST_BYTES_PER_KEY = 16
 # Sparing the oldest part its shuffle pays once it is this many times larger than the rest.
 _LARGE_BASE_RATIO = 4
 
@@ -89,7 +89,7 @@ def _current_versions(store: Store) -> DataFrame:
         return store.read(STATION_TABLE)
 
     newer_rows = sum(part.rows for part in parts[1:])
-    fits = newer_rows * _BROADCAST_BYTES_PER_KEY <= tuning(store.spark, MAX_BROADCAST_BYTES)
+    fits = newer_rows * _BROADCAST_BYTES_PER_KEY <= broadcast_limit(store.spark)
     if not fits or newer_rows * _LARGE_BASE_RATIO > parts[0].rows:
         return _winners(store.read(STATION_TABLE).repartition(*STATION_KEY))
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -64,15 +65,15 @@ class Store:
     marks: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> Store:
-        """The current state, which is empty if nothing was ever committed there."""
+    def open(cls, spark: SparkSession, root: str, version: int | None = None) -> Store:
+        """The current state, or an earlier ``version``. Before any commit, it is empty."""
         root = root.rstrip("/")
-        commits = [n for n in files.list_names(spark, f"{root}/_commits") if n.endswith(".json")]
-        if not commits:
+        version = _latest_version(spark, root) if version is None else version
+        if version == 0:
             return cls(spark, root)
-        state = json.loads(files.read_text(spark, f"{root}/_commits/{max(commits)}"))
+        state = json.loads(files.read_text(spark, _commit_file(root, version)))
         parts = {name: tuple(Part(*p) for p in listed) for name, listed in state["parts"].items()}
-        return cls(spark, root, state["version"], parts, state["marks"])
+        return cls(spark, root, version, parts, state["marks"])
 
     def has(self, dataset: Dataset) -> bool:
         """Whether the dataset was created, even if it is empty."""
@@ -106,7 +107,8 @@ class Store:
         """Write more rows to some datasets, creating absent ones. Missing columns become null."""
 
         def extended(dataset: Dataset) -> tuple[str, tuple[Part, ...]]:
-            return dataset.name, (*self._make_room(dataset), self._write(dataset, additions[dataset]))
+            kept = self._make_room(dataset)
+            return dataset.name, (*kept, self._write(dataset, additions[dataset]))
 
         return self._with_parts(dict(map_concurrently(self.spark, extended, additions)))
 
@@ -131,9 +133,9 @@ class Store:
     def commit(self) -> Store:
         """Show all changes since the store was opened to readers, at once."""
         version = self.version + 1
-        state = json.dumps({"version": version, "parts": self.parts, "marks": self.marks})
+        state = json.dumps({"parts": self.parts, "marks": self.marks})
         try:
-            files.create_text(self.spark, f"{self.root}/_commits/{version:012d}.json", state)
+            files.create_text(self.spark, _commit_file(self.root, version), state)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} already has version {version}") from error
         return dataclasses.replace(self, version=version)
@@ -163,10 +165,9 @@ class Store:
         parts = tuple(part for part in self.parts_of(dataset) if part.rows)
         if len(parts) < MAX_PARTS:
             return parts
-        start = next(
-            (i for i, part in enumerate(parts) if part.rows <= sum(p.rows for p in parts[i + 1 :])),
-            len(parts) - 2,
-        )
+        sizes = [part.rows for part in parts]
+        outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        start = next(outweighed, len(parts) - 2)
         rows = self.read(dataset, parts[start:])
         return *parts[:start], self._write(dataset, dataset.merge(rows) if dataset.merge else rows)
 
@@ -180,5 +181,21 @@ class Store:
         return Part(name, counted.get["rows"])
 
 
+def _commit_file(root: str, version: int) -> str:
+    return f"{root}/_commits/{version:012d}.json"
+
+
+def _latest_version(spark: SparkSession, root: str) -> int:
+    """Versions have no gaps, so a binary search spares listing the many commits of a stream."""
+
+    def is_missing(version: int) -> bool:
+        return not files.exists(spark, _commit_file(root, version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
+
 def _new_part_name() -> str:
     return f"part={uuid.uuid4().hex}"

@@ -18,9 +18,14 @@ TABLES = {
 _MIN_ROWS_PER_FILE = 50_000
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
@@ -29,13 +34,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     A table of enough files is streamed where it lies. One of fewer is first cut into files in the
     shared folder.
     """
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     table = read_table(spark, data_dir, name)
     if len(table.inputFiles()) < max(batches, 2):
         batch_rows = _chunk_size(table.count(), batches)
         tasks = min(spark.sparkContext.defaultParallelism, batch_rows // _MIN_ROWS_PER_FILE)
         path = run_folder(spark, f"{name}-stream")
-        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / max(tasks, 1))).parquet(path)
+        writer = table.write.option("maxRecordsPerFile", math.ceil(batch_rows / max(tasks, 1)))
+        # The copy is short-lived, so building dictionaries would cost more than they save.
+        writer.option("parquet.enable.dictionary", False).parquet(path)
         table = spark.read.schema(TABLES[name]).parquet(path)
     files_per_batch = _chunk_size(len(table.inputFiles()), batches)
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)

@@ -8,10 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stationbook.operators.repeats import not_seen_before
-from stationbook.operators.slices import drop_copies
+from stationbook.operators.repeats import drop_repeats, first_deliveries
 from stationbook.session import defaulting
-from stationbook.sources.store import Store
+from stationbook.sources.store import Dataset, Store
 
 
 @dataclass(frozen=True)
@@ -67,5 +66,6 @@ class StreamJob:
 
 def append_once(store: Store, dataset: Dataset, rows: DataFrame) -> Store:
     """Append one row per ``seq`` that the dataset does not hold yet."""
-    new = not_seen_before(rows, store.read(dataset)) if store.row_count(dataset) else rows
-    return store.append({dataset: drop_copies(new)})
+    if store.row_count(dataset) == 0:
+        return store.append({dataset: drop_repeats(rows)})
+    return store.append({dataset: first_deliveries(rows, store.read(dataset))})

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from stationbook.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, build_session, defaulting
+from stationbook.operators.skew import MIN_HOT_ROWS
+from stationbook.session import BROADCAST_THRESHOLD, build_session, defaulting
 from stationbook.sources.store import Store
 from tests.support.tables import write_awkward_tables, write_tables
 
@@ -48,8 +49,8 @@ def empty_dir(tmp_path_factory):
 def as_if_large(spark):
     """Take the paths meant for large data: cut groups, use many tasks and broadcast no table."""
     settings = {
-        MIN_SLICE_ROWS: "4",
-        MAX_BROADCAST_BYTES: "0",
+        MIN_HOT_ROWS: "4",
+        BROADCAST_THRESHOLD: "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with defaulting(spark, settings):

@@ -60,8 +60,11 @@ def to_proto(date, degrees, station_id):
     def text(tag, value):
         return tag + varint(len(value.encode())) + value.encode() if value else b""
 
-    number = struct.pack("<d", math.nan if degrees != degrees else 0.0 if degrees is None else degrees)
-    return text(b"\x0a", date) + (b"\x11" + number if any(number) else b"") + text(b"\x1a", station_id)
+    def number(tag, value):
+        packed = b"" if value is None else struct.pack("<d", math.nan if value != value else value)
+        return tag + packed if any(packed) else b""
+
+    return text(b"\x0a", date) + number(b"\x11", degrees) + text(b"\x1a", station_id)
 
 
 def from_proto(data):

@@ -122,7 +122,8 @@ def _report(rng):
 def _readings(rng):
     seqs = [-(2**63), 2**63 - 1, *rng.sample(range(-5_000, 5_000), 1_500)]
     rows = [(seq, _instant(rng), *_report(rng)) for seq in seqs]
-    rows.append((6_000, datetime(1969, 12, 31, 23, 30, tzinfo=timezone.utc), "1969-12-31", 1.0, "A"))
+    before_1970 = datetime(1969, 12, 31, 23, 30, tzinfo=timezone.utc)
+    rows.append((6_000, before_1970, "1969-12-31", 1.0, "A"))
     rows += rng.sample(rows, 60) + [(-6_000, START, "2024-05-12", 20.5, "A")] * 1_100
     rng.shuffle(rows)
     return rows

@@ -30,6 +30,7 @@ JSON_CASES = [
     (GOOD % "NaN", None, math.nan),
     (GOOD % "-Infinity", None, -math.inf),
     (GOOD % ("9" * 400), None, math.inf),
+    (GOOD % ('1, "counter": ' + "9" * 5_000), None, 1.0),
     (GOOD % '"7", "degrees": 8', None, 8.0),
     (GOOD % '1, "inner": {"degrees": 2}', None, 1.0),
     (GOOD % '1, "de\\u0067rees": 3', None, 3.0),
@@ -63,6 +64,15 @@ def bits(number):
     return None if number is None else "NaN" if math.isnan(number) else struct.pack("<d", number)
 
 
+def damaged(rng, message, alphabet):
+    """A message in which up to two short stretches are replaced by bytes from an alphabet."""
+    data = bytearray(message)
+    for _ in range(rng.randrange(3)):
+        start = rng.randrange(len(data) + 1)
+        data[start : start + rng.randrange(3)] = rng.choices(alphabet, k=rng.randrange(3))
+    return bytes(data)
+
+
 def test_json_messages_get_the_first_reason_that_applies(spark):
     rows = [(i, None if text is None else text.encode()) for i, (text, *_) in enumerate(JSON_CASES)]
     decoded = decode_json_messages(small_table(spark, rows, "number int, msg_value binary"))
@@ -70,6 +80,18 @@ def test_json_messages_get_the_first_reason_that_applies(spark):
     assert_same_rows(decoded.select("number", "reason", "degrees"), expected)
 
 
+def test_damaged_json_messages_decode_as_by_brute_force(spark):
+    rng, alphabet = random.Random(4), b'019.eE+-"\\{},: \n\x7f\xff'
+    messages = [damaged(rng, (GOOD % rng.uniform(-9, 9)).encode(), alphabet) for _ in range(20_000)]
+    table = small_table(spark, zip(messages), "data binary")
+    types = {"date": str, "degrees": float, "station_id": str}
+    for data, report in rows_of(table.withColumn("report", decode_json(F.col("data")))):
+        members = brute_force.from_json(data)
+        if members is not None:
+            members = {n: members[n] if type(members.get(n)) is types[n] else None for n in types}
+        assert report == members
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(REPORTS)
 def test_json_round_trip_loses_nothing(spark, reports):
@@ -132,11 +154,8 @@ def test_proto_decoding_rules(spark):
 def test_damaged_proto_messages_decode_as_by_brute_force(spark):
     rng, messages = random.Random(5), []
     for _ in range(5_000):
-        data = bytearray(brute_force.to_proto("2024-03-12", rng.random(), "Zü") * rng.choice([1, 2]))
-        for _ in range(rng.randrange(3)):
-            start = rng.randrange(len(data))
-            data[start : start + rng.randrange(3)] = rng.randbytes(rng.randrange(3))
-        messages.append(bytes(data))
+        whole = brute_force.to_proto("2024-03-12", rng.random(), rng.choice(["Zü", "ZV01"]))
+        messages.append(damaged(rng, whole * rng.choice([1, 2]), range(256)))
     table = small_table(spark, [(data,) for data in messages], "data binary")
     decoded = [report for (report,) in rows_of(table.select(decode_proto(F.col("data"))))]
     assert list(map(repr, decoded)) == [repr(brute_force.from_proto(data)) for data in messages]

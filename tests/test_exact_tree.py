@@ -22,7 +22,8 @@ def split_errors(values):
     errors, left_rows, left = {}, 0, 0
     for value, exact, count in counts[:-1]:
         left_rows, left = left_rows + count, left + exact * count
-        errors[value] = squares - left**2 / left_rows - (total - left) ** 2 / (len(values) - left_rows)
+        right_rows, right = len(values) - left_rows, total - left
+        errors[value] = squares - left**2 / left_rows - right**2 / right_rows
     return errors
 
 

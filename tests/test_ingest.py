@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from stationbook.jobs.ingest import QUARANTINE, TOPIC_LOG, UNREADABLE_RECORDS, IngestOptions, ingest
 from stationbook.jobs.table import STATISTICS, keep_statistics, load_history, upsert_readings
-from stationbook.operators.feed import until_stored
+from stationbook.operators.feed import in_arrival_order, until_stored
 from stationbook.schemas import REPORT_COLUMNS, REPORTS, STATIONS
 from stationbook.session import JOB_ERRORS, small_table
-from stationbook.sources.report_files import read_reports, write_json_reports
+from stationbook.sources.report_files import ReportFiles, write_json_reports
 from stationbook.sources.station_table import read_stations
 from stationbook.sources.store import Store
 from stationbook.sources.tables import read_table
@@ -57,7 +57,8 @@ def test_overlapping_runs_take_each_reading_once_in_any_order(store, feed):
     first = ingest(store, feed.where("seq >= 30"))
     second = ingest(first.store, feed)
     third = ingest(second.store, feed)
-    assert [(run.stored, run.rejected) for run in (first, second, third)] == [(2, 1), (1, 1), (0, 0)]
+    counts = [(run.stored, run.rejected) for run in (first, second, third)]
+    assert counts == [(2, 1), (1, 1), (0, 0)]
     assert outputs(third.store) == ([10, 20, 30, 50, 60], [20, 60])
     assert third.store.marks == {"position": 60, "stored": 3}
     assert_same_rows(read_stations(third.store), TABLE)
@@ -85,6 +86,11 @@ def test_a_large_limit_is_found_exactly(spark):
     assert until_stored(readings, 25_000).agg(F.max("seq")).first()[0] == 24_999 * 7
 
 
+def test_portions_follow_each_other_and_hold_every_reading(feed):
+    portions = [sorted(rows_of(portion, "seq")) for portion in in_arrival_order(feed, 3)]
+    assert portions == [[(10,), (10,), (20,)], [(30,)], [(50,), (60,)]]
+
+
 def test_a_negative_limit_is_refused_before_anything_is_written(store, feed, tmp_path):
     with pytest.raises(ValueError, match="negative"):
         ingest(store, feed, max_records=-1)
@@ -133,16 +139,22 @@ def test_json_report_files_lose_nothing(spark, awkward_dir, tmp_path):
     readings = read_table(spark, awkward_dir, "readings")
     write_json_reports(readings, str(tmp_path / "reports"))
     expected = [(*row, None) for row in rows_of(readings, *REPORT_COLUMNS)]
-    assert_same_rows(read_reports(spark, str(tmp_path / "reports")), expected)
+    assert_same_rows(ReportFiles(str(tmp_path / "reports")).read(spark), expected)
 
 
 def test_unreadable_lines_are_set_aside_once(spark, store, tmp_path):
     # These lines are corrupted on purpose.
-    broken = [b'{"seq": 2, "date', b'{"seq": "3"}', b'{"degrees": 1}', b'{"seq": 4, "date": "\xff"}']
+    broken = [
+        b'{"seq": 2, "date',
+        b'{"seq": "3"}',
+        b'{"seq": 9223372036854775808}',
+        b'{"degrees": 1}',
+        b'{"seq": 4, "date": "\xff"}',
+    ]
     good = b'{"seq": 1, "date": "2024-01-01", "degrees": 7, "station_id": "A"}'
     mistyped = b'{"seq": 5, "date": "2024-01-01", "degrees": "7", "station_id": "A"}'
     (tmp_path / "reports.json").write_bytes(b"\n".join([good, b"", *broken, mistyped]))
-    reports = read_reports(spark, str(tmp_path / "reports.json"))
+    reports = ReportFiles(str(tmp_path / "reports.json")).read(spark)
     done = ingest(ingest(store, reports).store, reports).store
     assert_same_rows(done.read(UNREADABLE_RECORDS), [(line,) for line in broken])
     assert outputs(done) == ([1, 5], [5])
@@ -151,11 +163,12 @@ def test_unreadable_lines_are_set_aside_once(spark, store, tmp_path):
 
 def test_a_parquet_record_without_seq_is_unreadable(spark, store, tmp_path):
     write_file(tmp_path / "reports.parquet", REPORTS, [*FEED, (None, "2024-01-01", 99.0, "A")])
-    done = ingest(store, read_reports(spark, str(tmp_path / "reports.parquet"), "parquet")).store
+    source = ReportFiles(str(tmp_path / "reports.parquet"), "parquet")
+    done = ingest(store, source.read(spark)).store
     assert done.row_count(UNREADABLE_RECORDS) == 1
     assert_same_rows(read_stations(done), TABLE)
 
 
-def test_an_unknown_format_is_refused(spark):
+def test_an_unknown_format_is_refused():
     with pytest.raises(ValueError, match="unknown report format"):
-        read_reports(spark, "anywhere", "xml")
+        ReportFiles("anywhere", "xml")

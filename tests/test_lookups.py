@@ -19,7 +19,7 @@ def test_a_missing_id_is_refused_before_anything_is_read(spark, station_id):
 def test_ids_compare_exactly(spark, awkward_dir):
     asked = ["A", "a", "A ", "%", "faulty", "blank", 'say "hi"\\\n']
     stored = load(awkward_dir, "stations")
-    expected = [(name, highest(row["tmax"] for row in stored if row["id"] == name)) for name in asked]
+    expected = [(name, highest(r["tmax"] for r in stored if r["id"] == name)) for name in asked]
     assert_same_rows(station_max(spark, awkward_dir, asked), expected)
 
 

@@ -89,7 +89,9 @@ def test_training_on_cells_equals_training_on_rows(spark):
 
 
 def test_levels_are_quantiles_unless_there_are_few_values(spark):
-    rows = spark.range(1, 801).selectExpr("id AS many", "if(id = 1, -99.9, 0) AS few", "null AS none")
+    rows = spark.range(1, 801).selectExpr(
+        "id AS many", "if(id = 1, -99.9, 0) AS few", "null AS none"
+    )
     levels = feature_levels(rows, ["many", "few", "none"], bins=4)
     assert levels == [[100.0, 300.0, 500.0, 700.0], [-99.9, 0.0], []]
 

@@ -1,4 +1,4 @@
-"""Large groups are spread over tasks, and results stay those of a plain window or join."""
+"""Hot groups are spread over tasks, and results stay those of a plain window or join."""
 
 from collections import Counter
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationbook.operators import ordered
 from stationbook.operators.keyed_join import KeyedTable
-from stationbook.operators.slices import SLICE, Slices
+from stationbook.operators.skew import SLICE, HotGroups
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
 
 ROWS = 6_000
@@ -27,28 +27,36 @@ def skewed(spark):
 
 
 def test_small_inputs_are_left_whole(skewed):
-    assert Slices.plan(skewed, ["key"], ["place"]).cuts is None
+    assert HotGroups.find(skewed, ["key"], ["place"]) == HotGroups(("key",), ("place",))
 
 
-def test_only_large_groups_are_cut_and_slices_follow_the_order(skewed, as_if_large):
-    sliced = Slices.plan(skewed, ["key"], ["place"]).assign(skewed)
-    rows = rows_of(sliced.orderBy("place"), "key", SLICE)
-    assert {key for key, number in rows if number is not None} == {"hot", None}
+def test_without_hot_groups_a_scan_is_one_plain_window(skewed, as_if_large):
+    even = skewed.where("key != 'hot'")
+    hot = HotGroups.find(even, ["key"], ["place"])
+    plan = physical_plan(ordered.scan_distinct(even, hot, before=ordered.previous(F.col("value"))))
+    assert plan.count("hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_only_hot_groups_are_cut_and_slices_follow_the_order(skewed, as_if_large):
+    salted = HotGroups.find(skewed, ["key"], ["place"]).salted(skewed)
+    rows = rows_of(salted.orderBy("place"), "key", SLICE)
+    assert {key for key, number in rows if number} == {"hot", None}
     assert max(Counter(rows).values()) < ROWS / 30
     hot = [number for key, number in rows if key == "hot"]
     assert hot == sorted(hot)
 
 
-def test_heavy_copies_are_dropped_before_they_meet(skewed, as_if_large):
-    copies = skewed.select(F.lit("copied"), F.lit(0), F.lit(0))
-    rows = skewed.union(copies)
-    slices = Slices.plan(rows, ["key"], ["place"])
-    assert slices.has_heavy_copies
-    assert slices.assign(rows).where("key = 'copied'").count() == 1
+def test_hot_copies_are_dropped_before_they_meet(skewed, as_if_large):
+    rows = skewed.union(skewed.select(F.lit("copied"), F.lit(0), F.lit(0)))
+    hot = HotGroups.find(rows, ["key"], ["place"])
+    assert len(hot.copies) == 1
+    assert_same_rows(hot.salted(rows).drop(SLICE), [*rows_of(skewed), ("copied", 0, 0)])
 
 
+@pytest.mark.parametrize("broadcast_slices", [0, 1_000], ids=["shuffled", "broadcast"])
 @pytest.mark.parametrize("keys", [["key"], []], ids=["by key", "one group"])
-def test_a_scan_equals_a_plain_window(skewed, as_if_large, keys):
+def test_a_scan_equals_a_plain_window(skewed, as_if_large, monkeypatch, keys, broadcast_slices):
+    monkeypatch.setattr(ordered, "MAX_BROADCAST_SLICES", broadcast_slices)
     value = F.col("value")
     in_order = Window.partitionBy(*keys).orderBy("place")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -62,22 +70,32 @@ def test_a_scan_equals_a_plain_window(skewed, as_if_large, keys):
     }
     expected = rows_of(skewed.withColumns({step.__name__: plain[step] for step in plain}))
     steps = {step.__name__: step(value) for step in plain}
-    slices = Slices.plan(skewed, keys, ["place"])
-    assert slices.cut_count > 20
-    assert_same_rows(ordered.scan(skewed, slices, **steps), expected)
-    assert_same_rows(ordered.scan_distinct(skewed.union(skewed), slices, **steps), expected)
+    hot = HotGroups.find(skewed, keys, ["place"])
+    assert len(hot.cuts) > 20
+    scanned = ordered.scan(skewed, hot, **steps)
+    assert ("Broadcast" in physical_plan(scanned)) == bool(broadcast_slices)
+    assert_same_rows(scanned, expected)
+    assert_same_rows(ordered.scan_distinct(skewed.union(skewed), hot, **steps), expected)
+
+
+def test_an_order_beyond_the_precision_of_doubles_is_kept(spark, as_if_large):
+    rows = spark.range(2**62, 2**62 + ROWS)
+    hot = HotGroups.find(rows, [], ["id"])
+    numbered = ordered.scan(rows, hot, earlier=ordered.sum_before(F.lit(1)))
+    assert_same_rows(numbered, [(2**62 + number, number) for number in range(ROWS)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "anti"])
-def test_a_spread_join_equals_a_plain_join(skewed, as_if_large, how):
+def test_of_a_large_table_only_hot_keys_are_broadcast(skewed, as_if_large, how):
     totals = skewed.where("key NOT LIKE '1%'").groupBy("key").agg(F.sum("value").alias("total"))
-    joined = KeyedTable.compute(totals, "key").join(skewed, how, spread_by="place")
-    assert SLICE in physical_plan(joined)
+    joined = KeyedTable.compute(totals, "key").join(skewed, how)
+    plan = physical_plan(joined)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" in plan
     assert_same_rows(joined, rows_of(skewed.join(totals, "key", how)))
 
 
 def test_a_table_measured_to_be_small_spares_the_rows_a_shuffle(skewed):
     table = KeyedTable.compute(skewed.dropna().groupBy("key").count(), "key")
-    assert 400 * 64 < table.size_bytes < 400 * 128
-    plan = physical_plan(table.join(skewed, "left", spread_by="place"))
-    assert "BroadcastHashJoin" in plan and "hashpartitioning(key" not in plan
+    assert 400 * 32 < table.size_bytes < 400 * 40
+    plan = physical_plan(table.join(skewed, "left"))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from stationbook.jobs.table import load_history, upsert
 from stationbook.schemas import STATIONS
-from stationbook.session import JOB_ERRORS, MAX_BROADCAST_BYTES, defaulting, small_table
+from stationbook.session import BROADCAST_THRESHOLD, JOB_ERRORS, defaulting, small_table
 from stationbook.sources import store as store_module
-from stationbook.sources.station_table import STATION_TABLE, compact, file_layout, read_stations
+from stationbook.sources.station_table import (
+    STATION_TABLE,
+    clustered,
+    compact,
+    file_layout,
+    read_stations,
+)
 from stationbook.sources.store import ConcurrentWriteError, Dataset, Store
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
 
@@ -54,6 +60,13 @@ def test_a_reader_keeps_its_state_while_the_dataset_is_replaced(spark, store):
     assert second.unused_folders() == [first.path_of("left", *first.parts_of(LEFT))]
 
 
+def test_the_newest_of_many_versions_is_found_and_earlier_ones_stay(spark, store):
+    for version in range(1, 19):
+        store = store.mark(number=version).commit()
+        assert reopened(store).marks == {"number": version}
+    assert Store.open(spark, store.root, version=5).marks == {"number": 5}
+
+
 def test_a_second_writer_is_refused(store):
     store.mark(writer="first").commit()
     with pytest.raises(ConcurrentWriteError):
@@ -79,9 +92,13 @@ def test_many_small_writes_are_merged_without_changing_the_table(spark, store, m
 def test_the_greatest_version_wins_whenever_it_was_written(spark, store, broadcast_bytes):
     store = load_history(store, small_table(spark, HISTORY, STATIONS))
     store = upsert(store, versions(spark, ("A", DAY, 9.0, 4.0, 9, 1), ("B", DAY, 8.0, 3.0, 5, 1)))
-    late = [("A", DAY, 2.0, 0.0, 8, 7), ("B", DAY, 7.0, 2.0, 5, 2), ("C", DAY, 6.0, 1.0, -(2**63), 0)]
+    late = [
+        ("A", DAY, 2.0, 0.0, 8, 7),
+        ("B", DAY, 7.0, 2.0, 5, 2),
+        ("C", DAY, 6.0, 1.0, -(2**63), 0),
+    ]
     store = upsert(compact(store), versions(spark, *late))
-    with defaulting(spark, {MAX_BROADCAST_BYTES: str(broadcast_bytes)}):
+    with defaulting(spark, {BROADCAST_THRESHOLD: str(broadcast_bytes)}):
         table = read_stations(store)
     assert ("Broadcast" in physical_plan(table)) == bool(broadcast_bytes)
     changed = [("A", DAY, 9.0, 4.0), ("B", DAY, 7.0, 2.0), ("C", DAY, 6.0, 1.0)]
@@ -95,7 +112,7 @@ def test_loading_twice_leaves_the_same_rows(spark, store):
 
 
 def test_the_layout_report_sees_scattered_rows_and_compaction_gathers_them(spark, store):
-    store = load_history(store, small_table(spark, HISTORY, STATIONS))
+    store = load_history(store, clustered(small_table(spark, HISTORY, STATIONS)))
     store = upsert(store, versions(spark, ("A", DAY - timedelta(1), 0.0, 0.0, 1, None)))
     scattered = rows_of(file_layout(store), "id", "files", "in_order")
     assert_same_rows(scattered, [("A", 2, False), ("B", 1, True), ("C", 1, True)])
@@ -107,7 +124,8 @@ def test_the_layout_report_sees_scattered_rows_and_compaction_gathers_them(spark
 
 def test_the_layout_report_sees_interleaved_and_reversed_rows(spark, store):
     days = [("A", 0), ("B", 0), ("A", 1), ("C", 1), ("C", 0)]
-    rows = small_table(spark, [(name, DAY + timedelta(n)) for name, n in days], "id string, date date")
+    keys = [(name, DAY + timedelta(day)) for name, day in days]
+    rows = small_table(spark, keys, "id string, date date")
     unsorted = store.append({Dataset(STATION_TABLE.name, STATION_TABLE.schema): rows.coalesce(1)})
     assert_same_rows(
         rows_of(file_layout(unsorted), "id", "first_date", "in_order"),
