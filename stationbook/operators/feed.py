@@ -14,8 +14,9 @@ from stationbook.schemas import STATION_KEY
 # Ingest notes its progress after this many stored readings.
 PROGRESS_INTERVAL = 100
 
-# Up to this many first readings are found by a top-k scan instead of by numbering the feed.
+# Up to this many first readings are sought by a few top-k scans, before numbering the whole feed.
 _TOP_K_LIMIT = 10_000
+_TOP_K_SCANS = 3
 
 
 def delivery_counts(readings: DataFrame) -> DataFrame:
@@ -86,13 +87,14 @@ def check_max_records(max_records: int | None) -> None:
 
 def _seq_of_stored_reading(readings: DataFrame, number: int) -> int | None:
     """The seq of the ``number``-th valid reading, or None if there are fewer."""
-    if number <= _TOP_K_LIMIT:
-        # Twice the rows leave room for repeats. If that is not enough, numbering settles it.
+    for _ in range(_TOP_K_SCANS if number <= _TOP_K_LIMIT else 0):
+        # Twice the rows leave room for repeats. If that is not enough, the search goes on after.
         head = observations(readings).select("seq").orderBy("seq").limit(2 * number)
         firsts = head.distinct().orderBy("seq").limit(number)
         found, last_seq = firsts.agg(F.count("*"), F.max("seq")).first()
-        if found == number:
+        if found in (0, number):
             return last_seq
+        readings, number = readings.where(F.col("seq") > last_seq), number - found
     numbered = number_stored_readings(readings)
     return numbered.where(F.col("record_count") == number).agg(F.max("seq")).first()[0]
 

@@ -86,11 +86,9 @@ def _visible_ranges(
         F.lit(_LAST_RANK).alias("rank"),
     )
     day, precedence = ["station_id", "date"], ["rank", "is_stored"]
-    versions = scan(
-        by_precedence(reported, "number").select(*stored.columns).union(stored),
-        HotGroups.find(by_precedence(readings, "seq"), day, precedence),
-        hidden_through=greatest_before(F.col("last_slot")),
-    )
+    hot = HotGroups.find(by_precedence(readings, "seq"), day, precedence)
+    reported = hot.pinned(by_precedence(reported, "number").select(*stored.columns))
+    versions = scan(reported.union(stored), hot, hidden_through=greatest_before(F.col("last_slot")))
     start, end = F.zeroifnull("hidden_through") + 1, F.col("last_slot") + 1
     return (
         versions.where(start < end)

@@ -25,6 +25,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stationbook.session import checkpointed
+
 SLICE = "_slice"
 
 # The session setting for the size up to which a group is never worth splitting, and its default.
@@ -87,6 +89,10 @@ class HotGroups:
         """Whether a row belongs to a hot group."""
         return _hash(self.keys).isin(*self.groups)
 
+    def pinned(self, costly: DataFrame) -> DataFrame:
+        """Costly rows, checkpointed if treating their hot groups will read them more than once."""
+        return checkpointed(costly) if self.groups or self.copies else costly
+
     def thinned(self, rows: DataFrame) -> DataFrame:
         """The rows with only one of each hot set of copies, which no slice could part."""
         if not self.copies:

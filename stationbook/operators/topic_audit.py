@@ -56,9 +56,10 @@ def retry_duplicates(topics: Mapping[str, DataFrame]) -> DataFrame:
     numbered = scan(
         messages, HotGroups.find(messages, same_key, ["log_offset"]), place=sum_before(F.lit(1))
     )
+    hot_messages = HotGroups.find(messages, same_message, ["log_offset"])
     compared = scan(
-        numbered,
-        HotGroups.find(messages, same_message, ["log_offset"]),
+        hot_messages.pinned(numbered),
+        hot_messages,
         earlier_copies=sum_before(F.lit(1)),
         original_offset=least_before(F.col("log_offset")),
         original_place=least_before(F.col("place")),

@@ -27,15 +27,20 @@ BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 # What a failed Spark job raises.
 JOB_ERRORS = (PySparkException, Py4JJavaError)
 
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    # Noting where each column was built slows down the plans that a stream makes for every batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and cluster size are left to ``spark-submit``."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def broadcast_limit(spark: SparkSession) -> int:
