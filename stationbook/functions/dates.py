@@ -3,6 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stationbook.functions.bits import shift_left
+
+# Histories are cut into blocks of this many days. A station has at most that many rows in one.
+BLOCK_DAYS = 1024
+# A set of days within a block of this many fits into the bits of one bigint.
+MASK_DAYS = 64
+
 _HOUR_MICROS = 3_600_000_000
 _DAY_MICROS = 24 * _HOUR_MICROS
 
@@ -23,6 +30,16 @@ def parse_day(text: Column) -> Column:
     return F.when(laid_out & (text >= "0001"), text.try_cast("date"))
 
 
+def day_block(day: Column, days: int = BLOCK_DAYS) -> Column:
+    """The number of the block of ``days`` consecutive days that holds a day."""
+    return F.floor(F.unix_date(day) / days).cast("int")
+
+
+def day_mask(day: Column) -> Column:
+    """The aggregate that sets one bit for each day present in a block of ``MASK_DAYS``."""
+    return F.bit_or(shift_left(F.lit(1), F.pmod(F.unix_date(day), MASK_DAYS)))
+
+
 def utc_day(instant: Column) -> Column:
     """The UTC calendar day that holds a timestamp."""
     return F.date_from_unix_date((_floor_micros(instant, _DAY_MICROS) / _DAY_MICROS).cast("int"))

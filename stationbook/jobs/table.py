@@ -7,10 +7,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from stationbook.operators.keyed_join import KeyedTable
 from stationbook.operators.readings import latest_observations
 from stationbook.operators.statistics import summarise
-from stationbook.schemas import STATION_COLUMNS
-from stationbook.sources.station_table import STATION_TABLE, read_stations
+from stationbook.schemas import STATION_COLUMNS, STATION_KEY
+from stationbook.sources.station_table import STATION_TABLE, read_stations, winning_versions
 from stationbook.sources.store import Dataset, Store
 
 STATISTICS = Dataset(
@@ -19,7 +20,7 @@ STATISTICS = Dataset(
 
 
 def load_history(store: Store, stations: DataFrame) -> Store:
-    """Make ``stations``, which has one row per id and date, the whole table, without a shuffle."""
+    """Make ``stations``, which has one row per id and date, the whole table, laid out as it is."""
     loaded = store.replace({STATION_TABLE: stations.select(*STATION_COLUMNS)})
     return keep_statistics(loaded) if store.has(STATISTICS) else loaded
 
@@ -36,7 +37,8 @@ def upsert(
 
     The rows in ``alongside`` are appended to their datasets at the same time.
     """
-    changed = store.append({STATION_TABLE: changes, **(alongside or {})})
+    in_key_order = changes.sortWithinPartitions(*STATION_KEY)
+    changed = store.append({STATION_TABLE: in_key_order, **(alongside or {})})
     return _refresh_statistics(changed) if store.has(STATISTICS) else changed
 
 
@@ -50,7 +52,7 @@ def _refresh_statistics(store: Store) -> Store:
 
     Running totals would not do: neither an overwritten maximum nor a NaN can be taken out again.
     """
-    touched = store.last_appended(STATION_TABLE).select("id").distinct()
-    refreshed = summarise(read_stations(store).join(touched, "id", "semi"))
-    untouched = store.read(STATISTICS).join(touched, "id", "anti")
+    touched = KeyedTable.compute(store.last_appended(STATION_TABLE).select("id").distinct(), "id")
+    refreshed = summarise(winning_versions(touched.join(store.read(STATION_TABLE), "semi")))
+    untouched = touched.join(store.read(STATISTICS), "anti")
     return store.replace({STATISTICS: untouched.unionByName(refreshed)})

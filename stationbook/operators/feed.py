@@ -5,11 +5,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationbook.functions.dates import utc_day
+from stationbook.functions.dates import MASK_DAYS, day_block, day_mask, utc_day
 from stationbook.operators.ordered import following, previous, scan_distinct, sum_before
 from stationbook.operators.readings import is_valid_reading, observations
 from stationbook.operators.skew import HotGroups
-from stationbook.schemas import STATION_KEY
 
 # Ingest notes its progress after this many stored readings.
 PROGRESS_INTERVAL = 100
@@ -21,7 +20,12 @@ _TOP_K_SCANS = 3
 
 def delivery_counts(readings: DataFrame) -> DataFrame:
     """One row that splits the delivered rows into repeated, rejected, stored and overwritten."""
-    station_days = observations(readings).select(*STATION_KEY).distinct().agg(F.count("*"))
+    station_days = (
+        observations(readings)
+        .groupBy("id", day_block(F.col("date"), MASK_DAYS))
+        .agg(F.bit_count(day_mask(F.col("date"))).alias("days"))
+        .agg(F.zeroifnull(F.sum("days")))
+    )
     totals = (
         readings.groupBy("seq")
         .agg(F.count("*").alias("deliveries"), F.first(is_valid_reading()).alias("valid"))
@@ -126,25 +130,26 @@ def feed_health(readings: DataFrame) -> DataFrame:
 
     Readings without a station are reported together under the empty id.
     """
-    valid = F.col("valid")
-    delay = F.when(valid, F.datediff(utc_day(F.col("received_at")), F.col("date").try_cast("date")))
-    checked = readings.withColumn("valid", is_valid_reading()).drop("degrees")
-    per_day = (
-        HotGroups.find(readings, ["station_id", "date"], ["seq"])
+    day = F.when(is_valid_reading(), F.col("date").try_cast("date"))
+    checked = readings.select("station_id", "seq", "received_at", day.alias("day"))
+    delay = F.datediff(utc_day(F.col("received_at")), "day")
+    per_block = (
+        HotGroups.find(readings, ["station_id"], ["seq"])
         .distinct(checked)
-        .groupBy("station_id", "date")
+        .groupBy("station_id", day_block(F.col("day"), MASK_DAYS))
         .agg(
             F.count("*").alias("received"),
-            F.count_if(valid).alias("stored"),
+            F.count("day").alias("stored"),
+            F.zeroifnull(F.bit_count(day_mask(F.col("day")))).alias("days"),
             F.count_if(delay > 0).alias("late"),
             F.max(delay).alias("max_delay"),
             F.max("received_at").alias("last_received_at"),
         )
     )
-    return per_day.groupBy(F.ifnull("station_id", F.lit("")).alias("station_id")).agg(
+    return per_block.groupBy(F.ifnull("station_id", F.lit("")).alias("station_id")).agg(
         F.sum("received").alias("received"),
         F.sum(F.col("received") - F.col("stored")).alias("rejected"),
-        F.sum(F.greatest(F.col("stored") - 1, F.lit(0))).alias("overwritten"),
+        F.sum(F.col("stored") - F.col("days")).alias("overwritten"),
         F.sum("late").alias("late"),
         F.max("max_delay").alias("max_delay"),
         F.max("last_received_at").alias("last_received_at"),

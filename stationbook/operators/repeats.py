@@ -1,8 +1,7 @@
-"""Recognising readings that an earlier run or batch has already handled.
+"""Recognising readings that are delivered again, within a run or batch and across them.
 
-A job's own output, which holds each ``seq`` once, serves as ``seen``. A repeat is thus recognised
-however late it comes, and no state grows in memory. Of ``seen``, only the range of ``seq`` that the
-new rows span is read, which Parquet statistics turn into skipping old files.
+Across them, a job's own output serves as ``seen``, holding each ``seq`` once. A repeat is thus
+recognised however late it comes, and no state grows in memory.
 """
 
 from pyspark.sql import DataFrame
@@ -16,9 +15,13 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["seq"])
 
 
-def first_deliveries(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """One row per ``seq`` that was not seen. Dropping repeats and the join share one shuffle."""
-    return drop_repeats(rows).join(_overlap(rows, seen), "seq", "anti")
+def seen_in_range(seen: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``seq`` values of ``seen`` in the range that the rows span. Other files are skipped.
+
+    Sorted numbers compress so well that Spark would broadcast millions of them, hence the hint.
+    """
+    low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+    return seen.select("seq").where(F.col("seq").between(F.lit(low), F.lit(high))).hint("merge")
 
 
 def not_seen_before(rows: DataFrame, seen: DataFrame) -> DataFrame:
@@ -26,11 +29,6 @@ def not_seen_before(rows: DataFrame, seen: DataFrame) -> DataFrame:
 
     Only that column is shuffled, and only once, which suits rows that several outputs will read.
     """
-    repeated = rows.select("seq").distinct().join(_overlap(rows, seen), "seq")
+    repeated = rows.select("seq").distinct().join(seen_in_range(seen, rows), "seq")
     repeats = KeyedTable.compute(repeated, "seq")
     return repeats.join(rows, "anti") if repeats.size_bytes else rows
-
-
-def _overlap(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    low, high = rows.agg(F.min("seq"), F.max("seq")).first()
-    return seen.select("seq").where(F.col("seq").between(F.lit(low), F.lit(high)))

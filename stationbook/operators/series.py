@@ -9,33 +9,30 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationbook.functions.bits import highest_bit, shift_left
+from stationbook.functions.dates import MASK_DAYS, day_block, day_mask
 from stationbook.functions.validity import is_measured
 from stationbook.schemas import STATION_KEY
 
-_BLOCK_DAYS = 1024
-_MASK_DAYS = 64
-
 
 def gaps(stations: DataFrame) -> DataFrame:
     """The runs of days that are missing between a station's stored days.
 
     Presence is folded into one bit per day before the shuffle, which shrinks it up to 64 times.
     """
-    day = F.unix_date("date")
-    day_bit = shift_left(F.lit(1), F.pmod(day, _MASK_DAYS))
-    masks = stations.groupBy("id", F.floor(day / _MASK_DAYS).cast("int").alias("block")).agg(
-        F.bit_or(day_bit).alias("mask"), F.max(day).alias("last_day")
+    date = F.col("date")
+    masks = stations.groupBy("id", day_block(date, MASK_DAYS).alias("block")).agg(
+        day_mask(date).alias("mask"), F.unix_date(F.max(date)).alias("last_day")
     )
     day_before_block = F.lag("last_day").over(Window.partitionBy("id").orderBy("block"))
 
     mask, bit = F.col("mask"), F.col("bit")
-    block_start = F.col("block") * _MASK_DAYS
+    block_start = F.col("block") * MASK_DAYS
     run_starts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
     earlier_bits = F.nullifzero(mask.bitwiseAND(F.bitwise_not(shift_left(F.lit(-1), bit))))
     stored_before = F.coalesce(block_start + highest_bit(earlier_bits), "day_before_block")
     return (
         masks.withColumn("day_before_block", day_before_block)
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_DAYS - 1))))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(MASK_DAYS - 1))))
         .where(F.getbit(run_starts, bit) == 1)
         .select("id", (stored_before + 1).alias("first"), (block_start + bit - 1).alias("last"))
         .where(F.col("first") <= F.col("last"))
@@ -54,7 +51,7 @@ def record_highs(stations: DataFrame) -> DataFrame:
     Only a record within its block can be a record of the whole history.
     """
     measured = stations.where(is_measured(F.col("tmax"))).select(*STATION_KEY, "tmax")
-    candidates = _records(measured, F.col("id"), F.floor(F.unix_date("date") / _BLOCK_DAYS))
+    candidates = _records(measured, F.col("id"), day_block(F.col("date")))
     in_order = Window.partitionBy("id").orderBy("date")
     return _records(candidates, F.col("id")).select(
         "*",
@@ -91,11 +88,10 @@ def _looking_back(rows: DataFrame, reach: int, /, **columns: Column) -> DataFram
 
     The last days of a block are copied to the next for the windows there to see.
     """
-    day = F.unix_date("date")
-    own_block = F.floor(day / _BLOCK_DAYS)
-    blocks = F.sequence(own_block, F.floor((day + reach) / _BLOCK_DAYS))
+    own_block = day_block(F.col("date"))
+    blocks = F.sequence(own_block, day_block(F.date_add("date", reach)))
     return (
-        rows.select("*", day.alias("_day"), F.explode(blocks).alias("_block"))
+        rows.select("*", F.unix_date("date").alias("_day"), F.explode(blocks).alias("_block"))
         .withColumns(columns)
         .where(F.col("_block") == own_block)
         .drop("_day", "_block")

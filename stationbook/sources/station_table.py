@@ -9,6 +9,7 @@ and repeated writes are harmless. All writers of one table must number their row
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationbook.functions.dates import day_block
 from stationbook.schemas import STATION_COLUMNS, STATION_KEY, STATIONS
 from stationbook.session import broadcast_limit
 from stationbook.sources.store import Dataset, Store
@@ -18,27 +19,26 @@ _BROADCAST_BYTES_PER_KEY = 16
 _LARGE_BASE_RATIO = 4
 
 
-def clustered(rows: DataFrame) -> DataFrame:
-    """Send each station's rows to one task, and so to one file of the part that is written.
+def winning_versions(versions: DataFrame) -> DataFrame:
+    """Of each station-day's versions, the one that counts. A part holds at most one of them.
 
-    A station has at most one row per calendar day, so none can outgrow a task.
+    A station's neighbouring days stay in one task, so a later aggregate by station has little left
+    to shuffle.
     """
-    return rows.repartition("id")
-
-
-def _winners(versions: DataFrame) -> DataFrame:
-    # A part holds a key once, so no key has more versions than there are parts.
-    newest_first = Window.partitionBy(*STATION_KEY).orderBy(F.desc("seq"), F.desc("tiebreak"))
-    ranked = versions.withColumn("rank", F.row_number().over(newest_first))
-    return ranked.where(F.col("rank") == 1).drop("rank")
-
-
-def _merged(versions: DataFrame) -> DataFrame:
-    return _winners(clustered(versions))
+    newest_first = Window.partitionBy("id", "_block", "date").orderBy(
+        F.desc("seq"), F.desc("tiebreak")
+    )
+    return (
+        versions.withColumn("_block", day_block(F.col("date")))
+        .repartition("id", "_block")
+        .withColumn("_rank", F.row_number().over(newest_first))
+        .where(F.col("_rank") == 1)
+        .drop("_block", "_rank")
+    )
 
 
 STATION_TABLE = Dataset(
-    "stations", f"{STATIONS}, seq bigint, tiebreak bigint", sort_by=STATION_KEY, merge=_merged
+    "stations", f"{STATIONS}, seq bigint, tiebreak bigint", merge=winning_versions
 )
 
 
@@ -47,9 +47,17 @@ def read_stations(store: Store, *also: str) -> DataFrame:
     return _current_versions(store).select(*STATION_COLUMNS, *also)
 
 
+def clustered(rows: DataFrame) -> DataFrame:
+    """Lay rows out so that each station's are written next to each other, in date order.
+
+    A station has at most one row per calendar day, so none can outgrow a task.
+    """
+    return rows.repartition("id").sortWithinPartitions(*STATION_KEY)
+
+
 def compact(store: Store) -> Store:
     """Rewrite the table as one clustered part, which is read without a shuffle."""
-    return store.replace({STATION_TABLE: _merged(store.read(STATION_TABLE))})
+    return store.replace({STATION_TABLE: clustered(_current_versions(store))})
 
 
 def file_layout(store: Store) -> DataFrame:
@@ -57,48 +65,50 @@ def file_layout(store: Store) -> DataFrame:
 
     ``in_order`` says that they are adjacent in one file with rising dates.
     """
-    file, index = F.col("_metadata.file_name"), F.col("_metadata.row_index")
-    rows = store.read(STATION_TABLE).select(*STATION_KEY, file.alias("file"), index.alias("index"))
-    as_stored = Window.partitionBy("id").orderBy("file", "index")
-    new_file = ~F.lag("file").over(as_stored).eqNullSafe(F.col("file"))
-    follows = (F.lag("index").over(as_stored) + 1 == F.col("index")) & (
-        F.lag("date").over(as_stored) < F.col("date")
-    )
+    file, index, date = F.col("file"), F.col("index"), F.col("date")
+    as_stored = Window.partitionBy("id").orderBy(file, index)
+    same_file = F.lag(file).over(as_stored).eqNullSafe(file)
+    adjacent = F.lag(index).over(as_stored) + 1 == index
+    rising = F.lag(date).over(as_stored) < date
     return (
-        rows.withColumn("file", F.xxhash64("file"))
+        store.read(STATION_TABLE)
+        .select(
+            *STATION_KEY,
+            F.xxhash64("_metadata.file_name").alias("file"),
+            F.col("_metadata.row_index").alias("index"),
+        )
         .select(
             *STATION_KEY,
             F.row_number().over(as_stored).alias("place"),
-            new_file.alias("new_file"),
-            (~new_file & follows).alias("continues"),
+            (~same_file).alias("starts_file"),
+            (~(same_file & adjacent & rising)).alias("starts_run"),
         )
         .groupBy("id")
         .agg(
             F.count("*").alias("row_count"),
             F.min_by("date", "place").alias("first_date"),
             F.max_by("date", "place").alias("last_date"),
-            F.count_if("new_file").alias("files"),
-            (F.count_if(~F.col("continues")) == 1).alias("in_order"),
+            F.count_if("starts_file").alias("files"),
+            (F.count_if("starts_run") == 1).alias("in_order"),
         )
     )
 
 
 def _current_versions(store: Store) -> DataFrame:
     parts = store.parts_of(STATION_TABLE)
-    if len(parts) <= 1:
+    newer_rows = sum(part.rows for part in parts[1:])
+    if newer_rows == 0:
         return store.read(STATION_TABLE)
 
-    newer_rows = sum(part.rows for part in parts[1:])
     fits = newer_rows * _BROADCAST_BYTES_PER_KEY <= broadcast_limit(store.spark)
     if not fits or newer_rows * _LARGE_BASE_RATIO > parts[0].rows:
-        return _winners(store.read(STATION_TABLE).repartition(*STATION_KEY))
+        return winning_versions(store.read(STATION_TABLE))
 
     # Few rows have changed since the oldest part. Those of its rows whose key hashes to none of
     # theirs are current and skip the shuffle.
     base, newer = store.read(STATION_TABLE, parts[:1]), store.read(STATION_TABLE, parts[1:])
     key_hash = F.xxhash64(*STATION_KEY)
     changed = F.broadcast(newer.select(key_hash.alias("changed")))
-    untouched, contested = (
-        base.join(changed, key_hash == F.col("changed"), how) for how in ("anti", "semi")
-    )
-    return untouched.union(_winners(contested.union(newer).repartition(*STATION_KEY)))
+    untouched = base.join(changed, key_hash == F.col("changed"), "anti")
+    contested = base.join(changed, key_hash == F.col("changed"), "semi")
+    return untouched.union(winning_versions(contested.union(newer)))

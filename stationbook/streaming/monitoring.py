@@ -24,8 +24,10 @@ def ingest_rate(readings: DataFrame, root: str) -> StreamJob:
     """
 
     def apply(store: Store, batch: DataFrame) -> None:
-        logged = append_once(store, ARRIVALS, batch)
-        deliveries = batch.select("hour_start", F.lit(1), F.lit(0), F.lit(0))
+        hour_start = utc_hour(F.col("received_at")).alias("hour_start")
+        arrivals = batch.select("seq", hour_start, is_valid_reading().alias("valid"))
+        logged = append_once(store, ARRIVALS, arrivals, batch)
+        deliveries = arrivals.select("hour_start", F.lit(1), F.lit(0), F.lit(0))
         valid = F.col("valid").cast("int")
         firsts = logged.last_appended(ARRIVALS).select("hour_start", F.lit(0), valid, 1 - valid)
         counts = (
@@ -37,10 +39,7 @@ def ingest_rate(readings: DataFrame, root: str) -> StreamJob:
         )
         logged.replace({HOURLY_COUNTS: counts}).commit()
 
-    arrivals = readings.select(
-        "seq", utc_hour(F.col("received_at")).alias("hour_start"), is_valid_reading().alias("valid")
-    )
-    return StreamJob(arrivals, root, apply)
+    return StreamJob(readings, root, apply)
 
 
 def record_alerts(readings: DataFrame, stations: DataFrame, root: str) -> StreamJob:
@@ -59,6 +58,6 @@ def record_alerts(readings: DataFrame, stations: DataFrame, root: str) -> Stream
             .withColumnRenamed("tmax", "degrees")
             .where(is_measured(degrees) & (degrees > F.col("stored_max")))
         )
-        append_once(store, ALERTS, alerts).commit()
+        append_once(store, ALERTS, alerts, batch).commit()
 
     return StreamJob(readings, root, apply)

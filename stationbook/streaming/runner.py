@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stationbook.operators.repeats import drop_repeats, first_deliveries
+from stationbook.operators.repeats import drop_repeats, seen_in_range
 from stationbook.session import defaulting
 from stationbook.sources.store import Dataset, Store
 
@@ -64,8 +64,9 @@ class StreamJob:
             self.apply(store.mark(query=query, batch=batch_id), batch)
 
 
-def append_once(store: Store, dataset: Dataset, rows: DataFrame) -> Store:
-    """Append one row per ``seq`` that the dataset does not hold yet."""
-    if store.row_count(dataset) == 0:
-        return store.append({dataset: drop_repeats(rows)})
-    return store.append({dataset: first_deliveries(rows, store.read(dataset))})
+def append_once(store: Store, dataset: Dataset, rows: DataFrame, batch: DataFrame) -> Store:
+    """Of the rows made from a batch, append one per ``seq`` that the dataset does not hold yet."""
+    new = drop_repeats(rows)
+    if store.row_count(dataset):
+        new = new.join(seen_in_range(store.read(dataset), batch), "seq", "anti")
+    return store.append({dataset: new})

@@ -33,6 +33,7 @@ def score_readings(readings: DataFrame, tree: Tree | None, root: str) -> StreamJ
     """Append the tree's prediction for each distinct valid reading whose degrees are not NaN."""
 
     def apply(store: Store, batch: DataFrame) -> None:
-        append_once(store, SCORED_READINGS, predict(tree, usable(observations(batch)))).commit()
+        scored = predict(tree, usable(observations(batch)))
+        append_once(store, SCORED_READINGS, scored, batch).commit()
 
     return StreamJob(readings, root, apply)

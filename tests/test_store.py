@@ -126,7 +126,7 @@ def test_the_layout_report_sees_interleaved_and_reversed_rows(spark, store):
     days = [("A", 0), ("B", 0), ("A", 1), ("C", 1), ("C", 0)]
     keys = [(name, DAY + timedelta(day)) for name, day in days]
     rows = small_table(spark, keys, "id string, date date")
-    unsorted = store.append({Dataset(STATION_TABLE.name, STATION_TABLE.schema): rows.coalesce(1)})
+    unsorted = store.append({STATION_TABLE: rows.coalesce(1)})
     assert_same_rows(
         rows_of(file_layout(unsorted), "id", "first_date", "in_order"),
         [("A", DAY, False), ("B", DAY, True), ("C", DAY + timedelta(1), False)],
