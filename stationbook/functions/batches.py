@@ -4,15 +4,16 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def decode_rest(
-    decoded: pa.StructArray, messages: pa.Array, decode_one: Callable[[bytes | None], tuple | None]
+    decoded: pa.StructArray, messages: pa.Array, decode_one: Callable[[bytes], tuple | None]
 ) -> pa.StructArray:
-    """``decoded`` with each null replaced by what ``decode_one`` makes of that message."""
-    missed = np.flatnonzero(decoded.is_null())
+    """``decoded`` with each null replaced by what ``decode_one`` makes of that message, if any."""
+    missed = np.flatnonzero(pc.and_(decoded.is_null(), messages.is_valid()))
     rest = pa.array(map(decode_one, messages.take(missed).to_pylist()), decoded.type)
     sources = np.arange(len(decoded))
     sources[missed] = len(decoded) + np.arange(len(rest))

@@ -69,9 +69,9 @@ def _decode_usual(messages: pa.Array, types: Mapping[str, _MemberType]) -> pa.St
     return pa.StructArray.from_arrays(columns, list(types), mask=found.is_null())
 
 
-def _decode_one(types: Mapping[str, _MemberType], data: bytes | None) -> tuple | None:
+def _decode_one(types: Mapping[str, _MemberType], data: bytes) -> tuple | None:
     try:
-        parsed = json.loads((data or b"").decode("utf-8"), parse_int=_whole_number)
+        parsed = json.loads(data.decode("utf-8"), parse_int=_whole_number)
     except (ValueError, RecursionError):
         return None
     if not isinstance(parsed, dict):

@@ -106,9 +106,7 @@ def _as_numbers(payloads: pa.Array, number_type: pa.DataType) -> pa.Array:
     return payloads.fill_null(bytes(width)).cast(pa.binary(width)).view(number_type)
 
 
-def _decode_one(data: bytes | None) -> tuple[str, float, str] | None:
-    if data is None:
-        return None
+def _decode_one(data: bytes) -> tuple[str, float, str] | None:
     date, degrees, station_id = "", 0.0, ""
     end = 0
     try:

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from stationbook.jobs.ingest import TOPIC_LOG
 from stationbook.operators.messages import (
-    dead_letters,
+    LOG_ORDER,
     decode_json_messages,
     decode_mixed_messages,
-    last_messages,
+    sift,
     to_messages,
 )
 from stationbook.operators.readings import temperatures
 from stationbook.operators.topic_audit import label_topics
 from stationbook.schemas import MESSAGES, STATIONS
-from stationbook.session import cached
 from stationbook.sources.store import Dataset, Store
 
 DEAD_LETTERS = Dataset("dead_letters", f"{MESSAGES}, reason string")
@@ -38,15 +37,13 @@ def publish_readings(store: Store, readings: DataFrame, codec: str = "json") ->
 def compact_log(store: Store, messages: DataFrame) -> Store:
     """Keep the last good JSON message per station and day, unchanged, and commit.
 
-    Other messages that are not good become dead letters. Whatever log the messages came from, an
+    Messages that are not good become dead letters. Whatever log the messages came from, an
     earlier compacted one included, stays readable throughout.
     """
-    with cached(decode_json_messages(messages)) as decoded:
-        order = ["log_offset", "log_partition"]
-        kept = last_messages(decoded, order, "logged_at", "msg_key", "msg_value")
-        rejected = dead_letters(decoded).join(store.read(DEAD_LETTERS), order, "anti")
-        outputs = {COMPACTED_LOG: kept, DEAD_LETTERS: rejected}
-        return store.emptied(COMPACTED_LOG).append(outputs).commit()
+    kept, bad = sift(decode_json_messages(messages), LOG_ORDER, "logged_at", "msg_key", "msg_value")
+    newly_bad = bad.join(store.read(DEAD_LETTERS), list(LOG_ORDER), "anti")
+    outputs = {COMPACTED_LOG: kept, DEAD_LETTERS: newly_bad}
+    return store.emptied(COMPACTED_LOG).append(outputs).commit()
 
 
 def rebuild_table(store: Store, topics: Mapping[str, DataFrame]) -> Store:
@@ -56,11 +53,9 @@ def rebuild_table(store: Store, topics: Mapping[str, DataFrame]) -> Store:
     topic named later, then to the greater offset and log partition.
     """
     precedence = F.array_position(F.lit(list(topics)), F.col("topic"))
-    order = ["logged_at", "precedence", "log_offset", "log_partition"]
-    with cached(decode_mixed_messages(label_topics(topics))) as decoded:
-        ranked = decoded.withColumn("precedence", precedence)
-        table = last_messages(ranked, order, "degrees", "codec").select(
-            F.col("station_id").alias("id"), "date", *temperatures(F.col("degrees")), "codec"
-        )
-        outputs = {REPLAYED_TABLE: table, REPLAY_DEAD_LETTERS: dead_letters(decoded, "topic")}
-        return store.replace(outputs).commit()
+    decoded = decode_mixed_messages(label_topics(topics).withColumn("precedence", precedence))
+    last, bad = sift(decoded, ("logged_at", "precedence", *LOG_ORDER), "degrees", "codec")
+    table = last.select(
+        F.col("station_id").alias("id"), "date", *temperatures(F.col("degrees")), "codec"
+    )
+    return store.replace({REPLAYED_TABLE: table, REPLAY_DEAD_LETTERS: bad}).commit()

@@ -1,5 +1,8 @@
 """Turning readings into keyed messages and messages back into reports."""
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +12,22 @@ from stationbook.functions.json_codec import REPORT_MEMBERS, decode_json, encode
 from stationbook.functions.proto_codec import decode_proto, encode_proto
 from stationbook.functions.validity import rejection_reason
 from stationbook.operators.skew import HotGroups
-from stationbook.schemas import MESSAGE_COLUMNS
+from stationbook.session import checkpointed
+
+
+class Codec(NamedTuple):
+    """A message format, as the expressions from a report struct to a value and back."""
 
-CODECS = {"json": encode_json, "proto": encode_proto}
+    encode: Callable[[Column], Column]
+    decode: Callable[[Column], Column]
+
+
+CODECS = {"json": Codec(encode_json, decode_json), "proto": Codec(encode_proto, decode_proto)}
 LOG_PARTITIONS = 12
 
+# Of two messages in one topic, the later is the one that is greater in these columns.
+LOG_ORDER = ("log_offset", "log_partition")
+
 
 def to_messages(
     readings: DataFrame, codec: str = "json", log_partitions: int = LOG_PARTITIONS
@@ -37,7 +51,7 @@ def to_messages(
             "log_partition",
             F.current_timestamp().alias("logged_at"),
             F.col("station_id").cast("binary").alias("msg_key"),
-            CODECS[codec](F.struct(*REPORT_MEMBERS)).cast("binary").alias("msg_value"),
+            CODECS[codec].encode(F.struct(*REPORT_MEMBERS)).cast("binary").alias("msg_value"),
         )
     )
 
@@ -71,21 +85,34 @@ def good(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.isnull("reason")).drop("reason")
 
 
-def dead_letters(decoded: DataFrame, *carried: str) -> DataFrame:
+def dead_letters(decoded: DataFrame) -> DataFrame:
     """The other messages, bytes unchanged, each with its ``reason``."""
-    return decoded.where(F.isnotnull("reason")).select(*carried, *MESSAGE_COLUMNS, "reason")
+    return decoded.where(F.isnotnull("reason")).drop(*REPORT_MEMBERS)
 
 
-def last_messages(decoded: DataFrame, order: list[str], *carried: str) -> DataFrame:
-    """Per station and day, the ``order`` and ``carried`` columns of the last good message.
+class Sifted(NamedTuple):
+    """What remains of decoded messages: each station-day's last good one, and all bad ones."""
 
-    ``superseded`` counts the good messages that it overrides. ``order`` must identify a message.
+    last: DataFrame
+    dead_letters: DataFrame
+
+
+def sift(decoded: DataFrame, order: Sequence[str], *carried: str) -> Sifted:
+    """Find the last and the bad messages in one pass, so that none is decoded twice.
+
+    ``last`` has ``station_id, date``, the ``order`` and ``carried`` columns, and ``superseded``,
+    the number of good messages that it overrides. ``order`` must identify a message.
     """
-    return (
-        good(decoded)
-        .groupBy("station_id", "date")
-        .agg(F.max(F.struct(*order, *carried)).alias("last"), F.count("*").alias("messages"))
-        .select("station_id", "date", "last.*", (F.col("messages") - 1).alias("superseded"))
+    # A bad message is part of the grouping key and so stays a group of its own.
+    letter = F.when(F.isnotnull("reason"), F.struct(*dead_letters(decoded).columns))
+    groups = checkpointed(
+        decoded.groupBy("station_id", "date", letter.alias("letter")).agg(
+            F.max(F.struct(*order, *carried)).alias("last"), (F.count("*") - 1).alias("superseded")
+        )
+    )
+    return Sifted(
+        groups.where(F.isnull("letter")).select("station_id", "date", "last.*", "superseded"),
+        groups.where(F.isnotnull("letter")).select("letter.*"),
     )
 
 

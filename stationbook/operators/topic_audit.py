@@ -1,4 +1,4 @@
-"""Checks on a topic: its keys and order, its retries, and its agreement with the table."""
+"""Checks on a topic: its load, its keys and order, its retries and its agreement with the table."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationbook.functions.dates import utc_day
 from stationbook.operators.keyed_join import KeyedTable
-from stationbook.operators.messages import good
+from stationbook.operators.messages import LOG_ORDER, good
 from stationbook.operators.ordered import least_before, previous, scan, sum_before
 from stationbook.operators.skew import HotGroups
 from stationbook.schemas import STATION_KEY
@@ -21,6 +21,24 @@ def label_topics(topics: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
+def partition_load(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """Per log partition: its messages, bytes and keys, and the messages of its busiest key.
+
+    A key never leaves its partition, so more partitions relieve one only down to that last number.
+    """
+    per_key = (
+        label_topics(topics)
+        .groupBy("topic", "log_partition", "msg_key")
+        .agg(F.count("*").alias("messages"), F.sum(F.length("msg_value")).alias("value_bytes"))
+    )
+    return per_key.groupBy("topic", "log_partition").agg(
+        F.sum("messages").alias("messages"),
+        F.zeroifnull(F.sum("value_bytes")).alias("value_bytes"),
+        F.count("msg_key").alias("keys"),
+        F.max(F.when(F.isnotnull("msg_key"), F.col("messages"))).alias("busiest_key_messages"),
+    )
+
+
 def key_audit(decoded: DataFrame) -> DataFrame:
     """Per station: good messages, their log partitions, wrong keys and steps back in time."""
     wrong_key = ~F.col("msg_key").eqNullSafe(F.col("station_id").cast("binary"))
@@ -76,7 +94,7 @@ def table_audit(decoded: DataFrame, stations: DataFrame) -> DataFrame:
     A ``finding`` is ``not_stored``, ``differs`` or ``not_published``. A topic forgets old
     messages, so the last is reported only for the days over which the station's were logged.
     """
-    last = F.max(F.struct("log_offset", "log_partition", "degrees"))
+    last = F.max(F.struct(*LOG_ORDER, "degrees"))
     published = checkpointed(
         good(decoded)
         .groupBy(F.col("station_id").alias("id"), "date")

@@ -1,6 +1,6 @@
 """Pieces of DuckDB SQL that several of the queries' ``*_SQL`` constants have in common.
 
-Each is one or more named subqueries for a ``WITH`` clause.
+Most are named subqueries for a ``WITH`` clause.
 """
 
 # ``date`` is a real day written exactly yyyy-MM-dd.
@@ -42,6 +42,10 @@ usable AS (
     FROM stations WHERE NOT isnan(tmax) AND NOT isnan(tmin))
 """
 
+BOTH_TOPICS = """
+SELECT 'json' AS topic, * FROM topic_json UNION ALL SELECT 'proto' AS topic, * FROM topic_proto
+"""
+
 # decoded: each JSON message, with a reason if it is bad. reports: the good ones, typed.
 # last_reports: the last of those per station and day. DuckDB's parser allows trailing commas and
 # takes the first of repeated members, so this holds only for topics without either.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationbook.jobs import topics
 from stationbook.jobs.ingest import TOPIC_LOG
-from stationbook.operators import messages, topic_audit
+from stationbook.operators import messages, round_trip, topic_audit
 from stationbook.plans import shared_sql
 from stationbook.plans.stores import new_store
 from stationbook.sources.tables import read_table
@@ -23,6 +23,11 @@ def topic_publish_proto(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("seq", "msg_key", F.lower(F.hex("msg_value")).alias("value_hex"))
 
 
+def topic_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the feed in each message format, and the readings that the format alters."""
+    return round_trip.compare_codecs(read_table(spark, data_dir, "readings"))
+
+
 def topic_decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good messages of the JSON topic as typed reports."""
     reports = messages.good(_decoded_json_topic(spark, data_dir))
@@ -105,11 +110,11 @@ def topic_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.retry_duplicates(_both_topics(spark, data_dir))
 
 
-RETRY_DUPLICATES_SQL = """
+RETRY_DUPLICATES_SQL = f"""
 WITH messages AS (
     SELECT *, min(log_offset) OVER (
         PARTITION BY topic, log_partition, msg_key, msg_value, logged_at) AS original_offset
-    FROM (SELECT 'json' AS topic, * FROM topic_json UNION ALL SELECT 'proto', * FROM topic_proto))
+    FROM ({shared_sql.BOTH_TOPICS}))
 SELECT topic, log_partition, log_offset, original_offset, EXISTS (
     SELECT 1 FROM messages AS other
     WHERE other.topic = retry.topic AND other.log_partition = retry.log_partition
@@ -136,6 +141,21 @@ GROUP BY station_id
 """
 
 
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the stations' messages are spread over the partitions of both topics."""
+    return topic_audit.partition_load(_both_topics(spark, data_dir))
+
+
+PARTITION_LOAD_SQL = f"""
+SELECT topic, log_partition, count(*) AS messages,
+       coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes,
+       count(DISTINCT msg_key) AS keys, nullif(max(of_key), 0) AS busiest_key_messages
+FROM (SELECT *, count(msg_key) OVER (PARTITION BY topic, log_partition, msg_key) AS of_key
+      FROM ({shared_sql.BOTH_TOPICS}))
+GROUP BY topic, log_partition
+"""
+
+
 def _published(spark: SparkSession, data_dir: str, codec: str) -> DataFrame:
     readings = read_table(spark, data_dir, "readings")
     log = topics.publish_readings(new_store(spark), readings, codec).read(TOPIC_LOG)

@@ -56,8 +56,9 @@ def clustered(rows: DataFrame) -> DataFrame:
 
 
 def compact(store: Store) -> Store:
-    """Rewrite the table as one clustered part, which is read without a shuffle."""
-    return store.replace({STATION_TABLE: clustered(_current_versions(store))})
+    """Rewrite the table as one part in key order, which is read without a shuffle."""
+    winners = winning_versions(store.read(STATION_TABLE))
+    return store.replace({STATION_TABLE: winners.sortWithinPartitions(*STATION_KEY)})
 
 
 def file_layout(store: Store) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from stationbook.jobs.ingest import IngestOptions, ingest
 from stationbook.jobs.table import STATISTICS, keep_statistics, upsert, upsert_readings
 from stationbook.jobs.topics import DEAD_LETTERS
-from stationbook.operators.messages import dead_letters, decode_json_messages, last_messages
+from stationbook.operators.messages import LOG_ORDER, decode_json_messages, sift
 from stationbook.operators.readings import temperatures
-from stationbook.session import cached
 from stationbook.sources.station_table import STATION_TABLE
 from stationbook.sources.store import Store
 from stationbook.streaming.runner import StreamJob
@@ -31,15 +30,15 @@ def topic_to_table(messages: DataFrame, root: str) -> StreamJob:
     """
 
     def apply(store: Store, batch: DataFrame) -> None:
-        with cached(decode_json_messages(batch)) as decoded:
-            changes = last_messages(decoded, ["log_offset", "log_partition"], "degrees").select(
-                F.col("station_id").alias("id"),
-                "date",
-                *temperatures(F.col("degrees")),
-                F.col("log_offset").alias("seq"),
-                F.col("log_partition").alias("tiebreak"),
-            )
-            upsert(store, changes, alongside={DEAD_LETTERS: dead_letters(decoded)}).commit()
+        last, bad = sift(decode_json_messages(batch), LOG_ORDER, "degrees")
+        changes = last.select(
+            F.col("station_id").alias("id"),
+            "date",
+            *temperatures(F.col("degrees")),
+            F.col("log_offset").alias("seq"),
+            F.col("log_partition").alias("tiebreak"),
+        )
+        upsert(store, changes, alongside={DEAD_LETTERS: bad}).commit()
 
     return StreamJob(messages, root, apply)
 

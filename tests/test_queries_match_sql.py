@@ -42,6 +42,7 @@ SQL_OF_QUERY = {
     topics.topic_table_audit: topics.TABLE_AUDIT_SQL,
     topics.topic_retry_duplicates: topics.RETRY_DUPLICATES_SQL,
     topics.topic_key_audit: topics.KEY_AUDIT_SQL,
+    topics.topic_partition_load: topics.PARTITION_LOAD_SQL,
     streams.ingest_continuous: ingest.INGESTED_TABLE_SQL,
     streams.ingest_restart: streams.INGEST_ACCOUNT_SQL,
     streams.stream_topic_to_stations: streams.TABLE_AFTER_TOPIC_SQL,

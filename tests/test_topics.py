@@ -52,6 +52,16 @@ def test_binary_messages_hold_the_raw_readings(spark, data_dir):
     assert_same_rows(topics.topic_publish_proto(spark, data_dir), expected)
 
 
+def test_json_alters_nothing_and_the_binary_format_only_nulls(spark, data_dir):
+    readings = load(data_dir, "readings")
+    values = [brute_force.to_proto(*(r[name] for name in MEMBERS)) for r in readings]
+    with_nulls = sum(any(r[name] is None for name in MEMBERS) for r in readings)
+    made_valid = sum(is_valid(from_proto(value)) for value in values) - sum(map(is_valid, readings))
+    as_json, as_proto = sorted(rows_of(topics.topic_round_trip(spark, data_dir)))
+    assert as_proto == ("proto", len(readings), sum(map(len, values)), with_nulls, made_valid)
+    assert (as_json[1], *as_json[3:]) == (len(readings), 0, 0)
+
+
 def test_a_busy_log_partition_is_written_as_several_ordered_files(
     spark, awkward_dir, as_if_large, store
 ):
