@@ -1,8 +1,5 @@
 """The streaming jobs, each fed a whole table in several batches and run until it is drained."""
 
-import dataclasses
-
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from stationbook.jobs.ingest import account_by_station
@@ -11,11 +8,8 @@ from stationbook.plans import shared_sql
 from stationbook.plans.models import scoring_tree
 from stationbook.plans.stores import new_store, store_with_history
 from stationbook.sources.station_table import read_stations
-from stationbook.sources.store import Store
 from stationbook.sources.tables import read_table, stream_table
-from stationbook.streaming import changes, ingest, monitoring, serving
-
-_DRILL_MESSAGE = "planned stop of the restart drill"
+from stationbook.streaming import changes, drill, ingest, monitoring, serving
 
 
 def ingest_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,21 +22,10 @@ def ingest_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_restart(spark: SparkSession, data_dir: str, failing_batch: int = 1) -> DataFrame:
     """A restart drill: per station, what topic log, quarantine and table hold afterwards.
 
-    Continuous ingest fails at the worst moment, with a batch written that Spark has not recorded
-    yet, and is then started again from its checkpoint.
+    Continuous ingest crashes with input still unread, and is started again from its checkpoint.
     """
     job = ingest.continuous_ingest(stream_table(spark, data_dir, "readings"), new_store(spark).root)
-
-    def apply_then_fail(store: Store, batch: DataFrame) -> None:
-        job.apply(store, batch)
-        if store.marks["batch"] == failing_batch:
-            raise InterruptedError(_DRILL_MESSAGE)
-
-    try:
-        dataclasses.replace(job, apply=apply_then_fail).drain()
-    except StreamingQueryException as error:
-        if _DRILL_MESSAGE not in str(error):
-            raise
+    drill.crash_after_batch(job, failing_batch)
     return account_by_station(job.drain())
 
 

@@ -23,6 +23,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 # What a failed Spark job raises.
 JOB_ERRORS = (PySparkException, Py4JJavaError)
@@ -93,7 +94,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep costly rows for the actions in a block. Lost partitions are computed again."""
-    rows.persist()
+    with defaulting(rows.sparkSession, {_COALESCE_CACHED: "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -50,6 +50,10 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+        return self.store()
+
+    def store(self) -> Store:
+        """The job's outputs as of the last batch that was committed."""
         return Store.open(self.stream.sparkSession, self.root)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -46,18 +46,24 @@ def error_of(predicted):
     return rms(row["prediction"] - row["tmax"] for row in predicted)
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def filled_dir(request):
+    """The realistic tables, and then the made-up ones with their odd rows."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture(scope="module")
-def days(sample_dir):
-    return usable_days(load(sample_dir, "stations"))
+def days(filled_dir):
+    return usable_days(load(filled_dir, "stations"))
 
 
 @pytest.fixture(scope="module")
-def predicted(spark, sample_dir):
-    return records_of(models.tree_predictions(spark, sample_dir))
+def predicted(spark, filled_dir):
+    return records_of(models.tree_predictions(spark, filled_dir))
 
 
-def test_the_random_split_is_even_seeded_and_independent_of_layout(spark, sample_dir, days):
-    split = rows_of(models.split_random(spark, sample_dir))
+def test_the_random_split_is_even_seeded_and_independent_of_layout(spark, filled_dir, days):
+    split = rows_of(models.split_random(spark, filled_dir))
     assert_same_rows([row[:2] for row in split], [(r["id"], r["date"]) for r in days])
     groups = defaultdict(list)
     for _, day, is_train in split:
@@ -66,7 +72,7 @@ def test_the_random_split_is_even_seeded_and_independent_of_layout(spark, sample
     for draws in groups.values():
         assert len(draws) < 100 or abs(fmean(draws) - 0.8) <= 2 / math.sqrt(len(draws))
 
-    shuffled = usable(read_table(spark, sample_dir, "stations")).repartition(5).select("id", "date")
+    shuffled = usable(read_table(spark, filled_dir, "stations")).repartition(5).select("id", "date")
     assert_same_rows(random_split(shuffled), split)
     agreeing = set(rows_of(random_split(shuffled, seed=42))) & set(split)
     assert len(agreeing) / len(split) == pytest.approx(0.8**2 + 0.2**2, abs=0.04)
@@ -117,8 +123,8 @@ def test_each_prediction_is_the_mean_of_the_training_rows_that_get_it(spark, dat
     assert list(leaves) == pytest.approx([fmean(labels) for labels in leaves.values()], abs=1e-9)
 
 
-def test_the_sweep_reports_the_errors_of_the_rows(spark, sample_dir, predicted, tmp_path):
-    sweep = records_of(models.depth_sweep(spark, sample_dir, model_path=str(tmp_path)))
+def test_the_sweep_reports_the_errors_of_the_rows(spark, filled_dir, predicted, tmp_path):
+    sweep = records_of(models.depth_sweep(spark, filled_dir, model_path=str(tmp_path)))
     train, test = sides(predicted)
     mean = fmean(row["tmax"] for row in train)
     baseline = rms(row["tmax"] - mean for row in test)
@@ -131,9 +137,9 @@ def test_the_sweep_reports_the_errors_of_the_rows(spark, sample_dir, predicted,
     assert load_tree(spark, str(tmp_path)).model.getMaxDepth() == 10
 
 
-def test_a_failing_depth_does_not_stop_the_others(spark, sample_dir, tmp_path):
+def test_a_failing_depth_does_not_stop_the_others(spark, filled_dir, tmp_path):
     task = Task(("tmin",), "tmax")
-    failed, fine = records_of(models.depth_sweep(spark, sample_dir, task, [31, 10], str(tmp_path)))
+    failed, fine = records_of(models.depth_sweep(spark, filled_dir, task, [31, 10], str(tmp_path)))
     assert failed["rmse"] is None and "maxDepth" in failed["error"]
     assert fine["rmse"] > 0 and fine["error"] is None
     assert load_tree(spark, str(tmp_path)).task == task
@@ -145,8 +151,8 @@ def test_the_best_trial_is_the_shallowest_of_a_tie():
     assert best_trial([Trial(1, error="failed")]) is None
 
 
-def test_the_best_tree_is_saved(spark, sample_dir, tmp_path):
-    rows = records_of(models.best_depth_model(spark, sample_dir, str(tmp_path)))
+def test_the_best_tree_is_saved(spark, filled_dir, tmp_path):
+    rows = records_of(models.best_depth_model(spark, filled_dir, str(tmp_path)))
     (best,) = [row for row in rows if row["is_best"]]
     assert best["saved_rmse"] == pytest.approx(min(row["rmse"] for row in rows), rel=1e-9)
     assert [row for row in rows if row["saved_rmse"] is not None] == [best]
@@ -168,7 +174,7 @@ def test_saved_nodes_describe_the_training_rows_that_reach_them(spark, data_dir)
     assert not train or len(nodes) >= 31
 
 
-def test_errors_by_station(spark, sample_dir, predicted):
+def test_errors_by_station(spark, filled_dir, predicted):
     train, test = sides(predicted)
     mean, expected = fmean(row["tmax"] for row in train), []
     for name in {row["id"] for row in test}:
@@ -176,16 +182,16 @@ def test_errors_by_station(spark, sample_dir, predicted):
         errors = [row["prediction"] - row["tmax"] for row in rows]
         baseline = rms(row["tmax"] - mean for row in rows)
         expected.append((name, len(rows), baseline, rms(errors), fmean(errors)))
-    assert_same_rows(models.station_model_error(spark, sample_dir), expected, tolerance=1e-9)
+    assert_same_rows(models.station_model_error(spark, filled_dir), expected, tolerance=1e-9)
 
 
-def test_the_saved_tree_scores_new_days_and_streamed_readings_alike(spark, sample_dir):
-    readings = load(sample_dir, "readings")
-    new_days = rows_of(models.saved_model_scoring(spark, sample_dir))
+def test_the_saved_tree_scores_new_days_and_streamed_readings_alike(spark, filled_dir):
+    readings = load(filled_dir, "readings")
+    new_days = rows_of(models.saved_model_scoring(spark, filled_dir))
     expected = [(*key, value) for key, value in latest_degrees(readings).items() if value == value]
     assert_same_rows([row[:-1] for row in new_days], expected)
 
-    streamed = rows_of(streams.stream_scoring(spark, sample_dir))
+    streamed = rows_of(streams.stream_scoring(spark, filled_dir))
     valid = [r for r in distinct(readings) if is_valid(r) and not math.isnan(r["degrees"])]
     expected = [(r["seq"], r["station_id"], real_day(r["date"]), r["degrees"]) for r in valid]
     assert_same_rows([row[:-1] for row in streamed], expected)
@@ -195,49 +201,53 @@ def test_the_saved_tree_scores_new_days_and_streamed_readings_alike(spark, sampl
     assert median(abs(tmax - prediction) for tmax, prediction in scores) < 1.5
 
 
-def test_retraining_replaces_the_saved_tree(spark, sample_dir, days, tmp_path):
-    table = {(row["id"], row["date"]): row for row in load(sample_dir, "stations")}
-    for (name, day), degrees in latest_degrees(load(sample_dir, "readings")).items():
+def test_retraining_replaces_the_saved_tree(spark, filled_dir, days, tmp_path):
+    table = {(row["id"], row["date"]): row for row in load(filled_dir, "stations")}
+    for (name, day), degrees in latest_degrees(load(filled_dir, "readings")).items():
         table[name, day] = {"id": name, "date": day, "tmax": degrees, "tmin": degrees - 5}
     train, test = sides(usable_days(table.values()))
 
-    before, after = rows_of(models.model_retrain(spark, sample_dir, str(tmp_path)))
+    before, after = rows_of(models.model_retrain(spark, filled_dir, str(tmp_path)))
     assert before[:3] == ("before", len(sides(days)[0]), len(test))
     assert after[:3] == ("after", len(train), len(test))
-    assert max(before[3], after[3]) < 0.6 * pstdev(row["tmax"] for row in test)
+    labels = [row["tmax"] for row in test]
+    if any(map(math.isinf, labels)):
+        assert before[3] == after[3] == math.inf
+    else:
+        assert max(before[3], after[3]) < 0.6 * pstdev(labels)
     tests = small_table(spark, [(r["tmax"], r["tmin"]) for r in test], "tmax double, tmin double")
     rescored = records_of(predict(load_tree(spark, str(tmp_path)), tests))
     assert error_of(rescored) == pytest.approx(after[3], rel=1e-9)
 
 
-def test_next_day_trees_are_about_as_good_as_repeating_the_day(spark, sample_dir, days):
+def test_next_day_trees_are_about_as_good_as_repeating_the_day(spark, filled_dir, days):
     high_before = {(row["id"], row["date"] + timedelta(1)): row["tmax"] for row in days}
     train, test = sides([row for row in days if (row["id"], row["date"]) in high_before])
     persistence = rms(row["tmax"] - high_before[row["id"], row["date"]] for row in test)
-    sweep = rows_of(models.next_day_sweep(spark, sample_dir))
+    sweep = rows_of(models.next_day_sweep(spark, filled_dir))
     expected = [(depth, len(train), len(test), persistence) for depth in DEPTHS]
     assert_same_rows([row[:-1] for row in sweep], expected, tolerance=1e-9)
     assert 0.35 < min(row[-1] for row in sweep) / persistence < 1.35
 
 
-def test_forecasts_follow_each_stations_newest_usable_day(spark, sample_dir, days):
+def test_forecasts_follow_each_stations_newest_usable_day(spark, filled_dir, days):
     newest = {row["id"]: row for row in sorted(days, key=lambda row: row["date"])}.values()
-    forecasts = rows_of(models.next_day_forecast(spark, sample_dir))
+    forecasts = rows_of(models.next_day_forecast(spark, filled_dir))
     expected = [(r["id"], r["date"] + timedelta(1), r["tmax"], r["tmin"]) for r in newest]
     assert_same_rows([row[:-1] for row in forecasts], expected)
     assert median(abs(row[2] - row[-1]) for row in forecasts) < 3
 
 
-def test_a_processing_run_reports_stations_and_models(spark, sample_dir, days):
-    report = processing.process_stations(spark, sample_dir)
+def test_a_processing_run_reports_stations_and_models(spark, filled_dir, days):
+    report = processing.process_stations(spark, filled_dir)
     statistics = report.where("kind = 'station'").withColumn("id", F.col("name"))
-    assert_matches_sql(statistics.drop("kind", "name", "rmse"), STATISTICS_SQL, sample_dir)
+    assert_matches_sql(statistics.drop("kind", "name", "rmse"), STATISTICS_SQL, filled_dir)
     errors = dict(rows_of(report.where("kind = 'model'"), "name", "rmse"))
     spread = pstdev(row["tmax"] for row in days)
     assert list(errors) == [f"depth={depth}" for depth in DEPTHS]
     assert 0 < errors.pop("depth=1") < spread
     assert all(0 < error < 0.6 * spread for error in errors.values())
-    assert spark.table(STATIONS_VIEW).count() == len(load(sample_dir, "stations"))
+    assert spark.table(STATIONS_VIEW).count() == len(load(filled_dir, "stations"))
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,6 @@ import os
 from datetime import date, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from stationbook.jobs.ingest import QUARANTINE, TOPIC_LOG
 from stationbook.jobs.table import STATISTICS
@@ -18,6 +17,7 @@ from stationbook.sources.station_table import STATION_TABLE, read_stations
 from stationbook.sources.store import Store
 from stationbook.sources.tables import read_table, stream_table
 from stationbook.streaming import changes, ingest, monitoring, serving
+from stationbook.streaming.drill import crash_after_batch
 from stationbook.streaming.runner import StreamJob
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import START, write_file, write_tables
@@ -72,13 +72,11 @@ def crash_and_drain(job):
     def apply(store, batch):
         job.apply(store, batch)
         applied.append(store.marks["batch"])
-        if applied == [0, 1]:
-            raise InterruptedError
 
-    crashing = dataclasses.replace(job, apply=apply)
-    with pytest.raises(StreamingQueryException):
-        crashing.drain()
-    midway, final = Store.open(job.stream.sparkSession, job.root), crashing.drain()
+    watched = dataclasses.replace(job, apply=apply)
+    midway = crash_after_batch(watched, 1)
+    assert applied == [0, 1] and not os.path.exists(f"{job.root}/_checkpoint/commits/1")
+    final = watched.drain()
     assert applied == [0, 1, 2]
     return midway, final
 
