@@ -22,6 +22,9 @@ from stationbook.sources.report_files import ReportFiles
 from stationbook.sources.store import Store
 from stationbook.streaming.runner import StreamJob
 
+# On the console, a value is cut off at this many characters. Any double fits.
+_COLUMN_WIDTH = 24
+
 
 class Answer(NamedTuple):
     """A station's highest temperature, None if it has none, and whether it was remembered."""
@@ -97,7 +100,7 @@ class Application:
         if steps.compact:
             self.compact()
         if steps.preview:
-            preview(self.stations()).show(truncate=False)
+            preview(self.stations()).show(truncate=_COLUMN_WIDTH)
         shown = _show(self.process()) if steps.process else None
         for station_id in steps.lookups:
             print(f"{station_id}: {self.highest_temperature(station_id).max_temp}")
@@ -120,7 +123,7 @@ class Application:
 def _show(whole: ProcessRun) -> ProcessRun:
     """Print the fullest stations and one line per depth, and return just those."""
     fullest = checkpointed(fullest_first(whole.statistics).limit(REPORT_STATIONS))
-    fullest.show(REPORT_STATIONS, truncate=False)
+    fullest.show(REPORT_STATIONS, truncate=_COLUMN_WIDTH)
     for trial in whole.trials:
         print(f"{trial.name}: {'failed' if trial.error else trial.rmse}")
     return dataclasses.replace(whole, statistics=fullest)

@@ -7,7 +7,9 @@ import logging
 import signal
 import threading
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stationbook.application import Application, Steps
@@ -31,11 +33,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = build_session(config["spark"]["app_name"], _spark_settings(config))
-    application = Application(spark, config)
-    application.run(steps)
-    if follow:
-        _await_signal(application.follow())
+    with _session(config) as spark:
+        application = Application(spark, config)
+        application.run(steps)
+        if follow:
+            _await_signal(application.follow())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -64,9 +66,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _spark_settings(config: Config) -> dict[str, str]:
+def _session(config: Config) -> AbstractContextManager[SparkSession]:
+    """The configured session, stopped after the block. One that already runs is left as it is."""
+    running = SparkSession.getActiveSession()
+    if running:
+        return nullcontext(running)
     memory = config["spark"]["executor_memory"]
-    return ({"spark.executor.memory": memory} if memory else {}) | config["spark"]["settings"]
+    settings = ({"spark.executor.memory": memory} if memory else {}) | config["spark"]["settings"]
+    return build_session(config["spark"]["app_name"], settings)
 
 
 def _await_signal(query: StreamingQuery) -> None:

@@ -7,7 +7,7 @@ fails leaves no trace, the three outputs never disagree, and a repeated run adds
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -40,23 +40,15 @@ class IngestOptions:
 
 @dataclass(frozen=True)
 class IngestRun:
-    """The store after a run, the run's distinct readings, and the first and last that it took."""
+    """The store after a run, what the run found, and the first and last reading that it took."""
 
     store: Store
     stored: int
     rejected: int
+    unreadable: int
     first_seq: int | None
     last_seq: int | None
 
-    def commit(self) -> IngestRun:
-        """Commit the run with the marks ``position``, the greatest seq so far, and ``stored``."""
-        marks = self.store.marks
-        reached = [seq for seq in (marks.get("position"), self.last_seq) if seq is not None]
-        total = marks.get("stored", 0) + self.stored
-        store = self.store.mark(position=max(reached, default=None), stored=total).commit()
-        log.info("stored %d readings, %d so far; rejected %d", self.stored, total, self.rejected)
-        return replace(self, store=store)
-
 
 def ingest(
     store: Store,
@@ -72,7 +64,7 @@ def ingest(
     which suits a source that only grows at its end.
     """
     reports = readable(readings)
-    pending = after_position(store, reports) if resume else _unpublished(store, reports)
+    pending = after_position(store, reports) if resume else unpublished(store, reports)
     taken = until_stored(pending, max_records)
     span = Observation()
     messages = to_messages(taken, options.codec, options.log_partitions).observe(
@@ -84,8 +76,26 @@ def ingest(
         alongside={TOPIC_LOG: messages, **set_aside(store, readings, taken)},
     )
     published = changed.row_count(TOPIC_LOG) - store.row_count(TOPIC_LOG)
-    rejected = changed.row_count(QUARANTINE) - store.row_count(QUARANTINE)
-    return IngestRun(changed, published - rejected, rejected, **span.get).commit()
+    return commit_run(store, changed, published, **span.get)
+
+
+def commit_run(
+    before: Store, changed: Store, taken: int, first_seq: int | None, last_seq: int | None
+) -> IngestRun:
+    """Commit and report a run that took ``taken`` distinct readings.
+
+    The commit marks the ``position``, which is the greatest seq so far, and the total ``stored``.
+    """
+    rejected = changed.row_count(QUARANTINE) - before.row_count(QUARANTINE)
+    unreadable = changed.row_count(UNREADABLE_RECORDS) - before.row_count(UNREADABLE_RECORDS)
+    stored = taken - rejected
+    total = before.marks.get("stored", 0) + stored
+    reached = [seq for seq in (before.marks.get("position"), last_seq) if seq is not None]
+    store = changed.mark(position=max(reached, default=None), stored=total).commit()
+    log.info("stored %d readings, %d so far; rejected %d", stored, total, rejected)
+    if unreadable:
+        log.warning("set aside %d records that are no readings", unreadable)
+    return IngestRun(store, stored, rejected, unreadable, first_seq, last_seq)
 
 
 def readable(records: DataFrame) -> DataFrame:
@@ -113,6 +123,13 @@ def after_position(store: Store, readings: DataFrame) -> DataFrame:
     return readings if position is None else readings.where(F.col("seq") > position)
 
 
+def unpublished(store: Store, readings: DataFrame) -> DataFrame:
+    """The readings that are not in the store's topic log."""
+    if store.row_count(TOPIC_LOG) == 0:
+        return readings
+    return not_seen_before(readings, store.read(TOPIC_LOG).withColumnRenamed("log_offset", "seq"))
+
+
 def account_by_station(store: Store) -> DataFrame:
     """Per station, its messages, quarantined readings, table rows and highest temperature.
 
@@ -134,9 +151,3 @@ def account_by_station(store: Store) -> DataFrame:
         .groupBy(F.ifnull("id", F.lit("")).alias("station_id"))
         .agg(*counts, F.max("tmax").alias("max_temp"))
     )
-
-
-def _unpublished(store: Store, readings: DataFrame) -> DataFrame:
-    if store.row_count(TOPIC_LOG) == 0:
-        return readings
-    return not_seen_before(readings, store.read(TOPIC_LOG).withColumnRenamed("log_offset", "seq"))

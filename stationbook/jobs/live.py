@@ -1,7 +1,8 @@
 """Ingest into running services: a Kafka topic and a Cassandra table.
 
 Two services cannot share a commit, so delivery is at least once. That is harmless to the table,
-whose writes are upserts, and ``operators.topic_audit`` finds repeated and missing messages.
+whose writes are upserts, and ``operators.topic_audit`` finds repeated and missing messages. The
+table is written first, so a broker that is slow or down never holds it up.
 """
 
 from __future__ import annotations
@@ -14,22 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationbook.jobs.ingest import (
-    QUARANTINE,
     IngestOptions,
     IngestRun,
     after_position,
+    commit_run,
     readable,
     set_aside,
 )
 from stationbook.operators.feed import until_stored
 from stationbook.operators.messages import to_messages
-from stationbook.operators.readings import latest_observations, rejected_readings
+from stationbook.operators.readings import latest_observations
+from stationbook.schemas import MESSAGES
 from stationbook.session import JOB_ERRORS, cached
 from stationbook.sources.services import CassandraTable, KafkaTopic
-from stationbook.sources.store import Store
+from stationbook.sources.store import Dataset, Store
 
 log = logging.getLogger(__name__)
 
+UNSENT = Dataset("unsent", MESSAGES)
 MESSAGES_PER_SEND = 20_000_000
 
 
@@ -42,27 +45,31 @@ def ingest_live(
     resume: bool = False,
     options: IngestOptions = IngestOptions(),
 ) -> IngestRun:
-    """Send every reading to the topic and upsert the valid ones into the table.
+    """Upsert the valid readings into the table, and then send every reading to the topic.
 
-    The store keeps only the quarantine and the position. Within a run the greatest seq wins, and
-    between runs the later run. A send that fails for good does not hold up the table: the range of
-    seq that it covered is added to the store's ``unsent`` mark.
+    Within a run the greatest seq wins, and between runs the later run. The store keeps only the
+    quarantine, the position, and messages that the broker did not take.
     """
     reports = readable(readings)
     taken = until_stored(after_position(store, reports) if resume else reports, max_records)
+    table.upsert(latest_observations(taken, options.tmin_offset))
     with cached(to_messages(taken, options.codec, options.log_partitions)) as messages:
         offset = F.col("log_offset")
         count, first, last = messages.agg(F.count("*"), F.min(offset), F.max(offset)).first()
-        try:
-            for portion in in_sending_order(messages, count):
-                topic.send(portion)
-        except JOB_ERRORS as error:
-            log.error("readings %s to %s were not all published: %s", first, last, error)
-            store = store.mark(unsent=[*store.marks.get("unsent", []), [first, last]])
-    table.upsert(latest_observations(taken, options.tmin_offset))
-    changed = store.append(set_aside(store, readings, taken))
-    rejected = changed.row_count(QUARANTINE) - store.row_count(QUARANTINE)
-    return IngestRun(changed, count - rejected, rejected, first, last).commit()
+        changed = _send_or_keep(store, topic, messages, count)
+    return commit_run(store, changed.append(set_aside(store, readings, taken)), count, first, last)
+
+
+def _send_or_keep(store: Store, topic: KafkaTopic, messages: DataFrame, count: int) -> Store:
+    """Send what earlier runs could not and then these messages, or else keep them for the next."""
+    due = store.read(UNSENT).unionByName(messages)
+    try:
+        for portion in in_sending_order(due, store.row_count(UNSENT) + count):
+            topic.send(portion)
+    except JOB_ERRORS as error:
+        log.error("sending failed, so %d more messages wait for the next run: %s", count, error)
+        return store.append({UNSENT: messages})
+    return store.emptied(UNSENT)
 
 
 def in_sending_order(

@@ -65,9 +65,9 @@ def save_tree(spark: SparkSession, tree: Tree | None, model_path: str) -> None:
 def load_tree(spark: SparkSession, model_path: str) -> Tree | None:
     """The tree saved last at a path; None if there is none."""
     store = Store.open(spark, model_path)
-    if _MODEL not in store.parts:
+    path = store.folder(_MODEL)
+    if path is None:
         return None
-    path = store.path_of(_MODEL, store.parts[_MODEL][0])
     task = Task(tuple(store.marks["features"]), store.marks["label"])
     return Tree(DecisionTreeRegressionModel.load(path), task, path)
 

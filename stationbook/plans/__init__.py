@@ -1,6 +1,9 @@
 """Ready-made queries, each a function of a session and a folder of input tables.
 
-A query that writes does so in a new folder below ``spark.checkpoint.dir`` and leaves its inputs
-alone. Where SQL can state a query's result, a ``*_SQL`` constant beside it does so for DuckDB,
-and the tests compare the two.
+No query changes its inputs. One that writes takes a ``store_path`` or ``model_path``, by default a
+new folder below ``spark.checkpoint.dir``. Given the same path again, it goes on where it stopped
+or replaces its earlier output. Each query needs a store of its own.
+
+Where SQL can state a query's result, a ``*_SQL`` constant beside it does so for DuckDB, and the
+tests compare the two.
 """

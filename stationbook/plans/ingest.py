@@ -12,7 +12,7 @@ from stationbook.operators.feed import in_arrival_order
 from stationbook.operators.readings import observations
 from stationbook.operators.statistics import summarise
 from stationbook.plans import shared_sql
-from stationbook.plans.stores import new_store, store_with_history
+from stationbook.plans.stores import output_store, store_with_history
 from stationbook.schemas import STATION_KEY
 from stationbook.session import checkpointed, small_table
 from stationbook.sources.report_files import ReportFiles
@@ -23,42 +23,50 @@ from stationbook.sources.tables import read_table
 STATION_MAXIMA = Dataset("maxima", "id string, max_temp double", sort_by=("id",))
 
 
-def ingest_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_new_table(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """The table that a first ingest run builds, while it publishes and quarantines readings."""
-    return read_stations(ingest(new_store(spark), read_table(spark, data_dir, "readings")).store)
+    store = output_store(spark, store_path)
+    return read_stations(ingest(store, read_table(spark, data_dir, "readings")).store)
 
 
 NEW_TABLE_SQL = f"WITH {shared_sql.READINGS} SELECT id, date, tmax, tmin FROM latest"
 
 
-def ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_upsert(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """The stored table after a regular ingest run, late corrections included."""
-    store = store_with_history(spark, data_dir)
+    store = store_with_history(spark, data_dir, store_path)
     return read_stations(ingest(store, read_table(spark, data_dir, "readings")).store)
 
 
 INGESTED_TABLE_SQL = f"WITH {shared_sql.INGESTED} SELECT * FROM ingested"
 
 
-def ingest_report_folder(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
+def ingest_report_folder(
+    spark: SparkSession, path: str, file_format: str = "json", store_path: str | None = None
+) -> DataFrame:
     """The table that a folder of report files gives, with the ``seq`` that each row came from."""
     source = ReportFiles(path, file_format)
     with source.parsed_once(source.read(spark)) as records:
-        return read_stations(ingest(new_store(spark), records).store, "seq")
+        return read_stations(ingest(output_store(spark, store_path), records).store, "seq")
 
 
 def ingest_max_records(
-    spark: SparkSession, data_dir: str, max_records: int | None = 1000
+    spark: SparkSession,
+    data_dir: str,
+    max_records: int | None = 1000,
+    store_path: str | None = None,
 ) -> DataFrame:
     """The table of a run that stops at ``max_records``, with the ``writes`` that each row took."""
     readings = read_table(spark, data_dir, "readings")
-    run = ingest(new_store(spark), readings, max_records)
+    store = ingest(output_store(spark, store_path), readings, max_records).store
     writes = (
-        observations(readings.where(F.col("seq") <= F.lit(run.last_seq)))
+        observations(readings.where(F.col("seq") <= F.lit(store.marks["position"])))
         .groupBy(*STATION_KEY)
         .agg(F.count_distinct("seq").alias("writes"))
     )
-    return read_stations(run.store).join(writes, list(STATION_KEY))
+    return read_stations(store).join(writes, list(STATION_KEY))
 
 
 LIMITED_TABLE_SQL = f"""
@@ -69,10 +77,14 @@ FROM (SELECT * FROM observed ORDER BY seq LIMIT 1000) GROUP BY id, date
 
 
 def ingest_resume(
-    spark: SparkSession, data_dir: str, limits: tuple[int | None, ...] = (100, 1000, None)
+    spark: SparkSession,
+    data_dir: str,
+    limits: tuple[int | None, ...] = (100, 1000, None),
+    store_path: str | None = None,
 ) -> DataFrame:
     """One row per limited run, each of which finds in the store where the last one stopped."""
-    readings, root = read_table(spark, data_dir, "readings"), new_store(spark).root
+    readings = read_table(spark, data_dir, "readings")
+    root = output_store(spark, store_path).root
     rows = []
     for number, limit in enumerate(limits, start=1):
         run = ingest(Store.open(spark, root), readings, limit, resume=True)
@@ -123,10 +135,12 @@ GROUP BY id
 """
 
 
-def station_stats_refresh(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+def station_stats_refresh(
+    spark: SparkSession, data_dir: str, runs: int = 3, store_path: str | None = None
+) -> DataFrame:
     """The stored statistics after ``runs`` runs, each with the next range of seq, updated them."""
     readings = read_table(spark, data_dir, "readings")
-    store = keep_statistics(store_with_history(spark, data_dir)).commit()
+    store = keep_statistics(store_with_history(spark, data_dir, store_path)).commit()
     for portion in in_arrival_order(readings, runs):
         store = upsert_readings(store, portion).commit()
     return store.read(STATISTICS)
@@ -152,12 +166,14 @@ WHERE old.tmax IS DISTINCT FROM new.tmax OR old.tmin IS DISTINCT FROM new.tmin
 """
 
 
-def station_max_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_max_changes(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """The stations whose lookup answer an ingest run changes. All new answers are written too."""
     stations, readings = (read_table(spark, data_dir, name) for name in ("stations", "readings"))
     maxima = checkpointed(upsert.maxima_before_and_after(stations, readings))
     refreshed = maxima.withColumnRenamed("new_max", "max_temp")
-    new_store(spark).replace({STATION_MAXIMA: refreshed}).commit()
+    output_store(spark, store_path).replace({STATION_MAXIMA: refreshed}).commit()
     return upsert.changed_maxima(maxima)
 
 

@@ -1,7 +1,4 @@
-"""Features, splits, regression trees and their errors.
-
-A query that saves a tree takes a ``model_path``. By default that is new and in the shared folder.
-"""
+"""Features, splits, regression trees and their errors."""
 
 from __future__ import annotations
 
@@ -26,7 +23,7 @@ from stationbook.models.trees import Tree, predict, train_tree, tree_nodes
 from stationbook.operators.readings import latest_observations
 from stationbook.operators.upsert import upserted
 from stationbook.plans import shared_sql
-from stationbook.plans.stores import model_folder, new_store
+from stationbook.plans.stores import model_folder, output_store
 from stationbook.sources.store import Dataset
 from stationbook.sources.tables import read_table
 
@@ -127,12 +124,12 @@ def scoring_tree(spark: SparkSession, data_dir: str, model_path: str | None = No
 
 
 def saved_model_scoring(
-    spark: SparkSession, data_dir: str, model_path: str | None = None
+    spark: SparkSession, data_dir: str, model_path: str | None = None, store_path: str | None = None
 ) -> DataFrame:
     """The saved tree's predictions for the newly ingested station-days, written as a table."""
     tree = scoring_tree(spark, data_dir, model_path)
     new_days = usable(latest_observations(read_table(spark, data_dir, "readings")))
-    return new_store(spark).publish(PREDICTIONS, predict(tree, new_days))
+    return output_store(spark, store_path).publish(PREDICTIONS, predict(tree, new_days))
 
 
 def model_retrain(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -146,10 +143,12 @@ def next_day_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.compare_next_day_depths(read_table(spark, data_dir, "stations"))
 
 
-def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_forecast(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """Each station's forecast high for the day after its newest usable row, written as a table."""
     forecasts = training.forecast_next_day(read_table(spark, data_dir, "stations"))
-    return new_store(spark).publish(FORECASTS, forecasts)
+    return output_store(spark, store_path).publish(FORECASTS, forecasts)
 
 
 def unbinned_tree_growth(spark: SparkSession, data_dir: str) -> DataFrame:

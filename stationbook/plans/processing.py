@@ -22,6 +22,8 @@ def ingest_and_process(
     data_dir: str,
     max_records: int | None = None,
     config_path: str | None = None,
+    model_path: str | None = None,
+    store_path: str | None = None,
 ) -> DataFrame:
     """What ``--ingest --process`` shows: the twenty fullest stations and the error per depth.
 
@@ -32,7 +34,7 @@ def ingest_and_process(
     places = {
         "backend": "files",
         "source": {"path": table_path(data_dir, "readings"), "format": "parquet"},
-        "store": {"path": store_with_history(spark, data_dir).root},
-        "model": {"path": model_folder(spark)},
+        "store": {"path": store_with_history(spark, data_dir, store_path).root},
+        "model": {"path": model_folder(spark, model_path)},
     }
     return Application(spark, configure(places, base=config)).run(steps).report()

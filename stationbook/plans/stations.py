@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationbook.jobs.table import load_history
 from stationbook.operators import series, sketches, statistics
 from stationbook.plans import shared_sql
-from stationbook.plans.stores import new_store
+from stationbook.plans.stores import output_store
 from stationbook.sources.station_table import clustered, file_layout
 from stationbook.sources.tables import read_table
 
@@ -65,10 +65,12 @@ FROM (SELECT count(*) AS total_rows,
 """
 
 
-def stations_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def stations_clustered_write(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """Store the table with each station's rows together in date order, and report its layout."""
     by_station = clustered(read_table(spark, data_dir, "stations"))
-    return file_layout(load_history(new_store(spark), by_station).commit())
+    return file_layout(load_history(output_store(spark, store_path), by_station).commit())
 
 
 CLUSTERED_LAYOUT_SQL = """

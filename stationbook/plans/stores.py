@@ -1,23 +1,27 @@
-"""The places that queries write to. Each is new, so no query changes its input or another's."""
+"""Where queries write: to the path that the caller chose, or else to a new one."""
 
 from pyspark.sql import SparkSession
 
 from stationbook.jobs.table import load_history
 from stationbook.session import run_folder
+from stationbook.sources.station_table import STATION_TABLE
 from stationbook.sources.store import Store
 from stationbook.sources.tables import read_table
 
 
-def new_store(spark: SparkSession) -> Store:
-    """An empty store in the shared folder."""
-    return Store(spark, run_folder(spark, "store"))
+def output_store(spark: SparkSession, store_path: str | None = None) -> Store:
+    """The store at a path, or an empty one in the shared folder."""
+    return Store.open(spark, store_path or run_folder(spark, "store"))
 
 
-def store_with_history(spark: SparkSession, data_dir: str) -> Store:
-    """A store in the shared folder whose station table is a copy of the ``stations`` input."""
-    return load_history(new_store(spark), read_table(spark, data_dir, "stations")).commit()
+def store_with_history(spark: SparkSession, data_dir: str, store_path: str | None = None) -> Store:
+    """The same with a copy of the ``stations`` input as its table, unless it has one already."""
+    store = output_store(spark, store_path)
+    if store.has(STATION_TABLE):
+        return store
+    return load_history(store, read_table(spark, data_dir, "stations")).commit()
 
 
-def model_folder(spark: SparkSession, chosen: str | None = None) -> str:
-    """The path that the caller chose for a model, or else a new one in the shared folder."""
-    return chosen or run_folder(spark, "model")
+def model_folder(spark: SparkSession, model_path: str | None = None) -> str:
+    """The path chosen for a model, or a new one in the shared folder."""
+    return model_path or run_folder(spark, "model")

@@ -6,25 +6,30 @@ from stationbook.jobs.ingest import account_by_station
 from stationbook.jobs.table import STATISTICS
 from stationbook.plans import shared_sql
 from stationbook.plans.models import scoring_tree
-from stationbook.plans.stores import new_store, store_with_history
+from stationbook.plans.stores import output_store, store_with_history
 from stationbook.sources.station_table import read_stations
 from stationbook.sources.tables import read_table, stream_table
 from stationbook.streaming import changes, drill, ingest, monitoring, serving
 
 
-def ingest_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_continuous(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """The stored table after the readings have streamed into it and into the topic log."""
-    root = store_with_history(spark, data_dir).root
-    job = ingest.continuous_ingest(stream_table(spark, data_dir, "readings"), root)
+    store = store_with_history(spark, data_dir, store_path)
+    job = ingest.continuous_ingest(stream_table(store, data_dir, "readings"), store.root)
     return read_stations(job.drain())
 
 
-def ingest_restart(spark: SparkSession, data_dir: str, failing_batch: int = 1) -> DataFrame:
+def ingest_restart(
+    spark: SparkSession, data_dir: str, failing_batch: int = 1, store_path: str | None = None
+) -> DataFrame:
     """A restart drill: per station, what topic log, quarantine and table hold afterwards.
 
     Continuous ingest crashes with input still unread, and is started again from its checkpoint.
     """
-    job = ingest.continuous_ingest(stream_table(spark, data_dir, "readings"), new_store(spark).root)
+    store = output_store(spark, store_path)
+    job = ingest.continuous_ingest(stream_table(store, data_dir, "readings"), store.root)
     drill.crash_after_batch(job, failing_batch)
     return account_by_station(job.drain())
 
@@ -39,10 +44,12 @@ LEFT JOIN (SELECT id, count(*) AS table_rows, max(tmax) AS max_temp FROM latest
 """
 
 
-def stream_topic_to_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_to_stations(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """The stored table after a consumer of the JSON topic has brought it up to date."""
-    root = store_with_history(spark, data_dir).root
-    job = ingest.topic_to_table(stream_table(spark, data_dir, "topic_json"), root)
+    store = store_with_history(spark, data_dir, store_path)
+    job = ingest.topic_to_table(stream_table(store, data_dir, "topic_json"), store.root)
     return read_stations(job.drain())
 
 
@@ -55,18 +62,22 @@ UNION ALL SELECT id, date, tmax, tmin FROM stations ANTI JOIN consumed USING (id
 """
 
 
-def stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """The last version of each station-day that the running state emitted to its change log."""
-    job = changes.latest_versions(stream_table(spark, data_dir, "readings"), new_store(spark).root)
+    store = output_store(spark, store_path)
+    job = changes.latest_versions(stream_table(store, data_dir, "readings"), store.root)
     return changes.last_emitted(job.drain())
 
 
 LATEST_VERSIONS_SQL = f"WITH {shared_sql.READINGS} SELECT id, date, tmax, tmin, seq FROM latest"
 
 
-def stream_station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_station_stats(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """The live count, average and maximum per station, as published after the last batch."""
-    job = ingest.live_statistics(stream_table(spark, data_dir, "readings"), new_store(spark).root)
+    store = output_store(spark, store_path)
+    job = ingest.live_statistics(stream_table(store, data_dir, "readings"), store.root)
     return job.drain().read(STATISTICS)
 
 
@@ -75,9 +86,12 @@ WITH {shared_sql.READINGS} SELECT id, {shared_sql.STATISTICS_COLUMNS} FROM lates
 """
 
 
-def stream_ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_rate(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """Readings delivered, stored and rejected per hour of arrival, after the last batch."""
-    job = monitoring.ingest_rate(stream_table(spark, data_dir, "readings"), new_store(spark).root)
+    store = output_store(spark, store_path)
+    job = monitoring.ingest_rate(stream_table(store, data_dir, "readings"), store.root)
     return job.drain().read(monitoring.HOURLY_COUNTS)
 
 
@@ -89,11 +103,12 @@ FROM (SELECT *, {shared_sql.REJECTION_REASON} AS reason FROM readings) GROUP BY
 """
 
 
-def stream_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lookups(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """The answers given to highest-temperature requests as they arrived."""
-    requests = stream_table(spark, data_dir, "lookup_requests")
+    store = output_store(spark, store_path)
+    requests = stream_table(store, data_dir, "lookup_requests")
     stations = read_table(spark, data_dir, "stations")
-    job = serving.serve_lookups(requests, stations, new_store(spark).root)
+    job = serving.serve_lookups(requests, stations, store.root)
     return job.drain().read(serving.ANSWERS)
 
 
@@ -108,11 +123,14 @@ LEFT JOIN (SELECT id, max(tmax) AS max_temp FROM stations WHERE id <> '' GROUP B
 """
 
 
-def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_record_alerts(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """The alerts raised for incoming readings that beat their station's stored record."""
-    readings = stream_table(spark, data_dir, "readings")
+    store = output_store(spark, store_path)
+    readings = stream_table(store, data_dir, "readings")
     stations = read_table(spark, data_dir, "stations")
-    job = monitoring.record_alerts(readings, stations, new_store(spark).root)
+    job = monitoring.record_alerts(readings, stations, store.root)
     return job.drain().read(monitoring.ALERTS)
 
 
@@ -125,9 +143,12 @@ WHERE NOT isnan(tmax) AND tmax > stored_max
 """
 
 
-def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, store_path: str | None = None
+) -> DataFrame:
     """The predictions that the saved tree made for readings as they arrived."""
-    tree = scoring_tree(spark, data_dir)
-    readings = stream_table(spark, data_dir, "readings")
-    job = serving.score_readings(readings, tree, new_store(spark).root)
+    tree = scoring_tree(spark, data_dir, model_path)
+    store = output_store(spark, store_path)
+    readings = stream_table(store, data_dir, "readings")
+    job = serving.score_readings(readings, tree, store.root)
     return job.drain().read(serving.SCORED_READINGS)

@@ -7,19 +7,23 @@ from stationbook.jobs import topics
 from stationbook.jobs.ingest import TOPIC_LOG
 from stationbook.operators import messages, round_trip, topic_audit
 from stationbook.plans import shared_sql
-from stationbook.plans.stores import new_store
+from stationbook.plans.stores import output_store
 from stationbook.sources.tables import read_table
 
 
-def topic_publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_publish_json(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """Publish the readings as JSON to a log keyed by station, and read the log back as text."""
-    log = _published(spark, data_dir, "json")
+    log = _published(spark, data_dir, "json", store_path)
     return log.select("seq", "log_partition", "msg_key", F.col("msg_value").cast("string"))
 
 
-def topic_publish_proto(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_publish_proto(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """Publish the readings in the binary format, and read the values back as hex digits."""
-    log = _published(spark, data_dir, "proto")
+    log = _published(spark, data_dir, "proto", store_path)
     return log.select("seq", "msg_key", F.lower(F.hex("msg_value")).alias("value_hex"))
 
 
@@ -45,10 +49,12 @@ def topic_decode_proto(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.raw_proto_reports(read_table(spark, data_dir, "topic_proto"))
 
 
-def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_dead_letters(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """Set aside the JSON messages that cannot become table rows, and list them with reasons."""
     rejected = messages.dead_letters(_decoded_json_topic(spark, data_dir))
-    written = new_store(spark).publish(topics.DEAD_LETTERS, rejected)
+    written = output_store(spark, store_path).publish(topics.DEAD_LETTERS, rejected)
     size = F.length("msg_value").cast("bigint")
     return written.select("log_partition", "log_offset", "reason", size.alias("value_bytes"))
 
@@ -60,16 +66,18 @@ FROM decoded WHERE reason IS NOT NULL
 """
 
 
-def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_replay(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """The station-days rebuilt from the retained messages of both topics, in either format."""
-    rebuilt = topics.rebuild_table(new_store(spark), _both_topics(spark, data_dir))
+    rebuilt = topics.rebuild_table(output_store(spark, store_path), _both_topics(spark, data_dir))
     return rebuilt.read(topics.REPLAYED_TABLE)
 
 
-def topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_compaction(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
     """Shrink the JSON topic to its last good message per station and day, and list those."""
-    store = topics.compact_log(new_store(spark), read_table(spark, data_dir, "topic_json"))
-    kept = store.read(topics.COMPACTED_LOG)
+    log = read_table(spark, data_dir, "topic_json")
+    kept = topics.compact_log(output_store(spark, store_path), log).read(topics.COMPACTED_LOG)
     return kept.select("log_partition", "log_offset", "station_id", "date", "superseded")
 
 
@@ -156,9 +164,11 @@ GROUP BY topic, log_partition
 """
 
 
-def _published(spark: SparkSession, data_dir: str, codec: str) -> DataFrame:
+def _published(
+    spark: SparkSession, data_dir: str, codec: str, store_path: str | None = None
+) -> DataFrame:
     readings = read_table(spark, data_dir, "readings")
-    log = topics.publish_readings(new_store(spark), readings, codec).read(TOPIC_LOG)
+    log = topics.publish_readings(output_store(spark, store_path), readings, codec).read(TOPIC_LOG)
     return log.withColumns({"seq": F.col("log_offset"), "msg_key": F.col("msg_key").cast("string")})
 
 

@@ -16,7 +16,6 @@ STATION_COLUMNS = ("id", "date", "tmax", "tmin")
 MESSAGES = (
     "log_offset bigint, log_partition bigint, logged_at timestamp, msg_key binary, msg_value binary"
 )
-MESSAGE_COLUMNS = ("log_offset", "log_partition", "logged_at", "msg_key", "msg_value")
 
 # One call that asks for a station's highest temperature.
 LOOKUP_REQUESTS = "request_id bigint, requested_at timestamp, station_id string"

@@ -126,6 +126,10 @@ class Store:
         write(self.path_of(name, part))
         return self._with_parts({name: (part,)})
 
+    def folder(self, name: str) -> str | None:
+        """The path that ``replace_folder`` last had written under a name, if any."""
+        return self.path_of(name, *self.parts[name]) if name in self.parts else None
+
     def mark(self, **marks: Any) -> Store:
         """Record JSON values, such as a position in the input, along with the rows."""
         return dataclasses.replace(self, marks={**self.marks, **marks})

@@ -1,11 +1,12 @@
 """The input tables, each a Parquet file or folder ``<name>.parquet`` in one data folder."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationbook import schemas
-from stationbook.session import run_folder
+from stationbook.sources.store import Store
 
 TABLES = {
     "readings": schemas.READINGS,
@@ -28,27 +29,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """A table as a stream of at least ``batches`` batches, to backfill a streaming job with.
+def stream_table(store: Store, data_dir: str, name: str, batches: int = 3) -> DataFrame:
+    """A table as a stream of at least ``batches`` batches, to backfill a store's job with.
 
-    A table of enough files is streamed where it lies. One of fewer is first cut into files in the
-    shared folder.
+    A table of enough files is streamed where it lies. A batch takes whole files, so one of fewer is
+    first cut into more. That copy is kept in the store, where a restarted job finds it again.
     """
-    path = table_path(data_dir, name)
+    spark, path = store.spark, table_path(data_dir, name)
     table = read_table(spark, data_dir, name)
     if len(table.inputFiles()) < max(batches, 2):
-        batch_rows = _chunk_size(table.count(), batches)
-        tasks = min(spark.sparkContext.defaultParallelism, batch_rows // _MIN_ROWS_PER_FILE)
-        path = run_folder(spark, f"{name}-stream")
-        writer = table.write.option("maxRecordsPerFile", math.ceil(batch_rows / max(tasks, 1)))
-        # The copy is short-lived, so building dictionaries would cost more than they save.
-        writer.option("parquet.enable.dictionary", False).parquet(path)
+        copy = f"input_{name}"
+        if store.folder(copy) is None:
+            store = store.replace_folder(copy, partial(_write_in_pieces, table, batches)).commit()
+        path = store.folder(copy)
         table = spark.read.schema(TABLES[name]).parquet(path)
     files_per_batch = _chunk_size(len(table.inputFiles()), batches)
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
+def _write_in_pieces(table: DataFrame, batches: int, path: str) -> None:
+    """Write enough files for each batch to keep the cores busy, without a shuffle."""
+    batch_rows = _chunk_size(table.count(), batches)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    files_per_batch = max(min(cores, batch_rows // _MIN_ROWS_PER_FILE), 1)
+    writer = table.write.option("maxRecordsPerFile", math.ceil(batch_rows / files_per_batch))
+    # The copy is streamed once, so building dictionaries would cost more than they save.
+    writer.option("parquet.enable.dictionary", False).parquet(path)
+
+
 def _chunk_size(total: int, chunks: int) -> int:
     """A size that cuts ``total`` items into ``chunks`` pieces, or into more rather than fewer."""
     size = math.ceil(total / chunks)

@@ -31,7 +31,6 @@ class Site:
             "source": {"path": str(folder / "reports"), "poll": "100 milliseconds"},
             "store": {"path": str(folder / "store")},
             "model": {"path": str(folder / "model")},
-            "spark": {"settings": {"spark.sql.session.timeZone": "Asia/Kathmandu"}},
             "cache": {"capacity": 2},
         }
         (folder / "reports").mkdir()
@@ -113,7 +112,7 @@ def test_the_command_ingests_before_it_processes_and_looks_up(spark, site, capsy
     site.command("--lookup", "A", "--process", "--ingest", "--max-records", "50")
     lines = capsys.readouterr().out.splitlines()
     assert lines[0] == "Stored 50 readings and rejected 0."
-    assert "|A  |50          |12.25   |24.5    |" in lines
+    assert "|  A|          50|   12.25|    24.5|" in lines
     assert [line.split(":")[0] for line in lines[-6:-1]] == [
         f"depth={depth}" for depth in (1, 5, 10, 15, 20)
     ]
@@ -127,7 +126,7 @@ def test_the_command_resumes_compacts_and_previews(spark, site, capsys):
     site.command("--ingest", "--resume", "--compact", "--preview")
     lines = capsys.readouterr().out.splitlines()
     assert lines[1] == "Stored 1 readings and rejected 1."
-    assert "|A  |2024-01-01|9.0 |4.0 |" in lines
+    assert "|  A|2024-01-01| 9.0| 4.0|" in lines
     assert len(site.store(spark).parts_of(STATION_TABLE)) == 1
 
 

@@ -155,7 +155,10 @@ def test_unreadable_lines_are_set_aside_once(spark, store, tmp_path):
     mistyped = b'{"seq": 5, "date": "2024-01-01", "degrees": "7", "station_id": "A"}'
     (tmp_path / "reports.json").write_bytes(b"\n".join([good, b"", *broken, mistyped]))
     reports = ReportFiles(str(tmp_path / "reports.json")).read(spark)
-    done = ingest(ingest(store, reports).store, reports).store
+    first = ingest(store, reports)
+    second = ingest(first.store, reports)
+    assert (first.unreadable, second.unreadable) == (len(broken), 0)
+    done = second.store
     assert_same_rows(done.read(UNREADABLE_RECORDS), [(line,) for line in broken])
     assert outputs(done) == ([1, 5], [5])
     assert_same_rows(read_stations(done), TABLE[:1])

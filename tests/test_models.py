@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stationbook.jobs.process import STATIONS_VIEW
 from stationbook.models.binning import BinnedExamples, feature_levels
-from stationbook.models.examples import Task, random_split, stable_split, usable, with_features
+from stationbook.models.examples import Task, random_split, usable, with_features
 from stationbook.models.sweep import Trial, best_trial
 from stationbook.models.trees import load_tree, predict, train_tree
 from stationbook.plans import models, processing, streams

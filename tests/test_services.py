@@ -20,7 +20,7 @@ from pyspark.sql.datasource import (
 from stationbook.application import Answer, Application
 from stationbook.config import configure
 from stationbook.jobs.ingest import QUARANTINE
-from stationbook.jobs.live import in_sending_order
+from stationbook.jobs.live import UNSENT, in_sending_order
 from stationbook.schemas import REPORTS, STATIONS
 from stationbook.sources.services import CassandraTable, KafkaTopic
 from stationbook.sources.station_table import read_stations
@@ -128,12 +128,17 @@ def test_every_reading_is_sent_in_order_and_the_last_is_stored(application_with,
     assert_same_rows(application.process().statistics, [("A", 1, 7.0, 7.0)])
 
 
-def test_a_failed_send_is_noted_and_does_not_hold_up_the_table(application_with):
+def test_an_outage_does_not_hold_up_the_table_and_loses_no_message(application_with, tmp_path):
     application = application_with("outage")
     application.ingest(max_records=1)
-    assert application.ingest(resume=True).store.marks["unsent"] == [[1, 1], [2, 3]]
+    waiting = application.ingest(resume=True).store.read(UNSENT)
+    assert_same_rows(waiting.select("log_offset"), [(1,), (2,), (3,)])
     assert_same_rows(application.stations(), [("A", DAY, 7.0, 2.0)])
 
+    assert application_with("recorder").ingest(resume=True).store.row_count(UNSENT) == 0
+    _, messages = recorded(tmp_path, "topic")
+    assert [from_json(value)["degrees"] for _, value in messages] == [9.0, 1.0, 7.0]
+
 
 def test_a_busy_key_is_sent_in_bounded_portions_in_order(spark):
     offset, key = (F.col("id") * F.col("id")).alias("log_offset"), F.lit(b"A").alias("msg_key")

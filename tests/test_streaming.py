@@ -173,7 +173,7 @@ def test_another_query_does_not_skip_a_batch_of_the_same_number(inbox, stations,
 def test_a_table_streams_whole_in_at_least_three_batches(spark, tmp_path, store, rows):
     folder = write_tables(tmp_path, lookup_requests=[(n, START, "A") for n in range(rows)])
     batches = []
-    stream = stream_table(spark, folder, "lookup_requests")
+    stream = stream_table(store, folder, "lookup_requests")
     StreamJob(stream, store.root, lambda _, batch: batches.append(rows_of(batch))).drain()
     assert len(batches) >= 3 and all(batches)
     assert_same_rows(sum(batches, []), rows_of(read_table(spark, folder, "lookup_requests")))
