@@ -34,14 +34,27 @@ class KeyedTable:
         kept = checkpointed(rows.observe(measured, F.zeroifnull(size).alias("bytes")))
         return cls(kept, key, measured.get["bytes"])
 
+    def narrowed_to(self, batch: DataFrame) -> KeyedTable:
+        """The table, if it is large, cut down to the keys in one batch of a stream.
+
+        A small batch then costs a scan of the table instead of a shuffle.
+        """
+        if self._is_small():
+            return self
+        wanted = KeyedTable.compute(batch.select(self.key).distinct(), self.key)
+        return KeyedTable.compute(wanted.join(self.rows, "semi"), self.key)
+
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """Join ``rows``, on the left, to this table by the key column that both have.
 
         A small table is broadcast, and ``rows`` stay where they are. Of a large one only the rows
         of hot keys are, of which there are a few thousand at most, and other keys are shuffled.
         """
-        if self.size_bytes <= broadcast_limit(rows.sparkSession):
+        if self._is_small():
             return rows.join(F.broadcast(self.rows), self.key, how)
         is_hot = HotGroups.find(rows, [self.key]).is_member()
         in_place = rows.where(is_hot).join(F.broadcast(self.rows.where(is_hot)), self.key, how)
         return rows.where(~is_hot).join(self.rows, self.key, how).union(in_place)
+
+    def _is_small(self) -> bool:
+        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)

@@ -6,7 +6,7 @@ from stationbook.jobs.table import load_history
 from stationbook.operators import series, sketches, statistics
 from stationbook.plans import shared_sql
 from stationbook.plans.stores import output_store
-from stationbook.sources.station_table import clustered, file_layout
+from stationbook.sources.layout import clustered, file_layout
 from stationbook.sources.tables import read_table
 
 

@@ -47,54 +47,12 @@ def read_stations(store: Store, *also: str) -> DataFrame:
     return _current_versions(store).select(*STATION_COLUMNS, *also)
 
 
-def clustered(rows: DataFrame) -> DataFrame:
-    """Lay rows out so that each station's are written next to each other, in date order.
-
-    A station has at most one row per calendar day, so none can outgrow a task.
-    """
-    return rows.repartition("id").sortWithinPartitions(*STATION_KEY)
-
-
 def compact(store: Store) -> Store:
     """Rewrite the table as one part in key order, which is read without a shuffle."""
     winners = winning_versions(store.read(STATION_TABLE))
     return store.replace({STATION_TABLE: winners.sortWithinPartitions(*STATION_KEY)})
 
 
-def file_layout(store: Store) -> DataFrame:
-    """How each station's rows lie in the table's files, taken from the files themselves.
-
-    ``in_order`` says that they are adjacent in one file with rising dates.
-    """
-    file, index, date = F.col("file"), F.col("index"), F.col("date")
-    as_stored = Window.partitionBy("id").orderBy(file, index)
-    same_file = F.lag(file).over(as_stored).eqNullSafe(file)
-    adjacent = F.lag(index).over(as_stored) + 1 == index
-    rising = F.lag(date).over(as_stored) < date
-    return (
-        store.read(STATION_TABLE)
-        .select(
-            *STATION_KEY,
-            F.xxhash64("_metadata.file_name").alias("file"),
-            F.col("_metadata.row_index").alias("index"),
-        )
-        .select(
-            *STATION_KEY,
-            F.row_number().over(as_stored).alias("place"),
-            (~same_file).alias("starts_file"),
-            (~(same_file & adjacent & rising)).alias("starts_run"),
-        )
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min_by("date", "place").alias("first_date"),
-            F.max_by("date", "place").alias("last_date"),
-            F.count_if("starts_file").alias("files"),
-            (F.count_if("starts_run") == 1).alias("in_order"),
-        )
-    )
-
-
 def _current_versions(store: Store) -> DataFrame:
     parts = store.parts_of(STATION_TABLE)
     newer_rows = sum(part.rows for part in parts[1:])

@@ -52,9 +52,10 @@ def record_alerts(readings: DataFrame, stations: DataFrame, root: str) -> Stream
     )
 
     def apply(store: Store, batch: DataFrame) -> None:
-        degrees = F.col("degrees")
+        observed, degrees = observations(batch), F.col("degrees")
         alerts = (
-            records.join(observations(batch), "inner")
+            records.narrowed_to(observed)
+            .join(observed, "inner")
             .withColumnRenamed("tmax", "degrees")
             .where(is_measured(degrees) & (degrees > F.col("stored_max")))
         )

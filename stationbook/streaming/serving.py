@@ -24,7 +24,7 @@ def serve_lookups(requests: DataFrame, stations: DataFrame, root: str) -> Stream
     maxima = station_maxima(stations)
 
     def apply(store: Store, batch: DataFrame) -> None:
-        store.append({ANSWERS: answer_requests(batch, maxima)}).commit()
+        store.append({ANSWERS: answer_requests(batch, maxima.narrowed_to(batch))}).commit()
 
     return StreamJob(requests, root, apply)
 

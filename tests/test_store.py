@@ -10,13 +10,8 @@ from stationbook.jobs.table import load_history, upsert
 from stationbook.schemas import STATIONS
 from stationbook.session import BROADCAST_THRESHOLD, JOB_ERRORS, defaulting, small_table
 from stationbook.sources import store as store_module
-from stationbook.sources.station_table import (
-    STATION_TABLE,
-    clustered,
-    compact,
-    file_layout,
-    read_stations,
-)
+from stationbook.sources.layout import clustered, file_layout
+from stationbook.sources.station_table import STATION_TABLE, compact, read_stations
 from stationbook.sources.store import ConcurrentWriteError, Dataset, Store
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
 
@@ -122,8 +117,12 @@ def test_the_layout_report_sees_scattered_rows_and_compaction_gathers_them(spark
     assert "Exchange" not in physical_plan(read_stations(compacted))
 
 
-def test_the_layout_report_sees_interleaved_and_reversed_rows(spark, store):
-    days = [("A", 0), ("B", 0), ("A", 1), ("C", 1), ("C", 0)]
+@pytest.mark.parametrize("stretch_rows", [1, 2, 100])
+def test_the_layout_report_sees_interleaved_and_reversed_rows(
+    spark, store, monkeypatch, stretch_rows
+):
+    monkeypatch.setattr("stationbook.sources.layout.STRETCH_ROWS", stretch_rows)
+    days = [("A", 0), ("B", 0), ("B", 5), ("A", 1), ("C", 1), ("C", 0)]
     keys = [(name, DAY + timedelta(day)) for name, day in days]
     rows = small_table(spark, keys, "id string, date date")
     unsorted = store.append({STATION_TABLE: rows.coalesce(1)})
