@@ -6,6 +6,7 @@ The reports use the stable split, so errors can be compared from run to run as t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from stationbook.models.metrics import rmse
 from stationbook.models.sweep import DEPTHS, best_trial, sweep_depths, tree_of_depth
 from stationbook.models.trees import SAVED_DEPTH, Tree, load_tree, predict, save_tree, train_tree
 from stationbook.operators.series import with_previous_day
-from stationbook.session import cached, small_table
+from stationbook.session import cached, map_concurrently, small_table
 
 
 def random_examples(stations: DataFrame) -> BinnedExamples:
@@ -25,8 +26,8 @@ def random_examples(stations: DataFrame) -> BinnedExamples:
 
 
 def stable_examples(stations: DataFrame, task: Task = SAME_DAY) -> BinnedExamples:
-    """The same under the stable split, whose costly digests are kept for both passes."""
-    with cached(stable_split(usable(stations, task)).select("is_train", *task.columns)) as split:
+    """The same under the stable split."""
+    with _cached_split(stations, task) as split:
         return BinnedExamples.of(split, task)
 
 
@@ -78,11 +79,12 @@ def retrain(before: DataFrame, after: DataFrame, model_path: str) -> DataFrame:
     The split is stable, so no test row of the later state was a training row of the earlier.
     """
     spark = before.sparkSession
-    with cached(stable_split(usable(after)).select("is_train", *SAME_DAY.columns)) as updated:
-        old, new = stable_examples(before), BinnedExamples.of(updated)
-        old_tree, new_tree = save_and_reload(spark, train_tree(old), model_path), train_tree(new)
+    with _cached_split(before) as earlier, _cached_split(after) as updated:
+        old, new = map_concurrently(spark, BinnedExamples.of, [earlier, updated])
+        old_tree, new_tree = map_concurrently(spark, train_tree, [old, new])
+        loaded = save_and_reload(spark, old_tree, model_path)
         # The earlier tree has other bins, so it is scored on the rows instead of on their cells.
-        predicted = predict(old_tree, updated.where(~F.col("is_train")))
+        predicted = predict(loaded, updated.where(~F.col("is_train")))
         old_rmse = predicted.agg(rmse(F.col("prediction"), F.col("tmax"))).first()[0]
     save_tree(spark, new_tree, model_path)
     rows = [
@@ -95,8 +97,7 @@ def retrain(before: DataFrame, after: DataFrame, model_path: str) -> DataFrame:
 
 def compare_next_day_depths(stations: DataFrame, depths: Sequence[int] = DEPTHS) -> DataFrame:
     """One row per depth for learning a high from the day before, beside just repeating that day."""
-    split = stable_split(with_previous_day(usable(stations)))
-    with cached(split.select(*NEXT_DAY.columns, "is_train")) as pairs:
+    with _cached_split(with_previous_day(usable(stations)), NEXT_DAY) as pairs:
         examples = BinnedExamples.of(pairs, NEXT_DAY)
         tests = pairs.where(~F.col("is_train"))
         persistence_rmse = tests.agg(rmse(F.col("last_tmax"), F.col("tmax"))).first()[0]
@@ -119,3 +120,8 @@ def forecast_next_day(stations: DataFrame) -> DataFrame:
         F.max_by("tmin", "date").alias("last_tmin"),
     )
     return predict(tree, newest).withColumnRenamed("prediction", "forecast")
+
+
+def _cached_split(days: DataFrame, task: Task = SAME_DAY) -> AbstractContextManager[DataFrame]:
+    """A task's columns and their side, kept because the stable split's digests are costly."""
+    return cached(stable_split(usable(days, task)).select("is_train", *task.columns))

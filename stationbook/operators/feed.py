@@ -20,22 +20,20 @@ _TOP_K_SCANS = 3
 
 def delivery_counts(readings: DataFrame) -> DataFrame:
     """One row that splits the delivered rows into repeated, rejected, stored and overwritten."""
-    station_days = (
+    per_reading = readings.groupBy("seq").agg(
+        F.count("*").alias("deliveries"), F.first(is_valid_reading()).alias("valid")
+    )
+    per_block_of_days = (
         observations(readings)
-        .groupBy("id", day_block(F.col("date"), MASK_DAYS))
+        .groupBy("id", day_block(F.col("date"), MASK_DAYS).alias("block"))
         .agg(F.bit_count(day_mask(F.col("date"))).alias("days"))
-        .agg(F.zeroifnull(F.sum("days")))
     )
-    totals = (
-        readings.groupBy("seq")
-        .agg(F.count("*").alias("deliveries"), F.first(is_valid_reading()).alias("valid"))
-        .agg(
-            F.zeroifnull(F.sum("deliveries")).alias("delivered"),
-            F.zeroifnull(F.sum(F.col("deliveries") - 1)).alias("repeated"),
-            F.count_if(~F.col("valid")).alias("rejected"),
-            F.count_if("valid").alias("stored"),
-        )
-        .withColumn("station_days", station_days.scalar())
+    totals = per_reading.unionByName(per_block_of_days, allowMissingColumns=True).agg(
+        F.zeroifnull(F.sum("deliveries")).alias("delivered"),
+        F.zeroifnull(F.sum(F.col("deliveries") - 1)).alias("repeated"),
+        F.count_if(~F.col("valid")).alias("rejected"),
+        F.count_if("valid").alias("stored"),
+        F.zeroifnull(F.sum("days")).alias("station_days"),
     )
     return totals.withColumn("overwritten", F.col("stored") - F.col("station_days"))
 

@@ -11,7 +11,7 @@ from stationbook.functions.dates import parse_day
 from stationbook.functions.json_codec import REPORT_MEMBERS, decode_json, encode_json
 from stationbook.functions.proto_codec import decode_proto, encode_proto
 from stationbook.functions.validity import rejection_reason
-from stationbook.operators.skew import HotGroups
+from stationbook.operators.repeats import without_hot_repeats
 from stationbook.session import checkpointed
 
 
@@ -41,8 +41,7 @@ def to_messages(
     if codec not in CODECS:
         raise ValueError(f"unknown codec {codec!r}, expected one of {sorted(CODECS)}")
     return (
-        HotGroups.find(readings, [], ["seq"])
-        .thinned(readings)
+        without_hot_repeats(readings)
         .withColumn("log_partition", F.pmod(F.xxhash64("station_id"), log_partitions))
         .repartitionByRange("log_partition", "seq")
         .dropDuplicates(["log_partition", "seq"])

@@ -2,7 +2,10 @@
 
 ``scan`` gives the result of a window partitioned by the keys, but runs it per slice. Each slice of
 a hot group is summarised, the few summaries are combined into what each slice inherits from the
-others, and that carry is folded into the slice's own result.
+others, and that carry is folded into the slice's own result. For example::
+
+    hot = HotGroups.find(messages, keys=["log_partition"], order=["log_offset"])
+    scan(messages, hot, earlier=sum_before(F.lit(1)), logged_before=previous(F.col("logged_at")))
 """
 
 from __future__ import annotations
@@ -21,14 +24,14 @@ MAX_BROADCAST_SLICES = 200_000
 
 @dataclass(frozen=True)
 class Step:
-    """A window function that can be computed slice by slice.
-
-    ``window`` applied to the slices' summaries must give what it would give on their rows.
-    """
+    """A window function of ``value`` that can be computed slice by slice."""
 
     value: Column
+    # The function over an ordered window. It runs on a slice's rows and on the slices' summaries.
     window: Callable[[Column, WindowSpec], Column]
+    # The aggregate that stands for a whole slice, given the value and the rows' order.
     summary: Callable[[Column, Column], Column]
+    # Combines a row's result within its slice with its slice's result among the summaries.
     merge: Callable[[Column, Column], Column]
 
 

@@ -6,7 +6,9 @@ request with each reading of its station is quadratic. Instead:
 1. A station's requests are numbered from the newest, which gets slot 1.
 2. Every version of a station-day is the visible one for a range of slots.
 3. Each range is cut into aligned blocks of 1, 2, 4, ... slots, and each block keeps its highest
-   value. A request lies in one block of each size and takes the highest of those.
+   value. The slots 3 to 9, for example, become the blocks 3, 4-7 and 8-9.
+4. A request lies in one block of each size and takes the highest of those. Slot 5 looks at the
+   blocks 5, 4-5 and 4-7.
 
 The work is the size of the input times the logarithm of the number of requests.
 """
@@ -32,66 +34,80 @@ def maxima_when_requested(
 
     No block is joined to more than ``2 ** levels_per_join`` rows.
     """
-    count, origin = requests.agg(F.count("*"), F.avg(F.unix_micros("requested_at"))).first()
-    levels, origin = max(count.bit_length(), 1), round(origin or 0)
-    asked = _on_timeline(requests, "requested_at", "request_id", origin, is_reading=0)
-    received = _on_timeline(readings, "received_at", "seq", origin, is_reading=1)
+    count, mean_time = requests.agg(F.count("*"), F.avg(F.unix_micros("requested_at"))).first()
+    levels = max(count.bit_length(), 1)
+    slots, arrivals = _number_slots(requests, readings, origin=round(mean_time or 0))
+    stored = _stored_versions(stations, every_slot=(1 << levels) - 1)
+
+    hot_days = HotGroups.find(_ranked(readings), ["station_id", "date"], ["rank", "is_stored"])
+    reported = hot_days.pinned(_ranked(arrivals).select(*stored.columns))
+    ranges = _visible_ranges(reported.union(stored), hot_days)
+    return _highest_per_slot(slots, _blocks(ranges), levels, levels_per_join)
+
+
+def _number_slots(
+    requests: DataFrame, readings: DataFrame, origin: int
+) -> tuple[DataFrame, DataFrame]:
+    """The requests with their ``slot``, and the valid readings that some request comes after.
+
+    A reading has arrived for the slots from 1 to its ``last_slot``.
+    """
+    asked = _on_timeline(requests, "requested_at", "request_id", origin, is_request=True)
+    received = _on_timeline(readings, "received_at", "seq", origin, is_request=False)
     timeline = asked.unionByName(received, allowMissingColumns=True)
     hot = HotGroups.find(timeline, ["station_id"], ["place", "tick", "number"])
 
     slots = scan(asked, hot, newer=sum_before(F.lit(1))).select(
         F.col("number").alias("request_id"), "station_id", (F.col("newer") + 1).alias("slot")
     )
-    is_request = F.col("tick") % 2 == 0
-    reported = scan(
+    is_request = F.col("is_request")
+    counted = scan(
         timeline.where(is_request | is_valid_reading()),
         hot,
         last_slot=sum_before(is_request.cast("int")),
-    ).where(~is_request & (F.col("last_slot") > 0))
-
-    ranges = _visible_ranges(stations, readings, reported, every_slot=(1 << levels) - 1)
-    return _highest_per_slot(slots, _blocks(ranges), levels, levels_per_join)
+    )
+    arrivals = counted.where(~is_request & (F.col("last_slot") > 0))
+    return slots, arrivals.withColumnRenamed("number", "seq")
 
 
-def _on_timeline(rows: DataFrame, time: str, key: str, origin: int, is_reading: int) -> DataFrame:
+def _on_timeline(rows: DataFrame, time: str, key: str, origin: int, is_request: bool) -> DataFrame:
     """Add ``tick``, which runs back in time and puts a request before the readings of its instant.
 
     Any number of rows may share a tick. ``place`` spreads them over fractions of it, so that they
     can be sliced too. Counting from a nearby ``origin`` leaves a double the precision for that.
     """
-    tick = (origin - F.unix_micros(time)) * 2 + is_reading
-    fraction = F.pmod(F.xxhash64(key), _TICK_FRACTIONS) / _TICK_FRACTIONS
-    placed = rows.withColumns({"tick": tick, "place": tick + fraction})
+    tick = (origin - F.unix_micros(time)) * 2 + (0 if is_request else 1)
+    place = tick + F.pmod(F.xxhash64(key), _TICK_FRACTIONS) / _TICK_FRACTIONS
+    placed = rows.withColumns({"is_request": F.lit(is_request), "tick": tick, "place": place})
     return placed.withColumnRenamed(key, "number").drop(time)
 
 
-def _visible_ranges(
-    stations: DataFrame, readings: DataFrame, reported: DataFrame, every_slot: int
-) -> DataFrame:
-    """The highest ``degrees`` of the versions that the slots from ``start`` to before ``end`` see.
-
-    A version has arrived for the slots up to its ``last_slot``, and is hidden for those at which
-    a version with a greater seq has arrived too.
-    """
+def _ranked(readings: DataFrame) -> DataFrame:
+    """Add the order in which a day's versions take precedence, the greatest seq first."""
+    return readings.withColumns({"rank": F.bitwise_not("seq"), "is_stored": F.lit(False)})
 
-    def by_precedence(rows: DataFrame, seq: str) -> DataFrame:
-        return rows.withColumns({"is_stored": F.lit(0), "rank": F.bitwise_not(seq)})
 
-    stored = stations.where(is_station_id(F.col("id")) & F.isnotnull("tmax")).select(
+def _stored_versions(stations: DataFrame, every_slot: int) -> DataFrame:
+    """The stored rows as versions that were always there and rank behind every reading."""
+    return stations.where(is_station_id(F.col("id")) & F.isnotnull("tmax")).select(
         F.col("id").alias("station_id"),
         F.col("date").cast("string").alias("date"),
         F.col("tmax").alias("degrees"),
         F.lit(every_slot).cast("bigint").alias("last_slot"),
-        F.lit(1).alias("is_stored"),
         F.lit(_LAST_RANK).alias("rank"),
+        F.lit(True).alias("is_stored"),
     )
-    day, precedence = ["station_id", "date"], ["rank", "is_stored"]
-    hot = HotGroups.find(by_precedence(readings, "seq"), day, precedence)
-    reported = hot.pinned(by_precedence(reported, "number").select(*stored.columns))
-    versions = scan(reported.union(stored), hot, hidden_through=greatest_before(F.col("last_slot")))
+
+
+def _visible_ranges(versions: DataFrame, hot_days: HotGroups) -> DataFrame:
+    """The highest ``degrees`` of the versions that the slots from ``start`` to before ``end`` see.
+
+    A version is hidden for the slots at which one that ranks before it has arrived too.
+    """
     start, end = F.zeroifnull("hidden_through") + 1, F.col("last_slot") + 1
     return (
-        versions.where(start < end)
+        scan(versions, hot_days, hidden_through=greatest_before(F.col("last_slot")))
+        .where(start < end)
         .groupBy("station_id", start.alias("start"), end.alias("end"))
         .agg(F.max("degrees").alias("degrees"))
     )
@@ -135,8 +151,9 @@ def _highest_per_slot(slots: DataFrame, blocks: DataFrame, levels: int, step: in
 
     known = blocks
     for level in reversed(range(step, levels, step)):
+        first_of_block = F.col("slot") % (1 << level) == 0
         handed_down = (
-            highest(slots.where(F.col("slot") % (1 << level) == 0), known, level)
+            highest(slots.where(first_of_block), known, level)
             .withColumn("level", F.lit(level))
             .withColumn("block", _block_of(F.col("slot")))
         )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationbook.operators.keyed_join import KeyedTable
+from stationbook.operators.skew import HotGroups
 
 
 def drop_repeats(rows: DataFrame) -> DataFrame:
@@ -15,6 +16,14 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["seq"])
 
 
+def without_hot_repeats(rows: DataFrame) -> DataFrame:
+    """The rows with any reading that is repeated often enough to swamp a task left only once.
+
+    Other repeats stay, for a shuffle that the caller needs anyway to bring together.
+    """
+    return HotGroups.find(rows, keys=[], order=["seq"]).thinned(rows)
+
+
 def seen_in_range(seen: DataFrame, rows: DataFrame) -> DataFrame:
     """The ``seq`` values of ``seen`` in the range that the rows span. Other files are skipped.
 

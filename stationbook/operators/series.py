@@ -18,6 +18,8 @@ def gaps(stations: DataFrame) -> DataFrame:
     """The runs of days that are missing between a station's stored days.
 
     Presence is folded into one bit per day before the shuffle, which shrinks it up to 64 times.
+    A gap ends before each run of set bits. It starts after the nearest set bit below that run, or
+    else after the last day of the station's block before.
     """
     date = F.col("date")
     masks = stations.groupBy("id", day_block(date, MASK_DAYS).alias("block")).agg(

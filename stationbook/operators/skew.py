@@ -80,6 +80,16 @@ class HotGroups:
         cuts = np.unique(places[:: math.ceil(sampled_share / _SLICES_PER_SHARE)])
         return cls(keys, order, groups, tuple(cuts[np.isfinite(cuts)].tolist()), copies)
 
+    def subdivided(self, rows: DataFrame, *more_keys: str) -> HotGroups:
+        """The groups that are still hot with more keys. If none was before, nothing is read."""
+        keys = self.keys + more_keys
+        return self.find(rows, keys, self.order) if self.any_found else HotGroups(keys, self.order)
+
+    @property
+    def any_found(self) -> bool:
+        """Whether any group, or any set of copies, is hot."""
+        return bool(self.groups or self.copies)
+
     @property
     def max_slices(self) -> int:
         """The most slices that the hot groups can have in all."""
@@ -91,7 +101,7 @@ class HotGroups:
 
     def pinned(self, costly: DataFrame) -> DataFrame:
         """Costly rows, checkpointed if treating their hot groups will read them more than once."""
-        return checkpointed(costly) if self.groups or self.copies else costly
+        return checkpointed(costly) if self.any_found else costly
 
     def thinned(self, rows: DataFrame) -> DataFrame:
         """The rows with only one of each hot set of copies, which no slice could part."""

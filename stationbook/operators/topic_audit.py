@@ -67,14 +67,12 @@ def retry_duplicates(topics: Mapping[str, DataFrame]) -> DataFrame:
     compared by SHA-256 digest, so that long ones stay out of the shuffles.
     """
     same_key = ["topic", "log_partition", "msg_key"]
-    same_message = [*same_key, "logged_at", "digest"]
     messages = label_topics(topics).select(
         *same_key, "log_offset", "logged_at", F.unhex(F.sha2("msg_value", 256)).alias("digest")
     )
-    numbered = scan(
-        messages, HotGroups.find(messages, same_key, ["log_offset"]), place=sum_before(F.lit(1))
-    )
-    hot_messages = HotGroups.find(messages, same_message, ["log_offset"])
+    hot_keys = HotGroups.find(messages, same_key, ["log_offset"])
+    numbered = scan(messages, hot_keys, place=sum_before(F.lit(1)))
+    hot_messages = hot_keys.subdivided(messages, "logged_at", "digest")
     compared = scan(
         hot_messages.pinned(numbered),
         hot_messages,
