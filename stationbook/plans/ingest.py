@@ -113,7 +113,10 @@ FROM (VALUES (1), (2), (3)) AS runs (run) LEFT JOIN taken USING (run) GROUP BY r
 def process_during_ingest(
     spark: SparkSession, data_dir: str, cut: datetime = datetime(2024, 5, 15, tzinfo=timezone.utc)
 ) -> DataFrame:
-    """Statistics of the table as it was opened at ``cut``, computed after ingest has moved on."""
+    """Statistics of the table as it was opened at ``cut``, computed after ingest has moved on.
+
+    The store is always a new one, since an existing one might hold later readings already.
+    """
     readings = read_table(spark, data_dir, "readings")
     before_cut = F.col("received_at") < F.lit(cut)
     store = store_with_history(spark, data_dir)

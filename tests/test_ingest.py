@@ -86,6 +86,13 @@ def test_a_large_limit_is_found_exactly(spark):
     assert until_stored(readings, 25_000).agg(F.max("seq")).first()[0] == 24_999 * 7
 
 
+def test_a_small_limit_is_found_behind_many_repeats(spark):
+    readings = spark.range(2_000).selectExpr(
+        "id DIV 100 AS seq", "'2024-01-01' AS date", "1D AS degrees", "'A' AS station_id"
+    )
+    assert until_stored(readings, 10).agg(F.max("seq")).first()[0] == 9
+
+
 def test_portions_follow_each_other_and_hold_every_reading(feed):
     portions = [sorted(rows_of(portion, "seq")) for portion in in_arrival_order(feed, 3)]
     assert portions == [[(10,), (10,), (20,)], [(30,)], [(50,), (60,)]]
@@ -172,6 +179,12 @@ def test_a_parquet_record_without_seq_is_unreadable(spark, store, tmp_path):
     assert_same_rows(read_stations(done), TABLE)
 
 
+def test_orc_files_are_read_with_the_declared_schema(spark, store, feed, tmp_path):
+    feed.select("station_id", "degrees", "date", "seq").write.orc(str(tmp_path / "reports"))
+    done = ingest(store, ReportFiles(str(tmp_path / "reports"), "orc").read(spark)).store
+    assert_same_rows(read_stations(done), TABLE)
+
+
 def test_an_unknown_format_is_refused():
     with pytest.raises(ValueError, match="unknown report format"):
         ReportFiles("anywhere", "xml")

@@ -1,13 +1,16 @@
 """Lookups of a station's highest temperature, now and as of earlier moments."""
 
+from datetime import timedelta
+
 import pytest
 
 from stationbook.operators.lookups import highest_temperature
 from stationbook.operators.point_in_time import maxima_when_requested
-from stationbook.plans.lookups import station_max
+from stationbook.plans.lookups import lookup_during_ingest, station_max
 from stationbook.sources.tables import read_table
 from tests.support.brute_force import highest, latest_degrees, load
 from tests.support.compare import assert_same_rows, physical_plan
+from tests.support.tables import START, write_tables
 
 
 @pytest.mark.parametrize("station_id", [None, ""])
@@ -43,3 +46,11 @@ def test_each_request_sees_the_table_of_its_moment(spark, awkward_dir, as_if_lar
 
     frames = [read_table(spark, awkward_dir, name) for name in tables]
     assert_same_rows(maxima_when_requested(*frames, levels_per_join=3), expected)
+
+
+def test_a_burst_at_one_instant_is_seen_whole_or_not_at_all(spark, tmp_path, as_if_large):
+    readings = [(seq, START, "2024-01-01", 500.0 - seq, "A") for seq in range(400)]
+    requests = [(n, START - timedelta(microseconds=n % 2), "A") for n in range(400)]
+    folder = write_tables(tmp_path, readings=readings, lookup_requests=requests)
+    expected = [(n, "A", None if n % 2 else 101.0) for n in range(400)]
+    assert_same_rows(lookup_during_ingest(spark, folder), expected)

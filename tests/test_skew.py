@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stationbook.operators import ordered
 from stationbook.operators.keyed_join import KeyedTable
 from stationbook.operators.skew import SLICE, HotGroups
+from stationbook.session import BROADCAST_THRESHOLD, defaulting
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
 
 ROWS = 6_000
@@ -94,6 +95,15 @@ def test_of_a_large_table_only_hot_keys_are_broadcast(skewed, as_if_large, how):
     assert_same_rows(joined, rows_of(skewed.join(totals, "key", how)))
 
 
+def test_a_large_table_narrowed_to_a_small_batch_is_broadcast(spark, skewed):
+    batch = skewed.where("key = '7'")
+    with defaulting(spark, {BROADCAST_THRESHOLD: "1k"}):
+        table = KeyedTable.compute(skewed.dropna().groupBy("key").count(), "key")
+        joined = table.narrowed_to(batch).join(batch, "left")
+        assert "SortMergeJoin" not in physical_plan(joined)
+        assert_same_rows(joined, rows_of(table.join(batch, "left")))
+
+
 def test_a_table_measured_to_be_small_spares_the_rows_a_shuffle(skewed):
     table = KeyedTable.compute(skewed.dropna().groupBy("key").count(), "key")
     assert 400 * 32 < table.size_bytes < 400 * 40
