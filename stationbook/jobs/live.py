@@ -2,7 +2,7 @@
 
 Two services cannot share a commit, so delivery is at least once. That is harmless to the table,
 whose writes are upserts, and ``operators.topic_audit`` finds repeated and missing messages. The
-table is written first, so a broker that is slow or down never holds it up.
+table is written first, so a send that fails does not keep a reading out of it.
 """
 
 from __future__ import annotations

@@ -27,16 +27,7 @@ def ingest_rate(readings: DataFrame, root: str) -> StreamJob:
         hour_start = utc_hour(F.col("received_at")).alias("hour_start")
         arrivals = batch.select("seq", hour_start, is_valid_reading().alias("valid"))
         logged = append_once(store, ARRIVALS, arrivals, batch)
-        deliveries = arrivals.select("hour_start", F.lit(1), F.lit(0), F.lit(0))
-        valid = F.col("valid").cast("int")
-        firsts = logged.last_appended(ARRIVALS).select("hour_start", F.lit(0), valid, 1 - valid)
-        counts = (
-            store.read(HOURLY_COUNTS)
-            .union(deliveries)
-            .union(firsts)
-            .groupBy("hour_start")
-            .agg(*(F.sum(name).alias(name) for name in ("delivered", "stored", "rejected")))
-        )
+        counts = _add_up(store.read(HOURLY_COUNTS), arrivals, logged.last_appended(ARRIVALS))
         logged.replace({HOURLY_COUNTS: counts}).commit()
 
     return StreamJob(readings, root, apply)
@@ -62,3 +53,19 @@ def record_alerts(readings: DataFrame, stations: DataFrame, root: str) -> Stream
         append_once(store, ALERTS, alerts, batch).commit()
 
     return StreamJob(readings, root, apply)
+
+
+def _add_up(counts: DataFrame, arrivals: DataFrame, first_arrivals: DataFrame) -> DataFrame:
+    """The hourly counts with all arrivals delivered, and the first ones stored or rejected."""
+    valid = F.col("valid").cast("int")
+    delivered = arrivals.select("hour_start", F.lit(1).alias("delivered"))
+    judged = first_arrivals.select(
+        "hour_start", valid.alias("stored"), (1 - valid).alias("rejected")
+    )
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("delivered", "stored", "rejected"))
+    return (
+        counts.unionByName(delivered, allowMissingColumns=True)
+        .unionByName(judged, allowMissingColumns=True)
+        .groupBy("hour_start")
+        .agg(*sums)
+    )
