@@ -24,12 +24,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table of texts. One that is too small for Spark to split is dealt out among the cores."""
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    """A table of texts, ``spread`` over the cores."""
+    return spread(read_table(spark, data_dir, name))
+
+
+def spread(texts: DataFrame) -> DataFrame:
+    """The rows, dealt out among the cores if they are too few bytes for Spark to split them."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    size = int(texts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if size >= cores * _SPLIT_BY_SPARK or size < 2 * _WORTH_A_TASK:
-        return rows
-    return rows.repartition(min(cores, size // _WORTH_A_TASK), rows.columns[0])
+        return texts
+    return texts.repartition(min(cores, size // _WORTH_A_TASK))
 
 
 def in_fold(fold: int, folds: int) -> Column:

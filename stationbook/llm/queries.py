@@ -3,8 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationbook.llm import language, quality, toxicity
+from stationbook.llm import language, packing, pieces, quality, toxicity
 from stationbook.llm.corpus import in_fold, read_table, read_texts
+from stationbook.llm.embedding_duplicates import embedding_duplicate_groups
+from stationbook.llm.near_duplicates import Likeness, near_duplicate_groups
+from stationbook.llm.neighbours import nearest_neighbours
+from stationbook.llm.shard_search import GraphSearch
+from stationbook.llm.token_counts import count_tokens
+from stationbook.llm.tokenizer_files import tokenizer_file
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+PACKING = packing.PackingPlan(end_id=1, tiers=(512, 1024, 2048))
+TOKEN_LIMIT = 1024
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +50,58 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    docs = read_texts(spark, data_dir)
+    sequences = packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), PACKING)
+    return packing.document_pieces(sequences).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "window",
+        "step_id",
+    )
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of them and of their decoded text."""
+    docs = read_texts(spark, data_dir)
+    encoded = pieces.encode_documents(docs, tokenizer_file(PIECE_MODEL), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has more tokens than a short context."""
+    counted = count_tokens(read_texts(spark, data_dir), tokenizer_file(BYTE_TOKENIZER))
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share at least 85% of their five-word shingles."""
+    return near_duplicate_groups(read_texts(spark, data_dir), Likeness(threshold=0.85))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of links, and its group, at a cosine of at least 0.9."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return embedding_duplicate_groups(embeddings, GraphSearch(threshold=0.9))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is a multiple of 20, the 20 with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def _label_held_out() -> Column:
     return in_fold(0, 5)
 
