@@ -20,6 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stationbook.llm.arrays import least_connected, list_array, offsets_of, to_matrix
 from stationbook.llm.components import connected_components
@@ -30,7 +32,6 @@ from stationbook.llm.vectors import directions, usable_vectors
 from stationbook.session import checkpointed
 
 _FINGERPRINT = ["print_high", "print_low"]
-_FINDINGS = "node bigint, root bigint, links bigint, recall double"
 # Beyond this many pairs of shards, a task takes several in turn.
 _MAX_TASKS = 100_000
 
@@ -96,10 +97,14 @@ def _graphs(nodes: DataFrame, shards: int, search: GraphSearch) -> DataFrame:
 
 def _findings(graphs: DataFrame, shards: int, search: GraphSearch) -> DataFrame:
     """What each meeting of two shards, or of a shard with itself, finds."""
+    findings = StructType.fromDDL("node bigint, root bigint, links bigint, recall double")
 
     def meet(members: pa.Table) -> pa.Table:
         members = members.sort_by([("shard", "ascending"), ("row", "ascending")])
         sides = [members.filter(pc.equal(members["shard"], s)) for s in pc.unique(members["shard"])]
+        if len(sides) == 1 and members["shard"][0] != members["other"][0]:
+            # The other shard is empty.
+            return to_arrow_schema(findings).empty_table()
         return _meeting(members, [_restored(side, search) for side in sides], search)
 
     tasks = min(shards * (shards + 1) // 2, _MAX_TASKS)
@@ -109,7 +114,7 @@ def _findings(graphs: DataFrame, shards: int, search: GraphSearch) -> DataFrame:
         .withColumn("task", (F.col("meeting") % tasks).cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("task", "meeting")
-        .applyInArrow(meet, _FINDINGS)
+        .applyInArrow(meet, findings)
     )
 
 
