@@ -44,6 +44,23 @@ class Ranker:
     weights: np.ndarray
 
 
+@dataclass(frozen=True)
+class QualityCut:
+    """A ranker, a corpus as it ranks it, and the strength that a document of that corpus needs."""
+
+    ranker: Ranker
+    ranked: DataFrame
+    least_strength: float
+
+
+def learn_cut(docs: DataFrame, labels: DataFrame, reject_share: float | None = None) -> QualityCut:
+    """Learn a ranking from labels, and cut it at a quantile: by default the ``separating_share``."""
+    ranker = fit_ranker(docs, preferences_from_labels(labels))
+    ranked = rank_documents(docs, ranker)
+    share = separating_share(ranked, labels) if reject_share is None else reject_share
+    return QualityCut(ranker, ranked, quantile_strength(ranked, share))
+
+
 def preferences_from_labels(labels: DataFrame, pairs: int = MAX_PAIRS) -> DataFrame:
     """Up to ``pairs`` rows of ``winner_id`` and ``loser_id``, whose ``quality`` is 1 and 0.
 

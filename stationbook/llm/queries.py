@@ -22,11 +22,8 @@ TOKEN_LIMIT = 1024
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict. The labels of ``held_out`` ones were not used."""
-    docs, labels = read_texts(spark, data_dir), _training_labels(spark, data_dir)
-    ranker = quality.fit_ranker(docs, quality.preferences_from_labels(labels))
-    ranked = quality.rank_documents(docs, ranker)
-    least_strength = quality.quantile_strength(ranked, quality.separating_share(ranked, labels))
-    return _as_predictions(quality.score_quality(ranked, least_strength), "good", "strength")
+    cut = quality.learn_cut(read_texts(spark, data_dir), _training_labels(spark, data_dir))
+    return _as_predictions(quality.score_quality(cut.ranked, cut.least_strength), "good", "strength")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +87,34 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_texts(spark, data_dir), Likeness(threshold=0.85))
 
 
+TEXT_DUPLICATES_SQL = r"""
+WITH RECURSIVE
+worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM worded),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text,
+        lead(word, 3) OVER text, lead(word, 4) OVER text) AS shingle
+    FROM placed WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY row_number() OVER text <= greatest(n_words - 4, 1)),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized AS a JOIN sized AS b USING (shingle)
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS target FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links ON target = one)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(target) AS component_id,
+       doc_id = min(target) AS kept
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id
+"""
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's number of links, and its group, at a cosine of at least 0.9."""
     embeddings = read_table(spark, data_dir, "embeddings")

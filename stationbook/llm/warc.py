@@ -88,8 +88,9 @@ def decoded_payload(response: Message) -> bytes | None:
     """A response's body without chunking and compression; None if that cannot be undone."""
     chunked = "chunked" in (response.get("Transfer-Encoding") or "").lower()
     payload = _unchunked(response.body) if chunked else response.body
-    if (response.get("Content-Encoding") or "identity").lower() == "identity":
-        return payload
+    encoding = (response.get("Content-Encoding") or "identity").lower()
+    if encoding not in ("gzip", "x-gzip", "deflate"):
+        return payload if encoding == "identity" else None
     # The first window size stands for a gzip or zlib header, the second for none.
     for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
         inflater = zlib.decompressobj(window)
