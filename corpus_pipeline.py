@@ -23,11 +23,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that rank above the quantile at which the labelled ones part best."""
-    docs, labels = spread(docs), read_table(spark, sf_dir, "labels")
-    ranker = quality.fit_ranker(docs, quality.preferences_from_labels(labels))
-    ranked = quality.rank_documents(docs, ranker)
-    least_strength = quality.quantile_strength(ranked, quality.separating_share(ranked, labels))
-    return quality.drop_weak(docs, ranker, least_strength)
+    docs = spread(docs)
+    cut = quality.learn_cut(docs, read_table(spark, sf_dir, "labels"))
+    return quality.drop_weak(docs, cut.ranker, cut.least_strength)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
