@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stationbook.functions.bits import highest_bit, shift_left
 from stationbook.functions.dates import MASK_DAYS, day_block, day_mask
-from stationbook.functions.validity import is_measured
+from stationbook.functions.validity import is_finite, is_measured
 from stationbook.schemas import STATION_KEY
 
 
@@ -78,6 +78,33 @@ def rolling_statistics(stations: DataFrame, days: int = 7) -> DataFrame:
     ).drop("tmax")
 
 
+def filled_series(stations: DataFrame, max_gap: int = 7) -> DataFrame:
+    """Each station's finite highs, with outages of up to ``max_gap`` days ``filled`` in.
+
+    A filled day lies on the straight line between the measured days around it. Longer outages stay
+    empty, as does the time before a station's first and after its last measured day.
+    """
+    if max_gap < 0:
+        raise ValueError(f"max_gap must not be negative, got {max_gap}")
+    measured = stations.where(is_finite(F.col("tmax"))).select(*STATION_KEY, "tmax")
+    since_last = F.datediff("date", F.lag("date").over(_within_block()))
+    paired = _looking_back(
+        measured,
+        max_gap + 1,
+        days=F.when(since_last <= max_gap + 1, since_last).otherwise(1),
+        last_tmax=F.lag("tmax").over(_within_block()),
+    )
+    back, tmax = F.col("back"), F.col("tmax")
+    share = back / F.col("days")
+    between = F.col("last_tmax") * share + tmax * (1 - share)
+    return paired.withColumn("back", F.explode(F.sequence(F.col("days") - 1, F.lit(0)))).select(
+        "id",
+        F.date_sub("date", back).alias("date"),
+        F.when(back > 0, between).otherwise(tmax).alias("tmax"),
+        (back > 0).alias("filled"),
+    )
+
+
 def with_previous_day(stations: DataFrame) -> DataFrame:
     """The rows that follow a row of the day before, with its ``last_tmax`` and ``last_tmin``."""
     before = {f"last_{c}": F.lag(c).over(_within_block()) for c in ("date", "tmax", "tmin")}

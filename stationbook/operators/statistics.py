@@ -96,11 +96,18 @@ def latest_days(stations: DataFrame) -> DataFrame:
 
 
 def outliers(stations: DataFrame, limit: float = 3.0) -> DataFrame:
-    """Finite highs more than ``limit`` standard deviations from their station's mean."""
+    """Finite highs more than ``limit`` standard deviations from their station's mean.
+
+    A station whose highs are all equal has none. Its deviation cannot tell, because merging the
+    parts that several tasks computed leaves rounding noise in it.
+    """
     finite = stations.where(is_finite(F.col("tmax"))).select(*STATION_KEY, "tmax")
     spread = (
         finite.groupBy("id")
-        .agg(F.avg("tmax").alias("mean"), F.stddev_pop("tmax").alias("deviation"))
+        .agg(
+            F.avg("tmax").alias("mean"),
+            F.when(F.min("tmax") < F.max("tmax"), F.stddev_pop("tmax")).alias("deviation"),
+        )
         .where(is_finite(F.col("deviation")) & (F.col("deviation") > 0))
     )
     score = (F.col("tmax") - F.col("mean")) / F.col("deviation")

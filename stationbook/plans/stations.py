@@ -7,8 +7,11 @@ from stationbook.operators import series, sketches, statistics
 from stationbook.plans import shared_sql
 from stationbook.plans.stores import output_store
 from stationbook.sources.layout import clustered, file_layout
+from stationbook.sources.store import Dataset
 from stationbook.sources.tables import read_table
 
+DAILY_SERIES = Dataset("series", "id string, date date, tmax double, filled boolean")
+
 
 def station_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored days, average high and highest high per station, fullest stations first."""
@@ -117,6 +120,25 @@ WHERE date - before > 1
 """
 
 
+def station_series_fill(
+    spark: SparkSession, data_dir: str, max_gap: int = 7, store_path: str | None = None
+) -> DataFrame:
+    """Each station's daily highs with short outages filled in and marked, written as a table."""
+    filled = series.filled_series(read_table(spark, data_dir, "stations"), max_gap)
+    return output_store(spark, store_path).publish(DAILY_SERIES, filled)
+
+
+FILLED_SERIES_SQL = """
+WITH measured AS (
+    SELECT id, date, tmax, lead(date) OVER history - date AS days, lead(tmax) OVER history AS next
+    FROM stations WHERE isfinite(tmax) WINDOW history AS (PARTITION BY id ORDER BY date))
+SELECT id, date, tmax, false AS filled FROM measured
+UNION ALL
+SELECT id, date + step::INTEGER, tmax + (next - tmax) * step / days, true
+FROM measured JOIN range(1, 8) AS steps (step) ON step < days AND days <= 8
+"""
+
+
 def station_record_highs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which each station's highest temperature so far was beaten."""
     return series.record_highs(read_table(spark, data_dir, "stations"))
@@ -154,7 +176,8 @@ def station_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 OUTLIERS_SQL = """
 SELECT id, date, tmax,
        (tmax - avg(tmax) OVER station) / nullif(stddev_pop(tmax) OVER station, 0) AS score
-FROM stations WHERE isfinite(tmax) WINDOW station AS (PARTITION BY id) QUALIFY abs(score) > 3
+FROM stations WHERE isfinite(tmax) WINDOW station AS (PARTITION BY id)
+QUALIFY abs(score) > 3 AND min(tmax) OVER station < max(tmax) OVER station
 """
 
 
