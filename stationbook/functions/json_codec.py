@@ -8,6 +8,7 @@ and the standard library's strict parser judges the few others.
 
 import json
 import math
+import re
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -23,6 +24,7 @@ from stationbook.functions.batches import decode_rest
 REPORT_MEMBERS = {"date": "string", "degrees": "double", "station_id": "string"}
 
 _BIGINTS = range(-(2**63), 2**63)
+_STRING_OR_BRACKET = re.compile(r'("[^"\\]*(?:\\.[^"\\]*)*"?|[][{}])', re.DOTALL)
 
 
 def encode_json(members: Column) -> Column:
@@ -71,14 +73,40 @@ def _decode_usual(messages: pa.Array, types: Mapping[str, _MemberType]) -> pa.St
 
 def _decode_one(types: Mapping[str, _MemberType], data: bytes) -> tuple | None:
     try:
-        parsed = json.loads(data.decode("utf-8"), parse_int=_whole_number)
-    except (ValueError, RecursionError):
+        parsed = _parse(data.decode("utf-8"))
+    except ValueError:
         return None
     if not isinstance(parsed, dict):
         return None
     return tuple(member.convert(parsed.get(name)) for name, member in types.items())
 
 
+def _parse(text: str) -> object:
+    try:
+        return json.loads(text, parse_int=_whole_number)
+    except RecursionError:
+        return json.loads(_without_nested_values(text), parse_int=_whole_number)
+
+
+def _without_nested_values(text: str) -> str:
+    """The text with null for each array or object inside the outermost one, however deep they go.
+
+    Each is parsed as it closes, when its own nested values are null already, so a flaw anywhere
+    still raises ``ValueError``.
+    """
+    unclosed: list[list[str]] = [[]]
+    for token in _STRING_OR_BRACKET.split(text):
+        if token in ("[", "{"):
+            unclosed.append([])
+        unclosed[-1].append(token)
+        if token in ("]", "}") and len(unclosed) > 2:
+            json.loads("".join(unclosed.pop()), parse_int=_whole_number)
+            unclosed[-1].append(" null ")
+    if len(unclosed) > 2:
+        raise ValueError("an array or object is not closed")
+    return "".join(token for tokens in unclosed for token in tokens)
+
+
 def _whole_number(digits: str) -> int | float:
     """An int if it fits a bigint, otherwise the nearest float, however many digits there are."""
     fits = len(digits) <= len(str(_BIGINTS.start)) and int(digits) in _BIGINTS
@@ -102,8 +130,14 @@ def _as_bigint(value: object) -> int | None:
 
 
 _INTEGER = "-?(?:0|[1-9][0-9]{0,17})"
+# The bytes of a character that needs no escape: printable ASCII, or well-formed UTF-8 beyond it.
+_CHARACTER = (
+    r'[^"\\[:^print:]]|[\xc2-\xdf][\x80-\xbf]'
+    r"|(?:\xe0[\xa0-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]|\xed[\x80-\x9f])[\x80-\xbf]"
+    r"|(?:\xf0[\x90-\xbf]|[\xf1-\xf3][\x80-\xbf]|\xf4[\x80-\x8f])[\x80-\xbf]{2}"
+)
 _MEMBER_TYPES = {
-    "string": _MemberType(pa.string(), r'"(?P<name>[^"\\[:^print:]]*)"', _as_string),
+    "string": _MemberType(pa.string(), f'"(?P<name>(?:{_CHARACTER})*)"', _as_string),
     "double": _MemberType(pa.float64(), rf"(?P<name>{_INTEGER}(?:\.[0-9]{{1,24}})?)", _as_double),
     "bigint": _MemberType(pa.int64(), f"(?P<name>{_INTEGER})", _as_bigint),
 }

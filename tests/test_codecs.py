@@ -22,6 +22,7 @@ TEXTS = st.none() | st.text() | st.sampled_from(["x" * 127, "é" * 64, "y" * 20_
 REPORTS = st.lists(st.tuples(TEXTS, st.none() | st.floats(), TEXTS), min_size=30, max_size=60)
 
 GOOD = '{"date": "2024-03-12", "degrees": %s, "station_id": "A"}'
+DEEP = '1, "extra": ' + '[{"]": ' * 50_000 + "%s" + "}]" * 50_000
 JSON_CASES = [
     (None, "empty", None),
     ("", "empty", None),
@@ -56,6 +57,12 @@ JSON_CASES = [
     (GOOD.replace('"', "'") % 1, "malformed", None),
     (GOOD.replace("}", ",}") % 1, "malformed", None),
     (GOOD % ("[" * 100_000), "malformed", None),
+    (GOOD % (DEEP % '"\\"["'), None, 1.0),
+    (GOOD % ("[" * 100_000 + "]" * 100_000), "degrees", None),
+    (GOOD % (DEEP % "[1,]"), "malformed", None),
+    (GOOD % (DEEP % "[}"), "malformed", None),
+    (GOOD % (DEEP % "1")[:-1], "malformed", None),
+    (GOOD % (DEEP % "1") + "[]", "malformed", None),
 ]
 
 
@@ -92,6 +99,15 @@ def test_damaged_json_messages_decode_as_by_brute_force(spark):
         assert report == members
 
 
+def test_ids_beyond_ascii_decode_only_if_they_are_well_formed(spark):
+    rng, edges = random.Random(5), b"\x80\x8f\x90\x9f\xa0\xbf\xc1\xc2\xdf\xe0\xed\xef\xf0\xf4\xf5"
+    ids = [bytes(rng.choices(edges, k=rng.randrange(2, 5))) for _ in range(20_000)]
+    messages = [((GOOD % 1).encode().replace(b"A", each),) for each in ids]
+    table = small_table(spark, messages, "data binary")
+    decoded = rows_of(table.select(decode_json(F.col("data"))["station_id"]))
+    assert decoded == [((brute_force.from_json(*data) or {}).get("station_id"),) for data in messages]
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(REPORTS)
 def test_json_round_trip_loses_nothing(spark, reports):
