@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +96,28 @@ def retrain(before: DataFrame, after: DataFrame, model_path: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def export_trees(stations: DataFrame, model_path: str, depths: Sequence[int]) -> DataFrame:
+    """Save a tree of each depth at one path in turn, and try it there as another program would.
+
+    Each row describes the model that plain Spark ML then loads: its size, its error on all usable
+    rows, and how many of them it predicts differently than before it was saved.
+    """
+    spark, examples, rows = stations.sparkSession, random_examples(stations), []
+    for number, depth in enumerate(depths if examples.train_rows else (), start=1):
+        trained = train_tree(examples, depth)
+        save_tree(spark, trained, model_path)
+        loaded = DecisionTreeRegressionModel.load(model_path)
+        before = predict(trained, usable(stations)).withColumnRenamed("prediction", "before")
+        scores = predict(Tree(loaded, trained.task), before).agg(
+            F.count("*"),
+            F.count_if(~F.equal_null("prediction", "before")),
+            rmse(F.col("prediction"), F.col("tmax")),
+        )
+        rows.append((number, loaded.getMaxDepth(), loaded.numNodes, *scores.first()))
+    sizes = "export int, depth int, nodes int"
+    return small_table(spark, rows, f"{sizes}, scored_rows bigint, changed_rows bigint, rmse double")
+
+
 def compare_next_day_depths(stations: DataFrame, depths: Sequence[int] = DEPTHS) -> DataFrame:
     """One row per depth for learning a high from the day before, beside just repeating that day."""
     with _cached_split(with_previous_day(usable(stations)), NEXT_DAY) as pairs:

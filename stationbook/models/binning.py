@@ -12,7 +12,6 @@ model applies to raw rows and puts each where its cell went.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,14 +26,16 @@ from stationbook.session import checkpointed
 
 BINS = 32
 
-# Levels are read off a histogram whose buckets are 0.1% wide. Even the whole range of doubles has
-# under three million of those, and temperatures have some thousands.
-_BUCKETS_PER_E_FOLD = 1000
+# Levels are chosen among this many quantiles of a feature, so its offset and scale play no part.
+_QUANTILES = 1024
 
 
 @dataclass(frozen=True)
 class BinnedExamples:
-    """``cells`` has ``is_train, features``, their ``rows``, mean ``label`` and its ``variance``."""
+    """``cells`` has ``is_train, features``, their ``rows``, mean ``label`` and its ``variance``.
+
+    Rows whose label is infinite have cells of their own, which name that ``infinity``.
+    """
 
     task: Task
     bins: int
@@ -42,6 +43,7 @@ class BinnedExamples:
     train_rows: int
     test_rows: int
     train_mean: float | None
+    infinite_train_rows: int
 
     @classmethod
     def of(cls, examples: DataFrame, task: Task = SAME_DAY, bins: int = BINS) -> BinnedExamples:
@@ -51,7 +53,7 @@ class BinnedExamples:
         label = F.col(task.label).cast("double")
         cells = (
             examples.withColumns(binned)
-            .groupBy("is_train", is_finite(label).alias("is_finite"), *binned)
+            .groupBy("is_train", F.when(~is_finite(label), label).alias("infinity"), *binned)
             .agg(
                 array_to_vector(F.array(*binned)).alias("features"),
                 F.count("*").alias("rows"),
@@ -66,12 +68,15 @@ class BinnedExamples:
             F.zeroifnull(F.sum(train_rows)).alias("train_rows"),
             F.zeroifnull(F.sum(F.when(~F.col("is_train"), F.col("rows")))).alias("test_rows"),
             (F.sum(train_rows * F.col("label")) / F.sum(train_rows)).alias("train_mean"),
+            F.zeroifnull(F.sum(F.when(F.isnotnull("infinity"), train_rows))).alias(
+                "infinite_train_rows"
+            ),
         )
         return cls(task, bins, checkpointed(observed), **totals.get)
 
     def training_cells(self) -> DataFrame:
-        """The cells to learn from. An infinite label has no squared error to minimise."""
-        return self.cells.where(F.col("is_train") & F.col("is_finite"))
+        """The cells to learn from."""
+        return self.cells.where("is_train")
 
     def test_cells(self) -> DataFrame:
         """The cells to score on."""
@@ -85,28 +90,16 @@ class BinnedExamples:
 def cell_rmse(cells: DataFrame, prediction: Column) -> float | None:
     """The root mean squared error over the rows that the cells stand for; None without any."""
     offset = prediction - F.col("label")
-    squared = F.when(F.col("is_finite"), F.col("variance") + offset * offset).otherwise(math.inf)
+    squared = F.when(F.isnull("infinity"), F.col("variance")).otherwise(0) + offset * offset
     return cells.agg(F.sqrt(F.sum(F.col("rows") * squared) / F.sum("rows"))).first()[0]
 
 
 def feature_levels(rows: DataFrame, features: Sequence[str], bins: int) -> list[list[float]]:
-    """For each feature, up to ``bins`` of its finite values, at evenly spaced quantiles.
-
-    Every row counts, and the histogram is exact, so the levels do not depend on file layout.
-    """
-    value = F.col("value")
-    bucket = F.floor(F.log(F.abs(value)) * _BUCKETS_PER_E_FOLD)
-    values = F.array(*features).cast("array<double>")
-    histogram = (
-        rows.select(F.posexplode(values).alias("feature", "value"))
-        .where(is_finite(value))
-        .groupBy("feature", value > 0, bucket)
-        .agg(F.min(value).alias("level"), F.count("*").alias("rows"))
-        .select("feature", "level", "rows")
-        .toArrow()
-    )
-    feature, level, count = (column.to_numpy() for column in histogram.columns)
-    return [_spread(level[feature == i], count[feature == i], bins) for i in range(len(features))]
+    """For each feature, up to ``bins`` of its finite values, evenly spaced by rank over all rows."""
+    shares = F.expr(f"array({', '.join(f'{n / _QUANTILES}D' for n in range(_QUANTILES + 1))})")
+    values = (F.col(name).cast("double") for name in features)
+    quantiles = rows.agg(*(F.percentile_approx(F.when(is_finite(v), v), shares) for v in values))
+    return [_spread(found or [], bins) for found in quantiles.first()]
 
 
 def snap(feature: str, levels: Sequence[float]) -> Column:
@@ -123,10 +116,13 @@ def snap(feature: str, levels: Sequence[float]) -> Column:
     return F.expr(search(levels or [0.0]))
 
 
-def _spread(values: np.ndarray, counts: np.ndarray, bins: int) -> list[float]:
-    order = np.argsort(values)
-    if len(order) > bins:
-        reached = np.cumsum(counts[order])
-        bin_middles = (np.arange(bins) + 0.5) / bins * reached[-1]
-        order = order[np.unique(np.searchsorted(reached, bin_middles))]
-    return values[order].tolist()
+def _spread(quantiles: Sequence[float], bins: int) -> list[float]:
+    """The values in the middles of equally full bins. However often it occurs, a value fills one."""
+    values, counts = np.unique(quantiles, return_counts=True)
+    if len(values) <= bins:
+        return values.tolist()
+    # With the n commonest values in bins of their own, the others share the remaining bins.
+    remaining_rows = np.cumsum(np.sort(counts))[::-1][:bins]
+    reached = np.cumsum(np.minimum(counts, np.min(remaining_rows / np.arange(bins, 0, -1))))
+    bin_middles = (np.arange(bins) + 0.5) / bins * reached[-1]
+    return values[np.unique(np.searchsorted(reached, bin_middles))].tolist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -56,8 +57,11 @@ def tree_of_depth(trials: Sequence[Trial], depth: int) -> Tree | None:
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial | None:
-    """The shallowest of the trials with the least error; None if none succeeded."""
-    scored = [trial for trial in trials if trial.rmse is not None]
-    least = min((trial.rmse for trial in scored), default=0.0)
-    tied = (trial for trial in scored if trial.rmse <= least * (1 + _TIE))
+    """The shallowest of the trials with the least error; None if none succeeded.
+
+    An error of NaN, which infinite labels can cause, counts as infinite.
+    """
+    scored = [(t, math.inf if math.isnan(t.rmse) else t.rmse) for t in trials if t.rmse is not None]
+    least = min((error for _, error in scored), default=0.0)
+    tied = (trial for trial, error in scored if error <= least * (1 + _TIE))
     return min(tied, key=lambda trial: trial.depth, default=None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 
 from stationbook.models.binning import BinnedExamples, cell_rmse
 from stationbook.models.examples import SEED, Task
+from stationbook.models.tree_files import export_model, recounted
 from stationbook.session import small_table
 from stationbook.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 # The depth of the tree that is kept for scoring.
 SAVED_DEPTH = 10
 
@@ -35,13 +39,24 @@ class Tree:
 
 
 def train_tree(examples: BinnedExamples, depth: int = SAVED_DEPTH) -> Tree | None:
-    """A tree of at most ``depth`` that minimises squared error; None without training rows."""
+    """A tree of at most ``depth`` that minimises squared error; None without training rows.
+
+    An infinite label has no squared error to minimise, so the finite ones choose the splits. Every
+    node still counts, and predicts the mean of, all training rows that reach it.
+    """
     if examples.train_rows == 0:
         return None
     learner = DecisionTreeRegressor(
         maxDepth=depth, maxBins=examples.bins, weightCol="rows", seed=SEED
     )
-    return Tree(learner.fit(examples.training_cells()), examples.task)
+    cells = examples.training_cells()
+    if examples.infinite_train_rows == 0:
+        return Tree(learner.fit(cells), examples.task)
+    if examples.infinite_train_rows == examples.train_rows:
+        shaping = cells.withColumn("label", F.lit(0.0))
+    else:
+        shaping = cells.where(F.isnull("infinity"))
+    return Tree(recounted(learner.fit(shaping), cells), examples.task)
 
 
 def predict(tree: Tree | None, rows: DataFrame) -> DataFrame:
@@ -53,13 +68,16 @@ def predict(tree: Tree | None, rows: DataFrame) -> DataFrame:
 
 
 def save_tree(spark: SparkSession, tree: Tree | None, model_path: str) -> None:
-    """Make a tree the one that ``load_tree`` finds. Without a tree, the earlier one stays.
+    """Save a tree at a path, in place of an earlier one. Without a tree, the earlier one stays.
 
-    The earlier tree is replaced by a commit, so a job that loads meanwhile gets one or the other.
+    ``DecisionTreeRegressionModel.load`` opens that very path. ``load_tree`` reads a copy that is
+    replaced by a commit instead, so a job that loads during a save gets one tree or the other.
     """
     if tree is not None:
         saved = Store.open(spark, model_path).replace_folder(_MODEL, tree.model.save)
+        export_model(spark, saved.folder(_MODEL), saved.root)
         saved.mark(features=tree.task.features, label=tree.task.label).commit()
+        log.info("saved the tree of depth %d at %s", tree.model.getMaxDepth(), model_path)
 
 
 def load_tree(spark: SparkSession, model_path: str) -> Tree | None:

@@ -19,7 +19,7 @@ from stationbook.models.examples import (
     with_features,
 )
 from stationbook.models.sweep import DEPTHS
-from stationbook.models.trees import Tree, predict, train_tree, tree_nodes
+from stationbook.models.trees import SAVED_DEPTH, Tree, predict, train_tree, tree_nodes
 from stationbook.operators.readings import latest_observations
 from stationbook.operators.upsert import upserted
 from stationbook.plans import shared_sql
@@ -117,6 +117,12 @@ def saved_tree_nodes(
     return tree_nodes(spark, training.save_and_reload(spark, tree, model_folder(spark, model_path)))
 
 
+def model_export(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """What other programs load from a path after a depth-1 and then the depth-10 tree went there."""
+    stations = read_table(spark, data_dir, "stations")
+    return training.export_trees(stations, model_folder(spark, model_path), (1, SAVED_DEPTH))
+
+
 def scoring_tree(spark: SparkSession, data_dir: str, model_path: str | None = None) -> Tree | None:
     """Train and save the depth-10 tree as a processing run does, and load it as later runs do."""
     tree = train_tree(training.random_examples(read_table(spark, data_dir, "stations")))

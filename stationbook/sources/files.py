@@ -6,6 +6,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Every name that ``new_name`` gives in this process holds this mark.
+_RUN_MARK = uuid.uuid4().hex[:16]
+
+
+def new_name() -> str:
+    """A name that nothing else has, and by which ``remove_own`` knows that this run chose it."""
+    return f"{_RUN_MARK}{uuid.uuid4().hex[:16]}"
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder."""
@@ -13,6 +21,19 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_relative_local(spark: SparkSession, location: str) -> bool:
+    """Whether a path lies below the working folder, and so means another place in each process."""
+    system, path = _resolve(spark, location)
+    return not path.isAbsolute() and system.getUri().getScheme() == "file"
+
+
+def file_stamp(spark: SparkSession, location: str) -> list[int] | None:
+    """A file's size and the time of its last change; None for a folder."""
+    system, path = _resolve(spark, location)
+    status = system.getFileStatus(path)
+    return [status.getLen(), status.getModificationTime()] if status.isFile() else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     system, path = _resolve(spark, folder)
@@ -44,16 +65,32 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
         raise FileExistsError(file)
 
 
+def copy(spark: SparkSession, file: str, target: str) -> None:
+    """Give the file ``target``, which may exist already, the content of another."""
+    remove_source, overwrite = False, True
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_resolve(spark, file),
+        *_resolve(spark, target),
+        remove_source,
+        overwrite,
+        spark._jsc.hadoopConfiguration(),
+    )
+
+
+def remove_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this run made it under a ``new_name``, and say whether it did."""
+    system, path = _resolve(spark, folder)
+    return _RUN_MARK in path.getName() and system.delete(path, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """A new folder whose path begins with ``prefix``. It is removed at the end of the block."""
-    folder = f"{prefix}-{uuid.uuid4().hex}"
-    system, path = _resolve(spark, folder)
-    system.mkdirs(path)
+    folder = f"{prefix}-{new_name()}"
     try:
         yield folder
     finally:
-        system.delete(path, True)
+        remove_own(spark, folder)
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple:

@@ -8,14 +8,15 @@ from statistics import fmean, median, pstdev
 
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from stationbook.jobs.process import STATIONS_VIEW
+from stationbook.jobs.training import save_and_reload
 from stationbook.models.binning import BinnedExamples, feature_levels
 from stationbook.models.examples import Task, random_split, usable, with_features
 from stationbook.models.sweep import Trial, best_trial
-from stationbook.models.trees import load_tree, predict, train_tree
+from stationbook.models.trees import load_tree, predict, save_tree, train_tree, tree_nodes
 from stationbook.plans import models, processing, streams
 from stationbook.plans.stations import STATISTICS_SQL
 from stationbook.session import small_table
@@ -102,15 +103,58 @@ def test_levels_are_quantiles_unless_there_are_few_values(spark):
     assert levels == [[100.0, 300.0, 500.0, 700.0], [-99.9, 0.0], []]
 
 
-def test_infinite_values_do_not_stop_training(spark):
+def test_a_frequent_value_takes_only_one_bin(spark):
+    rows = spark.range(5_000).selectExpr("if(id < 4000, 0, id) AS mostly_zero")
+    assert len(feature_levels(rows, ["mostly_zero"], bins=32)[0]) == 32
+
+
+def test_a_narrow_feature_far_from_zero_is_learned_as_well_as_on_the_rows(spark):
+    rows = spark.range(3_000).selectExpr("100000 + id / 75 AS x", "x AS label", "true AS is_train")
+    task = Task(("x",), "label")
+    featured = with_features(rows, task).withColumn("features", array_to_vector("features"))
+    plain = DecisionTreeRegressor(maxDepth=10).fit(featured).transform(featured)
+    binned = predict(train_tree(BinnedExamples.of(rows, task)), rows)
+    errors = [rms(p - x for x, p in rows_of(each, "x", "prediction")) for each in (binned, plain)]
+    assert errors[0] < 1.1 * errors[1]
+
+
+def examples_of(spark, *rows):
+    return small_table(spark, rows, "tmax double, tmin double, is_train boolean")
+
+
+def test_rows_with_an_infinite_label_count_in_every_node_that_they_reach(spark, tmp_path):
     rows = [(1.0, 0.0, True), (9.0, math.inf, True), (math.inf, 5.0, True), (-math.inf, 0.0, False)]
-    table = small_table(spark, rows, "tmax double, tmin double, is_train boolean")
+    table = examples_of(spark, *rows)
     examples = BinnedExamples.of(table)
-    tree = train_tree(examples)
-    assert rows_of(predict(tree, table), "prediction") == [(1.0,), (9.0,), (9.0,), (1.0,)]
+    tree = save_and_reload(spark, train_tree(examples), str(tmp_path))
+    assert rows_of(predict(tree, table), "prediction") == [(1.0,), (math.inf,), (math.inf,), (1.0,)]
+    nodes = rows_of(tree_nodes(spark, tree), "node", "train_rows", "prediction")
+    assert nodes == [(1, 3, math.inf), (2, 1, 1.0), (3, 2, math.inf)]
     assert tree.test_rmse(examples) == math.inf
 
 
+def test_without_a_finite_label_the_tree_is_one_leaf(spark, tmp_path):
+    table = examples_of(spark, (math.inf, 1.0, True), (-math.inf, 2.0, True))
+    tree = save_and_reload(spark, train_tree(BinnedExamples.of(table)), str(tmp_path))
+    assert_same_rows(tree_nodes(spark, tree), [(1, None, None, 2, math.nan)])
+
+
+def test_plain_spark_loads_each_export_from_the_given_path(spark, filled_dir, days, tmp_path):
+    first, second = rows_of(models.model_export(spark, filled_dir, str(tmp_path)))
+    spread = pstdev(row["tmax"] for row in days)
+    assert first[:5] == (1, 1, 3, len(days), 0) and 0 < first[5] < spread
+    assert second[:2] + second[3:5] == (2, 10, len(days), 0) and 0 < second[5] < 0.4 * spread
+    assert DecisionTreeRegressionModel.load(str(tmp_path)).numNodes == second[2] >= 31
+
+
+def test_a_tree_replaces_one_that_plain_spark_saved(spark, tmp_path):
+    examples = BinnedExamples.of(examples_of(spark, *((n / 2, 0.0, True) for n in range(8))))
+    path = str(tmp_path / "tree")
+    train_tree(examples, depth=1).model.save(path)
+    save_tree(spark, train_tree(examples, depth=2), path)
+    assert DecisionTreeRegressionModel.load(path).numNodes == 7
+
+
 def test_each_prediction_is_the_mean_of_the_training_rows_that_get_it(spark, data_dir):
     rows = records_of(models.tree_predictions(spark, data_dir))
     key = ("id", "date", "tmax", "is_train")
@@ -148,6 +192,7 @@ def test_a_failing_depth_does_not_stop_the_others(spark, filled_dir, tmp_path):
 def test_the_best_trial_is_the_shallowest_of_a_tie():
     errors = {20: 1.0, 10: 1.0 + 1e-12, 5: 1.001, 1: None}
     assert best_trial([Trial(depth, rmse=rmse) for depth, rmse in errors.items()]).depth == 10
+    assert best_trial([Trial(5, rmse=math.nan), Trial(9, rmse=math.nan)]).depth == 5
     assert best_trial([Trial(1, error="failed")]) is None
 
 
@@ -212,12 +257,12 @@ def test_retraining_replaces_the_saved_tree(spark, filled_dir, days, tmp_path):
     assert after[:3] == ("after", len(train), len(test))
     labels = [row["tmax"] for row in test]
     if any(map(math.isinf, labels)):
-        assert before[3] == after[3] == math.inf
+        assert before[3] == math.inf and not math.isfinite(after[3])
     else:
         assert max(before[3], after[3]) < 0.6 * pstdev(labels)
     tests = small_table(spark, [(r["tmax"], r["tmin"]) for r in test], "tmax double, tmin double")
     rescored = records_of(predict(load_tree(spark, str(tmp_path)), tests))
-    assert error_of(rescored) == pytest.approx(after[3], rel=1e-9)
+    assert error_of(rescored) == pytest.approx(after[3], rel=1e-9, nan_ok=True)
 
 
 def test_next_day_trees_are_about_as_good_as_repeating_the_day(spark, filled_dir, days):
@@ -257,6 +302,7 @@ def test_a_processing_run_reports_stations_and_models(spark, filled_dir, days):
         models.best_depth_model,
         models.station_model_error,
         models.saved_model_scoring,
+        models.model_export,
         models.next_day_sweep,
         models.next_day_forecast,
         processing.process_stations,
