@@ -36,26 +36,30 @@ def maxima_when_requested(
     """
     count, mean_time = requests.agg(F.count("*"), F.avg(F.unix_micros("requested_at"))).first()
     levels = max(count.bit_length(), 1)
-    slots, arrivals = _number_slots(requests, readings, origin=round(mean_time or 0))
+    delivered = readings.count()
+    slots, arrivals, hot = _number_slots(requests, readings, round(mean_time or 0), count + delivered)
     stored = _stored_versions(stations, every_slot=(1 << levels) - 1)
 
-    hot_days = HotGroups.find(_ranked(readings), ["station_id", "date"], ["rank", "is_stored"])
+    # A station-day can only be hot if its station is, so mostly the one sample is enough.
+    hot_days = HotGroups(("station_id", "date"), ("rank", "is_stored"))
+    if hot.any_found:
+        hot_days = HotGroups.find(_ranked(readings), hot_days.keys, hot_days.order, delivered)
     reported = hot_days.pinned(_ranked(arrivals).select(*stored.columns))
     ranges = _visible_ranges(reported.union(stored), hot_days)
     return _highest_per_slot(slots, _blocks(ranges), levels, levels_per_join)
 
 
 def _number_slots(
-    requests: DataFrame, readings: DataFrame, origin: int
-) -> tuple[DataFrame, DataFrame]:
-    """The requests with their ``slot``, and the valid readings that some request comes after.
+    requests: DataFrame, readings: DataFrame, origin: int, total: int
+) -> tuple[DataFrame, DataFrame, HotGroups]:
+    """The requests with their ``slot``, the valid readings that one comes after, and hot stations.
 
     A reading has arrived for the slots from 1 to its ``last_slot``.
     """
     asked = _on_timeline(requests, "requested_at", "request_id", origin, is_request=True)
     received = _on_timeline(readings, "received_at", "seq", origin, is_request=False)
     timeline = asked.unionByName(received, allowMissingColumns=True)
-    hot = HotGroups.find(timeline, ["station_id"], ["place", "tick", "number"])
+    hot = HotGroups.find(timeline, ["station_id"], ["place", "tick", "number"], total)
 
     slots = scan(asked, hot, newer=sum_before(F.lit(1))).select(
         F.col("number").alias("request_id"), "station_id", (F.col("newer") + 1).alias("slot")
@@ -67,7 +71,7 @@ def _number_slots(
         last_slot=sum_before(is_request.cast("int")),
     )
     arrivals = counted.where(~is_request & (F.col("last_slot") > 0))
-    return slots, arrivals.withColumnRenamed("number", "seq")
+    return slots, arrivals.withColumnRenamed("number", "seq"), hot
 
 
 def _on_timeline(rows: DataFrame, time: str, key: str, origin: int, is_request: bool) -> DataFrame:

@@ -54,15 +54,17 @@ class HotGroups:
     copies: tuple[int, ...] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotGroups:
-        """Count and sample ``rows``, which should therefore be a scan or be cached.
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), total: int | None = None
+    ) -> HotGroups:
+        """Sample ``rows``, and count them unless their ``total`` is given. They should be a scan.
 
         Without keys, all rows form one group. With an order, rows that agree in keys and order
         must be copies of each other.
         """
         keys, order = tuple(keys), tuple(order)
-        total = rows.count()
-        share = _rows_per_share(rows, total)
+        total = rows.count() if total is None else total
+        share = rows_per_share(rows, total)
         if total <= share:
             return cls(keys, order)
 
@@ -132,7 +134,8 @@ class HotGroups:
         return marked.where(~F.col("_is_copy")).drop("_is_copy")
 
 
-def _rows_per_share(rows: DataFrame, total: int) -> int:
+def rows_per_share(rows: DataFrame, total: int) -> int:
+    """The size above which a group is hot among ``total`` rows."""
     settings = rows.sparkSession.conf
     partitions = settings.get(
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
