@@ -13,6 +13,7 @@ from stationbook.models.trees import SAVED_DEPTH
 from stationbook.operators.messages import CODECS, LOG_PARTITIONS
 from stationbook.operators.readings import TMIN_OFFSET
 from stationbook.sources.report_files import FORMATS
+from stationbook.sources.tables import MAX_FILES_PER_BATCH
 
 Config = dict[str, Any]
 
@@ -21,7 +22,12 @@ BACKENDS = ("files", "services")
 
 DEFAULTS: Config = {
     "backend": "files",
-    "source": {"path": "reports", "format": "json", "files_per_batch": None, "poll": "10 seconds"},
+    "source": {
+        "path": "reports",
+        "format": "json",
+        "files_per_batch": MAX_FILES_PER_BATCH,
+        "poll": "10 seconds",
+    },
     "ingest": {"codec": "json", "log_partitions": LOG_PARTITIONS, "tmin_offset": TMIN_OFFSET},
     "store": {"path": "store"},
     "model": {"path": "models/tree", "depths": list(DEPTHS), "saved_depth": SAVED_DEPTH},

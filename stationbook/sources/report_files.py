@@ -13,6 +13,7 @@ from stationbook.functions.batches import evaluated_once
 from stationbook.functions.json_codec import REPORT_MEMBERS, decode_json, encode_json
 from stationbook.schemas import REPORT_COLUMNS, REPORTS
 from stationbook.session import cached
+from stationbook.sources.tables import file_stream
 
 # The column that holds the bytes of a record that is no reading. Its ``seq`` is null.
 UNREADABLE = "unreadable"
@@ -42,10 +43,7 @@ class ReportFiles:
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The records of the files that are in the folder or come to it."""
-        reader = spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._load(reader)
+        return self._load(file_stream(spark, files_per_batch))
 
     def parsed_once(self, records: DataFrame) -> AbstractContextManager[DataFrame]:
         """Records for a block that reads them often. Columnar files are cheaper to scan again."""

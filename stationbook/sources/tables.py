@@ -4,8 +4,10 @@ import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from stationbook import schemas
+from stationbook.sources import files
 from stationbook.sources.store import Store
 
 TABLES = {
@@ -16,12 +18,19 @@ TABLES = {
     "lookup_requests": schemas.LOOKUP_REQUESTS,
 }
 
-_MIN_ROWS_PER_FILE = 50_000
+# The most files in one batch of a stream, however many are waiting.
+MAX_FILES_PER_BATCH = 1000
+
+_MIN_ROWS_PER_FILE, _MAX_ROWS_PER_FILE = 50_000, 2_000_000
+
+
+class ChangedSourceError(RuntimeError):
+    """A stream was resumed on input that its recorded progress does not refer to."""
 
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
-    return f"{data_dir}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,23 +38,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of bounded batches that, unlike Spark's default, skips no file for being old."""
+    batch_size = files_per_batch or MAX_FILES_PER_BATCH
+    return spark.readStream.options(maxFilesPerTrigger=batch_size, maxFileAge="36500d")
+
+
 def stream_table(store: Store, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """A table as a stream of at least ``batches`` batches, to backfill a store's job with.
+    """A table as the stream of a store's job, in at least ``batches`` batches if its files allow.
 
-    A table of enough files is streamed where it lies. A batch takes whole files, so one of fewer is
-    first cut into more. That copy is kept in the store, where a restarted job finds it again.
+    A folder is streamed where it lies, so a job that is run again takes the files added since. A
+    batch takes whole files, so a table that is a single file is first cut up into a copy in the
+    store. The store remembers its source, and refuses another path or a changed single file.
     """
-    spark, path = store.spark, table_path(data_dir, name)
-    table = read_table(spark, data_dir, name)
-    if len(table.inputFiles()) < max(batches, 2):
-        copy = f"input_{name}"
-        if store.folder(copy) is None:
-            store = store.replace_folder(copy, partial(_write_in_pieces, table, batches)).commit()
-        path = store.folder(copy)
-        table = spark.read.schema(TABLES[name]).parquet(path)
-    files_per_batch = _chunk_size(len(table.inputFiles()), batches)
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    spark, path, key = store.spark, table_path(data_dir, name), f"input_{name}"
+    source = {"path": path, "file": files.file_stamp(spark, path)}
+    if key not in store.marks:
+        if source["file"]:
+            cut_up = partial(_write_in_pieces, read_table(spark, data_dir, name), batches)
+            store = store.replace_folder(key, cut_up)
+        store = store.mark(**{key: source}).commit()
+    elif store.marks[key] != source:
+        raise ChangedSourceError(f"{store.root} streams {store.marks[key]}, but was given {source}")
+
+    folder = store.folder(key) or path
+    file_count = len(spark.read.schema(TABLES[name]).parquet(folder).inputFiles())
+    files_per_batch = min(_chunk_size(file_count, batches), MAX_FILES_PER_BATCH)
+    return file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(folder)
 
 
 def _write_in_pieces(table: DataFrame, batches: int, path: str) -> None:
@@ -53,7 +72,8 @@ def _write_in_pieces(table: DataFrame, batches: int, path: str) -> None:
     batch_rows = _chunk_size(table.count(), batches)
     cores = table.sparkSession.sparkContext.defaultParallelism
     files_per_batch = max(min(cores, batch_rows // _MIN_ROWS_PER_FILE), 1)
-    writer = table.write.option("maxRecordsPerFile", math.ceil(batch_rows / files_per_batch))
+    file_rows = min(math.ceil(batch_rows / files_per_batch), _MAX_ROWS_PER_FILE)
+    writer = table.write.option("maxRecordsPerFile", file_rows)
     # The copy is streamed once, so building dictionaries would cost more than they save.
     writer.option("parquet.enable.dictionary", False).parquet(path)
 
