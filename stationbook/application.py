@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stationbook.backends import open_backend
-from stationbook.config import Config
+from stationbook.config import Config, ConfigError
 from stationbook.jobs.ingest import IngestRun
 from stationbook.jobs.process import ProcessRun, process
 from stationbook.operators.feed import check_max_records
 from stationbook.operators.lookups import check_station_id, highest_temperature
 from stationbook.operators.statistics import REPORT_STATIONS, fullest_first, preview
-from stationbook.session import checkpointed
+from stationbook.session import checkpointed, is_cluster
+from stationbook.sources import files
 from stationbook.sources.report_files import ReportFiles
 from stationbook.sources.store import Store
 from stationbook.streaming.runner import StreamJob
@@ -41,6 +42,7 @@ class Steps:
     max_records: int | None = None
     resume: bool = False
     compact: bool = False
+    unused: bool = False
     preview: bool = False
     process: bool = False
     lookups: Sequence[str] = ()
@@ -55,6 +57,8 @@ class Application:
     """The source, topic, table and model that a configuration names, and the jobs on them."""
 
     def __init__(self, spark: SparkSession, config: Config) -> None:
+        for section in ("store", "model"):
+            _check_shared(spark, section, config[section]["path"])
         self._spark = spark
         self._config = config
         self._source = ReportFiles(config["source"]["path"], config["source"]["format"])
@@ -72,13 +76,18 @@ class Application:
         return job.start(self._config["source"]["poll"])
 
     def compact(self) -> None:
-        """Fold all ingested changes into the table, which makes later reads cheaper."""
+        """Fold all ingested changes into the table, which makes reads cheaper. Ingest may go on."""
         self._backend.compact(self._store())
 
     def stations(self) -> DataFrame:
         """The station table: ``id, date, tmax, tmin``."""
         return self._backend.newest(self._store())
 
+    def history(self, station_id: str) -> DataFrame:
+        """One station's stored days in date order, without reading the whole table."""
+        check_station_id(station_id)
+        return self._backend.station(self._store(), station_id).orderBy("date")
+
     def process(self) -> ProcessRun:
         """Summarise the stations, compare trees of several depths and save one of them."""
         model = self._config["model"]
@@ -99,6 +108,8 @@ class Application:
             print(f"Stored {done.stored} readings and rejected {done.rejected}.")
         if steps.compact:
             self.compact()
+        if steps.unused:
+            print(*self._store().unused_folders(), sep="\n")
         if steps.preview:
             preview(self.stations()).show(truncate=_COLUMN_WIDTH)
         shown = _show(self.process()) if steps.process else None
@@ -113,13 +124,18 @@ class Application:
             return self._backend.ingest(store, readings, max_records, resume)
 
     def _maximum(self, station_id: str, version: int) -> float | None:
-        stations = self._backend.newest(self._store(version))
+        stations = self._backend.station(self._store(version), station_id)
         return highest_temperature(stations, station_id).first().max_temp
 
     def _store(self, version: int | None = None) -> Store:
         return Store.open(self._spark, self._config["store"]["path"], version)
 
 
+def _check_shared(spark: SparkSession, section: str, path: str) -> None:
+    if is_cluster(spark) and files.is_relative_local(spark, path):
+        raise ConfigError(f"{section}.path must be one that all executors share, not {path!r}")
+
+
 def _show(whole: ProcessRun) -> ProcessRun:
     """Print the fullest stations and one line per depth, and return just those."""
     fullest = checkpointed(fullest_first(whole.statistics).limit(REPORT_STATIONS))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationbook.config import Config
 from stationbook.jobs.ingest import IngestOptions, IngestRun, ingest
 from stationbook.jobs.live import ingest_live
 from stationbook.session import checkpointed
 from stationbook.sources.services import CassandraTable, KafkaTopic
-from stationbook.sources.station_table import compact, read_stations
+from stationbook.sources.station_table import compact, read_station, read_stations
 from stationbook.sources.store import Store
 
 
@@ -31,13 +32,17 @@ class FileBackend:
         """The table, with every write that has ended."""
         return read_stations(store)
 
+    def station(self, store: Store, station_id: str) -> DataFrame:
+        """The newest rows of one station, read by key."""
+        return read_station(store, station_id)
+
     def snapshot(self, store: Store) -> DataFrame:
         """The table in a state that later writes leave alone, as any state of a store is."""
         return read_stations(store)
 
     def compact(self, store: Store) -> None:
         """Fold all changes into the table, so that reads need not merge them."""
-        compact(store).commit()
+        compact(store)
 
 
 @dataclass(frozen=True)
@@ -60,6 +65,10 @@ class ServiceBackend:
         """The table as all replicas together have it."""
         return self.table.read(store.spark, consistency="ALL")
 
+    def station(self, store: Store, station_id: str) -> DataFrame:
+        """The newest rows of one station, which are one partition of the table."""
+        return self.newest(store).where(F.col("id") == station_id)
+
     def snapshot(self, store: Store) -> DataFrame:
         """A copy of the table, which unlike the table stays the same from read to read."""
         return checkpointed(self.table.read(store.spark))

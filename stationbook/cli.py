@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--max-records", type=int, metavar="N", help="stop ingest after storing N readings")
     add("--resume", action="store_true", help="take only readings after the last one ingested")
     add("--compact", action="store_true", help="fold all ingested changes into the table")
+    add("--unused", action="store_true", help="list the store's folders that are no longer in use")
     add("--preview", action="store_true", help="show the table's first ten rows")
     add("--process", action="store_true", help="show statistics, compare trees and save one")
     add(

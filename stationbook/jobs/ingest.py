@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stationbook.jobs.table import upsert
-from stationbook.operators.feed import until_stored
+from stationbook.operators.feed import check_max_records, until_stored
 from stationbook.operators.messages import LOG_PARTITIONS, to_messages
 from stationbook.operators.readings import TMIN_OFFSET, latest_observations, rejected_readings
-from stationbook.operators.repeats import not_seen_before
+from stationbook.operators.repeats import SEQ_MASKS, Deliveries, merge_masks
 from stationbook.schemas import MESSAGES, REPORT_COLUMNS, REPORTS
 from stationbook.sources.report_files import UNREADABLE
-from stationbook.sources.station_table import read_stations
+from stationbook.sources.station_table import PAGE_ROWS, read_stations
 from stationbook.sources.store import Dataset, Store
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 TOPIC_LOG = Dataset("topic", MESSAGES, partition_by=("log_partition",), sort_by=("log_offset",))
 QUARANTINE = Dataset("quarantine", f"{REPORTS}, reason string")
 UNREADABLE_RECORDS = Dataset("unreadable", f"{UNREADABLE} binary")
+# The readings that a store's job has taken so far.
+SEEN = Dataset("seen", SEQ_MASKS, sort_by=("block",), merge=merge_masks, page_rows=PAGE_ROWS)
 
 
 @dataclass(frozen=True)
@@ -63,17 +65,15 @@ def ingest(
     ``resume`` it starts after the greatest seq ingested so far instead of looking for repeats,
     which suits a source that only grows at its end.
     """
-    reports = readable(readings)
-    pending = after_position(store, reports) if resume else unpublished(store, reports)
-    taken = until_stored(pending, max_records)
+    taken = _take(store, readable(readings), max_records, resume)
     span = Observation()
     messages = to_messages(taken, options.codec, options.log_partitions).observe(
         span, F.min("log_offset").alias("first_seq"), F.max("log_offset").alias("last_seq")
     )
     changed = upsert(
         store,
-        latest_observations(taken, options.tmin_offset),
-        alongside={TOPIC_LOG: messages, **set_aside(store, readings, taken)},
+        latest_observations(taken.rows, options.tmin_offset),
+        {TOPIC_LOG: messages, SEEN: taken.masks.rows, **set_aside(store, readings, taken.rows)},
     )
     published = changed.row_count(TOPIC_LOG) - store.row_count(TOPIC_LOG)
     return commit_run(store, changed, published, **span.get)
@@ -123,11 +123,10 @@ def after_position(store: Store, readings: DataFrame) -> DataFrame:
     return readings if position is None else readings.where(F.col("seq") > position)
 
 
-def unpublished(store: Store, readings: DataFrame) -> DataFrame:
-    """The readings that are not in the store's topic log."""
-    if store.row_count(TOPIC_LOG) == 0:
-        return readings
-    return not_seen_before(readings, store.read(TOPIC_LOG).withColumnRenamed("log_offset", "seq"))
+def unseen(store: Store, readings: DataFrame) -> Deliveries:
+    """The readings that the store's job has not taken. It must append their masks to ``SEEN``."""
+    delivered = Deliveries.of(readings)
+    return delivered.without(store.read(SEEN)) if store.row_count(SEEN) else delivered
 
 
 def account_by_station(store: Store) -> DataFrame:
@@ -151,3 +150,16 @@ def account_by_station(store: Store) -> DataFrame:
         .groupBy(F.ifnull("id", F.lit("")).alias("station_id"))
         .agg(*counts, F.max("tmax").alias("max_temp"))
     )
+
+
+def _take(store: Store, readings: DataFrame, max_records: int | None, resume: bool) -> Deliveries:
+    """The readings of one run."""
+    check_max_records(max_records)
+    if resume:
+        readings = after_position(store, readings)
+    elif store.row_count(SEEN):
+        new = unseen(store, readings)
+        if not max_records:
+            return new
+        readings = new.rows
+    return Deliveries.of(until_stored(readings, max_records))

@@ -11,6 +11,7 @@ import logging
 import math
 from collections.abc import Iterator
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +26,10 @@ from stationbook.jobs.ingest import (
 from stationbook.operators.feed import until_stored
 from stationbook.operators.messages import to_messages
 from stationbook.operators.readings import latest_observations
+from stationbook.operators.repeats import Deliveries
 from stationbook.schemas import MESSAGES
-from stationbook.session import JOB_ERRORS, cached
+from stationbook.session import JOB_ERRORS, cached, shared_folder
+from stationbook.sources import files
 from stationbook.sources.services import CassandraTable, KafkaTopic
 from stationbook.sources.store import Dataset, Store
 
@@ -53,7 +56,7 @@ def ingest_live(
     reports = readable(readings)
     taken = until_stored(after_position(store, reports) if resume else reports, max_records)
     table.upsert(latest_observations(taken, options.tmin_offset))
-    with cached(to_messages(taken, options.codec, options.log_partitions)) as messages:
+    with cached(to_messages(Deliveries.of(taken), options.codec, options.log_partitions)) as messages:
         offset = F.col("log_offset")
         count, first, last = messages.agg(F.count("*"), F.min(offset), F.max(offset)).first()
         changed = _send_or_keep(store, topic, messages, count)
@@ -78,12 +81,23 @@ def in_sending_order(
     """Portions to send one after the other, each with a key's messages in one task, in order.
 
     A broker orders a key's messages as they arrive, so they cannot be sent in parallel. Portions
-    bound what the task of a busy key has to send, and to send again if its executor is lost.
+    bound what the task of a busy key has to send, and to send again if its executor is lost. They
+    are sorted apart in one pass, into a folder that lasts until the last one has been taken.
     """
     portions = math.ceil(count / per_send)
+    if portions <= 1:
+        yield _by_key_in_order(messages)
+        return
     shares = [portion / portions for portion in range(1, portions)]
-    cuts = messages.approxQuantile("log_offset", shares, 0.1 / portions) if shares else []
-    offset = F.col("log_offset").cast("double")
-    for low, high in zip([-math.inf, *cuts], [*cuts, math.inf], strict=True):
-        portion = messages.where((offset > low) & (offset <= high))
-        yield portion.repartition("msg_key").sortWithinPartitions("log_offset")
+    cuts = sorted({-math.inf, *messages.approxQuantile("log_offset", shares, 0.1 / portions)})
+    numbering = Bucketizer(splits=[*cuts, math.inf], inputCol="log_offset", outputCol="portion")
+    spark = messages.sparkSession
+    with files.temporary_folder(spark, f"{shared_folder(spark)}/portions") as folder:
+        numbering.transform(messages).write.partitionBy("portion").parquet(folder)
+        stored = spark.read.parquet(folder)
+        for portion in range(len(cuts)):
+            yield _by_key_in_order(stored.where(F.col("portion") == portion).drop("portion"))
+
+
+def _by_key_in_order(messages: DataFrame) -> DataFrame:
+    return messages.repartition("msg_key").sortWithinPartitions("log_offset")

@@ -7,27 +7,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from stationbook.operators.keyed_join import KeyedTable
+from stationbook.jobs.statistics import (
+    DAYS_BY_MONTH,
+    STATISTICS,
+    refresh_statistics,
+    start_statistics,
+    with_month,
+)
 from stationbook.operators.readings import latest_observations
-from stationbook.operators.statistics import summarise
 from stationbook.schemas import STATION_COLUMNS, STATION_KEY
-from stationbook.sources.station_table import STATION_TABLE, read_stations, winning_versions
+from stationbook.sources.station_table import STATION_TABLE, read_stations
 from stationbook.sources.store import Dataset, Store
 
-STATISTICS = Dataset(
-    "statistics", "id string, record_count bigint, avg_temp double, max_temp double"
-)
-
 
 def load_history(store: Store, stations: DataFrame) -> Store:
-    """Make ``stations``, which has one row per id and date, the whole table, laid out as it is."""
-    loaded = store.replace({STATION_TABLE: stations.select(*STATION_COLUMNS)})
+    """Make ``stations``, which has one row per id and date, the whole table.
+
+    Each file is sorted by key, which takes no shuffle and lets a keyed read skip nearly all of it.
+    """
+    in_key_order = stations.select(*STATION_COLUMNS).sortWithinPartitions(*STATION_KEY)
+    loaded = store.replace({STATION_TABLE: in_key_order})
     return keep_statistics(loaded) if store.has(STATISTICS) else loaded
 
 
 def keep_statistics(store: Store) -> Store:
     """Write the statistics of the table as it stands. Every later upsert keeps them current."""
-    return store.replace({STATISTICS: summarise(read_stations(store))})
+    return start_statistics(store, read_stations(store, "seq", "tiebreak"))
 
 
 def upsert(
@@ -39,20 +44,12 @@ def upsert(
     """
     in_key_order = changes.sortWithinPartitions(*STATION_KEY)
     changed = store.append({STATION_TABLE: in_key_order, **(alongside or {})})
-    return _refresh_statistics(changed) if store.has(STATISTICS) else changed
+    if not store.has(STATISTICS):
+        return changed
+    written = with_month(changed.last_appended(STATION_TABLE))
+    return refresh_statistics(changed.append({DAYS_BY_MONTH: written}))
 
 
 def upsert_readings(store: Store, readings: DataFrame) -> Store:
     """Write the valid readings to the table, without publishing or quarantining any."""
     return upsert(store, latest_observations(readings))
-
-
-def _refresh_statistics(store: Store) -> Store:
-    """Recompute the stations that the newest write touched, and carry the others over.
-
-    Running totals would not do: neither an overwritten maximum nor a NaN can be taken out again.
-    """
-    touched = KeyedTable.compute(store.last_appended(STATION_TABLE).select("id").distinct(), "id")
-    refreshed = summarise(winning_versions(touched.join(store.read(STATION_TABLE), "semi")))
-    untouched = touched.join(store.read(STATISTICS), "anti")
-    return store.replace({STATISTICS: untouched.unionByName(refreshed)})

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationbook.jobs.ingest import TOPIC_LOG, unpublished
+from stationbook.jobs.ingest import SEEN, TOPIC_LOG, unseen
 from stationbook.operators.messages import (
     LOG_ORDER,
     decode_json_messages,
@@ -31,7 +31,8 @@ REPLAY_DEAD_LETTERS = Dataset("replay_dead_letters", f"topic string, {DEAD_LETTE
 
 def publish_readings(store: Store, readings: DataFrame, codec: str = "json") -> Store:
     """Append one message per reading that the store's topic log lacks, and commit."""
-    return store.append({TOPIC_LOG: to_messages(unpublished(store, readings), codec)}).commit()
+    new = unseen(store, readings)
+    return store.append({TOPIC_LOG: to_messages(new, codec), SEEN: new.masks.rows}).commit()
 
 
 def compact_log(store: Store, messages: DataFrame) -> Store:

@@ -11,7 +11,7 @@ from stationbook.functions.dates import parse_day
 from stationbook.functions.json_codec import REPORT_MEMBERS, decode_json, encode_json
 from stationbook.functions.proto_codec import decode_proto, encode_proto
 from stationbook.functions.validity import rejection_reason
-from stationbook.operators.repeats import without_hot_repeats
+from stationbook.operators.repeats import Deliveries
 from stationbook.session import checkpointed
 
 
@@ -28,9 +28,12 @@ LOG_PARTITIONS = 12
 # Of two messages in one topic, the later is the one that is greater in these columns.
 LOG_ORDER = ("log_offset", "log_partition")
 
+# A log partition is written in at least so many ranges of offsets, none of which is wider than this.
+_MIN_RANGES, _MAX_RANGE_BITS = 64, 18
+
 
 def to_messages(
-    readings: DataFrame, codec: str = "json", log_partitions: int = LOG_PARTITIONS
+    readings: Deliveries, codec: str = "json", log_partitions: int = LOG_PARTITIONS
 ) -> DataFrame:
     """One message per distinct reading, valid or not, laid out for writing to a log.
 
@@ -40,11 +43,13 @@ def to_messages(
     """
     if codec not in CODECS:
         raise ValueError(f"unknown codec {codec!r}, expected one of {sorted(CODECS)}")
+    range_bits = ((readings.high - readings.low) // (2 * _MIN_RANGES)).bit_length()
     return (
-        without_hot_repeats(readings)
+        readings.thinned()
         .withColumn("log_partition", F.pmod(F.xxhash64("station_id"), log_partitions))
-        .repartitionByRange("log_partition", "seq")
-        .dropDuplicates(["log_partition", "seq"])
+        .withColumn("offset_range", F.shiftright("seq", min(range_bits, _MAX_RANGE_BITS)))
+        .repartition("log_partition", "offset_range")
+        .dropDuplicates(["log_partition", "offset_range", "seq"])
         .select(
             F.col("seq").alias("log_offset"),
             "log_partition",

@@ -1,14 +1,28 @@
 """Recognising readings that are delivered again, within a run or batch and across them.
 
-Across them, a job's own output serves as ``seen``, holding each ``seq`` once. A repeat is thus
-recognised however late it comes, and no state grows in memory.
+Across them, a job keeps the ``seq`` values that it has seen as rows of ``block, mask``: one bit for
+each of 64 consecutive numbers. A repeat is thus recognised however late it comes, no state grows in
+memory, and a batch looks only at the blocks that it touches.
 """
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from stationbook.functions.bits import shift_left
 from stationbook.operators.keyed_join import KeyedTable
-from stationbook.operators.skew import HotGroups
+from stationbook.operators.skew import HotGroups, rows_per_share
+
+SEQ_MASKS = "block bigint, mask bigint"
+
+_BLOCK_BITS = 6
+# The seen blocks are read through at most this many ranges, which the scan can skip by.
+_RANGES = 32
 
 
 def drop_repeats(rows: DataFrame) -> DataFrame:
@@ -16,28 +30,83 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["seq"])
 
 
-def without_hot_repeats(rows: DataFrame) -> DataFrame:
-    """The rows with any reading that is repeated often enough to swamp a task left only once.
+def merge_masks(masks: DataFrame) -> DataFrame:
+    """One row per block."""
+    return masks.groupBy("block").agg(F.bit_or("mask").alias("mask"))
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """Some readings, and what one pass over their ``seq`` values has shown."""
+
+    rows: DataFrame
+    masks: KeyedTable
+    # How many rows there are at most, in all and in the fullest block, and bounds on their seq.
+    count: int
+    most_in_block: int
+    low: int
+    high: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Deliveries:
+        """Make that pass."""
+        blocks = rows.groupBy(_block().alias("block")).agg(
+            F.bit_or(_bit()).alias("mask"), F.count("*").alias("rows")
+        )
+        totals = {
+            "count": F.sum("rows"),
+            "most_in_block": F.max("rows"),
+            "low": F.shiftleft(F.min("block"), _BLOCK_BITS),
+            "high": F.shiftleft(F.max("block"), _BLOCK_BITS) + ((1 << _BLOCK_BITS) - 1),
+        }
+        found = Observation()
+        observed = blocks.observe(found, *(F.zeroifnull(v).alias(k) for k, v in totals.items()))
+        return cls(rows, KeyedTable.compute(observed.drop("rows"), "block"), **found.get)
+
+    def without(self, seen: DataFrame) -> Deliveries:
+        """Those whose ``seq`` is not in the masks of ``seen``. A small batch never shuffles those."""
+        known = seen.where(self._in_ranges()).withColumnRenamed("mask", "known")
+        repeated = (
+            self.masks.join(known, "inner")
+            .groupBy("block")
+            .agg(F.bit_or(F.col("mask").bitwiseAND(F.col("known"))).alias("repeated"))
+        )
+        repeats = KeyedTable.compute(repeated.where(F.col("repeated") != 0), "block")
+        if not repeats.size_bytes:
+            return self
+        fresh = F.bitwise_not(F.zeroifnull("repeated"))
+        rows = repeats.join(self.rows.withColumn("block", _block()), "left")
+        masks = repeats.join(self.masks.rows, "left")
+        masks = masks.select("block", F.col("mask").bitwiseAND(fresh).alias("mask"))
+        return replace(
+            self,
+            rows=rows.where(_bit().bitwiseAND(fresh) != 0).select(*self.rows.columns),
+            masks=replace(self.masks, rows=masks.where(F.col("mask") != 0)),
+        )
 
-    Other repeats stay, for a shuffle that the caller needs anyway to bring together.
-    """
-    return HotGroups.find(rows, keys=[], order=["seq"]).thinned(rows)
+    def thinned(self) -> DataFrame:
+        """The rows with any reading that is repeated often enough to swamp a task left only once.
 
+        Other repeats stay, for a shuffle that the caller needs anyway to bring together.
+        """
+        if self.most_in_block <= rows_per_share(self.rows, self.count):
+            return self.rows
+        return HotGroups.find(self.rows, [], ["seq"], total=self.count).thinned(self.rows)
 
-def seen_in_range(seen: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``seq`` values of ``seen`` in the range that the rows span. Other files are skipped.
+    def _in_ranges(self) -> Column:
+        """A condition that holds for the touched blocks, and for few of those far from them."""
+        first, last = self.low >> _BLOCK_BITS, self.high >> _BLOCK_BITS
+        block = F.col("block")
+        if last - first < self.count:
+            return block.between(first, last)
+        stretch = F.floor((block - first) / ((last - first) // _RANGES + 1))
+        spans = self.masks.rows.groupBy(stretch).agg(F.min(block), F.max(block)).collect()
+        return reduce(or_, (block.between(low, high) for _, low, high in spans), F.lit(False))
 
-    Sorted numbers compress so well that Spark would broadcast millions of them, hence the hint.
-    """
-    low, high = rows.agg(F.min("seq"), F.max("seq")).first()
-    return seen.select("seq").where(F.col("seq").between(F.lit(low), F.lit(high))).hint("merge")
 
+def _block() -> Column:
+    return F.shiftright("seq", _BLOCK_BITS)
 
-def not_seen_before(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """All rows whose ``seq`` was not seen.
 
-    Only that column is shuffled, and only once, which suits rows that several outputs will read.
-    """
-    repeated = rows.select("seq").distinct().join(seen_in_range(seen, rows), "seq")
-    repeats = KeyedTable.compute(repeated, "seq")
-    return repeats.join(rows, "anti") if repeats.size_bytes else rows
+def _bit() -> Column:
+    return shift_left(F.lit(1), F.pmod("seq", F.lit(1 << _BLOCK_BITS)))

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationbook.jobs.ingest import ingest
-from stationbook.jobs.table import STATISTICS, keep_statistics, upsert_readings
+from stationbook.jobs.statistics import read_statistics
+from stationbook.jobs.table import keep_statistics, upsert_readings
 from stationbook.operators import upsert
 from stationbook.operators.feed import in_arrival_order
 from stationbook.operators.readings import observations
 from stationbook.operators.statistics import summarise
 from stationbook.plans import shared_sql
 from stationbook.plans.stores import output_store, store_with_history
-from stationbook.schemas import STATION_KEY
+from stationbook.schemas import STATION_COLUMNS, STATION_KEY
 from stationbook.session import checkpointed, small_table
 from stationbook.sources.report_files import ReportFiles
-from stationbook.sources.station_table import read_stations
+from stationbook.sources.station_table import STATION_TABLE, compact, read_stations
 from stationbook.sources.store import Dataset, Store
 from stationbook.sources.tables import read_table
 
@@ -111,15 +112,18 @@ FROM (VALUES (1), (2), (3)) AS runs (run) LEFT JOIN taken USING (run) GROUP BY r
 
 
 def process_during_ingest(
-    spark: SparkSession, data_dir: str, cut: datetime = datetime(2024, 5, 15, tzinfo=timezone.utc)
+    spark: SparkSession,
+    data_dir: str,
+    cut: datetime = datetime(2024, 5, 15, tzinfo=timezone.utc),
+    store_path: str | None = None,
 ) -> DataFrame:
     """Statistics of the table as it was opened at ``cut``, computed after ingest has moved on.
 
-    The store is always a new one, since an existing one might hold later readings already.
+    The store should be a new one, since an existing one might hold later readings already.
     """
     readings = read_table(spark, data_dir, "readings")
     before_cut = F.col("received_at") < F.lit(cut)
-    store = store_with_history(spark, data_dir)
+    store = store_with_history(spark, data_dir, store_path)
     store = upsert_readings(store, readings.where(before_cut)).commit()
     opened = read_stations(Store.open(spark, store.root))
     upsert_readings(store, readings.where(~before_cut)).commit()
@@ -138,6 +142,40 @@ GROUP BY id
 """
 
 
+def stations_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    cut: datetime = datetime(2024, 6, 1, tzinfo=timezone.utc),
+    runs: int = 3,
+    store_path: str | None = None,
+) -> DataFrame:
+    """The table that a reader ``opened`` at ``cut``, and all records of the ``compacted`` one.
+
+    In between, the table is compacted, takes the later readings and is compacted again. The replaced
+    parts stay for that reader; ``Store.free_folded`` removes them once it is done.
+    """
+    readings = read_table(spark, data_dir, "readings")
+    before_cut = F.col("received_at") < F.lit(cut)
+    store = store_with_history(spark, data_dir, store_path)
+    for portion in in_arrival_order(readings.where(before_cut), runs):
+        store = upsert_readings(store, portion).commit()
+    opened = read_stations(store).select(F.lit("opened").alias("state"), *STATION_COLUMNS)
+    compact(upsert_readings(compact(store), readings.where(~before_cut)).commit())
+    records = Store.open(spark, store.root).read(STATION_TABLE)
+    return opened.union(records.select(F.lit("compacted"), *STATION_COLUMNS))
+
+
+OPENED_AND_COMPACTED_SQL = f"""
+WITH {shared_sql.INGESTED},
+early AS (
+    SELECT id, date, arg_max(tmax, seq) AS tmax, arg_max(tmin, seq) AS tmin FROM observed
+    WHERE received_at < TIMESTAMPTZ '2024-06-01 00:00:00+00' GROUP BY id, date)
+SELECT 'opened' AS state, * FROM early
+UNION ALL SELECT 'opened', id, date, tmax, tmin FROM stations ANTI JOIN early USING (id, date)
+UNION ALL SELECT 'compacted', * FROM ingested
+"""
+
+
 def station_stats_refresh(
     spark: SparkSession, data_dir: str, runs: int = 3, store_path: str | None = None
 ) -> DataFrame:
@@ -146,7 +184,7 @@ def station_stats_refresh(
     store = keep_statistics(store_with_history(spark, data_dir, store_path)).commit()
     for portion in in_arrival_order(readings, runs):
         store = upsert_readings(store, portion).commit()
-    return store.read(STATISTICS)
+    return read_statistics(store)
 
 
 INGESTED_STATISTICS_SQL = f"""

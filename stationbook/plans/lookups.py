@@ -1,13 +1,17 @@
-"""Requests for a station's highest temperature."""
+"""Requests about single stations: their highest temperature and their stored days."""
 
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationbook.jobs.table import upsert_readings
 from stationbook.operators import lookups
 from stationbook.operators.point_in_time import maxima_when_requested
 from stationbook.plans import shared_sql
+from stationbook.plans.stores import store_with_history
+from stationbook.schemas import STATION_KEY
+from stationbook.sources.station_table import read_station
 from stationbook.sources.tables import read_table
 
 
@@ -28,6 +32,30 @@ FROM (VALUES ('QX0000001'), ('x'' OR ''1''=''1')) AS asked (station_id)
 """
 
 
+def station_keyed_read(
+    spark: SparkSession,
+    data_dir: str,
+    station_ids: Sequence[str] = ("QX0000001", "qx0000001", "QX%"),
+    store_path: str | None = None,
+) -> DataFrame:
+    """Some stations' days, each read by key from the whole table after an ingest run.
+
+    The other defaults show that an id is compared exactly and is never taken for a pattern.
+    """
+    for station_id in station_ids:
+        lookups.check_station_id(station_id)
+    store = store_with_history(spark, data_dir, store_path)
+    store = upsert_readings(store, read_table(spark, data_dir, "readings")).commit()
+    histories = (read_station(store, station_id) for station_id in station_ids)
+    return reduce(DataFrame.union, histories).orderBy(*STATION_KEY)
+
+
+STATION_HISTORIES_SQL = f"""
+WITH {shared_sql.INGESTED}
+SELECT * FROM ingested WHERE id IN ('QX0000001', 'qx0000001', 'QX%') ORDER BY id, date
+"""
+
+
 def station_max_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to a whole table of requests at once."""
     maxima = lookups.station_maxima(read_table(spark, data_dir, "stations"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationbook.jobs.ingest import account_by_station
-from stationbook.jobs.table import STATISTICS
+from stationbook.jobs.statistics import read_statistics
 from stationbook.plans import shared_sql
 from stationbook.plans.models import scoring_tree
 from stationbook.plans.stores import output_store, store_with_history
@@ -62,10 +62,16 @@ UNION ALL SELECT id, date, tmax, tmin FROM stations ANTI JOIN consumed USING (id
 """
 
 
-def stream_latest(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+def stream_latest(
+    spark: SparkSession,
+    data_dir: str,
+    store_path: str | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """The last version of each station-day that the running state emitted to its change log."""
     store = output_store(spark, store_path)
-    job = changes.latest_versions(stream_table(store, data_dir, "readings"), store.root)
+    readings = stream_table(store, data_dir, "readings")
+    job = changes.latest_versions(readings, store.root, state_partitions)
     return changes.last_emitted(job.drain())
 
 
@@ -78,7 +84,7 @@ def stream_station_stats(
     """The live count, average and maximum per station, as published after the last batch."""
     store = output_store(spark, store_path)
     job = ingest.live_statistics(stream_table(store, data_dir, "readings"), store.root)
-    return job.drain().read(STATISTICS)
+    return read_statistics(job.drain())
 
 
 FEED_STATISTICS_SQL = f"""

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -52,16 +52,30 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 @contextmanager
-def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within a block, apply those of the settings that the session has left unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, apply some settings."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Within a block, apply those of the settings that the session has left unset."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return overriding(spark, unset)
+
+
+def is_cluster(spark: SparkSession) -> bool:
+    """Whether tasks run in processes of their own, which may have other local folders."""
+    return spark.sparkContext.master.partition("[")[0] != "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,7 +86,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if is_cluster(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stationbook-"))
     return spark.sparkContext.getCheckpointDir()

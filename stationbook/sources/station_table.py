@@ -14,6 +14,9 @@ from stationbook.schemas import STATION_COLUMNS, STATION_KEY, STATIONS
 from stationbook.session import broadcast_limit
 from stationbook.sources.store import Dataset, Store
 
+# A keyed read takes about this many rows from each file.
+PAGE_ROWS = 4096
+
 _BROADCAST_BYTES_PER_KEY = 16
 # Sparing the oldest part its shuffle pays once it is this many times larger than the rest.
 _LARGE_BASE_RATIO = 4
@@ -38,7 +41,10 @@ def winning_versions(versions: DataFrame) -> DataFrame:
 
 
 STATION_TABLE = Dataset(
-    "stations", f"{STATIONS}, seq bigint, tiebreak bigint", merge=winning_versions
+    "stations",
+    f"{STATIONS}, seq bigint, tiebreak bigint",
+    merge=lambda versions: winning_versions(versions).sortWithinPartitions(*STATION_KEY),
+    page_rows=PAGE_ROWS,
 )
 
 
@@ -47,10 +53,18 @@ def read_stations(store: Store, *also: str) -> DataFrame:
     return _current_versions(store).select(*STATION_COLUMNS, *also)
 
 
+def read_station(store: Store, station_id: str) -> DataFrame:
+    """One station's rows. Files are sorted by key, so the scan skips the pages of all others."""
+    versions = store.read(STATION_TABLE).where(F.col("id") == station_id)
+    return winning_versions(versions).select(*STATION_COLUMNS)
+
+
 def compact(store: Store) -> Store:
-    """Rewrite the table as one part in key order, which is read without a shuffle."""
-    winners = winning_versions(store.read(STATION_TABLE))
-    return store.replace({STATION_TABLE: winners.sortWithinPartitions(*STATION_KEY)})
+    """Fold the committed table into one part, which is read without a shuffle.
+
+    This takes effect at once. A running ingest goes on undisturbed, and its writes are kept.
+    """
+    return store.fold(STATION_TABLE)
 
 
 def _current_versions(store: Store) -> DataFrame:

@@ -6,16 +6,17 @@ least that cures this::
 
     <root>/<dataset>/part=<unique>/   ordinary Parquet, written once and never touched again
     <root>/_commits/<version>.json    the parts that make up each dataset, and progress marks
+    <root>/_folds/<part>.json         one part that stands for this part and some later ones
 
-Until its commit file exists, a write is invisible and harmless. Nothing is ever deleted, so a
-reader keeps the state that it opened. A store has one writer at a time.
+Until its commit file exists, a write is invisible and harmless. Parts are removed only on request, so
+a reader keeps the state that it opened. A store has one writer at a time. Folding parts changes no
+row and needs no commit, so it can run beside that writer.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
-import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -45,6 +46,8 @@ class Dataset:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    # A filtered scan skips whole pages, so small ones suit sorted rows that are read by key.
+    page_rows: int = 20_000
 
 
 class Part(NamedTuple):
@@ -73,7 +76,7 @@ class Store:
             return cls(spark, root)
         state = json.loads(files.read_text(spark, _commit_file(root, version)))
         parts = {name: tuple(Part(*p) for p in listed) for name, listed in state["parts"].items()}
-        return cls(spark, root, version, parts, state["marks"])
+        return cls(spark, root, version, parts, state["marks"])._folded()
 
     def has(self, dataset: Dataset) -> bool:
         """Whether the dataset was created, even if it is empty."""
@@ -148,6 +151,33 @@ class Store:
         """Commit ``rows`` as the whole of a dataset, and read them back."""
         return self.replace({dataset: rows}).commit().read(dataset)
 
+    def fold(self, dataset: Dataset) -> Store:
+        """Merge a dataset's committed parts into one, which all who open the store then read.
+
+        The writer may meanwhile merge some of them into a part of its own, so the dataset must be
+        one in which a row that is stored twice counts once.
+        """
+        parts = self._filled_parts(dataset.name)
+        if len(parts) < 2:
+            return self
+        merged = self._write(dataset, dataset.merge(self.read(dataset, parts)))
+        record = {"dataset": dataset.name, "version": self.version, "old": parts, "new": merged}
+        try:
+            files.create_text(self.spark, self._fold_file(parts[0].name), json.dumps(record))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{dataset.name} was folded meanwhile") from error
+        return self._with_parts({dataset.name: (merged,)})
+
+    def free_folded(self) -> list[str]:
+        """Remove the parts that folds replaced. Ask for this only when their readers are done.
+
+        Only parts that this run wrote are removed. Those that remain are returned.
+        """
+        folds = (self._fold_record(name) for name in self._folded_names())
+        replaced = {self.path_of(f["dataset"], Part(*old)) for f in folds for old in f["old"]}
+        unused = (folder for folder in self.unused_folders() if folder in replaced)
+        return [folder for folder in unused if not files.remove_own(self.spark, folder)]
+
     def unused_folders(self) -> list[str]:
         """Parts that this state does not use, for a retention job to expire once they are old."""
         return [
@@ -157,6 +187,31 @@ class Store:
             if found not in {part.name for part in parts}
         ]
 
+    def _folded(self) -> Store:
+        """This state with the folds applied that were made of it or of an earlier one."""
+        store, folded_names = self, self._folded_names()
+        for name in self.parts:
+            while (parts := store._filled_parts(name)) and parts[0].name in folded_names:
+                fold = self._fold_record(parts[0].name)
+                if fold["version"] > self.version:
+                    break
+                newer = (part for part in parts if list(part) not in fold["old"])
+                store = store._with_parts({name: (Part(*fold["new"]), *newer)})
+        return store
+
+    def _folded_names(self) -> set[str]:
+        found = files.list_names(self.spark, f"{self.root}/_folds")
+        return {name.removesuffix(".json") for name in found if name.endswith(".json")}
+
+    def _fold_record(self, part_name: str) -> dict[str, Any]:
+        return json.loads(files.read_text(self.spark, self._fold_file(part_name)))
+
+    def _fold_file(self, part_name: str) -> str:
+        return f"{self.root}/_folds/{part_name}.json"
+
+    def _filled_parts(self, name: str) -> tuple[Part, ...]:
+        return tuple(part for part in self.parts.get(name, ()) if part.rows)
+
     def _with_parts(self, changed: Mapping[str, tuple[Part, ...]]) -> Store:
         return dataclasses.replace(self, parts={**self.parts, **changed})
 
@@ -166,7 +221,7 @@ class Store:
         A part is rewritten only along with newer ones that hold at least as many rows, so over its
         life a row is rewritten a logarithmic number of times.
         """
-        parts = tuple(part for part in self.parts_of(dataset) if part.rows)
+        parts = self._filled_parts(dataset.name)
         if len(parts) < MAX_PARTS:
             return parts
         sizes = [part.rows for part in parts]
@@ -181,7 +236,8 @@ class Store:
         rows = rows.observe(counted, F.count("*").alias("rows"))
         if dataset.sort_by:
             rows = rows.sortWithinPartitions(*dataset.partition_by, *dataset.sort_by)
-        rows.write.partitionBy(*dataset.partition_by).parquet(f"{self.root}/{dataset.name}/{name}")
+        writer = rows.write.option("parquet.page.row.count.limit", dataset.page_rows)
+        writer.partitionBy(*dataset.partition_by).parquet(f"{self.root}/{dataset.name}/{name}")
         return Part(name, counted.get["rows"])
 
 
@@ -202,4 +258,4 @@ def _latest_version(spark: SparkSession, root: str) -> int:
 
 
 def _new_part_name() -> str:
-    return f"part={uuid.uuid4().hex}"
+    return f"part={files.new_name()}"

@@ -19,10 +19,18 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_STATE_PARTITIONS = 8
 
 
-def latest_versions(readings: DataFrame, root: str) -> StreamJob:
-    """Append to the change log the station-days that got a newer reading in each batch."""
+def latest_versions(
+    readings: DataFrame, root: str, state_partitions: int | None = None
+) -> StreamJob:
+    """Append to the change log the station-days that got a newer reading in each batch.
+
+    The first start fixes the number of ``state_partitions`` for good, so choose it for the size that
+    the table will reach. By default it is the session's shuffle partitions, or one per core.
+    """
     # Spark emits every key that a batch touches. The winner carries the time of the batch that
     # first brought it, which tells a new version from a repeated or outdated reading.
     this_batch = -F.unix_micros(F.current_timestamp())
@@ -35,13 +43,14 @@ def latest_versions(readings: DataFrame, root: str) -> StreamJob:
         .where(F.col("winner.batch") == this_batch)
         .select(*STATION_KEY, *temperatures(F.col("winner.tmax")), "winner.seq")
     )
-    cores = readings.sparkSession.sparkContext.defaultParallelism
+    one_per_core = max(readings.sparkSession.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
     return StreamJob(
         changes,
         root,
         lambda store, batch: store.append({CHANGE_LOG: batch}).commit(),
         output_mode="update",
-        default_settings={**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)},
+        settings={_STATE_PARTITIONS: str(state_partitions)} if state_partitions else {},
+        default_settings={**_STATE_SETTINGS, _STATE_PARTITIONS: str(one_per_core)},
     )
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationbook.jobs.ingest import IngestOptions, ingest
-from stationbook.jobs.table import STATISTICS, keep_statistics, upsert, upsert_readings
+from stationbook.jobs.statistics import STATISTICS
+from stationbook.jobs.table import keep_statistics, upsert, upsert_readings
 from stationbook.jobs.topics import DEAD_LETTERS
 from stationbook.operators.messages import LOG_ORDER, decode_json_messages, sift
 from stationbook.operators.readings import temperatures

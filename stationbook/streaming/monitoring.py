@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from stationbook.functions.dates import utc_hour
 from stationbook.functions.validity import is_measured
+from stationbook.jobs.ingest import SEEN, unseen
 from stationbook.operators.keyed_join import KeyedTable
 from stationbook.operators.readings import is_valid_reading, observations
+from stationbook.operators.repeats import drop_repeats
 from stationbook.sources.store import Dataset, Store
-from stationbook.streaming.runner import StreamJob, append_once
+from stationbook.streaming.runner import StreamJob
 
-ARRIVALS = Dataset("arrivals", "seq bigint, hour_start timestamp, valid boolean", sort_by=("seq",))
 HOURLY_COUNTS = Dataset(
     "hourly_counts", "hour_start timestamp, delivered bigint, stored bigint, rejected bigint"
 )
@@ -24,11 +25,10 @@ def ingest_rate(readings: DataFrame, root: str) -> StreamJob:
     """
 
     def apply(store: Store, batch: DataFrame) -> None:
-        hour_start = utc_hour(F.col("received_at")).alias("hour_start")
-        arrivals = batch.select("seq", hour_start, is_valid_reading().alias("valid"))
-        logged = append_once(store, ARRIVALS, arrivals, batch)
-        counts = _add_up(store.read(HOURLY_COUNTS), arrivals, logged.last_appended(ARRIVALS))
-        logged.replace({HOURLY_COUNTS: counts}).commit()
+        new = unseen(store, batch)
+        firsts = drop_repeats(_arrivals(new.rows))
+        counts = _add_up(store.read(HOURLY_COUNTS), _arrivals(batch), firsts)
+        store.emptied(HOURLY_COUNTS).append({HOURLY_COUNTS: counts, SEEN: new.masks.rows}).commit()
 
     return StreamJob(readings, root, apply)
 
@@ -43,18 +43,24 @@ def record_alerts(readings: DataFrame, stations: DataFrame, root: str) -> Stream
     )
 
     def apply(store: Store, batch: DataFrame) -> None:
-        observed, degrees = observations(batch), F.col("degrees")
+        new = unseen(store, batch)
+        observed, degrees = observations(new.rows), F.col("degrees")
         alerts = (
             records.narrowed_to(observed)
             .join(observed, "inner")
             .withColumnRenamed("tmax", "degrees")
             .where(is_measured(degrees) & (degrees > F.col("stored_max")))
         )
-        append_once(store, ALERTS, alerts, batch).commit()
+        store.append({ALERTS: drop_repeats(alerts), SEEN: new.masks.rows}).commit()
 
     return StreamJob(readings, root, apply)
 
 
+def _arrivals(readings: DataFrame) -> DataFrame:
+    hour_start = utc_hour(F.col("received_at")).alias("hour_start")
+    return readings.select("seq", hour_start, is_valid_reading().alias("valid"))
+
+
 def _add_up(counts: DataFrame, arrivals: DataFrame, first_arrivals: DataFrame) -> DataFrame:
     """The hourly counts with all arrivals delivered, and the first ones stored or rejected."""
     valid = F.col("valid").cast("int")

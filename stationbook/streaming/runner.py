@@ -8,9 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stationbook.operators.repeats import drop_repeats, seen_in_range
-from stationbook.session import defaulting
-from stationbook.sources.store import Dataset, Store
+from stationbook.session import defaulting, overriding
+from stationbook.sources.store import Store
 
 
 @dataclass(frozen=True)
@@ -25,7 +24,8 @@ class StreamJob:
     root: str
     apply: Callable[[Store, DataFrame], object]
     output_mode: str = "append"
-    # Session settings for this query alone, where the session does not have its own.
+    # Session settings for this query alone. The defaults yield to those that the session has.
+    settings: Mapping[str, str] = field(default_factory=dict)
     default_settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
@@ -40,7 +40,8 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        with defaulting(self.stream.sparkSession, self.default_settings):
+        spark = self.stream.sparkSession
+        with defaulting(spark, self.default_settings), overriding(spark, self.settings):
             return writer.start()
 
     def drain(self) -> Store:
@@ -66,11 +67,3 @@ class StreamJob:
             batch.write.format("noop").mode("append").save()
         else:
             self.apply(store.mark(query=query, batch=batch_id), batch)
-
-
-def append_once(store: Store, dataset: Dataset, rows: DataFrame, batch: DataFrame) -> Store:
-    """Of the rows made from a batch, append one per ``seq`` that the dataset does not hold yet."""
-    new = drop_repeats(rows)
-    if store.row_count(dataset):
-        new = new.join(seen_in_range(store.read(dataset), batch), "seq", "anti")
-    return store.append({dataset: new})

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from stationbook.jobs.ingest import SEEN, unseen
 from stationbook.models.examples import usable
 from stationbook.models.trees import Tree, predict
 from stationbook.operators.lookups import answer_requests, station_maxima
 from stationbook.operators.readings import observations
+from stationbook.operators.repeats import drop_repeats
 from stationbook.sources.store import Dataset, Store
-from stationbook.streaming.runner import StreamJob, append_once
+from stationbook.streaming.runner import StreamJob
 
 ANSWERS = Dataset("answers", "request_id bigint, station_id string, status string, max_temp double")
 SCORED_READINGS = Dataset(
@@ -33,7 +35,8 @@ def score_readings(readings: DataFrame, tree: Tree | None, root: str) -> StreamJ
     """Append the tree's prediction for each distinct valid reading whose degrees are not NaN."""
 
     def apply(store: Store, batch: DataFrame) -> None:
-        scored = predict(tree, usable(observations(batch)))
-        append_once(store, SCORED_READINGS, scored, batch).commit()
+        new = unseen(store, batch)
+        scored = predict(tree, drop_repeats(usable(observations(new.rows))))
+        store.append({SCORED_READINGS: scored, SEEN: new.masks.rows}).commit()
 
     return StreamJob(readings, root, apply)

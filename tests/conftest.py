@@ -28,9 +28,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def samples_dir():
+    """The folder that holds the samples of realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples_dir):
     """The smallest sample of realistic tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{samples_dir}/sf0.001"
 
 
 @pytest.fixture(scope="session")

@@ -43,7 +43,9 @@ class Site:
             self.deliveries += 1
             report = {"date": str(day), "degrees": degrees, "station_id": station_id}
             lines.append(json.dumps({"seq": self.deliveries, **report}))
-        (self.folder / "reports" / f"{self.deliveries}.json").write_text("\n".join(lines))
+        draft = self.folder / "draft"
+        draft.write_text("\n".join(lines))
+        draft.rename(self.folder / "reports" / f"{self.deliveries}.json")
 
     def command(self, *arguments):
         main(["--config", str(self.folder / "config.json"), *arguments])
@@ -123,11 +125,12 @@ def test_the_command_ingests_before_it_processes_and_looks_up(spark, site, capsy
 def test_the_command_resumes_compacts_and_previews(spark, site, capsys):
     site.deliver(("A", DAY, 1.0), ("A", DAY, 9.0), ("B", "today", 2.0))
     site.command("--ingest", "--max-records", "1")
-    site.command("--ingest", "--resume", "--compact", "--preview")
+    site.command("--ingest", "--resume", "--compact", "--unused", "--preview")
     lines = capsys.readouterr().out.splitlines()
     assert lines[1] == "Stored 1 readings and rejected 1."
     assert "|  A|2024-01-01| 9.0| 4.0|" in lines
     assert len(site.store(spark).parts_of(STATION_TABLE)) == 1
+    assert sum("/stations/part=" in line for line in lines) == 2
 
 
 def test_following_ends_cleanly_on_a_signal(spark, site):
@@ -149,6 +152,34 @@ def test_following_ends_cleanly_on_a_signal(spark, site):
     assert not spark.streams.active
 
 
+def test_lookups_and_compaction_go_on_beside_a_running_ingest(spark, site, application):
+    def arrives(*report):
+        site.deliver(report)
+        query.processAllAvailable()
+
+    query = application.follow()
+    try:
+        arrives("A", DAY + timedelta(1), 30.0)
+        assert application.highest_temperature("A") == Answer(30.0, cached=False)
+        assert application.highest_temperature("A") == Answer(30.0, cached=True)
+        arrives("A", DAY, 20.0)
+        site.deliver(("A", DAY + timedelta(1), 10.0))
+        application.compact()
+        query.processAllAvailable()
+        assert query.isActive and application.highest_temperature("A").max_temp == 20.0
+    finally:
+        query.stop()
+    assert rows_of(application.history("A"), "tmax") == [(20.0,), (10.0,)]
+    assert len(site.store(spark).parts_of(STATION_TABLE)) < 3
+
+
+def test_a_cluster_refuses_a_store_below_the_working_folder(spark, site, monkeypatch):
+    monkeypatch.setattr("stationbook.application.is_cluster", lambda _: True)
+    Application(spark, configure(site.overrides))
+    with pytest.raises(ConfigError, match="store.path"):
+        Application(spark, configure({}))
+
+
 def test_answers_are_remembered_until_ingest_changes_the_table(site, application):
     site.deliver(("A", DAY, 30.0))
     application.ingest()

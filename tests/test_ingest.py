@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationbook.jobs.ingest import QUARANTINE, TOPIC_LOG, UNREADABLE_RECORDS, IngestOptions, ingest
-from stationbook.jobs.table import STATISTICS, keep_statistics, load_history, upsert_readings
+from stationbook.jobs.statistics import read_statistics
+from stationbook.jobs.table import keep_statistics, load_history, upsert_readings
 from stationbook.operators.feed import in_arrival_order, until_stored
+from stationbook.plans import ingest as plans
+from stationbook.plans.streams import LATEST_VERSIONS_SQL
 from stationbook.schemas import REPORT_COLUMNS, REPORTS, STATIONS
 from stationbook.session import JOB_ERRORS, small_table
 from stationbook.sources.report_files import ReportFiles, write_json_reports
@@ -16,7 +19,7 @@ from stationbook.sources.station_table import read_stations
 from stationbook.sources.store import Store
 from stationbook.sources.tables import read_table
 from tests.support.brute_force import to_proto
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.tables import write_file
 
 DAY, NEXT_DAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -130,8 +133,8 @@ def test_kept_statistics_forget_overwritten_values(spark, store, feed):
     store = keep_statistics(load_history(store, small_table(spark, history, STATIONS))).commit()
     expected = [("A", 2, 4.0, 7.0), ("B", 1, 8.0, 8.0), ("C", 1, None, None)]
     once = ingest(store, feed).store
-    assert_same_rows(once.read(STATISTICS), expected)
-    assert_same_rows(upsert_readings(once, feed).read(STATISTICS), expected)
+    assert_same_rows(read_statistics(once), expected)
+    assert_same_rows(read_statistics(upsert_readings(once, feed)), expected)
 
 
 def test_an_opened_table_stays_while_later_readers_see_new_readings(spark, store, feed):
@@ -142,6 +145,25 @@ def test_an_opened_table_stays_while_later_readers_see_new_readings(spark, store
     assert_same_rows(read_stations(Store.open(spark, store.root)), TABLE)
 
 
+def test_later_readers_see_what_was_ingested_during_processing(spark, awkward_dir, store):
+    plans.process_during_ingest(spark, awkward_dir, store_path=store.root)
+    table = read_stations(Store.open(spark, store.root))
+    assert_matches_sql(table, plans.INGESTED_TABLE_SQL, awkward_dir)
+
+
+def test_the_refreshed_maxima_of_all_stations_are_written(spark, awkward_dir, store):
+    plans.station_max_changes(spark, awkward_dir, store.root)
+    maxima_sql = f"SELECT id, max_temp FROM ({plans.INGESTED_STATISTICS_SQL})"
+    written = Store.open(spark, store.root).read(plans.STATION_MAXIMA)
+    assert_matches_sql(written, maxima_sql, awkward_dir)
+
+
+def test_a_folder_of_report_files_is_ingested_like_the_table(spark, awkward_dir, tmp_path):
+    write_json_reports(read_table(spark, awkward_dir, "readings"), str(tmp_path / "reports"))
+    ingested = plans.ingest_report_folder(spark, str(tmp_path / "reports"))
+    assert_matches_sql(ingested, LATEST_VERSIONS_SQL, awkward_dir)
+
+
 def test_json_report_files_lose_nothing(spark, awkward_dir, tmp_path):
     readings = read_table(spark, awkward_dir, "readings")
     write_json_reports(readings, str(tmp_path / "reports"))

@@ -12,6 +12,7 @@ SQL_OF_QUERY = {
     ingest.ingest_resume: ingest.RESUMED_RUNS_SQL,
     ingest.process_during_ingest: ingest.STATISTICS_AT_CUT_SQL,
     ingest.station_stats_refresh: ingest.INGESTED_STATISTICS_SQL,
+    ingest.stations_compaction: ingest.OPENED_AND_COMPACTED_SQL,
     ingest.upsert_changes: ingest.NET_CHANGES_SQL,
     ingest.station_max_changes: ingest.CHANGED_MAXIMA_SQL,
     feed.reading_observations: feed.OBSERVATIONS_SQL,
@@ -29,10 +30,12 @@ SQL_OF_QUERY = {
     stations.daily_network_stats: stations.NETWORK_DAYS_SQL,
     stations.station_latest_day: stations.LATEST_DAYS_SQL,
     stations.station_gaps: stations.GAPS_SQL,
+    stations.station_series_fill: stations.FILLED_SERIES_SQL,
     stations.station_record_highs: stations.RECORD_HIGHS_SQL,
     stations.station_rolling_stats: stations.ROLLING_STATISTICS_SQL,
     stations.station_outliers: stations.OUTLIERS_SQL,
     lookups.station_max: lookups.HIGHEST_TEMPERATURE_SQL,
+    lookups.station_keyed_read: lookups.STATION_HISTORIES_SQL,
     lookups.station_max_lookup: lookups.ANSWERS_SQL,
     lookups.lookup_during_ingest: lookups.ANSWERS_WHEN_REQUESTED_SQL,
     lookups.approx_popular_lookups: lookups.MOST_REQUESTED_SQL,

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from stationbook.jobs.ingest import QUARANTINE, TOPIC_LOG
-from stationbook.jobs.table import STATISTICS
+from stationbook.jobs.statistics import read_statistics
 from stationbook.jobs.topics import DEAD_LETTERS
 from stationbook.models.binning import BinnedExamples
 from stationbook.models.trees import train_tree
@@ -106,8 +106,8 @@ def test_continuous_ingest_waits_for_input_and_stops_on_request(spark, inbox, st
 
 def test_live_statistics(readings, store):
     midway, final = crash_and_drain(ingest.live_statistics(readings, store.root))
-    assert_same_rows(midway.read(STATISTICS), [("A", 1, 30.0, 30.0), ("B", 1, 20.0, 20.0)])
-    assert_same_rows(final.read(STATISTICS), [("A", 1, 10.0, 10.0), ("B", 1, 20.0, 20.0)])
+    assert_same_rows(read_statistics(midway), [("A", 1, 30.0, 30.0), ("B", 1, 20.0, 20.0)])
+    assert_same_rows(read_statistics(final), [("A", 1, 10.0, 10.0), ("B", 1, 20.0, 20.0)])
 
 
 def test_the_change_log_holds_only_new_versions(readings, store):
@@ -119,6 +119,13 @@ def test_the_change_log_holds_only_new_versions(readings, store):
     assert emitted == [[("A", 5)], [("B", 7)], [("A", 8)]]
 
 
+def test_the_running_state_has_the_partitions_that_were_asked_for(spark, readings, store):
+    changes.latest_versions(readings, store.root, state_partitions=3).drain()
+    names = os.listdir(f"{store.root}/_checkpoint/state/0")
+    assert sorted(filter(str.isdigit, names)) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_ingest_rate(readings, store):
     midway, final = crash_and_drain(monitoring.ingest_rate(readings, store.root))
     assert_same_rows(midway.read(monitoring.HOURLY_COUNTS), [(START, 6, 2, 1), (OTHER[1], 1, 1, 0)])

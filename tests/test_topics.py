@@ -16,6 +16,7 @@ from stationbook.jobs.topics import (
     rebuild_table,
 )
 from stationbook.operators.messages import to_messages
+from stationbook.operators.repeats import Deliveries
 from stationbook.plans import topics
 from stationbook.sources.tables import read_table
 from tests.support import brute_force
@@ -74,7 +75,7 @@ def test_a_busy_log_partition_is_written_as_several_ordered_files(
 
 def test_an_unknown_codec_is_refused(spark, empty_dir):
     with pytest.raises(ValueError, match="unknown codec"):
-        to_messages(read_table(spark, empty_dir, "readings"), codec="xml")
+        to_messages(Deliveries.of(read_table(spark, empty_dir, "readings")), codec="xml")
 
 
 def test_binary_topic_decodes_as_by_brute_force(spark, data_dir):
