@@ -1,9 +1,10 @@
 """Connecting the similar members of groups of any size, without ever listing a group's pairs.
 
-Only connectivity is wanted, so a task returns one link per member at most. A group that is too large
-for a task is cut into blocks, and each two blocks meet in a task of their own. In a huge group that
-would be much work. There a cheap first pass connects what it can, and the members of the largest
-component that it finds are *settled*: two blocks of those need not meet. No link is lost either way.
+Only connectivity is wanted, so a task returns one link per member at most. A group that is too
+large for a task is cut into blocks, and each two blocks meet in a task of their own. In a huge
+group that would be much work. There a cheap first pass connects what it can, and the members of the
+largest component that it finds are *settled*: two blocks of those need not meet. No link is lost
+either way.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from stationbook.llm.scratch import Scratch
 Comparer = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
 # From this many blocks on, a group gets the first pass.
-_HUGE_BLOCKS = 8
+HUGE_BLOCKS = 8
 _TILES_PER_BATCH = 2000
 
 
@@ -39,11 +40,11 @@ def spanning_links(members: DataFrame, compare: Comparer, scratch: Scratch) -> D
     large, greatest = scratch.measured(loads, F.max("total"))
     if greatest is None:
         return _link_tiles(members.withColumn("tile", F.col("group")), compare)
-    if greatest < _HUGE_BLOCKS:
+    if greatest < HUGE_BLOCKS:
         blocks = large.select("group", F.ceil("total").alias("open"), F.lit(0).alias("settled"))
         return _link_tiles(_tiled(members.withColumn("is_settled", F.lit(False)), blocks), compare)
 
-    huge = members.join(large.where(F.col("total") >= _HUGE_BLOCKS), "group")
+    huge = members.join(large.where(F.col("total") >= HUGE_BLOCKS), "group")
     found = connected_components(_link_tiles(_dealt_twice(huge), compare), scratch)
     marked = scratch.table(_with_settled(members, huge, found, scratch))
     settled_load = F.when(F.col("is_settled"), F.col("load")).otherwise(0)
@@ -82,7 +83,8 @@ def _tiled(members: DataFrame, blocks: DataFrame) -> DataFrame:
     """
     sized = members.join(blocks, "group", "left").fillna({"open": 1, "settled": 0})
     draw, is_settled = F.xxhash64("node"), F.col("is_settled")
-    own = F.when(is_settled, F.col("open") + F.pmod(draw, "settled")).otherwise(F.pmod(draw, "open"))
+    among_settled = F.col("open") + F.pmod(draw, "settled")
+    own = F.when(is_settled, among_settled).otherwise(F.pmod(draw, "open"))
     partners = F.col("open") + F.when(is_settled, 0).otherwise(F.col("settled"))
     met = sized.where(F.col("open") > 0).withColumn("other", F.explode(_below(partners)))
     tile = F.xxhash64("group", F.least(own, "other"), F.greatest(own, "other"))
@@ -94,7 +96,7 @@ def _below(count: Column) -> Column:
 
 
 def _link_tiles(tiled: DataFrame, compare: Comparer) -> DataFrame:
-    """The links within each tile. A small tile can be much work, so tasks are not merged by size."""
+    """The links within each tile. A small one can be much work, so tasks are not merged."""
     tasks = int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = tiled.drop("group", "load").repartition(tasks, "tile")
     return dealt.sortWithinPartitions("tile", "node").mapInArrow(partial(_links, compare), LINKS)

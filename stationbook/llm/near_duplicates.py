@@ -7,11 +7,15 @@
    into clusters of candidates. Texts that merely share a passage drop out here.
 5. Only the texts of candidates are fetched. Links are confirmed on their full sets, and the
    connected components of the confirmed links are the groups.
+
+A *crowd* is a bucket or cluster of many thousands, which a template or a much-edited text causes.
+Even estimates would be too many there. All its nodes become candidates, and those that have too
+many shingles of their own to reach the threshold with any other are set aside by counting.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -25,14 +29,15 @@ from pyspark.sql import functions as F
 from stationbook.llm import hyperminhash
 from stationbook.llm.arrays import from_matrix
 from stationbook.llm.components import connected_components
-from stationbook.llm.grouping import spanning_links
+from stationbook.llm.grouping import HUGE_BLOCKS, spanning_links
 from stationbook.llm.scratch import Scratch, scratch_space
 from stationbook.llm.selection import lacking, matching
 from stationbook.llm.shingles import Overlaps, shingle_sets
-from stationbook.llm.text import per_text
+from stationbook.llm.text import per_text, text_slices
 from stationbook.session import checkpointed
 
 _SUMMARY = "n_shingles bigint, print_high bigint, print_low bigint, sketch binary"
+_HOLDINGS = "shingle bigint, first bigint, last bigint"
 _FINGERPRINT = ["print_high", "print_low"]
 
 
@@ -53,6 +58,11 @@ class Likeness:
         if not 0 < self.threshold <= 1:
             raise ValueError(f"the threshold lies above 0 and up to 1, but is {self.threshold}")
 
+    @property
+    def crowd_texts(self) -> int:
+        """The size from which a bucket or cluster is a crowd."""
+        return HUGE_BLOCKS * self.block_texts
+
     def reached_by(self, common, union):
         """Whether sets with these sizes of intersection and union are near duplicates."""
         least = Fraction(str(self.threshold))
@@ -63,8 +73,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row.
 
     The component is the least id that links lead to, and that document is the one to keep. A text
-    that is null or has no words links with nothing. Rows without an id get no result, and a repeated
-    row gets a repeated one.
+    that is null or has no words links with nothing. Rows without an id get no result, and a
+    repeated row gets a repeated one.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
     summary = per_text("text", _SUMMARY, partial(_summarise, likeness)).alias("summary")
@@ -76,7 +86,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
             .agg(F.min("doc_id"), F.first("n_shingles"), F.first("sketch"))
             .toDF(*_FINGERPRINT, "node", "n_shingles", "sketch")
         )
-        groups = _confirmed(texts, _candidates(nodes, likeness, scratch), likeness, scratch)
+        candidates = _candidates(nodes, likeness, scratch)
+        groups = _confirmed(texts, nodes, candidates, likeness, scratch)
         by_set = nodes.join(groups, "node", "left").select(*_FINGERPRINT, "node", "root")
         component = F.coalesce("root", "node", "doc_id")
         return checkpointed(
@@ -124,14 +135,19 @@ def _candidates(nodes: DataFrame, likeness: Likeness, scratch: Scratch) -> DataF
     # A set so small that one more shingle is too much can only link with its copies.
     size = F.col("n_shingles")
     linkable = nodes.where(likeness.reached_by(size, size + 1)).select("node", size, "sketch")
-    members = matching(linkable, _shared_buckets(linkable, likeness, scratch), "node")
+    shared = _shared_buckets(linkable, likeness, scratch)
+    buckets, greatest = scratch.measured(shared, F.max("size"))
+    is_crowd = F.col("size") >= likeness.crowd_texts
+    members = matching(linkable, buckets.where(~is_crowd).select("group", "node"), "node")
     members = members.withColumn("load", F.lit(1 / likeness.block_texts))
     links = spanning_links(members, partial(_by_estimate, likeness), scratch)
+    if (greatest or 0) >= likeness.crowd_texts:
+        links = links.union(buckets.where(is_crowd).select("node", "root").distinct())
     return connected_components(links, scratch)
 
 
 def _shared_buckets(nodes: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
-    """``group`` and ``node`` for the buckets that hold several nodes.
+    """Each ``node`` of the buckets with several, with their ``group``, ``size`` and least ``root``.
 
     Near copies meet in many bands. Of the buckets with just the same nodes, only one is needed.
     """
@@ -145,27 +161,70 @@ def _shared_buckets(nodes: DataFrame, likeness: Likeness, scratch: Scratch) -> D
     banded = keyed.select(F.explode("keys").alias("group"), "node")
     buckets = (
         banded.groupBy("group")
-        .agg(F.count("*").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("content"))
-        .where(F.col("nodes") > 1)
-        .groupBy("content")
+        .agg(F.count("*"), F.min("node"), F.bit_xor(F.xxhash64("node")))
+        .toDF("group", "size", "root", "content")
+        .where(F.col("size") > 1)
+        .groupBy("size", "root", "content")
         .agg(F.min("group").alias("group"))
     )
-    return scratch.table(matching(banded, scratch.table(buckets.select("group")), "group"))
+    return matching(banded, scratch.table(buckets.drop("content")), "group")
 
 
 def _confirmed(
-    texts: DataFrame, candidates: DataFrame, likeness: Likeness, scratch: Scratch
+    texts: DataFrame, nodes: DataFrame, candidates: DataFrame, likeness: Likeness, scratch: Scratch
 ) -> DataFrame:
     """The components of the pairs of candidates whose full sets are similar enough."""
-    firsts = candidates.select("root").distinct().select(F.col("root").alias("node"), "root")
-    clusters = scratch.table(candidates.union(firsts).withColumnRenamed("root", "group"))
-    load = 1 / likeness.block_texts + F.octet_length("text") / likeness.block_bytes
+    sizes = candidates.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    sizes, greatest = scratch.measured(sizes, F.max("size"))
+    clusters = candidates.union(sizes.select("root", "root")).toDF("node", "group")
     members = matching(texts.withColumnRenamed("doc_id", "node"), clusters, "node")
+    if (greatest or 0) >= likeness.crowd_texts:
+        members = scratch.table(members)
+        crowds = sizes.where(F.col("size") >= likeness.crowd_texts).toDF("group", "size")
+        loners = _loners(members.join(crowds, "group", "semi"), nodes, likeness, scratch)
+        members = members.join(loners, "node", "anti")
+    load = 1 / likeness.block_texts + F.octet_length("text") / likeness.block_bytes
     members = members.withColumn("load", F.least(load, F.lit(1.0)))
     links = spanning_links(members, partial(_by_full_sets, likeness), scratch)
     return connected_components(links, scratch)
 
 
+def _loners(
+    members: DataFrame, nodes: DataFrame, likeness: Likeness, scratch: Scratch
+) -> DataFrame:
+    """The members of crowds that provably link with nothing.
+
+    At best, a node's partner has all its shingles that any other has, and is the smallest of the
+    crowd.
+    """
+    holdings = members.select("node", "text").mapInArrow(partial(_holdings, likeness), _HOLDINGS)
+    own_shingles = (
+        holdings.groupBy("shingle")
+        .agg(F.min("first").alias("node"), F.max("last").alias("last"))
+        .where(F.col("node") == F.col("last"))
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    sized = members.select("group", "node").join(nodes.select("node", "n_shingles"), "node")
+    sized = scratch.table(sized)
+    smallest = scratch.table(sized.groupBy("group").agg(F.min("n_shingles").alias("smallest")))
+    common = F.col("n_shingles") - F.col("own")
+    reachable = likeness.reached_by(common, F.col("own") + F.greatest(common, "smallest"))
+    return sized.join(smallest, "group").join(own_shingles, "node").where(~reachable).select("node")
+
+
+def _holdings(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each shingle of a slice of texts, the least and the greatest node that has it."""
+    for batch in batches:
+        for rows, texts in text_slices(batch["text"]):
+            sets = shingle_sets(texts, likeness.shingle_words)
+            holders = np.repeat(batch["node"][rows].to_numpy(), [len(each) for each in sets])
+            held = pa.table({"shingle": np.concatenate(sets).view(np.int64), "node": holders})
+            by_shingle = held.group_by("shingle", use_threads=False)
+            ends = by_shingle.aggregate([("node", "min"), ("node", "max")])
+            yield from ends.rename_columns({"node_min": "first", "node_max": "last"}).to_batches()
+
+
 def _registers(sketches: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, hyperminhash.BUCKETS)
 

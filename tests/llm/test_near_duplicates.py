@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from stationbook.llm import hyperminhash
+from stationbook.llm.grouping import spanning_links
 from stationbook.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from stationbook.llm.queries import TEXT_DUPLICATES_SQL, text_duplicates
 from stationbook.llm.shingles import Overlaps
@@ -26,7 +27,7 @@ def brute_force(rows, percent):
         if ours and 100 * len(ours & theirs) >= percent * len(ours | theirs)
     )
     roots = least_reachable(sets, pairs)
-    return [(doc_id, len(sets[doc_id]), roots[doc_id], roots[doc_id] == doc_id) for doc_id, _ in rows]
+    return [(n, len(sets[n]), roots[n], roots[n] == n) for n, _ in rows]
 
 
 def numbered_words(start, shingles):
@@ -34,7 +35,7 @@ def numbered_words(start, shingles):
 
 
 def planted_rows():
-    """Copies, a crowd of near copies on both sides of the threshold, a chain and a shared passage."""
+    """Copies, near copies on both sides of the threshold, a chain and a shared passage."""
     rng, original = random.Random(7), prose("original", 150).split()
     texts = [prose("copied")] * 40 + [prose("copied").upper().replace(" ", "\t\n")]
     for variant in range(120):
@@ -47,7 +48,7 @@ def planted_rows():
 
 
 def random_sets(size, shared, pairs):
-    hashes = np.random.default_rng(size).integers(2**64, size=(pairs, 2 * size - shared), dtype="u8")
+    hashes = np.random.default_rng(size).integers(0, 2**64, (pairs, 2 * size - shared), np.uint64)
     return [side for row in hashes for side in (row[:size], row[-size:])]
 
 
@@ -91,6 +92,21 @@ def test_no_link_is_lost_however_groups_are_cut(spark, as_if_large, block_texts)
     assert_same_rows(found, brute_force(rows, 85))
 
 
+def test_a_crowd_that_shares_a_template_is_not_compared_in_pairs(spark, monkeypatch):
+    rows = [(n, f"{numbered_words(0, 100)} {numbered_words(1000 * n, 20)}") for n in range(1, 400)]
+    rows.append((0, f"{rows[-1][1]} again"))
+    compared = []
+
+    def watched(members, *more):
+        compared.append(members.count())
+        return spanning_links(members, *more)
+
+    monkeypatch.setattr("stationbook.llm.near_duplicates.spanning_links", watched)
+    found = near_duplicate_groups(documents(spark, rows), Likeness(0.85, block_texts=4))
+    assert_same_rows(found, brute_force(rows, 85))
+    assert compared[-1] == 2
+
+
 def test_the_threshold_itself_links(spark):
     sizes = [(0, 100), (0, 85), (1000, 101), (1000, 85), (2000, 7), (2000, 6), (3000, 6), (3000, 5)]
     docs = documents(spark, [(n, numbered_words(*size)) for n, size in enumerate(sizes)])
