@@ -1,9 +1,9 @@
 """Approximate search for the largest inner products, through learned partitions.
 
 A ``Router`` is fitted on a bounded sample and assigns every row to a partition. A query is sent to
-its most probable partitions, where its products with their rows are computed exactly, and the best of
-each are merged. How many partitions that takes is measured: an audit searches all rows by brute force
-for a sample of the queries. Large partitions, and crowds of queries, are cut into blocks.
+its most probable partitions, where its products with their rows are computed exactly, and the best
+of each are merged. How many partitions that takes is measured: an audit searches all rows by brute
+force for a sample of the queries. Large partitions, and crowds of queries, are cut into blocks.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from stationbook.llm.arrays import blocks, list_array, offsets_of, ranges, to_matrix
 from stationbook.llm.router import Router
 from stationbook.llm.selection import bounded_sample
 from stationbook.llm.vectors import directions, usable_vectors
-from stationbook.session import small_table
+from stationbook.session import checkpointed, small_table
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double, audit_recall double"
 _MATCHES = "query_id bigint, matches array<struct<vec_id: bigint, score: double, part: int>>"
@@ -46,29 +46,32 @@ class IndexPlan:
 def nearest_neighbours(
     embeddings: DataFrame, queries: DataFrame, k: int, plan: IndexPlan = IndexPlan()
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id``, ``score`` and ``audit_recall`` of each query's ``k`` best.
+    """``query_id, rank, vec_id, score, audit_recall`` for each query's ``k`` best rows.
 
-    Both tables have a ``vec_id`` and an ``embedding``, and a query never finds its own id. The score
-    is the inner product in double precision, and ties go to the smaller id. A query gets fewer rows
-    only if there are fewer candidates. Only ``usable_vectors`` take part, and a repeated row counts
-    once.
+    Both tables have a ``vec_id`` and an ``embedding``, and a query never finds its own id. The
+    score is the inner product in double precision, and ties go to the smaller id. A query gets
+    fewer rows only if there are fewer candidates. Only ``usable_vectors`` take part, and a repeated
+    row counts once.
     """
     if k < 1:
         raise ValueError(f"k must be positive, but is {k}")
     columns = F.col("vec_id").cast("bigint"), "embedding"
     is_usable, row_count = usable_vectors(embeddings)
     rows, queries = (each.select(*columns).where(is_usable) for each in (embeddings, queries))
-    audited = bounded_sample(queries, plan.audit_queries, "vec_id", seed=1).toArrow()
-    if not audited:
+    queries = checkpointed(queries.dropDuplicates(["vec_id"]))
+    query_count = queries.count()
+    if not row_count or not query_count:
         return small_table(rows.sparkSession, [], _RESULT)
 
     router = _fit_router(rows, row_count, plan)
-    indexed = rows.withColumn("part", _partition(router))
+    indexed = checkpointed(rows.withColumn("part", _partition(router)))
     sizes = np.zeros(router.partitions, np.int64)
     for part, count in indexed.groupBy("part").agg(F.count_distinct("vec_id")).collect():
         sizes[part] = count
+    sample = bounded_sample(queries, plan.audit_queries, "vec_id", seed=1, total=query_count)
+    audited = sample.toArrow()
     probes, recall = _audit(indexed, audited, router, k, plan.recall)
-    layout = _Layout.of(router, sizes, probes, k, audited, queries.count(), plan.block_rows)
+    layout = _Layout.of(router, sizes, probes, k, audited, query_count, plan.block_rows)
     found = _best(_probe(indexed, queries, layout), k)
     return found.select("query_id", "rank", "vec_id", "score", F.lit(recall).alias("audit_recall"))
 
@@ -111,7 +114,9 @@ class _Layout:
 
 
 def _fit_router(rows: DataFrame, row_count: int, plan: IndexPlan) -> Router:
-    sample = bounded_sample(rows, plan.sample_rows, "vec_id").toArrow()
+    sample = bounded_sample(rows, plan.sample_rows, "vec_id", total=row_count).toArrow()
+    # A table of one repeated row may have thinned out to nothing.
+    sample = sample or rows.limit(1).toArrow()
     units = np.unique(directions(to_matrix(sample["embedding"])), axis=0)
     wanted = max(row_count / plan.block_rows, plan.min_partitions)
     teachable = max(len(units) / _MIN_SAMPLES_PER_PARTITION, 1)
@@ -157,7 +162,7 @@ def _probe(indexed: DataFrame, queries: DataFrame, layout: _Layout) -> DataFrame
     def routes(embeddings: pa.Array) -> pa.Array:
         return layout.routes(embeddings)
 
-    def tiled(side: DataFrame, own: str, other: str):
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         counts = {"row_block": layout.row_blocks, "query_block": layout.query_blocks}
         own_count, other_count = (F.lit(counts[n].tolist())[F.col("part")] for n in (own, other))
         return (
@@ -169,11 +174,9 @@ def _probe(indexed: DataFrame, queries: DataFrame, layout: _Layout) -> DataFrame
     def rerank(asking: pa.Table, rows: pa.Table) -> pa.Table:
         return _matches(layout.k, asking, rows)
 
-    # Naming the columns anew keeps the two sides apart where both come from one table.
-    routed = queries.select(*(F.col(name).alias(name) for name in queries.columns))
-    routed = routed.withColumn("part", F.explode(routes("embedding")))
-    by_tile = tiled(routed, "query_block", "row_block")
-    return by_tile.cogroup(tiled(indexed, "row_block", "query_block")).applyInArrow(rerank, _MATCHES)
+    routed = queries.withColumn("part", F.explode(routes("embedding")))
+    tiles = tiled(routed, "query_block", "row_block")
+    return tiles.cogroup(tiled(indexed, "row_block", "query_block")).applyInArrow(rerank, _MATCHES)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -184,7 +187,6 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _matches(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
-    queries = queries.take(np.unique(queries["vec_id"].to_numpy(), return_index=True)[1])
     asking, found, scores = _top_rows(queries, rows, k)
     best = rows.select(["vec_id", "part"]).take(found).add_column(1, "score", pa.array(scores))
     offsets = np.searchsorted(asking, np.arange(len(queries) + 1))

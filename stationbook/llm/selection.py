@@ -9,9 +9,18 @@ from stationbook.functions.bits import shift_left, shift_right
 BITMAP_ROWS = 1 << 18
 
 
-def bounded_sample(rows: DataFrame, size: int, *keys: str, seed: int = 0) -> DataFrame:
-    """At most ``size`` rows, chosen by a hash of their keys, so that every run picks the same."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(size)
+def bounded_sample(
+    rows: DataFrame, size: int, *keys: str, seed: int = 0, total: int | None = None
+) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of their keys, so that every run picks the same.
+
+    The rows are counted unless their ``total`` is given, and thinned out to match. Otherwise every
+    task would send ``size`` of its own to be compared.
+    """
+    total = rows.count() if total is None else total
+    # Where a row would stand if all were shuffled.
+    place = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(max(total, 1)))
+    return rows.where(place < 2 * size + 20).orderBy(place, *keys).limit(size)
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Counting the tokens of every document without tokenizing any document.
 
-A corpus repeats the same pre-tokens over and over. Each distinct one is tokenized once, and only its
-number of pieces is kept. Those numbers are joined to each document's pre-token frequencies and
+A corpus repeats the same pre-tokens over and over. Each distinct one is tokenized once, and only
+its number of pieces is kept. Those numbers are joined to each document's pre-token frequencies and
 summed. Word frequencies are as skewed as keys can be, so the join has two parts: the most frequent
 pre-tokens, of which there is a bounded number, are joined where the texts lie, and only the rare
 rest is shuffled.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from stationbook.session import checkpointed
 
 FREQUENT_PRETOKENS = 250_000
 
-# Longer pre-tokens are never sent to every task, which bounds what is by 16 MB.
+# No longer pre-token counts as frequent, so the table that every task gets stays under 20 MB.
 _FREQUENT_BYTES = 64
+_LEVELS_PER_DOUBLING = 8
 # A task sends its counts on once it holds this many rows of them.
 _TALLY_ROWS = 1_000_000
 
@@ -50,14 +52,8 @@ def count_tokens(
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     with scratch_space(docs.sparkSession, "token-counts") as scratch:
         vocabulary = scratch.table(pretoken_vocabulary(texts, tokenizer_json))
-        frequent = (
-            vocabulary.where(F.octet_length("pretoken") <= _FREQUENT_BYTES)
-            .where(F.col("uses") > 1)
-            .orderBy(F.desc("uses"))
-            .limit(frequent_pretokens)
-            .toArrow()
-        )
-        to_terms = partial(_terms, PreTokenizer(tokenizer_json), frequent.drop_columns("uses"))
+        frequent = _most_frequent(vocabulary, frequent_pretokens)
+        to_terms = partial(_terms, PreTokenizer(tokenizer_json), frequent)
         return checkpointed(_summed(scratch.table(texts.mapInArrow(to_terms, _TERMS)), vocabulary))
 
 
@@ -81,6 +77,16 @@ def pretoken_vocabulary(docs: DataFrame, tokenizer_json: bytes) -> DataFrame:
     )
 
 
+def _most_frequent(vocabulary: DataFrame, count: int) -> pa.Table:
+    """At most ``count`` pre-tokens and their pieces. A histogram of uses says where to stop."""
+    short = vocabulary.where((F.octet_length("pretoken") <= _FREQUENT_BYTES) & (F.col("uses") > 1))
+    level = F.floor(F.log2("uses") * _LEVELS_PER_DOUBLING)
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    reached = accumulate(pretokens for _, pretokens in histogram)
+    too_low = next((row[0] for row, total in zip(histogram, reached) if total > count), 0)
+    return short.where(level > too_low).select("pretoken", "pieces").toArrow()
+
+
 def _tally(split: PreTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often a task's texts use each pre-token."""
 
@@ -104,8 +110,7 @@ def _tally(split: PreTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def _terms(
     split: PreTokenizer, frequent: pa.Table, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per document, a row with its bytes and the tokens of its frequent pre-tokens, and a row with
-    the frequency of each rare one."""
+    """The terms of each document's sum: one for all frequent pre-tokens, and one per rare one."""
     # The last entry stands for the pre-tokens that are not frequent.
     pieces = np.append(frequent["pieces"].to_numpy(), 0)
     names = [*_DOCUMENT, "pretoken", "times", "n_bytes", "tokens"]
