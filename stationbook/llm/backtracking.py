@@ -1,10 +1,10 @@
 """Exact byte-pair encoding from left to right, by backtracking instead of merging.
 
-A sequence of pieces is the BPE encoding of its text exactly if every two neighbours are the encoding
-of *their* text. So the encoder tries the longest piece at each position, checks it against the piece
-before, and otherwise tries the next shorter one. Where none fits it steps back. An encoding is
-unique, so a position from which the search failed once can never be a border: a bitfield records
-those, and keeps the work linear in the length of the text.
+A sequence of pieces is the BPE encoding of its text exactly if every two neighbours are the
+encoding of *their* text. So the encoder tries the longest piece at each position, checks it against
+the piece before, and otherwise tries the next shorter one. Where none fits it steps back. An
+encoding is unique, so a position from which the search failed once can never be a border: a
+bitfield records those, and keeps the work linear in the length of the text.
 """
 
 from __future__ import annotations

@@ -3,8 +3,8 @@
 Both kinds name their response in ``WARC-Refers-To`` and keep its address and date. The metadata
 record holds, as JSON, every WARC and HTTP header of the source, its digests and whether they are
 right, and the page's title, meta data and links. It points to its conversion record with
-``WARC-Concurrent-To``. New record ids follow from the source's, so a task that runs again writes the
-same bytes. Each response is handled where it lies, without a shuffle.
+``WARC-Concurrent-To``. New record ids follow from the source's, so a task that runs again writes
+the same bytes. Each response is handled where it lies, without a shuffle.
 """
 
 from __future__ import annotations
@@ -115,7 +115,8 @@ def _origin(source: Message, response: Message) -> Derivative:
 
 
 def _derivative(origin: Derivative, kind: str, block: bytes, *more: tuple[str, str]) -> Derivative:
-    name = f"{kind} {origin.refers_to} {origin.target_uri} {origin.warc_date} {origin.source_digest}"
+    capture = f"{origin.refers_to} {origin.target_uri} {origin.warc_date}"
+    name = f"{kind} {capture} {origin.source_digest}"
     record_id, block_digest = f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>", warc.digest(block)
     fields = [
         ("WARC-Type", kind),

@@ -1,8 +1,8 @@
 """The hierarchical navigable small-world graph of one shard (Malkov and Yashunin, 2018).
 
 Many searches advance in step, so that NumPy does the work, and nodes are inserted in small batches.
-Nodes must come in random order. Then the first ones can be those of the upper layers, and each layer
-is a table of neighbours for a prefix of the nodes.
+Nodes must come in random order. Then the first ones can be those of the upper layers, and each
+layer is a table of neighbours for a prefix of the nodes.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ class SmallWorld:
         return graph
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``beam`` nearest nodes found for each unit query, nearest first, and their cosines."""
+        """The ``beam`` nearest nodes found for each unit query, in order, and their cosines."""
         found = []
         for block in blocks(len(queries), _SEARCH_BATCH):
             entries = self._descend(queries[block], level=0)
@@ -62,7 +62,7 @@ class SmallWorld:
     def _explore(
         self, queries: np.ndarray, entries: np.ndarray, links: np.ndarray, width: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Beam search in one layer: expand the nearest open node until the whole beam is expanded."""
+        """Beam search in one layer: expand the nearest open node until the beam has none."""
         active = np.arange(len(queries))
         visited = np.zeros((len(queries), len(links) + 1), bool)
         visited[:, NO_NODE] = True

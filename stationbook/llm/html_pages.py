@@ -48,7 +48,7 @@ class Page:
 
 
 def decode_page(payload: bytes, content_type: str) -> str:
-    """The payload in the encoding that its first bytes, the header or the page name, or in UTF-8."""
+    """The text, in the encoding that the first bytes, the header or the page name, or UTF-8."""
     if payload.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return payload.decode("utf-16", "replace")
     declared = _CHARSET.search(content_type) or _CHARSET.search(payload[:1024].decode("latin-1"))

@@ -42,7 +42,7 @@ def sketch(sets: Sequence[np.ndarray]) -> np.ndarray:
 
 def register_chances(sizes: np.ndarray) -> np.ndarray:
     """For sets of these sizes, the probability of each value that a filled register can have."""
-    zeros, mantissas = np.divmod(np.arange((_MOST_ZEROS + 1) << _MANTISSA_BITS), 1 << _MANTISSA_BITS)
+    zeros, mantissas = np.indices((_MOST_ZEROS + 1, 1 << _MANTISSA_BITS)).reshape(2, -1)
     has_one = zeros < _MOST_ZEROS
     width = 0.5 ** (zeros + has_one + _MANTISSA_BITS)
     low = ((has_one << _MANTISSA_BITS) + mantissas) * width
@@ -73,7 +73,7 @@ class Estimates:
 
 
 def least_plausible_estimate(similarity: float) -> float:
-    """The estimate that a pair of this similarity reaches in all but about one case in a million."""
+    """The estimate that a pair of this similarity misses about once in a million times."""
     return similarity - _DEVIATIONS * math.sqrt(similarity * (1 - similarity) / BUCKETS)
 
 

@@ -43,7 +43,8 @@ def encode_documents(docs: DataFrame, model: bytes, with_decoded: bool = False)
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     """``doc_id`` and ``text`` for each row of ``doc_id`` and ``ids``.
 
-    Null ids are skipped, a null list counts as empty, and an id outside the model as the unknown one.
+    Null ids are skipped, a null list counts as empty, and an id outside the model as the unknown
+    one.
     """
     rows = encoded.select(F.col("doc_id").cast("bigint"), F.array_compact("ids").alias("ids"))
     return rows.mapInArrow(partial(_with_codec, model, _decoded), "doc_id bigint, text string")

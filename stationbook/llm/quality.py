@@ -54,7 +54,7 @@ class QualityCut:
 
 
 def learn_cut(docs: DataFrame, labels: DataFrame, reject_share: float | None = None) -> QualityCut:
-    """Learn a ranking from labels, and cut it at a quantile: by default the ``separating_share``."""
+    """Learn a ranking from labels and cut it at a quantile, by default ``separating_share``."""
     ranker = fit_ranker(docs, preferences_from_labels(labels))
     ranked = rank_documents(docs, ranker)
     share = separating_share(ranked, labels) if reject_share is None else reject_share
@@ -64,7 +64,8 @@ def learn_cut(docs: DataFrame, labels: DataFrame, reject_share: float | None = N
 def preferences_from_labels(labels: DataFrame, pairs: int = MAX_PAIRS) -> DataFrame:
     """Up to ``pairs`` rows of ``winner_id`` and ``loser_id``, whose ``quality`` is 1 and 0.
 
-    Documents are dealt into buckets several times, and each bucket gives one pair. Nulls are ignored.
+    Documents are dealt into buckets several times, and each bucket gives one pair. Nulls are
+    ignored.
     """
     known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
     buckets = min(max(known.count() // 4, 1), pairs)

@@ -23,11 +23,12 @@ TOKEN_LIMIT = 1024
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict. The labels of ``held_out`` ones were not used."""
     cut = quality.learn_cut(read_texts(spark, data_dir), _training_labels(spark, data_dir))
-    return _as_predictions(quality.score_quality(cut.ranked, cut.least_strength), "good", "strength")
+    scored = quality.score_quality(cut.ranked, cut.least_strength)
+    return _as_predictions(scored, "good", "strength")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and toxic passages. The labels of ``held_out`` ones were not used."""
+    """Each document's toxicity and toxic passages. Labels of ``held_out`` ones were not used."""
     docs = read_texts(spark, data_dir)
     model = toxicity.fit_toxicity(docs, _training_labels(spark, data_dir))
     return _as_predictions(toxicity.score_toxicity(docs, model), "toxic", "passages")
@@ -48,7 +49,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the training sequences, and a checksum of its ids."""
     docs = read_texts(spark, data_dir)
     sequences = packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), PACKING)
     return packing.document_pieces(sequences).select(
@@ -65,7 +66,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of SentencePiece ids, and digests of them and of their decoded text."""
+    """Each document's number of SentencePiece ids, and digests of those and of their text."""
     docs = read_texts(spark, data_dir)
     encoded = pieces.encode_documents(docs, tokenizer_file(PIECE_MODEL), with_decoded=True)
     return encoded.select(

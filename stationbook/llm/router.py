@@ -16,6 +16,7 @@ from stationbook.llm.arrays import blocks, offsets_of
 _NEIGHBOURS = 10
 _SPECTRAL_STEPS, _REFINING_STEPS = 40, 12
 _HIDDEN, _EPOCHS, _MIN_STEPS, _BATCH, _LEARNING_RATE = 128, 12, 200, 256, 0.01
+_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 
 
 @dataclass(frozen=True)
@@ -68,13 +69,14 @@ class Router:
         steps = max(_EPOCHS * len(units) // _BATCH, _MIN_STEPS)
         for step in range(1, steps + 1):
             rows = generator.integers(len(units), size=_BATCH)
-            rate = _LEARNING_RATE * (1 - step / steps) * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            unbiasing = math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
+            rate = _LEARNING_RATE * (1 - step / steps) * unbiasing
             gradients = self._gradients(units[rows], labels[rows])
             for value, mean, square, slope in zip(
                 self.parameters, means, squares, gradients, strict=True
             ):
-                mean += 0.1 * (slope - mean)
-                square += 0.001 * (slope**2 - square)
+                mean += (1 - _MEAN_DECAY) * (slope - mean)
+                square += (1 - _SQUARE_DECAY) * (slope**2 - square)
                 value -= rate * mean / (np.sqrt(square) + 1e-8)
 
     def _gradients(self, units: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
@@ -87,7 +89,7 @@ class Router:
 
 
 def nearest_rows(units: np.ndarray, count: int) -> np.ndarray:
-    """For each of a sample's unit vectors, the ``count`` nearest, which include itself or a copy."""
+    """For each of a sample's unit vectors, the ``count`` nearest, itself among them."""
     found = []
     for block in blocks(len(units), (1 << 21) // len(units)):
         order = np.argpartition(units[block] @ units.T, -count, axis=1)

@@ -24,7 +24,7 @@ _CELLS = 1 << 21
 
 @dataclass(frozen=True)
 class GraphSearch:
-    """When two vectors are near duplicates, and how the graphs that find them are built and used."""
+    """When two vectors are near duplicates, and how graphs are built and searched for them."""
 
     threshold: float = 0.9
     # Beams are doubled from ``first_beam`` until an audit against brute force shows this recall.
@@ -62,7 +62,7 @@ class Shard:
 
 
 def near_clumps(asking: Shard, asked: Shard, search: GraphSearch) -> tuple[np.ndarray, float]:
-    """The pairs of clumps that one shard's vectors find in another's graph, and the audit's recall."""
+    """The pairs of clumps that one shard finds in another's graph, and the audit's recall."""
     beam, recall = audited_beam(asking, asked, search)
     queries, clumps = _hits(asking.graph.units, asked, beam, search).T
     return np.unique(np.column_stack([asking.clumps[queries], clumps]), axis=0), recall
@@ -93,11 +93,11 @@ def verified_links(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of rows of either shard, each with the matrix of which reach the threshold exactly."""
     left_rows, right_rows = _members(left.clumps), _members(right.clumps)
-    left_scaled, right_scaled = _rescaled(left.vectors), _rescaled(right.vectors)
     for left_clump, right_clump in clump_pairs:
         rows, columns = left_rows[left_clump], right_rows[right_clump]
+        theirs = _rescaled(right.vectors[columns])
         for block in blocks(len(rows), _CELLS // len(columns)):
-            ours, theirs = left_scaled[rows[block]], right_scaled[columns]
+            ours = _rescaled(left.vectors[rows[block]])
             lengths = np.outer(np.linalg.norm(ours, axis=1), np.linalg.norm(theirs, axis=1))
             yield rows[block], columns, ours @ theirs.T / lengths >= threshold
 

@@ -38,9 +38,9 @@ def fill_windows(lengths: Sequence[int], tiers: Sequence[int]) -> Iterator[Windo
     """Pack chunks of these lengths, tier by tier from the longest. Only the last window has a gap.
 
     The longest span that is left opens a window of its own tier. The gap is filled by best fit, so
-    from that tier while something fits and then from the shorter ones. If nothing fits any more, the
-    shortest span is cut, and its rest goes back to the tier of its new length. Once too few tokens
-    are left to fill a tier's window, they go to the tier below.
+    from that tier while something fits and then from the shorter ones. If nothing fits any more,
+    the shortest span is cut, and its rest goes back to the tier of its new length. Once too few
+    tokens are left to fill a tier's window, they go to the tier below.
     """
     waiting = _ByLength(Span(chunk, 0, length) for chunk, length in enumerate(lengths))
     while waiting.tokens:

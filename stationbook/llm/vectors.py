@@ -15,7 +15,7 @@ def usable_vectors(embeddings: DataFrame) -> tuple[Column, int]:
     """
     vector = F.col("embedding")
     finite = F.forall(vector, lambda x: F.isnotnull(x) & (F.abs(x) < math.inf))
-    sound = F.isnotnull("vec_id") & F.ifnull(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    sound = F.isnotnull("vec_id") & finite & F.exists(vector, lambda x: x != 0)
     lengths = embeddings.where(sound).groupBy(F.size(vector).alias("length")).count()
     length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     return sound & (F.size(vector) == length), count

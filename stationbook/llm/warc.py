@@ -1,6 +1,7 @@
 """Web archive (WARC 1.1) records and files, and the HTTP responses inside them.
 
-A table of records has one binary column ``record``, each value a whole record as it stands in a file.
+A table of records has one binary column ``record``, each value a whole record as it stands in a
+file.
 """
 
 from __future__ import annotations

@@ -24,7 +24,7 @@ def labels(spark, corpus_dir):
 
 @pytest.fixture(scope="session")
 def odd_docs(spark):
-    """Nulls, empty and very long texts, repeated rows, and columns named like the operators' own."""
+    """Nulls, empty and very long texts, repeated rows, and columns with clashing names."""
     return with_clashing_columns(documents(spark, ODD_ROWS))
 
 

@@ -3,6 +3,7 @@
 import random
 
 import duckdb
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stationbook.session import small_table
@@ -37,6 +38,12 @@ ODD_ROWS = [
 ]
 
 
+def text_lists(fragments):
+    """A strategy for a few texts, each arbitrary or put together from tricky fragments."""
+    assembled = st.lists(st.sampled_from(fragments), max_size=40).map("".join)
+    return st.lists(st.text() | assembled, min_size=1)
+
+
 def documents(spark, rows):
     return small_table(spark, rows, "doc_id bigint, text string")
 

@@ -79,7 +79,8 @@ def test_both_derivatives_are_linked_and_keep_the_sources_headers_and_digests():
 
 def test_a_tampered_response_is_converted_but_marked():
     derived = derivatives_of(response(b"<p>true", HTML).replace(b"true", b"fake"))
-    assert [(d.source_intact, d.source_digest) for d in derived] == [(False, warc.digest(b"<p>true"))] * 2
+    assert [each.source_intact for each in derived] == [False, False]
+    assert {each.source_digest for each in derived} == {warc.digest(b"<p>true")}
 
 
 @pytest.mark.parametrize(

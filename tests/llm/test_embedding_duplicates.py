@@ -67,8 +67,8 @@ def test_planted_groups_across_many_shards(spark, as_if_large):
 
 
 def test_unusable_vectors_link_with_nothing(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 0.0]]
-    usable = [(1, [1.0, 1.0]), (2, [3e38, 3e38]), (3, [1e-44, 1e-44]), (4, [-1.0, -1.0]), (4, [-1.0, -1.0])]
+    unusable = [None, [], [0.0, -0.0], [1, None], [1, math.nan], [math.inf, 1], [1, 1, 0]]
+    usable = [(1, [1, 1]), (2, [3e38, 3e38]), (3, [1e-44, 1e-44]), (4, [-1, -1]), (4, [-1, -1])]
     rows = [*usable, (None, [1.0, 1.0]), *enumerate(unusable * 2, start=10)]
     found = embedding_duplicate_groups(with_clashing_columns(embeddings(spark, rows)))
     expected = [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), *[(4, 1, 4, True)] * 2]

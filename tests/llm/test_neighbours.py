@@ -71,8 +71,8 @@ def test_long_vectors_a_crowd_of_copies_and_small_blocks(spark, as_if_large):
 
 
 def test_few_candidates_ties_and_unusable_vectors(spark):
-    usable = [(3, [1.0, 0.0]), (1, [2.0, 5.0]), (2, [2.0, -5.0]), (2, [2.0, -5.0]), (4, [-1.0, 0.0])]
-    unusable = [None, [], [0.0, 0.0], [9.0, None], [math.nan, 9.0], [math.inf, 0.0], [9.0, 9.0, 9.0]]
+    usable = [(3, [1, 0]), (1, [2, 5]), (2, [2, -5]), (2, [2, -5]), (4, [-1, 0])]
+    unusable = [None, [], [0, 0], [9, None], [math.nan, 9], [math.inf, 0], [9, 9, 9]]
     rows = [*usable, (None, [9.0, 9.0]), *enumerate(unusable, start=10)]
     table = with_clashing_columns(embeddings(spark, rows))
     found = nearest_neighbours(table, table.where("vec_id NOT IN (1, 4)"), 20)

@@ -14,10 +14,10 @@ from stationbook.llm.pieces import PieceCodec, decode_documents, encode_document
 from stationbook.llm.queries import PIECE_MODEL, piece_digests
 from stationbook.llm.tokenizer_files import tokenizer_file
 from stationbook.session import small_table
-from tests.llm.support import ODD_ROWS
+from tests.llm.support import ODD_ROWS, text_lists
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
 
-FRAGMENTS = [" ", "  ", "▁", "\n", "\r", "a", "e", "th", "ing", "=", "-", ".", "é", "漢", "<s>", "<0x41>"]
+FRAGMENTS = [*" ▁\n\rae=-.é漢", "  ", "th", "ing", "<s>", "<0x41>"]
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +56,7 @@ def test_a_character_that_is_no_piece_is_refused():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1))
+@given(text_lists(FRAGMENTS))
 def test_any_text_gets_the_librarys_ids(codec, library, texts):
     assert codec.encode(pa.array(texts)).to_pylist() == [library.encode(text) for text in texts]
 
@@ -95,6 +95,7 @@ def test_odd_rows_come_back_from_their_ids(model, library, odd_docs, no_docs):
 
 
 def test_null_and_foreign_ids(spark, model, library):
-    encoded = small_table(spark, [(1, None), (2, [None, 264]), (3, [-1])], "doc_id int, ids array<int>")
+    rows = [(1, None), (2, [None, 264]), (3, [-1])]
+    encoded = small_table(spark, rows, "doc_id int, ids array<int>")
     unknown = library.decode([library.unk_id()])
     assert rows_of(decode_documents(encoded, model)) == [(1, ""), (2, "a"), (3, unknown)]

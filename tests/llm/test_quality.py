@@ -86,7 +86,8 @@ def test_odd_rows_get_strengths_and_keep_their_columns(ranker, odd_docs):
     strengths = dict(ranked)
     assert len(ranked) == len(ODD_ROWS) and np.isfinite(list(strengths.values())).all()
     assert strengths[1] == strengths[2] and strengths[5] == strengths[6]
-    assert_same_rows(quality.drop_weak(odd_docs, ranker, min(strengths.values())), rows_of(odd_docs))
+    kept = quality.drop_weak(odd_docs, ranker, min(strengths.values()))
+    assert_same_rows(kept, rows_of(odd_docs))
 
 
 @pytest.mark.parametrize("known", [[], [(5, 1), (6, 1)]], ids=["no labels", "only good ones"])

@@ -5,14 +5,13 @@ from itertools import pairwise
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
-from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from stationbook.llm.pretokens import PreTokenizer
 from stationbook.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, token_counts
 from stationbook.llm.token_counts import count_tokens, pretoken_vocabulary
 from stationbook.llm.tokenizer_files import tokenizer_file
-from tests.llm.support import ODD_ROWS, documents
+from tests.llm.support import ODD_ROWS, documents, text_lists
 from tests.support.compare import assert_same_rows, rows_of
 
 FRAGMENTS = [" ", "\n", "\t", " ", "\x1c", "\x85", "'", "s", "re", "ll", "S", "1", "²", "!", "é"]
@@ -45,7 +44,7 @@ def counted(library, rows):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
+@given(text_lists(FRAGMENTS))
 def test_any_text_gets_the_librarys_pretokens(split, library, texts):
     words = split(pa.array(texts))
     found = words.vocabulary.take(words.codes).to_pylist()
@@ -63,9 +62,10 @@ def test_the_sample_corpus(spark, corpus_dir, corpus, library):
 def test_odd_rows_count_alike_on_both_sides_of_the_join(
     spark, tokenizer_json, library, odd_docs, as_if_large, frequent
 ):
-    more = [*enumerate(AROUND_SPECIALS, start=5), (7, SPECIAL[:5]), (8, SPECIAL[5:]), (9, "x" * 9_000)]
+    more = list(enumerate([*AROUND_SPECIALS, SPECIAL[:5], SPECIAL[5:], "x" * 9_000], start=5))
     docs = odd_docs.unionByName(documents(spark, more), allowMissingColumns=True)
-    assert_same_rows(count_tokens(docs, tokenizer_json, frequent), counted(library, ODD_ROWS + more))
+    found = count_tokens(docs, tokenizer_json, frequent)
+    assert_same_rows(found, counted(library, ODD_ROWS + more))
 
 
 def test_each_distinct_pretoken_is_counted_once(spark, tokenizer_json, library):

@@ -39,13 +39,14 @@ def model(spark):
 
 
 def best_segments(scores, offset=0):
-    """The definition: the best segment, the shortest of ties, and then those on either side of it."""
+    """The definition: the best segment, the shortest of ties, and then those on either side."""
     spans = [(start, end) for end in range(len(scores) + 1) for start in range(end)]
     start, end = max(spans, key=lambda s: (sum(scores[s[0] : s[1]]), s[0] - s[1]), default=(0, 0))
     if sum(scores[start:end]) <= 0:
         return []
     best = (offset + start, offset + end, sum(scores[start:end]))
-    return [*best_segments(scores[:start], offset), best, *best_segments(scores[end:], offset + end)]
+    before, after = best_segments(scores[:start], offset), best_segments(scores[end:], offset + end)
+    return [*before, best, *after]
 
 
 @given(st.lists(st.integers(-5, 5), max_size=25))
@@ -107,7 +108,9 @@ def test_odd_rows_are_clean_and_keep_their_columns(model, odd_docs):
     assert "Exchange" not in physical_plan(kept)
 
 
-@pytest.mark.parametrize("known", [[], [(5, 1), (5, 0), (1, 0), (2, 1), (6, None), (None, 1), (9, 0)]])
+@pytest.mark.parametrize(
+    "known", [[], [(5, 1), (5, 0), (1, 0), (2, 1), (6, None), (None, 1), (9, 0)]]
+)
 def test_without_evidence_everything_is_clean(spark, odd_docs, no_docs, known):
     model = fit_toxicity(odd_docs, small_table(spark, known, LABELS))
     assert drop_toxic(odd_docs, model).count() == len(ODD_ROWS)
