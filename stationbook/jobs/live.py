@@ -56,7 +56,8 @@ def ingest_live(
     reports = readable(readings)
     taken = until_stored(after_position(store, reports) if resume else reports, max_records)
     table.upsert(latest_observations(taken, options.tmin_offset))
-    with cached(to_messages(Deliveries.of(taken), options.codec, options.log_partitions)) as messages:
+    encoded = to_messages(Deliveries.of(taken), options.codec, options.log_partitions)
+    with cached(encoded) as messages:
         offset = F.col("log_offset")
         count, first, last = messages.agg(F.count("*"), F.min(offset), F.max(offset)).first()
         changed = _send_or_keep(store, topic, messages, count)

@@ -22,7 +22,7 @@ _RANGES = 32
 
 
 def _rolled_up(versions: DataFrame, listed_from: int = 0) -> DataFrame:
-    """Per station, the figures of its months' newest totals, and those from run ``listed_from`` on."""
+    """Each station's figures, and its newest totals of months from the run ``listed_from`` on."""
     newest = (
         versions.repartition("id")
         .select("id", "run", F.explode("months").alias("totals"))

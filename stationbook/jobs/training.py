@@ -114,8 +114,8 @@ def export_trees(stations: DataFrame, model_path: str, depths: Sequence[int]) ->
             rmse(F.col("prediction"), F.col("tmax")),
         )
         rows.append((number, loaded.getMaxDepth(), loaded.numNodes, *scores.first()))
-    sizes = "export int, depth int, nodes int"
-    return small_table(spark, rows, f"{sizes}, scored_rows bigint, changed_rows bigint, rmse double")
+    scored = "scored_rows bigint, changed_rows bigint, rmse double"
+    return small_table(spark, rows, f"export int, depth int, nodes int, {scored}")
 
 
 def compare_next_day_depths(stations: DataFrame, depths: Sequence[int] = DEPTHS) -> DataFrame:

@@ -95,7 +95,7 @@ def cell_rmse(cells: DataFrame, prediction: Column) -> float | None:
 
 
 def feature_levels(rows: DataFrame, features: Sequence[str], bins: int) -> list[list[float]]:
-    """For each feature, up to ``bins`` of its finite values, evenly spaced by rank over all rows."""
+    """For each feature, up to ``bins`` of its finite values, evenly spaced by rank."""
     shares = F.expr(f"array({', '.join(f'{n / _QUANTILES}D' for n in range(_QUANTILES + 1))})")
     values = (F.col(name).cast("double") for name in features)
     quantiles = rows.agg(*(F.percentile_approx(F.when(is_finite(v), v), shares) for v in values))
@@ -117,7 +117,7 @@ def snap(feature: str, levels: Sequence[float]) -> Column:
 
 
 def _spread(quantiles: Sequence[float], bins: int) -> list[float]:
-    """The values in the middles of equally full bins. However often it occurs, a value fills one."""
+    """The values in the middles of equally full bins. No value fills more than one."""
     values, counts = np.unique(quantiles, return_counts=True)
     if len(values) <= bins:
         return values.tolist()

@@ -28,7 +28,7 @@ LOG_PARTITIONS = 12
 # Of two messages in one topic, the later is the one that is greater in these columns.
 LOG_ORDER = ("log_offset", "log_partition")
 
-# A log partition is written in at least so many ranges of offsets, none of which is wider than this.
+# A log partition is cut into at least so many ranges of offsets, each of at most so many bits.
 _MIN_RANGES, _MAX_RANGE_BITS = 64, 18
 
 

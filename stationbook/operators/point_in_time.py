@@ -36,8 +36,8 @@ def maxima_when_requested(
     """
     count, mean_time = requests.agg(F.count("*"), F.avg(F.unix_micros("requested_at"))).first()
     levels = max(count.bit_length(), 1)
-    delivered = readings.count()
-    slots, arrivals, hot = _number_slots(requests, readings, round(mean_time or 0), count + delivered)
+    delivered, origin = readings.count(), round(mean_time or 0)
+    slots, arrivals, hot = _number_slots(requests, readings, origin, count + delivered)
     stored = _stored_versions(stations, every_slot=(1 << levels) - 1)
 
     # A station-day can only be hot if its station is, so mostly the one sample is enough.

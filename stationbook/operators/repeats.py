@@ -64,7 +64,7 @@ class Deliveries:
         return cls(rows, KeyedTable.compute(observed.drop("rows"), "block"), **found.get)
 
     def without(self, seen: DataFrame) -> Deliveries:
-        """Those whose ``seq`` is not in the masks of ``seen``. A small batch never shuffles those."""
+        """Those whose ``seq`` is not in ``seen``, which a small batch never shuffles."""
         known = seen.where(self._in_ranges()).withColumnRenamed("mask", "known")
         repeated = (
             self.masks.join(known, "inner")

@@ -55,7 +55,11 @@ class HotGroups:
 
     @classmethod
     def find(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), total: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        total: int | None = None,
     ) -> HotGroups:
         """Sample ``rows``, and count them unless their ``total`` is given. They should be a scan.
 

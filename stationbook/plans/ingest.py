@@ -151,8 +151,8 @@ def stations_compaction(
 ) -> DataFrame:
     """The table that a reader ``opened`` at ``cut``, and all records of the ``compacted`` one.
 
-    In between, the table is compacted, takes the later readings and is compacted again. The replaced
-    parts stay for that reader; ``Store.free_folded`` removes them once it is done.
+    In between, the table is compacted, takes the later readings and is compacted again. The
+    replaced parts stay for that reader; ``Store.free_folded`` removes them once it is done.
     """
     readings = read_table(spark, data_dir, "readings")
     before_cut = F.col("received_at") < F.lit(cut)

@@ -118,7 +118,7 @@ def saved_tree_nodes(
 
 
 def model_export(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """What other programs load from a path after a depth-1 and then the depth-10 tree went there."""
+    """What other programs load from a path after a depth-1 and a depth-10 tree went there."""
     stations = read_table(spark, data_dir, "stations")
     return training.export_trees(stations, model_folder(spark, model_path), (1, SAVED_DEPTH))
 

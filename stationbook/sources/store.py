@@ -8,9 +8,9 @@ least that cures this::
     <root>/_commits/<version>.json    the parts that make up each dataset, and progress marks
     <root>/_folds/<part>.json         one part that stands for this part and some later ones
 
-Until its commit file exists, a write is invisible and harmless. Parts are removed only on request, so
-a reader keeps the state that it opened. A store has one writer at a time. Folding parts changes no
-row and needs no commit, so it can run beside that writer.
+Until its commit file exists, a write is invisible and harmless. Parts are removed only on request,
+so a reader keeps the state that it opened. A store has one writer at a time. Folding parts changes
+no row and needs no commit, so it can run beside that writer.
 """
 
 from __future__ import annotations

@@ -28,8 +28,8 @@ def latest_versions(
 ) -> StreamJob:
     """Append to the change log the station-days that got a newer reading in each batch.
 
-    The first start fixes the number of ``state_partitions`` for good, so choose it for the size that
-    the table will reach. By default it is the session's shuffle partitions, or one per core.
+    The first start fixes the number of ``state_partitions`` for good, so choose it for the size
+    that the table will reach. By default it is the session's shuffle partitions, or one per core.
     """
     # Spark emits every key that a batch touches. The winner carries the time of the batch that
     # first brought it, which tells a new version from a repeated or outdated reading.

@@ -105,7 +105,8 @@ def test_ids_beyond_ascii_decode_only_if_they_are_well_formed(spark):
     messages = [((GOOD % 1).encode().replace(b"A", each),) for each in ids]
     table = small_table(spark, messages, "data binary")
     decoded = rows_of(table.select(decode_json(F.col("data"))["station_id"]))
-    assert decoded == [((brute_force.from_json(*data) or {}).get("station_id"),) for data in messages]
+    reports = (brute_force.from_json(data) or {} for (data,) in messages)
+    assert decoded == [(report.get("station_id"),) for report in reports]
 
 
 @settings(max_examples=10, deadline=None, database=None)

@@ -86,8 +86,8 @@ def test_one_new_day_recomputes_only_its_month(spark, store, history):
 def test_statistics_grow_only_by_touched_stations_and_survive_merging(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PARTS", 2)
     store = upsert_readings(keep_statistics(store), feed(spark, 9))
-    for seq, day, degrees in [(20, "2024-02-01", 50.0), (21, "2024-03-01", 4.0), (22, "2024-02-01", 2.0)]:
-        store = upsert_readings(store, small_table(spark, [(seq, day, degrees, "S3")], REPORTS))
+    for report in [(20, "2024-02-01", 50.0), (21, "2024-03-01", 4.0), (22, "2024-02-01", 2.0)]:
+        store = upsert_readings(store, small_table(spark, [(*report, "S3")], REPORTS))
         assert store.parts_of(STATISTICS)[-1].rows == 1
     assert ("S3", 3, 3.0, 4.0) in rows_of(read_statistics(store))
     assert_same_rows(read_statistics(store), rows_of(summarise(read_stations(store))))
