@@ -28,7 +28,7 @@ LOG_PARTITIONS = 12
 # Of two messages in one topic, the later is the one that is greater in these columns.
 LOG_ORDER = ("log_offset", "log_partition")
 
-# A log partition is cut into at least so many ranges of offsets, each of at most so many bits.
+# The readings fall into at least so many ranges of offsets, each of at most so many bits.
 _MIN_RANGES, _MAX_RANGE_BITS = 64, 18
 
 
@@ -43,7 +43,7 @@ def to_messages(
     """
     if codec not in CODECS:
         raise ValueError(f"unknown codec {codec!r}, expected one of {sorted(CODECS)}")
-    range_bits = ((readings.high - readings.low) // (2 * _MIN_RANGES)).bit_length()
+    range_bits = (readings.count // (2 * _MIN_RANGES)).bit_length()
     return (
         readings.thinned()
         .withColumn("log_partition", F.pmod(F.xxhash64("station_id"), log_partitions))
