@@ -17,13 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationbook.llm import hyperminhash
@@ -36,6 +36,8 @@ from stationbook.llm.shingles import Overlaps, shingle_sets
 from stationbook.llm.text import per_text, text_slices
 from stationbook.session import checkpointed
 
+Sizes = TypeVar("Sizes", Column, np.ndarray)
+
 _SUMMARY = "n_shingles bigint, print_high bigint, print_low bigint, sketch binary"
 _HOLDINGS = "shingle bigint, first bigint, last bigint"
 _FINGERPRINT = ["print_high", "print_low"]
@@ -45,7 +47,7 @@ _FINGERPRINT = ["print_high", "print_low"]
 class Likeness:
     """When two texts are near duplicates, and how the search for them is laid out."""
 
-    # The least Jaccard similarity of their sets. It is taken as the decimal that is written.
+    # The least Jaccard similarity of their sets. It counts exactly, to six decimal places.
     threshold: float = 0.8
     shingle_words: int = 5
     # The chance that a pair right at the threshold shares no band. It falls steeply above that.
@@ -63,10 +65,9 @@ class Likeness:
         """The size from which a bucket or cluster is a crowd."""
         return HUGE_BLOCKS * self.block_texts
 
-    def reached_by(self, common, union):
+    def reached_by(self, common: Sizes, union: Sizes) -> Sizes:
         """Whether sets with these sizes of intersection and union are near duplicates."""
-        least = Fraction(str(self.threshold))
-        return common * least.denominator >= union * least.numerator
+        return common * 10**6 >= union * round(self.threshold * 10**6)
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
