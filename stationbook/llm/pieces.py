@@ -31,8 +31,9 @@ _PROBE = "Unquestionably, thermodynamics  interrelates 1,024 dièses\twith Stra
 def encode_documents(docs: DataFrame, model: bytes, with_decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` for each row, without begin or end ids; a null text counts as empty.
 
-    ``model`` is the content of a model file that has byte fallback. ``with_decoded`` adds the text
-    that the ids give back, as ``decoded``. Null ids and repeated rows are passed on as they are.
+    ``model`` is the content of a model file with byte fallback and without user-defined symbols.
+    ``with_decoded`` adds the text that the ids give back, as ``decoded``. A null ``doc_id`` and
+    repeated rows are passed on as they are.
     """
     PieceCodec(model).verify()
     columns = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")

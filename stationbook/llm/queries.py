@@ -21,7 +21,7 @@ TOKEN_LIMIT = 1024
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict. The labels of ``held_out`` ones were not used."""
+    """Each document's quality score and decision. The labels of ``held_out`` ones were not used."""
     cut = quality.learn_cut(read_texts(spark, data_dir), _training_labels(spark, data_dir))
     scored = quality.score_quality(cut.ranked, cut.least_strength)
     return _as_predictions(scored, "good", "strength")
@@ -136,6 +136,6 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~_label_held_out())
 
 
-def _as_predictions(scored: DataFrame, verdict: str, detail: str) -> DataFrame:
-    predicted = F.col(verdict).cast("int").alias("predicted")
+def _as_predictions(scored: DataFrame, decision: str, detail: str) -> DataFrame:
+    predicted = F.col(decision).cast("int").alias("predicted")
     return scored.select("doc_id", _label_held_out().alias("held_out"), "score", predicted, detail)

@@ -47,7 +47,7 @@ _WORD_END = " "
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "e_value": pa.float64()}
 )
-_VERDICT = (
+_FINDING = (
     "score double, "
     "passages array<struct<start: bigint, end: bigint, log_odds: double, e_value: double>>"
 )
@@ -93,16 +93,16 @@ def toxicity(text: Column, model: ToxicityModel, significance: float = SIGNIFICA
     is the number of equally strong ones in a clean text of this length. A null or empty text has no
     passages and the lowest score.
     """
-    return per_text(text, _VERDICT, partial(_judge, model, -math.log(significance)))
+    return per_text(text, _FINDING, partial(_judge, model, -math.log(significance)))
 
 
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, significance: float = SIGNIFICANCE
 ) -> DataFrame:
     """``doc_id``, ``score``, ``toxic`` and ``passages`` for each row, also if it is repeated."""
-    judged = docs.select("doc_id", toxicity(F.col("text"), model, significance).alias("verdict"))
-    is_toxic = (F.col("verdict.score") >= TOXIC_FROM).alias("toxic")
-    return judged.select("doc_id", "verdict.score", is_toxic, "verdict.passages")
+    judged = docs.select("doc_id", toxicity(F.col("text"), model, significance).alias("finding"))
+    is_toxic = (F.col("finding.score") >= TOXIC_FROM).alias("toxic")
+    return judged.select("doc_id", "finding.score", is_toxic, "finding.passages")
 
 
 def drop_toxic(

@@ -10,7 +10,7 @@ from stationbook.session import small_table
 
 _SYLLABLES = "ba de fi go ku la me ni po ru sa te vi wo zu".split()
 _CLASHING_NAMES = (
-    "score verdict guess strength summary node root group tile load part shard ids start draw "
+    "score finding guess strength summary node root group tile load part shard ids start draw "
     "kept rank n_tokens component_id print_high _word _bits"
 ).split()
 
