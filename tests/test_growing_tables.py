@@ -6,22 +6,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from stationbook.plans import streams
+from stationbook.plans.ingest import INGESTED_TABLE_SQL
 from stationbook.sources import tables
 from stationbook.sources.tables import ChangedSourceError, stream_table
 from stationbook.streaming.runner import StreamJob
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.tables import START, write_awkward_tables, write_tables
 
-TABLE_OF_QUERY = {
-    streams.ingest_continuous: "readings",
-    streams.ingest_restart: "readings",
-    streams.stream_topic_to_stations: "topic_json",
-    streams.stream_latest: "readings",
-    streams.stream_station_stats: "readings",
-    streams.stream_ingest_rate: "readings",
-    streams.stream_lookups: "lookup_requests",
-    streams.stream_record_alerts: "readings",
-    streams.stream_scoring: "readings",
+TABLE_AND_SQL = {
+    streams.ingest_continuous: ("readings", INGESTED_TABLE_SQL),
+    streams.ingest_restart: ("readings", streams.INGEST_ACCOUNT_SQL),
+    streams.stream_topic_to_stations: ("topic_json", streams.TABLE_AFTER_TOPIC_SQL),
+    streams.stream_latest: ("readings", streams.LATEST_VERSIONS_SQL),
+    streams.stream_station_stats: ("readings", streams.FEED_STATISTICS_SQL),
+    streams.stream_ingest_rate: ("readings", streams.HOURLY_COUNTS_SQL),
+    streams.stream_lookups: ("lookup_requests", streams.SERVED_ANSWERS_SQL),
+    streams.stream_record_alerts: ("readings", streams.RECORD_ALERTS_SQL),
+    streams.stream_scoring: ("readings", None),
 }
 
 
@@ -44,13 +45,15 @@ class GrowingTable:
                 os.utime(file, (1, 1))
 
 
-@pytest.mark.parametrize("query", TABLE_OF_QUERY, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", TABLE_AND_SQL, ids=lambda query: query.__name__)
 def test_a_table_that_grows_from_one_file_to_four(spark, awkward_dir, tmp_path, store, query):
-    table = GrowingTable(tmp_path / "tables", TABLE_OF_QUERY[query])
+    name, sql = TABLE_AND_SQL[query]
+    table = GrowingTable(tmp_path / "tables", name)
     for quarters in ([0], [1], [2, 3]):
         table.add(*quarters)
         resumed = query(spark, table.data_dir, store_path=store.root)
-    assert_same_rows(resumed, rows_of(query(spark, awkward_dir)), tolerance=1e-9)
+    whole = run_sql(sql, awkward_dir) if sql else query(spark, awkward_dir)
+    assert_same_rows(resumed, rows_of(whole, *resumed.columns), tolerance=1e-9)
 
 
 def test_a_single_file_that_has_changed_is_refused(spark, tmp_path, store):
