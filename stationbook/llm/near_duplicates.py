@@ -8,9 +8,9 @@
 5. Only the texts of candidates are fetched. Links are confirmed on their full sets, and the
    connected components of the confirmed links are the groups.
 
-A *crowd* is a bucket or cluster of many thousands, which a template or a much-edited text causes.
-Even estimates would be too many there. All its nodes become candidates, and those that have too
-many shingles of their own to reach the threshold with any other are set aside by counting.
+A template or a much-edited text fills a large bucket in every band, where even estimates would be
+too many. All nodes of such a bucket become candidates. In a *crowd* of many thousand candidates,
+those with too many shingles of their own to reach the threshold are then set aside by counting.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ class Likeness:
 
     @property
     def crowd_texts(self) -> int:
-        """The size from which a bucket or cluster is a crowd."""
+        """The size from which a cluster of candidates is a crowd."""
         return HUGE_BLOCKS * self.block_texts
 
     def reached_by(self, common: Sizes, union: Sizes) -> Sizes:
@@ -138,12 +138,12 @@ def _candidates(nodes: DataFrame, likeness: Likeness, scratch: Scratch) -> DataF
     linkable = nodes.where(likeness.reached_by(size, size + 1)).select("node", size, "sketch")
     shared = _shared_buckets(linkable, likeness, scratch)
     buckets, greatest = scratch.measured(shared, F.max("size"))
-    is_crowd = F.col("size") >= likeness.crowd_texts
-    members = matching(linkable, buckets.where(~is_crowd).select("group", "node"), "node")
+    is_large = F.col("size") > likeness.block_texts
+    members = matching(linkable, buckets.where(~is_large).select("group", "node"), "node")
     members = members.withColumn("load", F.lit(1 / likeness.block_texts))
     links = spanning_links(members, partial(_by_estimate, likeness), scratch)
-    if (greatest or 0) >= likeness.crowd_texts:
-        links = links.union(buckets.where(is_crowd).select("node", "root").distinct())
+    if (greatest or 0) > likeness.block_texts:
+        links = links.union(buckets.where(is_large).select("node", "root").distinct())
     return connected_components(links, scratch)
 
 
