@@ -136,7 +136,8 @@ class WordEncoder:
 
     def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each text begin."""
-        encoded = self._look_up(words.vocabulary.to_pylist())
+        # The way through NumPy is ten times faster than ``to_pylist``.
+        encoded = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
         in_order = pa.array(encoded, pa.large_binary()).take(words.codes)
         _, offsets, data = in_order.buffers()
         ends = np.frombuffer(offsets, np.int64, len(in_order) + 1) // 4

@@ -1,46 +1,66 @@
-"""Token ids of whole documents, for any tokenizer of the ``tokenizers`` library."""
+"""Token ids of whole documents, for any tokenizer of the ``tokenizers`` library.
+
+A *word tokenizer* puts text in lower case, drops white space and encodes runs of letters and runs
+of signs apart. Its words cannot affect each other, so each distinct one is encoded once per task,
+which is several times faster than encoding the texts. Other tokenizers are given the texts.
+"""
 
 from __future__ import annotations
 
-import string
+import json
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stationbook.llm.arrays import blocks, offsets_of
+from stationbook.llm.arrays import list_array, offsets_of
 from stationbook.llm.text import WordEncoder, Words
 from stationbook.llm.tokenizer_files import load_tokenizer
 
 # Gives the ids of all texts, and where those of each text begin.
 TextEncoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-_WORDS_PER_CALL = 256
+# The steps that a word tokenizer's file lists before its model.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# Those steps do nothing to these Latin and Cyrillic letters but lower them, and nothing to these
+# ASCII signs, which leave out the apostrophe. Such runs can go straight to the model.
+_LETTERS, _SIGNS = "[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+", r"[!-&(-/:-@\[-`{-~]+"
+_PLAIN_RUN = re.compile(f"{_LETTERS}|{_SIGNS}")
+# The model writes each byte as a character, and those that do not print as the ones from 256 on.
+_UNPRINTED_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_CHARACTERS = {byte: 256 + number for number, byte in enumerate(_UNPRINTED_BYTES)}
 
 
 def text_encoder(tokenizer_json: bytes) -> TextEncoder:
-    """An encoder that adds no special tokens. It is meant to live as long as a task.
-
-    If the tokenizer drops white space, words do not affect each other, and each distinct word is
-    tokenized once. That is several times faster than tokenizing the texts.
-    """
+    """An encoder that adds no special tokens. It is meant to live as long as a task."""
     tokenizer = load_tokenizer(tokenizer_json)
-    if not _drops_white_space(tokenizer):
+    if not _is_word_tokenizer(tokenizer):
         return partial(_encode_texts, tokenizer)
-    encode_words = WordEncoder(partial(_encode_words, tokenizer))
-    return lambda texts: encode_words(Words.between_spaces(texts))
+    return partial(_encode_by_words, WordEncoder(partial(_encode_parts, tokenizer)))
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+def _is_word_tokenizer(tokenizer: Tokenizer) -> bool:
+    def steps(stage, name: str) -> list[dict]:
+        return [] if stage is None else json.loads(stage.__getstate__()).get(name, [])
 
-    words = ["It", "is", "1", "2", "!", "'s"]
-    apart = [id_ for word in words for id_ in ids(word)]
-    return all(ids(space.join(["", *words, "", ""])) == apart for space in string.whitespace)
+    listed = steps(tokenizer.normalizer, "normalizers")
+    listed += steps(tokenizer.pre_tokenizer, "pretokenizers")
+    specials = tokenizer.get_added_tokens_decoder().values()
+    return listed == _WORD_STEPS and all(re.fullmatch(r"<\|[a-z]+\|>", t.content) for t in specials)
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,9 +69,27 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
     return ids, offsets_of([len(each) for each in encoded])
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
-    for block in blocks(len(words), _WORDS_PER_CALL):
-        encoded = tokenizer.encode(words[block], is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoded.ids, np.int32).tobytes()
-        borders = 4 * np.searchsorted(encoded.word_ids, np.arange(len(words[block]) + 1))
-        yield from (data[start:end] for start, end in pairwise(borders.tolist()))
+def _encode_by_words(encode_parts: WordEncoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = Words.between_spaces(texts)
+    # A plain word is lowered and parted from the signs after it, so its spellings share an entry.
+    letters, signs = pc.extract_regex(
+        words.vocabulary, f"^(?P<letters>{_LETTERS})(?P<signs>{_SIGNS})?$"
+    ).flatten()
+    parted = pc.binary_join_element_wise(pc.utf8_lower(letters), signs, " ")
+    by_word = list_array(*encode_parts(Words.between_spaces(pc.coalesce(parted, words.vocabulary))))
+    in_order = by_word.take(words.codes)
+    return in_order.values.to_numpy(), in_order.offsets.to_numpy()[words.offsets].astype(np.int64)
+
+
+def _encode_parts(tokenizer: Tokenizer, parts: list[str]) -> Iterator[bytes]:
+    tokenize = tokenizer.model.tokenize
+    for part in parts:
+        if _PLAIN_RUN.fullmatch(part):
+            spelt = part if part.isascii() else _as_model_characters(part)
+            yield array("i", [token.id for token in tokenize(spelt)]).tobytes()
+        else:
+            yield array("i", tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+
+
+def _as_model_characters(part: str) -> str:
+    return part.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
