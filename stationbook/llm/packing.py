@@ -1,11 +1,11 @@
 """Packing documents into training sequences of several context sizes.
 
 Each document is tokenized once and cut into chunks no longer than the largest window. Chunks are
-dealt into shards of bounded size by a hash, which mixes the sources and spreads a very long document
-over many tasks. Within a shard, each chunk is routed to the smallest tier that holds it, the tiers
-are packed from the longest down, and gaps are filled from shorter tiers. Finally the windows of each
-tier are grouped into training steps of equal tokens and even attention cost. One shuffle moves the
-token ids, and the result does not depend on how the input is partitioned.
+dealt into shards of bounded size by a hash, which mixes the sources and spreads a very long
+document over many tasks. Within a shard, each chunk is routed to the smallest tier that holds it,
+the tiers are packed from the longest down, and gaps are filled from shorter tiers. Finally the
+windows of each tier are grouped into training steps of equal tokens and even attention cost. One
+shuffle moves the token ids, and the result does not depend on how the input is partitioned.
 """
 
 from __future__ import annotations
@@ -64,6 +64,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: bytes, plan: PackingPlan) ->
     text_bytes, rows = sizes.first()
     # Rows count too, so that a shard of empty texts is bounded as well.
     shards = max(math.ceil((text_bytes + 32 * rows) / plan.shard_bytes), 1)
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     greatest_id = max(load_tokenizer(tokenizer_json).get_vocab_size() - 1, plan.end_id)
     shuffled_type = np.min_scalar_type(greatest_id).newbyteorder("<")
 
@@ -73,7 +74,9 @@ def pack_documents(docs: DataFrame, tokenizer_json: bytes, plan: PackingPlan) ->
     return (
         texts.mapInArrow(partial(_chunks, tokenizer_json, plan, shuffled_type), _CHUNKS)
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(shards)))
-        .groupBy("shard")
+        .withColumn("task", (F.col("shard") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "shard")
         .applyInArrow(pack_shard, _SEQUENCES)
     )
 
