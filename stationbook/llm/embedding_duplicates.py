@@ -145,10 +145,17 @@ def _meeting(members: pa.Table, sides: list[Shard], search: GraphSearch) -> pa.T
     # The first row is returned in any case, to report the recall.
     shown = np.union1d(np.flatnonzero(links), [0])
     least_recall = np.full(len(shown), min(recall, recall_back))
-    found = [nodes[shown], nodes[roots.least()[shown]], links[shown], least_recall]
+    found = [nodes[shown], _least_node(nodes, roots.least())[shown], links[shown], least_recall]
     return pa.table(found, ["node", "root", "links", "recall"])
 
 
+def _least_node(nodes: np.ndarray, components: np.ndarray) -> np.ndarray:
+    """Each node's least companion. Links that point to it are dealt out evenly by their other end."""
+    least = nodes.copy()
+    np.minimum.at(least, components, nodes)
+    return least[components]
+
+
 class _Forest:
     """Components under edges that come in many portions, of which only a bounded number is held."""
 
