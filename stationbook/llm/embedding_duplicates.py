@@ -62,7 +62,8 @@ def embedding_duplicate_groups(
         findings, recall = scratch.measured(_findings(graphs, shards, search), F.min("recall"))
         groups = connected_components(findings.select("node", "root"), scratch)
         degrees = findings.groupBy("node").agg(F.sum("links").alias("links"))
-        by_vector = nodes.drop("embedding").join(degrees, "node", "left").join(groups, "node", "left")
+        linked = degrees.join(groups, "node", "left")
+        by_vector = nodes.drop("embedding").join(linked, "node", "left")
         component = F.coalesce("root", "node", "vec_id")
         return checkpointed(
             rows.join(scratch.table(by_vector), _FINGERPRINT, "left").select(
@@ -138,10 +139,10 @@ def _meeting(members: pa.Table, sides: list[Shard], search: GraphSearch) -> pa.T
     for rows, columns, linked in verified_links(left, right, pairs, search.threshold):
         columns = columns + len(nodes) - len(right.clumps)
         # Within one shard, each pair comes up in both orders and each vector with itself.
-        ours, theirs = np.nonzero(linked & (rows[:, None] < columns))
-        np.add.at(links, rows[ours], copies[columns[theirs]])
-        np.add.at(links, columns[theirs], copies[rows[ours]])
-        roots.connect(rows[ours], columns[theirs])
+        linked &= rows[:, None] < columns
+        links[rows] += linked @ copies[columns]
+        links[columns] += copies[rows] @ linked
+        roots.connect(rows, columns, linked)
     # The first row is returned in any case, to report the recall.
     shown = np.union1d(np.flatnonzero(links), [0])
     least_recall = np.full(len(shown), min(recall, recall_back))
@@ -150,7 +151,7 @@ def _meeting(members: pa.Table, sides: list[Shard], search: GraphSearch) -> pa.T
 
 
 def _least_node(nodes: np.ndarray, components: np.ndarray) -> np.ndarray:
-    """Each node's least companion. Links that point to it are dealt out evenly by their other end."""
+    """Each node's least companion. Links to that one are dealt out evenly, by their other end."""
     least = nodes.copy()
     np.minimum.at(least, components, nodes)
     return least[components]
@@ -164,8 +165,9 @@ class _Forest:
         self._held: list[np.ndarray] = []
         self._edges = 0
 
-    def connect(self, left: np.ndarray, right: np.ndarray) -> None:
-        self._held.append(np.stack([left, right]))
+    def connect(self, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> None:
+        left, right = np.nonzero(linked & (self._roots[rows, None] != self._roots[columns]))
+        self._held.append(np.stack([rows[left], columns[right]]))
         self._edges += len(left) + 1
         if self._edges > len(self._roots):
             self.least()
