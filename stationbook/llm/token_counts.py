@@ -31,7 +31,7 @@ FREQUENT_PRETOKENS = 250_000
 _FREQUENT_BYTES = 64
 _LEVELS_PER_DOUBLING = 8
 # A task sends its counts on once it holds this many rows of them.
-_TALLY_ROWS = 1_000_000
+_TALLY_ROWS = 500_000
 
 # What identifies a row of the input, and what one term of its sum holds.
 _DOCUMENT = ("doc_id", "text_hash")
@@ -105,6 +105,8 @@ def _tally(split: PreTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 held.clear()
     if held:
         yield from merged(held)
+    # The worker lives on, and its next tasks need their memory outside Arrow's pool.
+    pa.default_memory_pool().release_unused()
 
 
 def _terms(
