@@ -1,7 +1,7 @@
 """Identifying languages with error-correcting output codes.
 
-Each language has a codeword. For each bit, a naive Bayes classifier over character n-grams tells the
-languages that have the bit from those that lack it. A text goes to the codeword with the least
+Each language has a codeword. For each bit, a naive Bayes classifier over character n-grams tells
+the languages that have the bit from those that lack it. A text goes to the codeword with the least
 *weighted loss* (Escalera, Pujol and Radeva, 2008): a bit counts for a language as far as its
 classifier proved right on that language. Codewords lie far apart, so some bits may be wrong.
 """
@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationbook.llm.arrays import from_matrix, mixed, owners, reduce_runs
@@ -57,7 +57,7 @@ def fit_languages(docs: DataFrame, calibration_texts: int = CALIBRATION_TEXTS) -
     """Learn from the ``text`` and ``lang`` of all rows in which neither is null.
 
     N-grams are counted over all of them, repeated rows included. The classifiers' scales and
-    reliabilities come from at most ``calibration_texts`` texts per language, drawn by ``doc_id``.
+    reliabilities come from a sample, drawn by ``doc_id``, of ``calibration_texts`` per language.
     """
     known = docs.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
     sizes = dict(sorted(known.groupBy("lang").count().collect()))
@@ -192,18 +192,17 @@ def _calibrated(
 def _sample_margins(
     model: LanguageCode, known: DataFrame, sizes: Mapping[str, int], texts_each: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The language's number and the margins for at most ``texts_each`` texts per language."""
+    """The language's number and the margins for a sample of about ``texts_each`` per language."""
     number = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
-    draw = F.pmod(F.xxhash64("doc_id"), 1 << 32) / (1 << 32)
-    thinned = known.where(draw * F.lit(list(sizes.values()))[number] < 2 * texts_each + 20)
+    # Where a text would stand among those of its language, if they were shuffled.
+    place = F.pmod(F.xxhash64("doc_id"), F.get(F.lit(list(sizes.values())), number))
     margins = per_text("text", "array<double>", lambda texts: from_matrix(_margins(model, texts)))
-    place = F.row_number().over(Window.partitionBy("number").orderBy("draw", "margins"))
     sample = (
-        thinned.select(number.alias("number"), draw.alias("draw"), margins.alias("margins"))
-        .withColumn("place", place)
-        .where(F.col("place") <= texts_each)
+        known.where(place < texts_each)
+        .select(place.alias("place"), number.alias("number"), margins.alias("margins"))
+        .orderBy("place", "number", "margins")
+        .limit(texts_each * len(sizes))
         .toArrow()
-        .sort_by([("number", "ascending"), ("place", "ascending")])
     )
     values = pc.list_flatten(sample["margins"]).to_numpy()
     return sample["number"].to_numpy(), values.reshape(-1, len(model.biases))
