@@ -31,7 +31,7 @@ from stationbook.llm.arrays import from_matrix
 from stationbook.llm.components import connected_components
 from stationbook.llm.grouping import HUGE_BLOCKS, spanning_links
 from stationbook.llm.scratch import Scratch, scratch_space
-from stationbook.llm.selection import lacking, matching
+from stationbook.llm.selection import lacking, matching, sifted
 from stationbook.llm.shingles import Overlaps, shingle_sets
 from stationbook.llm.text import per_text, text_slices
 from stationbook.session import checkpointed
@@ -88,7 +88,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
             .toDF(*_FINGERPRINT, "node", "n_shingles", "sketch")
         )
         candidates = _candidates(nodes, likeness, scratch)
-        groups = _confirmed(texts, nodes, candidates, likeness, scratch)
+        distinct_texts = _without_repeats(texts, summaries.select("doc_id"), scratch)
+        groups = _confirmed(distinct_texts, nodes, candidates, likeness, scratch)
         by_set = nodes.join(groups, "node", "left").select(*_FINGERPRINT, "node", "root")
         component = F.coalesce("root", "node", "doc_id")
         return checkpointed(
@@ -116,7 +117,21 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     repeated = contested.where("kept").select("doc_id")
     if repeated.isEmpty():
         return untouched
-    return untouched.unionByName(matching(docs, repeated, "doc_id").dropDuplicates(["doc_id"]))
+    # Thinning comes before the join, which would bring all rows of an id to one task.
+    _, suspects = sifted(docs, repeated, "doc_id")
+    return untouched.unionByName(suspects.dropDuplicates(["doc_id"]).join(repeated, "doc_id"))
+
+
+def _without_repeats(texts: DataFrame, ids: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each distinct row once, for no cut into blocks parts the rows of one id.
+
+    The narrow ``ids`` of the rows say which few of them must be shuffled for that.
+    """
+    repeated, found = scratch.measured(ids.groupBy("doc_id").count().where(F.col("count") > 1))
+    if not found:
+        return texts
+    cleared, suspects = sifted(texts, repeated, "doc_id")
+    return cleared.union(suspects.distinct())
 
 
 def _summarise(likeness: Likeness, texts: pa.Array) -> pa.StructArray:

@@ -68,6 +68,9 @@ def nearest_neighbours(
     sizes = np.zeros(router.partitions, np.int64)
     for part, count in indexed.groupBy("part").agg(F.count_distinct("vec_id")).collect():
         sizes[part] = count
+    if sizes.sum() < row_count:
+        # Blocks are cut by id, so one of them would get all repeats of a row.
+        indexed = checkpointed(indexed.distinct())
     sample = bounded_sample(queries, plan.audit_queries, "vec_id", seed=1, total=query_count)
     audited = sample.toArrow()
     probes, recall = _audit(indexed, audited, router, k, plan.recall)

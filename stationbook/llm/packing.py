@@ -2,10 +2,11 @@
 
 Each document is tokenized once and cut into chunks no longer than the largest window. Chunks are
 dealt into shards of bounded size by a hash, which mixes the sources and spreads a very long
-document over many tasks. Within a shard, each chunk is routed to the smallest tier that holds it,
-the tiers are packed from the longest down, and gaps are filled from shorter tiers. Finally the
-windows of each tier are grouped into training steps of equal tokens and even attention cost. One
-shuffle moves the token ids, and the result does not depend on how the input is partitioned.
+document, or a row that is repeated en masse, over many tasks. Within a shard, each chunk is routed
+to the smallest tier that holds it, the tiers are packed from the longest down, and gaps are filled
+from shorter tiers. Finally the windows of each tier are grouped into training steps of equal tokens
+and even attention cost. One shuffle moves the token ids, and the result does not depend on how the
+input is partitioned.
 """
 
 from __future__ import annotations
@@ -21,15 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationbook.llm.arrays import list_array, offsets_of, owners, ranges
+from stationbook.llm.selection import sifted
 from stationbook.llm.text import text_slices
 from stationbook.llm.tiers import balance_steps, fill_windows
 from stationbook.llm.tokenizer_files import load_tokenizer
 from stationbook.llm.tokens import text_encoder
+from stationbook.session import checkpointed
 
 # Ids are stored as unsigned 32-bit little-endian numbers.
 ID_TYPE = np.dtype("<u4")
 
-_CHUNKS = "doc_id bigint, start bigint, doc_tokens bigint, ids binary"
+# A row weighs this much beside its text, so that a shard of empty texts is bounded as well.
+_ROW_BYTES = 32
+
+_CHUNKS = "doc_id bigint, copy bigint, start bigint, doc_tokens bigint, ids binary"
 _SEQUENCES = (
     "sequence_id bigint, step_id bigint, window int, attention_cost bigint, ids binary, "
     "pieces array<struct<"
@@ -59,12 +65,9 @@ def pack_documents(docs: DataFrame, tokenizer_json: bytes, plan: PackingPlan) ->
     kinds of id are unique but have gaps. A null or empty text is just the end id. Every row is
     packed, also one that is repeated or has a null ``doc_id``.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sizes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text"))), F.count("*"))
-    text_bytes, rows = sizes.first()
-    # Rows count too, so that a shard of empty texts is bounded as well.
-    shards = max(math.ceil((text_bytes + 32 * rows) / plan.shard_bytes), 1)
-    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    texts, weight = _weighed(docs.select(F.col("doc_id").cast("bigint"), "text"), plan)
+    shards = max(math.ceil(weight / plan.shard_bytes), 1)
+    tasks = min(shards, _shuffle_tasks(docs))
     greatest_id = max(load_tokenizer(tokenizer_json).get_vocab_size() - 1, plan.end_id)
     shuffled_type = np.min_scalar_type(greatest_id).newbyteorder("<")
 
@@ -73,7 +76,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: bytes, plan: PackingPlan) ->
 
     return (
         texts.mapInArrow(partial(_chunks, tokenizer_json, plan, shuffled_type), _CHUNKS)
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(shards)))
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids", "copy"), F.lit(shards)))
+        .drop("copy")
         .withColumn("task", (F.col("shard") % tasks).cast("int"))
         .repartitionById(tasks, "task")
         .groupBy("task", "shard")
@@ -91,6 +95,41 @@ def document_pieces(sequences: DataFrame) -> DataFrame:
     return pieces.withColumn("ids", own_bytes)
 
 
+def _weighed(texts: DataFrame, plan: PackingPlan) -> tuple[DataFrame, int]:
+    """The rows and their total bytes. Equal rows that would crowd a shard differ in ``copy``."""
+    keyed = texts.withColumn("row", F.xxhash64("doc_id", "text"))
+    own_bytes = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+    weights = keyed.groupBy("row").agg(F.sum(own_bytes).alias("all"), F.max(own_bytes).alias("one"))
+    is_heavy = F.col("all") - F.col("one") > plan.shard_bytes // 8
+    weight, heavy = weights.agg(F.zeroifnull(F.sum("all")), F.count_if(is_heavy)).first()
+    if not heavy:
+        return texts.withColumn("copy", F.lit(None).cast("bigint")), weight
+    cleared, suspects = sifted(keyed, checkpointed(weights.where(is_heavy).select("row")), "row")
+    return cleared.drop("row").unionByName(_numbered(suspects), allowMissingColumns=True), weight
+
+
+def _numbered(texts: DataFrame) -> DataFrame:
+    """The same rows, equal ones numbered as ``copy``, without gathering those in one task.
+
+    They are counted where they lie, and made anew in as many blocks as a block has rows.
+    """
+    count, first = F.col("count"), F.col("first")
+    block_rows = F.ceil(F.sqrt(count))
+    firsts = F.sequence(F.lit(0).cast("bigint"), count - 1, block_rows)
+    copies = F.sequence(first, F.least(first + block_rows, count) - 1)
+    return (
+        texts.groupBy("doc_id", "text")
+        .count()
+        .withColumn("first", F.explode(firsts))
+        .repartition(_shuffle_tasks(texts), "doc_id", "text", first)
+        .select("doc_id", "text", F.explode(copies).alias("copy"))
+    )
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _chunks(
     tokenizer_json: bytes, plan: PackingPlan, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -107,6 +146,7 @@ def _chunks(
             borders = np.append(offsets_of(doc_tokens)[text_of] + starts, len(ids))
             columns = {
                 "doc_id": batch["doc_id"][rows].take(text_of),
+                "copy": batch["copy"][rows].take(text_of),
                 "start": starts,
                 "doc_tokens": doc_tokens[text_of],
                 "ids": _as_binary(ids, borders),

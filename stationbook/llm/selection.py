@@ -34,8 +34,16 @@ def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def lacking(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in a stored table. Those that the bitmap clears stay in place."""
-    suspects = _screened(rows, unwanted, key, "semi").join(unwanted.select(key), key, "anti")
-    return _screened(rows, unwanted, key, "anti").unionByName(suspects)
+    cleared, suspects = sifted(rows, unwanted, key)
+    return cleared.unionByName(suspects.join(unwanted.select(key), key, "anti"))
+
+
+def sifted(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely not in a stored table, and all others. Neither is shuffled.
+
+    Rows with the same key are on the same side.
+    """
+    return _screened(rows, keys, key, "anti"), _screened(rows, keys, key, "semi")
 
 
 def _screened(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:

@@ -92,21 +92,34 @@ def test_no_link_is_lost_however_groups_are_cut(spark, as_if_large, block_texts)
     assert_same_rows(found, brute_force(rows, 85))
 
 
-def test_a_crowd_that_shares_a_template_is_not_compared_in_pairs(spark, monkeypatch):
-    rows = [(n, f"{numbered_words(0, 100)} {numbered_words(1000 * n, 20)}") for n in range(1, 400)]
-    rows.append((0, f"{rows[-1][1]} again"))
-    compared = []
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of rows that each comparison of members is given."""
+    counts = []
 
     def watched(members, *more):
-        compared.append(members.count())
+        counts.append(members.count())
         return spanning_links(members, *more)
 
     monkeypatch.setattr("stationbook.llm.near_duplicates.spanning_links", watched)
+    return counts
+
+
+def test_a_crowd_that_shares_a_template_is_not_compared_in_pairs(spark, compared):
+    rows = [(n, f"{numbered_words(0, 100)} {numbered_words(1000 * n, 20)}") for n in range(1, 400)]
+    rows.append((0, f"{rows[-1][1]} again"))
     found = near_duplicate_groups(documents(spark, rows), Likeness(0.85, block_texts=4))
     assert_same_rows(found, brute_force(rows, 85))
     assert compared[-1] == 2
 
 
+def test_a_row_that_is_repeated_en_masse_is_compared_once(spark, as_if_large, compared):
+    rows = [(1, numbered_words(0, 100))] * 3_000 + [(2, numbered_words(1, 100)), (3, prose(3))]
+    found = near_duplicate_groups(documents(spark, rows), Likeness(0.85))
+    assert_same_rows(found, brute_force(rows, 85))
+    assert compared[-1] == 2
+
+
 def test_the_threshold_itself_links(spark):
     sizes = [(0, 100), (0, 85), (1000, 101), (1000, 85), (2000, 7), (2000, 6), (3000, 6), (3000, 5)]
     docs = documents(spark, [(n, numbered_words(*size)) for n, size in enumerate(sizes)])
