@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationbook.llm.arrays import least_connected
+from stationbook.llm.memory import releasing
 from stationbook.llm.scratch import Scratch
 
 LINKS = "node bigint, root bigint"
@@ -43,6 +44,7 @@ def star_links(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[apart], "root": roots[apart]})
 
 
+@releasing
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in batches:

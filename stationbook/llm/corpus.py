@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationbook.llm.memory import default_to_small_batches
 from stationbook.sources.tables import table_path
 
 TABLES = {
@@ -29,7 +30,11 @@ def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 
 def spread(texts: DataFrame) -> DataFrame:
-    """The rows, dealt out among the cores if they are too few bytes for Spark to split them."""
+    """The rows, dealt out among the cores if they are too few bytes for Spark to split them.
+
+    Their session is also made to ``default_to_small_batches``.
+    """
+    default_to_small_batches(texts.sparkSession)
     cores = texts.sparkSession.sparkContext.defaultParallelism
     size = int(texts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if size >= cores * _SPLIT_BY_SPARK or size < 2 * _WORTH_A_TASK:

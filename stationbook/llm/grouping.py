@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationbook.llm.components import LINKS, connected_components, star_links
+from stationbook.llm.memory import releasing
 from stationbook.llm.scratch import Scratch
 
 # Given some members, returns a test that says which of the other rows one row is similar to.
@@ -102,6 +103,7 @@ def _link_tiles(tiled: DataFrame, compare: Comparer) -> DataFrame:
     return dealt.sortWithinPartitions("tile", "node").mapInArrow(partial(_links, compare), LINKS)
 
 
+@releasing
 def _links(compare: Comparer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for tile in _whole_tiles(batches):

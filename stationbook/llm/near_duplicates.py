@@ -30,6 +30,7 @@ from stationbook.llm import hyperminhash
 from stationbook.llm.arrays import from_matrix
 from stationbook.llm.components import connected_components
 from stationbook.llm.grouping import HUGE_BLOCKS, spanning_links
+from stationbook.llm.memory import releasing
 from stationbook.llm.scratch import Scratch, scratch_space
 from stationbook.llm.selection import lacking, matching, sifted
 from stationbook.llm.shingles import Overlaps, shingle_sets
@@ -229,6 +230,7 @@ def _loners(
     return sized.join(smallest, "group").join(own_shingles, "node").where(~reachable).select("node")
 
 
+@releasing
 def _holdings(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each shingle of a slice of texts, the least and the greatest node that has it."""
     for batch in batches:

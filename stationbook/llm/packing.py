@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationbook.llm.arrays import list_array, offsets_of, owners, ranges
+from stationbook.llm.memory import release_memory, releasing
 from stationbook.llm.selection import sifted
 from stationbook.llm.text import text_slices
 from stationbook.llm.tiers import balance_steps, fill_windows
@@ -72,7 +73,9 @@ def pack_documents(docs: DataFrame, tokenizer_json: bytes, plan: PackingPlan) ->
     shuffled_type = np.min_scalar_type(greatest_id).newbyteorder("<")
 
     def pack_shard(chunks: pa.Table) -> pa.Table:
-        return _sequences(chunks, plan, shuffled_type)
+        sequences = _sequences(chunks, plan, shuffled_type)
+        release_memory()
+        return sequences
 
     return (
         texts.mapInArrow(partial(_chunks, tokenizer_json, plan, shuffled_type), _CHUNKS)
@@ -130,6 +133,7 @@ def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+@releasing
 def _chunks(
     tokenizer_json: bytes, plan: PackingPlan, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -14,9 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stationbook.llm.arrays import mixed, offsets_of, owners
+from stationbook.llm.memory import releasing
 
 # Texts are worked on in slices of about this size, which bounds the memory of a task.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
@@ -36,13 +37,20 @@ def per_text(
 
     @F.arrow_udf(result_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for _, texts in text_slices(batch):
-                yield compute(texts)
+        return _by_slice(compute, batches)
 
     return over_texts(text)
 
 
+@releasing
+def _by_slice(
+    compute: Callable[[pa.Array], pa.Array], batches: Iterator[pa.Array]
+) -> Iterator[pa.Array]:
+    for batch in batches:
+        for _, texts in text_slices(batch):
+            yield compute(texts)
+
+
 class Words(NamedTuple):
     """The words of several texts. Costly work is done once per distinct word and looked up."""
 

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationbook.llm.memory import releasing
 from stationbook.llm.pretokens import PreTokenizer
 from stationbook.llm.scratch import scratch_space
 from stationbook.llm.text import hashed, text_slices
@@ -87,6 +88,7 @@ def _most_frequent(vocabulary: DataFrame, count: int) -> pa.Table:
     return short.where(level > too_low).select("pretoken", "pieces").toArrow()
 
 
+@releasing
 def _tally(split: PreTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often a task's texts use each pre-token."""
 
@@ -105,10 +107,9 @@ def _tally(split: PreTokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 held.clear()
     if held:
         yield from merged(held)
-    # The worker lives on, and its next tasks need their memory outside Arrow's pool.
-    pa.default_memory_pool().release_unused()
 
 
+@releasing
 def _terms(
     split: PreTokenizer, frequent: pa.Table, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from stationbook.llm.arrays import mixed, owners
 from stationbook.llm.logistic import sigmoid
+from stationbook.llm.memory import releasing
 from stationbook.llm.scratch import scratch_space
 from stationbook.llm.segments import ExtremeValues, maximal_segments
 from stationbook.llm.selection import bounded_sample
@@ -130,6 +131,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     )
 
 
+@releasing
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per occurrence of a word in toxic texts, and one per distinct word in clean ones."""
     names = ["word", "context", "text", "clean"]
