@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stationbook.operators.keyed_join import KeyedTable
-from stationbook.sources.station_table import PAGE_ROWS, winning_versions
+from stationbook.sources.station_table import PAGE_ROWS, gathered, winning_versions
 from stationbook.sources.store import Dataset, Store
 
 _FIGURES = ("record_count", "avg_temp", "max_temp")
 # The days are read through at most this many ranges of months, which the scan can skip by.
 _RANGES = 32
+_MONTH_DAYS = 31
 
 
 def _rolled_up(versions: DataFrame, listed_from: int = 0) -> DataFrame:
@@ -51,6 +52,7 @@ DAYS_BY_MONTH = Dataset(
     sort_by=("month", "id"),
     merge=winning_versions,
     page_rows=PAGE_ROWS,
+    gather=gathered,
 )
 
 
@@ -77,7 +79,8 @@ def refresh_statistics(store: Store) -> Store:
     if not station_months.size_bytes:
         return store
     days = store.read(DAYS_BY_MONTH).where(_in_ranges(found.get["months"])).select("*", key)
-    fresh = _monthly_totals(winning_versions(station_months.join(days, "semi")), run)
+    touched = gathered(station_months.join(days, "semi"), _most_touched_versions(store))
+    fresh = _monthly_totals(winning_versions(touched), run)
     stations = KeyedTable.compute(changes.select("id").distinct(), "id")
     earlier = stations.join(store.read(STATISTICS).select(*fresh.columns), "semi")
     refreshed = _rolled_up(earlier.union(fresh), listed_from=run)
@@ -89,6 +92,12 @@ def with_month(days: DataFrame) -> DataFrame:
     return days.withColumn("month", F.trunc("date", "month"))
 
 
+def _most_touched_versions(store: Store) -> int:
+    """Each day last appended touches one station-month, and a part holds each of its days once."""
+    parts = store.parts_of(DAYS_BY_MONTH)
+    return sum(min(part.rows, _MONTH_DAYS * parts[-1].rows) for part in parts)
+
+
 def _monthly_totals(days: DataFrame, run: int) -> DataFrame:
     totals = F.struct(
         "month",

@@ -15,6 +15,7 @@ from stationbook.jobs.statistics import (
     with_month,
 )
 from stationbook.operators.readings import latest_observations
+from stationbook.operators.sizing import in_small_tasks
 from stationbook.schemas import STATION_COLUMNS, STATION_KEY
 from stationbook.sources.station_table import STATION_TABLE, read_stations
 from stationbook.sources.store import Dataset, Store
@@ -23,10 +24,11 @@ from stationbook.sources.store import Dataset, Store
 def load_history(store: Store, stations: DataFrame) -> Store:
     """Make ``stations``, which has one row per id and date, the whole table.
 
-    Each file is sorted by key, which takes no shuffle and lets a keyed read skip nearly all of it.
+    Each file is sorted by key, which lets a keyed read skip nearly all of it. That takes a shuffle,
+    by station, only if the input cannot be read in pieces that a task can sort.
     """
-    in_key_order = stations.select(*STATION_COLUMNS).sortWithinPartitions(*STATION_KEY)
-    loaded = store.replace({STATION_TABLE: in_key_order})
+    with in_small_tasks(stations.select(*STATION_COLUMNS), "id") as history:
+        loaded = store.replace({STATION_TABLE: history.sortWithinPartitions(*STATION_KEY)})
     return keep_statistics(loaded) if store.has(STATISTICS) else loaded
 
 

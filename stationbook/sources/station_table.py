@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationbook.functions.dates import day_block
+from stationbook.operators.sizing import spread
 from stationbook.schemas import STATION_COLUMNS, STATION_KEY, STATIONS
 from stationbook.session import broadcast_limit
 from stationbook.sources.store import Dataset, Store
@@ -22,21 +23,28 @@ _BROADCAST_BYTES_PER_KEY = 16
 _LARGE_BASE_RATIO = 4
 
 
-def winning_versions(versions: DataFrame) -> DataFrame:
-    """Of each station-day's versions, the one that counts. A part holds at most one of them.
+def gathered(versions: DataFrame, total: int = 0) -> DataFrame:
+    """Bring each station-day's versions together, in as many tasks as ``total`` versions need.
 
     A station's neighbouring days stay in one task, so a later aggregate by station has little left
     to shuffle.
     """
-    newest_first = Window.partitionBy("id", "_block", "date").orderBy(
+    return spread(versions, total, "id", day_block(F.col("date")))
+
+
+def winning_versions(versions: DataFrame) -> DataFrame:
+    """Of each station-day's versions, the one that counts. A part holds at most one of them.
+
+    Versions that are ``gathered`` are not shuffled again. The window's sort begins with the key, so
+    writing the winners in key order takes no second sort.
+    """
+    newest_first = Window.partitionBy(*STATION_KEY, day_block(F.col("date"))).orderBy(
         F.desc("seq"), F.desc("tiebreak")
     )
     return (
-        versions.withColumn("_block", day_block(F.col("date")))
-        .repartition("id", "_block")
-        .withColumn("_rank", F.row_number().over(newest_first))
+        versions.withColumn("_rank", F.row_number().over(newest_first))
         .where(F.col("_rank") == 1)
-        .drop("_block", "_rank")
+        .drop("_rank")
     )
 
 
@@ -45,6 +53,7 @@ STATION_TABLE = Dataset(
     f"{STATIONS}, seq bigint, tiebreak bigint",
     merge=lambda versions: winning_versions(versions).sortWithinPartitions(*STATION_KEY),
     page_rows=PAGE_ROWS,
+    gather=gathered,
 )
 
 
@@ -56,7 +65,7 @@ def read_stations(store: Store, *also: str) -> DataFrame:
 def read_station(store: Store, station_id: str) -> DataFrame:
     """One station's rows. Files are sorted by key, so the scan skips the pages of all others."""
     versions = store.read(STATION_TABLE).where(F.col("id") == station_id)
-    return winning_versions(versions).select(*STATION_COLUMNS)
+    return winning_versions(gathered(versions)).select(*STATION_COLUMNS)
 
 
 def compact(store: Store) -> Store:
@@ -75,7 +84,7 @@ def _current_versions(store: Store) -> DataFrame:
 
     fits = newer_rows * _BROADCAST_BYTES_PER_KEY <= broadcast_limit(store.spark)
     if not fits or newer_rows * _LARGE_BASE_RATIO > parts[0].rows:
-        return winning_versions(store.read(STATION_TABLE))
+        return winning_versions(gathered(store.read(STATION_TABLE), store.row_count(STATION_TABLE)))
 
     # Few rows have changed since the oldest part. Those of its rows whose key hashes to none of
     # theirs are current and skip the shuffle.
@@ -84,4 +93,4 @@ def _current_versions(store: Store) -> DataFrame:
     changed = F.broadcast(newer.select(key_hash.alias("changed")))
     untouched = base.join(changed, key_hash == F.col("changed"), "anti")
     contested = base.join(changed, key_hash == F.col("changed"), "semi")
-    return untouched.union(winning_versions(contested.union(newer)))
+    return untouched.union(winning_versions(gathered(contested.union(newer), 2 * newer_rows)))

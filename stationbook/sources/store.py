@@ -48,6 +48,8 @@ class Dataset:
     merge: Callable[[DataFrame], DataFrame] | None = None
     # A filtered scan skips whole pages, so small ones suit sorted rows that are read by key.
     page_rows: int = 20_000
+    # Given the rows to merge and their number, this shares them among tasks before ``merge``.
+    gather: Callable[[DataFrame, int], DataFrame] | None = None
 
 
 class Part(NamedTuple):
@@ -160,7 +162,7 @@ class Store:
         parts = self._filled_parts(dataset.name)
         if len(parts) < 2:
             return self
-        merged = self._write(dataset, dataset.merge(self.read(dataset, parts)))
+        merged = self._write(dataset, dataset.merge(self._read_to_merge(dataset, parts)))
         record = {"dataset": dataset.name, "version": self.version, "old": parts, "new": merged}
         try:
             files.create_text(self.spark, self._fold_file(parts[0].name), json.dumps(record))
@@ -227,9 +229,13 @@ class Store:
         sizes = [part.rows for part in parts]
         outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
         start = next(outweighed, len(parts) - 2)
-        rows = self.read(dataset, parts[start:])
+        rows = self._read_to_merge(dataset, parts[start:])
         return *parts[:start], self._write(dataset, dataset.merge(rows) if dataset.merge else rows)
 
+    def _read_to_merge(self, dataset: Dataset, parts: Sequence[Part]) -> DataFrame:
+        rows = self.read(dataset, parts)
+        return dataset.gather(rows, sum(part.rows for part in parts)) if dataset.gather else rows
+
     def _write(self, dataset: Dataset, rows: DataFrame) -> Part:
         name, counted = _new_part_name(), Observation()
         rows = rows.to(StructType.fromDDL(dataset.schema))

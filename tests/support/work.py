@@ -11,6 +11,8 @@ from pathlib import Path
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
+    most_rows_written_by_a_task: int = 0
+    most_rows_shuffled_to_a_task: int = 0
 
 
 @contextmanager
@@ -38,3 +40,7 @@ def measured_work(spark):
             if metrics := json.loads(line).get("Task Metrics"):
                 work.rows_read += metrics["Input Metrics"]["Records Read"]
                 work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                written = metrics["Output Metrics"]["Records Written"]
+                received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                work.most_rows_written_by_a_task = max(work.most_rows_written_by_a_task, written)
+                work.most_rows_shuffled_to_a_task = max(work.most_rows_shuffled_to_a_task, received)
